@@ -1,0 +1,92 @@
+"""Folders on shared storage: scratch space, checkpoints and job outputs."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a single-machine session may go without naming one."""
+    context = spark.sparkContext
+    named = spark.conf.get(_SHARED_FOLDER_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="graftwood-"))
+    return named or context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared folder that nothing has used."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh folder that is removed again when the block ends."""
+    folder = fresh_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@dataclass(frozen=True)
+class Output:
+    """A job's output folder, and the save mode for what the job writes inside it."""
+
+    folder: str
+    mode: str
+
+    @classmethod
+    def claim(cls, spark: SparkSession, folder: str | None, overwrite: bool = False) -> Output:
+        """Refuse an existing folder before any work is done, unless told to overwrite. None is a fresh one."""
+        folder = folder or fresh_folder(spark, "output")
+        file_system, path = _locate(spark, folder)
+        if not overwrite and file_system.exists(path):
+            raise FileExistsError(f"The output folder {folder} exists; ask to overwrite it or choose another")
+        return cls(folder, "overwrite" if overwrite else "errorifexists")
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the rows as Parquet and return them as read back from storage."""
+        rows.write.mode(self.mode).parquet(self.path(name))
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
+
+
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """A location's full path within its file system, without scheme and host."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().getPath()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def _locate(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
