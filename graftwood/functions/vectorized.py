@@ -30,8 +30,11 @@ class Walks(NamedTuple):
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """Equally long Arrow lists as one row each."""
-    values = lists.flatten().to_numpy()
-    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+    values = lists.flatten()
+    width = len(values) // max(len(lists), 1)
+    if lists.null_count or values.null_count or (lists.value_lengths().to_numpy() != width).any():
+        raise ValueError("Vectors must be equally long and free of nulls; filter them with usable()")
+    return values.to_numpy().reshape(len(lists), width)
 
 
 class PackedTrees:

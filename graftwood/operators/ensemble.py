@@ -123,14 +123,14 @@ class Ensemble:
                 f"These trees exceed {MODEL_NODES.setting}; raise it, or score the stream in foreachBatch"
             )
         numbered = checkpoint(flows.withColumn("_flow", F.monotonically_increasing_id()))
-        keyed = numbered.withColumn("_all", F.lit(0))
+        keyed = numbered.where("_usable").withColumn("_all", F.lit(0))
         counts = keyed.groupBy("_all").agg(F.count("*").alias("n_flows"))
         stops = walk_by_key(keyed, self.nodes.withColumn("_all", F.lit(0)), "_all", counts, "_flow", ["_flow"])
         by_tree = F.sort_array(F.collect_list(F.struct("tree_no", "node_pos", "prediction")))
         walks = stops.groupBy("_flow").agg(
             by_tree["node_pos"].alias("_positions"), by_tree["prediction"].alias("_classes")
         )
-        return numbered.join(walks, "_flow")
+        return numbered.join(walks.hint("merge"), "_flow", "left")
 
 
 def _quoted(name: str) -> str:
