@@ -78,7 +78,9 @@ def _parameter(text: str) -> tuple[str, Any]:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("graftwood").getOrCreate()
+    # Recording the call site of every column operation doubles the time it takes to build a plan.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return builder.appName("graftwood").getOrCreate()
 
 
 def _run_experiment(options: argparse.Namespace) -> None:

@@ -31,11 +31,8 @@ def is_finite_vector(vector: Column, width: int) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """The finite decimal number in ``text``, spaces around it allowed; otherwise null.
-
-    A bare cast would also take ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats.
-    """
-    return F.when(text.rlike(rf"\A *+{DECIMAL} *+\z"), finite_or_null(text.try_cast("double")))
+    """The finite decimal number in ``text``, spaces around it allowed; otherwise null."""
+    return finite_or_null(_decimal(text))
 
 
 def is_whole(value: Column, low: float, high: float) -> Column:
@@ -44,8 +41,13 @@ def is_whole(value: Column, low: float, high: float) -> Column:
 
 def parse_whole(text: Column, low: int = -(2**31), high: int = 2**31 - 1) -> Column:
     """The int in ``text`` if it is a whole decimal number from ``low`` to ``high``, as ``1e+02`` is."""
-    value = text.try_cast("double")
-    return F.when(parse_decimal(text).isNotNull(), F.when(is_whole(value, low, high), value.cast("int")))
+    value = _decimal(text)
+    return F.when(is_whole(value, low, high), value.cast("int"))
+
+
+def _decimal(text: Column) -> Column:
+    """A bare cast would also take ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A *+({DECIMAL}) *+\z")), 0).try_cast("double")
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

@@ -18,14 +18,14 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Array cells handled at a time, chosen to stay within a core's cache.
-_CACHE_CELLS = 32_768
+_CACHE_CELLS = 16_384
 
 
 class Walks(NamedTuple):
-    """Where each flow stops in each tree, and the class found there. Both are trees x flows."""
+    """The class that each flow finds in each tree and, if asked for, where it stops. Both are trees x flows."""
 
-    positions: np.ndarray
     classes: np.ndarray
+    positions: np.ndarray | None
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -62,13 +62,14 @@ class PackedTrees:
         levels = range(1, int(last.max(initial=1)).bit_length())
         self._trees_by_level = [np.flatnonzero(last >> level) for level in levels]
 
-    def walk(self, vectors: np.ndarray) -> Walks:
+    def walk(self, vectors: np.ndarray, with_positions: bool = True) -> Walks:
         """Send every vector down every tree, one level at a time."""
         count, width = vectors.shape
         if count and self._features.max(initial=0) >= width:
             raise ValueError(f"A tree tests feature {self._features.max()}, but vectors have {width} entries")
         values = vectors.ravel()
-        stops = np.empty((len(self._roots), count), dtype=np.intp)
+        classes = np.empty((len(self._roots), count), dtype=np.int32)
+        positions = np.empty(classes.shape, dtype=np.int64) if with_positions else None
         step = _CACHE_CELLS // max(len(self._roots), 1) + 1
         for first in range(0, count, step):
             starts = np.arange(first, min(first + step, count)) * width
@@ -77,8 +78,19 @@ class PackedTrees:
                 nodes = at[trees]
                 goes_right = values.take(self._features.take(nodes) + starts) > self._thresholds.take(nodes)
                 at[trees] = self._children.take(2 * nodes + goes_right)
-            stops[:, first : first + step] = at
-        return Walks(self._positions.take(stops), self._classes.take(stops))
+            classes[:, first : first + step] = self._classes.take(at)
+            if with_positions:
+                positions[:, first : first + step] = self._positions.take(at)
+        return Walks(classes, positions)
+
+
+def distinct_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns of a matrix, and how often each occurs. Hashes them rather than sorting."""
+    columns = np.ascontiguousarray(matrix.T)
+    as_bytes = pa.Array.from_buffers(pa.binary(columns[0].nbytes), len(columns), [None, pa.py_buffer(columns)])
+    distinct, copies = as_bytes.value_counts().flatten()
+    values = np.frombuffer(distinct.buffers()[1], matrix.dtype, count=len(distinct) * len(matrix))
+    return values.reshape(len(distinct), len(matrix)).T.copy(), copies.to_numpy()
 
 
 def tally(classes: np.ndarray, weights: np.ndarray) -> np.ndarray:

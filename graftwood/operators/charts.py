@@ -16,6 +16,7 @@ from graftwood.sources.folders import checkpoint
 
 CONFIGURATION = ("training_split", "num_trees", "num_forests")
 CHART_KEYS = ("training_split", "stage_rank", "num_trees", "num_forests")
+AXIS_ORDER = ("stage_rank", "num_trees", "num_forests", "training_split")
 
 # The generations that the narrow charts show; 0 is the selection.
 BEFORE_AND_AFTER = (0, 15)

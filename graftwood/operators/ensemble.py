@@ -39,18 +39,19 @@ class Ensemble:
         gathered = nodes.limit(limit + 1).toArrow()
         self._packed = PackedTrees(gathered) if len(gathered) <= limit else None
         if self._packed is None:
-            gathered = nodes.where(is_root()).limit(MAX_TREES + 1).toArrow()
+            self.nodes = checkpoint(nodes)
+            gathered = self.nodes.where(is_root()).limit(MAX_TREES + 1).toArrow()
             if len(gathered) > MAX_TREES:
                 raise ValueError(f"An ensemble holds at most {MAX_TREES:,} trees")
         roots = gathered.filter(pc.field("node_pos") == ROOT).sort_by("tree_no").to_pylist()
         self.roots: dict[int, dict[str, Any]] = {root["tree_no"]: root for root in roots}
         self.tree_nos = np.array(list(self.roots), dtype=np.int64)
 
-    def forests(self) -> dict[int, list[int]]:
-        """The tree numbers of each forest. A tree belongs to the ``forest_no`` on its root row."""
+    def forests(self, tree_nos: Iterable[int] | None = None) -> dict[int, list[int]]:
+        """All trees, or the given ones, grouped by the ``forest_no`` on their root rows."""
         forests: dict[int, list[int]] = {}
-        for tree_no, root in self.roots.items():
-            forests.setdefault(root["forest_no"], []).append(tree_no)
+        for tree_no in self.roots if tree_nos is None else tree_nos:
+            forests.setdefault(self.roots[tree_no]["forest_no"], []).append(tree_no)
         return dict(sorted(forests.items()))
 
     def rows_of(self, tree_nos: Iterable) -> np.ndarray:
@@ -65,6 +66,7 @@ class Ensemble:
         keeps: Sequence[str] = (),
         reads: Sequence[str] = (),
         usable: Column | None = None,
+        with_positions: bool = False,
     ) -> DataFrame:
         """Walk ``flows`` down every tree and let ``step`` turn the walks into rows.
 
@@ -81,8 +83,8 @@ class Ensemble:
 
         def walks_of(rows: pa.RecordBatch) -> Walks:
             if packed is None:
-                return Walks(as_matrix(rows["_positions"]).T, as_matrix(rows["_classes"]).T)
-            return packed.walk(as_matrix(rows["features"]))
+                return Walks(as_matrix(rows["_classes"]).T, as_matrix(rows["_positions"]).T)
+            return packed.walk(as_matrix(rows["features"]), with_positions)
 
         def as_batch(columns: dict[str, Any]) -> pa.RecordBatch:
             typed = {name: pa.array(columns[name], kind) for name, kind in added_types.items()}
@@ -114,7 +116,7 @@ class Ensemble:
                 "prediction": walks.classes.ravel(),
             }
 
-        return self.scan(flows, step, STOP_SCHEMA, keeps)
+        return self.scan(flows, step, STOP_SCHEMA, keeps, with_positions=True)
 
     def _with_walks(self, flows: DataFrame) -> DataFrame:
         """Add each flow's walks as arrays, for trees that are not broadcast."""

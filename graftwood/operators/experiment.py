@@ -1,11 +1,10 @@
-"""An experiment on a pool of forests: select, evolve, and grade every stage."""
+"""Experiments on pools of forests: select, evolve, and grade every stage. Several can share their passes."""
 
 from __future__ import annotations
 
 import time
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,22 +12,33 @@ from pyspark.sql import functions as F
 
 from graftwood.functions.report_text import TIMES
 from graftwood.functions.stages import forest_stage, generation_stage
+from graftwood.functions.trees import MAX_TREES
 from graftwood.operators.ensemble import Ensemble
 from graftwood.operators.evolution import Generation, Member, evolve, select, weighted_model
 from graftwood.operators.gene_pool import FitnessCounts, GenePool, Genome
 from graftwood.operators.metrics import HEADLINE_METRICS, headline
 from graftwood.operators.report_writing import report_lines
-from graftwood.operators.training import TrainingSet, train_forests
+from graftwood.operators.training import TrainingSet, stack_pools, train_forests
 from graftwood.operators.voting import ballot_confusion
 from graftwood.settings import GENERATIONS, POPULATION, SEED, ForestSettings
 from graftwood.sources.folders import checkpoint
 from graftwood.sources.tables import small_table
 
 _STAGE_SCHEMA = (
-    "ballot_no int, stage string, n_trees int, best_fitness bigint, train_seconds double, test_seconds double"
+    "ballot_no int, trial_no int, stage string, n_trees int, best_fitness bigint, "
+    "train_seconds double, test_seconds double"
 )
 
 
+class Trial(NamedTuple):
+    """A pool to experiment on, the number of trees to keep, and the seconds that each forest took to grow."""
+
+    nodes: DataFrame
+    size: int = POPULATION
+    generations: int = GENERATIONS
+    forest_seconds: float = 0.0
+
+
 class Stage(NamedTuple):
     """Trees that vote together, by their fitness if ``is_weighted``, and the seconds it took to make them."""
 
@@ -42,25 +52,19 @@ class Stage(NamedTuple):
         return cls(generation_stage(generation.number), generation.survivors, True, generation.seconds)
 
 
-def stage_confusion(
-    pool: GenePool, stages: Sequence[Stage], examples: DataFrame, part: Column | None = None
-) -> DataFrame:
-    """The confusion counts of all stages from one pass. ``ballot_no`` is a stage's index.
+class Experiment(NamedTuple):
+    """A finished evolution: its forests, selection and generations as stages, and its last generation."""
 
-    A tree that votes in many stages, or several times in one, is walked only once.
-    """
-    numbers: dict[Genome, int] = {}
-    ballots = [Counter() for _ in stages]
-    for stage, ballot in zip(stages, ballots):
-        for voter in stage.voters:
-            ballot[numbers.setdefault(voter.genome, len(numbers))] += voter.fitness if stage.is_weighted else 1
-    trees = Ensemble(pool.assemble({number: genome for genome, number in numbers.items()}))
-    return ballot_confusion(examples, trees, ballots, part)
+    pool: GenePool
+    stages: Sequence[Stage]
+    final: Generation
 
+    def model(self) -> DataFrame:
+        return weighted_model(self.pool, self.final)
 
-@dataclass(frozen=True)
-class Grades:
-    """The stages of an experiment and their stored confusion counts, both keyed by ``ballot_no``."""
+
+class Grades(NamedTuple):
+    """The stages of experiments and their stored confusion counts. ``trial_no`` is an experiment's index."""
 
     stages: DataFrame
     counts: DataFrame
@@ -72,69 +76,77 @@ class Grades:
             .withColumn("test_rows", F.coalesce("n", F.lit(0)))
             .repartition(1)
             .sortWithinPartitions("ballot_no")
-            .select("stage", "test_rows", "n_trees", "best_fitness", *TIMES, *HEADLINE_METRICS)
+            .select("trial_no", "stage", "test_rows", "n_trees", "best_fitness", *TIMES, *HEADLINE_METRICS)
         )
 
     def report(self) -> DataFrame:
-        """The lines of the experiment's text report."""
-        return report_lines(self.counts.join(self.stages, "ballot_no"), ["stage", *TIMES])
+        """The lines of the experiments' text reports."""
+        return report_lines(self.counts.join(self.stages, "ballot_no"), ["trial_no", "stage", *TIMES])
 
 
-def grade_stages(pool: GenePool, stages: Sequence[Stage], examples: DataFrame) -> Grades:
-    """Test all stages in one timed pass, whose seconds are shared evenly among them."""
+def train_trial(
+    training: TrainingSet,
+    forest: ForestSettings,
+    num_forests: int,
+    generations: int = GENERATIONS,
+    seed: int = SEED,
+) -> Trial:
+    """Train a pool. Its forests are grown together, and share the seconds evenly."""
     started = time.perf_counter()
-    counts = checkpoint(stage_confusion(pool, stages, examples))
-    test_seconds = (time.perf_counter() - started) / len(stages)
-    rows = [
-        (index, stage.name, len(stage.voters), stage.voters[0].fitness, stage.train_seconds, test_seconds)
-        for index, stage in enumerate(stages)
-    ]
-    return Grades(small_table(examples.sparkSession, rows, _STAGE_SCHEMA), counts)
+    nodes = train_forests(training, forest, num_forests, seed)
+    forest_seconds = (time.perf_counter() - started) / num_forests
+    return Trial(nodes, forest.population_size(num_forests), generations, forest_seconds)
 
 
-@dataclass(frozen=True)
-class Experiment:
-    """A finished evolution: its forests, selection and generations as stages, and its last generation."""
+def evolve_trials(trials: Sequence[Trial], examples: DataFrame, seed: int = SEED) -> list[Experiment]:
+    """Select and evolve each trial's trees by their fitness on ``examples``, just as if it ran alone."""
+    counts = FitnessCounts(GenePool(stack_pools([trial.nodes for trial in trials])), examples)
+    roots = counts.pool.trees.roots
+    pools = [[tree_no for tree_no in roots if tree_no // MAX_TREES == index] for index in range(len(trials))]
+    started = time.perf_counter()
+    counts.count_ahead(*pools)
+    counting_seconds = (time.perf_counter() - started) / len(trials)
 
-    pool: GenePool
-    stages: Sequence[Stage]
-    final: Generation
+    def conduct(trial: Trial, tree_nos: list[int]) -> Experiment:
+        if not tree_nos:
+            raise ValueError("The pool has no trees")
+        selected = select(counts, trial.size, tree_nos)
+        founders = [member._replace(tree_no=member.tree_no % MAX_TREES) for member in selected.survivors]
+        start = Generation(0, founders, seconds=selected.seconds + counting_seconds)
+        history = list(evolve(counts, start, trial.generations, seed))
+        forests = [
+            Stage(forest_stage(forest_no), select(counts, among=members).survivors, False, trial.forest_seconds)
+            for forest_no, members in counts.pool.trees.forests(tree_nos).items()
+        ]
+        return Experiment(counts.pool, [*forests, *map(Stage.of_generation, history)], history[-1])
 
-    def grade(self, examples: DataFrame) -> Grades:
-        return grade_stages(self.pool, self.stages, examples)
+    return list(map(conduct, trials, pools))
 
-    def model(self) -> DataFrame:
-        return weighted_model(self.pool, self.final)
 
+def stage_confusion(
+    pool: GenePool, stages: Sequence[Stage], examples: DataFrame, part: Column | None = None
+) -> DataFrame:
+    """The confusion counts of all stages from one pass. ``ballot_no`` is a stage's index.
 
-def evolve_pool(
-    nodes: DataFrame,
-    examples: DataFrame,
-    size: int = POPULATION,
-    generations: int = GENERATIONS,
-    seed: int = SEED,
-    forest_seconds: float = 0.0,
-) -> Experiment:
-    """Select the ``size`` trees of a pool that are fittest on ``examples``, and evolve them."""
-    counts = FitnessCounts(GenePool(nodes), examples)
-    history = list(evolve(counts, select(counts, size), generations, seed))
-    forests = [
-        Stage(forest_stage(forest_no), select(counts, among=tree_nos).survivors, False, forest_seconds)
-        for forest_no, tree_nos in counts.pool.trees.forests().items()
-    ]
-    return Experiment(counts.pool, [*forests, *map(Stage.of_generation, history)], history[-1])
+    A tree that votes in many stages, or several times in one, is walked only once.
+    """
+    numbers: dict[Genome, int] = {}
+    ballots = [Counter() for _ in stages]
+    for stage, ballot in zip(stages, ballots):
+        for voter in stage.voters:
+            ballot[numbers.setdefault(voter.genome, len(numbers))] += voter.fitness if stage.is_weighted else 1
+    trees = Ensemble(pool.assemble({number: genome for genome, number in numbers.items()}))
+    return ballot_confusion(examples, trees, ballots, part)
 
 
-def train_and_evolve(
-    training: TrainingSet,
-    examples: DataFrame,
-    forest: ForestSettings,
-    num_forests: int,
-    generations: int = GENERATIONS,
-    seed: int = SEED,
-) -> Experiment:
-    """Train a pool and evolve it on the held-out ``examples``. Its forests share the seconds of their fit."""
+def grade(experiments: Sequence[Experiment], examples: DataFrame) -> Grades:
+    """Test all stages of experiments that were evolved together. They share the seconds of the one pass."""
+    stages = [(index, stage) for index, experiment in enumerate(experiments) for stage in experiment.stages]
     started = time.perf_counter()
-    nodes = train_forests(training, forest, num_forests, seed)
-    forest_seconds = (time.perf_counter() - started) / num_forests
-    return evolve_pool(nodes, examples, forest.population_size(num_forests), generations, seed, forest_seconds)
+    counts = checkpoint(stage_confusion(experiments[0].pool, [stage for _, stage in stages], examples))
+    test_seconds = (time.perf_counter() - started) / len(stages)
+    rows = [
+        (ballot_no, trial_no, name, len(voters), voters[0].fitness, train_seconds, test_seconds)
+        for ballot_no, (trial_no, (name, voters, _, train_seconds)) in enumerate(stages)
+    ]
+    return Grades(small_table(examples.sparkSession, rows, _STAGE_SCHEMA), counts)

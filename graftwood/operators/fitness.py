@@ -14,7 +14,6 @@ from graftwood.functions.trees import ancestor, depth, is_root
 from graftwood.functions.vectorized import Walks, count_both
 from graftwood.operators.ensemble import Ensemble
 from graftwood.operators.routing import walk_by_key
-from graftwood.operators.voting import Ballot
 from graftwood.sources.folders import checkpoint
 
 # Pairs of trees whose counts a task holds at a time.
@@ -71,10 +70,10 @@ def keep_fittest(graded: DataFrame, size: int, *within: str) -> DataFrame:
     return graded.withColumn("place", place_by_fitness(*within)).where(F.col("place") <= size)
 
 
-def fitness_ballot(examples: DataFrame, ensemble: Ensemble, size: int) -> Ballot:
-    """The ``size`` fittest trees, the best first, each weighted by its fitness."""
+def weigh_fittest(examples: DataFrame, ensemble: Ensemble, size: int) -> DataFrame:
+    """The nodes of the ``size`` fittest trees, with each tree's fitness as its voting ``weight``."""
     fittest = grade_trees(examples, ensemble).orderBy(F.desc("fitness"), "tree_no").limit(size)
-    return dict(fittest.select("tree_no", "fitness").collect())
+    return ensemble.nodes.join(fittest.select("tree_no", F.col("fitness").alias("weight")), "tree_no")
 
 
 def grade_trees_by_run(nodes: DataFrame, held_out: DataFrame, examples: DataFrame) -> DataFrame:

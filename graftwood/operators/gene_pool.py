@@ -18,16 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftwood.functions.trees import (
-    LEFT,
-    NODE_COLUMNS,
-    RIGHT,
-    ROOT,
-    SIDES,
-    is_root,
-    position_in_branch,
-    root_branch,
-)
+from graftwood.functions.trees import LEFT, NODE_COLUMNS, RIGHT, ROOT, SIDES, is_root, position_in_branch, root_branch
 from graftwood.functions.vectorized import Walks, count_both
 from graftwood.limits import GRAFT_COUNTS
 from graftwood.operators.ensemble import Ensemble

@@ -1,4 +1,4 @@
-"""Donors and grafts for any number of ensembles at once, as joins over their node table."""
+"""Donors, grafts and survival for any number of ensembles at once, as joins over their node table."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from graftwood.functions.draws import portable_draw
 from graftwood.functions.trees import MAX_TREES, NODE_COLUMNS, SIDES, is_root, is_split, root_branch
+from graftwood.operators.fitness import grade_trees_by_run
+from graftwood.sources.folders import checkpoint
 
 
 def donor_position(position, size, draw):
@@ -69,7 +71,34 @@ def graft(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     is_grafted = root_branch(F.col("node_pos")).eqNullSafe(F.col("side"))
     return (
         nodes.select("run_id", F.col("tree_no").alias("source"), *NODE_COLUMNS)
-        .join(sources, ["run_id", "source"])
+        .join(sources.hint("merge"), ["run_id", "source"])
         .where(is_grafted == (F.col("is_donor") == 1))
         .select(*pair, *NODE_COLUMNS)
     )
+
+
+def breed_by_run(nodes: DataFrame, held_out: DataFrame, examples: DataFrame, generation: int = 1) -> DataFrame:
+    """One generation of every run, graded on its own held-out examples: each parent's and child's ``fate``.
+
+    A child is refused unless it strictly beats its recipient. The others get a ``place``, and as many survive
+    as the run had trees. The windows hold three rows per tree of one run at most.
+    """
+    pairs = checkpoint(draw_donors(nodes, generation))
+    children = graft(nodes, pairs).select("run_id", F.col("child_no").alias("tree_no"), *NODE_COLUMNS)
+    graded = grade_trees_by_run(nodes.unionByName(checkpoint(children)), held_out, examples)
+    lineage = pairs.selectExpr("run_id", "child_no AS tree_no", "tree_no AS parent_no", "donor_no")
+
+    run = Window.partitionBy("run_id")
+    family = Window.partitionBy("run_id", F.coalesce("parent_no", "tree_no"))
+    is_parent, competes = F.col("parent_no").isNull(), F.col("competes")
+    beats_recipient = F.col("fitness") > F.max(F.when(is_parent, F.col("fitness"))).over(family)
+    place = F.row_number().over(run.orderBy(competes.desc(), F.desc("fitness"), "tree_no"))
+    survives = F.col("place") <= F.count_if(is_parent).over(run)
+    return (
+        graded.join(lineage, ["run_id", "tree_no"], "left")
+        .repartition("run_id")
+        .withColumn("competes", is_parent | beats_recipient)
+        .withColumn("place", F.when(competes, place))
+        .withColumn("fate", F.when(~competes, "refused").when(survives, "survives").otherwise("dropped"))
+        .select("run_id", "tree_no", "parent_no", "donor_no", "fitness", "fate", "place")
+    )

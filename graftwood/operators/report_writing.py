@@ -7,14 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftwood.functions.report_text import (
-    ACCURACY,
-    CLASS_METRICS,
-    MATRIX_CAPTION,
-    NAME,
-    TIMES,
-    WEIGHTED_METRICS,
-)
+from graftwood.functions.report_text import ACCURACY, CLASS_METRICS, MATRIX_CAPTION, NAME, TIMES, WEIGHTED_METRICS
 from graftwood.operators.metrics import headline_aggregates, per_class
 
 

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from graftwood.functions.numbers import is_finite
 from graftwood.functions.report_text import TIMES, block_value, is_finished
-from graftwood.functions.stages import (
-    FOREST_PREFIX,
-    GENERATION_PREFIX,
-    SELECTION,
-    forest_number,
-    generation_number,
-)
+from graftwood.functions.stages import FOREST_PREFIX, GENERATION_PREFIX, SELECTION, forest_number, generation_number
 from graftwood.operators.report_reading import blocks
 from graftwood.settings import ARGUMENT_RULES
 

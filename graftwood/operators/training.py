@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graftwood.functions.trees import NODE_COLUMNS, NODE_SCHEMA, ROOT
+from graftwood.functions.trees import MAX_TREES, NODE_COLUMNS, NODE_SCHEMA, ROOT
 from graftwood.settings import FLOWS, SEED, ForestSettings, Shape
 from graftwood.sources.folders import checkpoint, scratch_folder
 
@@ -87,6 +88,15 @@ def train_forests(
     return nodes.select("tree_no", forest_no.alias("forest_no"), *NODE_COLUMNS)
 
 
+def stack_pools(pools: Sequence[DataFrame]) -> DataFrame:
+    """Several pools as one, to share passes. Tree t of the pool with index i gets i * ``MAX_TREES`` + t."""
+    tree_no = F.col("tree_no")
+    return reduce(
+        DataFrame.unionByName,
+        (nodes.withColumn("tree_no", tree_no + index * MAX_TREES) for index, nodes in enumerate(pools)),
+    )
+
+
 def node_table(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
     """The trees of an MLlib forest over continuous features. Its saved form is the only public view of them."""
 

@@ -43,7 +43,8 @@ def find_unsound_trees(nodes: DataFrame, tree: Sequence[str] = SAVED_TREE) -> Da
 def leaf_rules(nodes: DataFrame, tree: Sequence[str] = SAVED_TREE) -> DataFrame:
     """For each leaf that a walk can reach, the tests on the way to it from the root down.
 
-    A position tells all its ancestors, so one join finds them, whatever the depth.
+    A position tells all its ancestors, so one join finds them, whatever the depth. Its key is a single node,
+    and adaptive execution splits the few near the root of a huge tree that very many leaves ask for.
     """
     position = F.col("node_pos")
     splits = nodes.where(is_split()).select(*tree, position.alias("above"), "feature", "threshold")
@@ -53,7 +54,7 @@ def leaf_rules(nodes: DataFrame, tree: Sequence[str] = SAVED_TREE) -> DataFrame:
         nodes.where(~is_split())
         .select(*tree, "node_pos", "prediction", F.explode_outer(steps).alias("steps"))
         .withColumn("above", ancestor(position, F.col("steps")))
-        .join(splits, [*tree, "above"], "left")
+        .join(splits.hint("merge"), [*tree, "above"], "left")
         .groupBy(*tree, "node_pos", "prediction")
         .agg(F.sort_array(F.collect_list(test)).alias("path"))
         .where(F.size("path") == depth(position))

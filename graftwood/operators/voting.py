@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftwood.functions.numbers import is_finite_vector
-from graftwood.functions.vectorized import Walks, running_winners, tally
+from graftwood.functions.vectorized import Walks, distinct_columns, running_winners, tally
 from graftwood.operators.ensemble import Ensemble
 from graftwood.settings import FLOWS
 from graftwood.sources.tables import small_table
@@ -36,13 +36,7 @@ def _voters(ensemble: Ensemble, ballot: Ballot) -> tuple[np.ndarray, np.ndarray]
     return ensemble.rows_of(ballot), np.array(list(ballot.values()), dtype=np.int64)
 
 
-def vote(
-    flows: DataFrame,
-    ensemble: Ensemble,
-    ballots: Mapping[int, Ballot],
-    keeps: Sequence[str],
-    usable: Column | None = None,
-) -> DataFrame:
+def vote(flows: DataFrame, ensemble: Ensemble, ballots: Mapping[int, Ballot], keeps: Sequence[str]) -> DataFrame:
     """One row per flow and ``ballot_no``, without a shuffle.
 
     ``prediction`` is the winning class, ``votes`` the number of trees behind it, ``weight`` their summed
@@ -68,7 +62,7 @@ def vote(
             }
 
     adds = "ballot_no int, prediction int, votes int, weight bigint, margin bigint"
-    return ensemble.scan(flows, step, adds, keeps, usable=usable)
+    return ensemble.scan(flows, step, adds, keeps)
 
 
 def classify(flows: DataFrame, ensemble: Ensemble, keeps: Sequence[str], width: int = FLOWS.width) -> DataFrame:
@@ -93,7 +87,8 @@ def ballot_confusion(
     """Confusion counts of many ballots from one pass: ``ballot_no``, ``part``, ``label``, ``prediction``, ``n``.
 
     ``ballot_no`` is a ballot's index, and ``part`` an int expression that grades parts of the examples
-    separately. Equal ballots are tallied once, and each task shuffles only its counts.
+    separately. Equal ballots are tallied once, as are flows that get the same answer from every tree, and
+    each task shuffles only its counts.
     """
     alike: dict[frozenset, list[int]] = {}
     for ballot_no, ballot in enumerate(ballots):
@@ -101,19 +96,20 @@ def ballot_confusion(
     voters = [(numbers, *_voters(ensemble, ballots[numbers[0]])) for numbers in alike.values()]
 
     def step(rows: pa.RecordBatch, walks: Walks) -> Iterator[dict]:
-        truths = (rows["part"].to_numpy().astype(np.int64) << 32) + rows["label"].to_numpy()
-        truths, truth_of_flow = np.unique(truths, return_inverse=True)
+        answers, copies = distinct_columns(np.vstack([rows["part"], rows["label"], walks.classes]))
+        truths, classes = answers[:2], answers[2:]
+        (parts, labels), truth_of_answer = np.unique(truths, axis=1, return_inverse=True)
         for numbers, trees, weights in voters:
-            totals = tally(walks.classes[trees], weights)
-            counts = np.bincount(truth_of_flow * totals.shape[1] + totals.argmax(axis=1))
-            cells = np.flatnonzero(counts)
-            truth, prediction = np.divmod(cells, totals.shape[1])
+            totals = tally(classes[trees], weights)
+            counts = np.zeros((len(labels), totals.shape[1]), dtype=np.int64)
+            np.add.at(counts, (truth_of_answer.ravel(), totals.argmax(axis=1)), copies)
+            truth, prediction = np.tile(counts.nonzero(), len(numbers))
             yield {
-                "ballot_no": np.repeat(numbers, len(cells)),
-                "part": np.tile(truths[truth] >> 32, len(numbers)),
-                "label": np.tile(truths[truth] & 0xFFFFFFFF, len(numbers)),
-                "prediction": np.tile(prediction, len(numbers)),
-                "n": np.tile(counts[cells], len(numbers)),
+                "ballot_no": np.repeat(numbers, np.count_nonzero(counts)),
+                "part": parts[truth],
+                "label": labels[truth],
+                "prediction": prediction,
+                "n": counts[truth, prediction],
             }
 
     parted = examples.withColumn("part", F.lit(0) if part is None else part.cast("int"))
@@ -125,22 +121,23 @@ def ballot_confusion(
     )
 
 
-def confidence_by_agreement(examples: DataFrame, ensemble: Ensemble, ballot: Ballot) -> DataFrame:
+def confidence_by_agreement(examples: DataFrame, ensemble: Ensemble) -> DataFrame:
     """Per predicted class and number of agreeing trees: flows, right ones, and the precision from there up."""
     at_least = Window.partitionBy("prediction").orderBy(F.desc("agreeing"))
     return (
-        vote(examples, ensemble, {0: ballot}, ["label"])
+        vote(examples, ensemble, {0: stored_weights(ensemble)}, ["label"])
         .groupBy("prediction", F.col("votes").alias("agreeing"))
         .agg(F.count("*").alias("n_flows"), F.count_if(F.col("label") == F.col("prediction")).alias("n_right"))
         .withColumn("precision_at_least", F.sum("n_right").over(at_least) / F.sum("n_flows").over(at_least))
     )
 
 
-def size_curve(examples: DataFrame, ensemble: Ensemble, ballot: Ballot) -> DataFrame:
-    """Examples that the ballot's first ``k`` trees get right, for every k, with equal and weighted votes.
+def size_curve(examples: DataFrame, ensemble: Ensemble) -> DataFrame:
+    """Examples that the ``k`` heaviest trees get right, for every k, with equal and weighted votes.
 
     The tally grows by one tree at a time, so all sizes together cost about as much as the largest.
     """
+    ballot = dict(sorted(stored_weights(ensemble).items(), key=lambda voter: (-voter[1], voter[0])))
     trees, weights = ensemble.rows_of(ballot), np.array(list(ballot.values()), dtype=np.int64)
     schemes = {"majority_right": np.ones_like(weights), "weighted_right": weights}
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from graftwood.concurrency import run_together
 from graftwood.operators.boxes import approximate_boxes, box_stats, mark_outliers
 from graftwood.operators.charts import (
+    AXIS_ORDER,
     BOX_CHARTS,
     CHART_KEYS,
     CONFIGURATION,
@@ -23,6 +24,8 @@ from graftwood.operators.charts import (
     trend_points,
 )
 from graftwood.operators.outcomes import find_convergence, gain_by_configuration, rank_configurations, side_by_side
+from graftwood.plans.bookkeeping import reports_to_results
+from graftwood.plans.evaluation import write_report
 from graftwood.settings import GENERATIONS
 from graftwood.sources.folders import Output, checkpoint
 from graftwood.sources.results_csv import parse_result_lines, read_results
@@ -43,7 +46,7 @@ def write_chart_tables(
     )
 
     def chart_table(chart: BoxChart) -> DataFrame:
-        ordered = boxes.where(F.col("chart") == chart.name).orderBy("stage_rank", "num_trees", "num_forests", "training_split")
+        ordered = boxes.where(F.col("chart") == chart.name).orderBy(*AXIS_ORDER)
         return label_stages(ordered.drop("chart", *set(CHART_KEYS) - set(chart.keys)))
 
     tables = {"trend": trend.orderBy("algo", "point_no")} | {chart.name: chart_table(chart) for chart in BOX_CHARTS}
@@ -58,6 +61,19 @@ def analyze_results(
     return write_chart_tables(spark, table_path(data_dir, "run_results"), output_dir, overwrite)
 
 
+def chart_logged_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Rebuild the text ``reports``, the results ``sheet`` and the ``charts`` from the prediction log alone.
+
+    Each step reads the files that the one before it wrote. Returns the boxes of all charts.
+    """
+    output = Output.claim(spark, output_dir, overwrite)
+    write_report(spark, data_dir, output.folder, overwrite=True)
+    reports_to_results(spark, data_dir, output.folder, overwrite=True, reports=output.path("reports"))
+    return write_chart_tables(spark, output.path("sheet"), output.path("charts"), overwrite=True)
+
+
 def scan_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the collected results sheets as one typed table, each read by its own file's header."""
     return parse_result_lines(read_table(spark, data_dir, "result_lines")).drop("run_id")

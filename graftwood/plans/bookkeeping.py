@@ -70,7 +70,8 @@ def reports_to_results(
 def report_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-class metrics that every block of every report states."""
     lines = with_class_lines(blocks(read_table(spark, data_dir, "run_reports")), CLASS_METRICS)
-    return class_values(lines, CLASS_METRICS).select("report_id", "block_no", "run_id", "stage", "label", *CLASS_METRICS)
+    stated = class_values(lines, CLASS_METRICS)
+    return stated.select("report_id", "block_no", "run_id", "stage", "label", *CLASS_METRICS)
 
 
 def report_confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:

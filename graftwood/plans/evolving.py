@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 from graftwood.functions.draws import portable_draw
 from graftwood.functions.numbers import ratio, sum_if
 from graftwood.functions.trees import SIDES
-from graftwood.operators.evolution import Generation, breed, evolve, fittest_first, select
-from graftwood.operators.experiment import Stage, evolve_pool, stage_confusion
+from graftwood.operators.evolution import Generation, breed, evolve, fittest_first, select, weighted_model
+from graftwood.operators.experiment import Stage, Trial, evolve_trials, stage_confusion
 from graftwood.operators.gene_pool import FitnessCounts, GenePool
 from graftwood.operators.metrics import HEADLINE_METRICS, is_right
-from graftwood.sources.inputs import usable_flows
+from graftwood.operators.tree_audit import leaf_rules, rule_text
 from graftwood.plans.publishing import publish
 from graftwood.settings import GENERATIONS, POPULATION, SEED
 from graftwood.sources.folders import Output
+from graftwood.sources.inputs import usable_flows
 from graftwood.sources.tables import read_table, small_table
 
 _PROGRESS_SCHEMA = "accepted int, best_fitness bigint, total_fitness bigint"
@@ -43,13 +45,15 @@ def select_survivors(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     counts = _pool_fitness(spark, data_dir)
     start = select(counts)
     generation = breed(counts, start, seed)
-    competing = [
-        (member.tree_no, member.parent_no, member.fitness, "survives" if place <= len(start.survivors) else "dropped", place)
-        for place, member in enumerate(fittest_first([*start.survivors, *generation.accepted]), 1)
+    placed = [
+        *enumerate(fittest_first([*start.survivors, *generation.accepted]), 1),
+        *((None, child) for child in generation.refused),
     ]
-    refused = [(child.tree_no, child.parent_no, child.fitness, "refused", None) for child in generation.refused]
-    schema = "tree_no bigint, parent_no bigint, fitness bigint, fate string, place int"
-    return small_table(spark, competing + refused, schema)
+    rows = [(member.tree_no, member.parent_no, member.fitness, place) for place, member in placed]
+    place = F.col("place")
+    fate = F.when(place.isNull(), "refused").when(place <= len(start.survivors), "survives").otherwise("dropped")
+    trees = small_table(spark, rows, "tree_no bigint, parent_no bigint, fitness bigint, place int")
+    return trees.select("tree_no", "parent_no", "fitness", fate.alias("fate"), "place")
 
 
 def evolve_population(
@@ -66,6 +70,25 @@ def evolve_population(
     return small_table(spark, rows, schema)
 
 
+def describe_population(
+    spark: SparkSession, data_dir: str, size: int = POPULATION, generations: int = GENERATIONS, seed: int = SEED
+) -> DataFrame:
+    """The accuracy and the rules of every tree before and after evolution, one row per leaf."""
+    counts = _pool_fitness(spark, data_dir)
+    models = [
+        weighted_model(counts.pool, generation).withColumn("generation", F.lit(generation.number))
+        for generation in evolve(counts, select(counts, size), generations, seed)
+        if generation.number in (0, generations)
+    ]
+    return leaf_rules(reduce(DataFrame.unionByName, models), ["generation", "tree_no", "weight"]).select(
+        "generation",
+        "tree_no",
+        ratio("weight", F.lit(counts.examples.count())).alias("accuracy"),
+        "node_pos",
+        rule_text().alias("rule"),
+    )
+
+
 def evolve_each_forest(
     spark: SparkSession, data_dir: str, generations: int = GENERATIONS, seed: int = SEED
 ) -> DataFrame:
@@ -150,8 +173,8 @@ def evolve_and_report(
     """Grade each stored forest, the selection and every generation; write ``report`` and ``model``."""
     output = Output.claim(spark, output_dir, overwrite)
     flows = usable_flows(spark, data_dir)
-    experiment = evolve_pool(read_table(spark, data_dir, "pool_nodes"), flows, size, generations, seed)
-    return publish(experiment, flows, output).results().select("stage", *HEADLINE_METRICS)
+    experiments = evolve_trials([Trial(read_table(spark, data_dir, "pool_nodes"), size, generations)], flows, seed)
+    return publish(experiments, flows, [output]).select("stage", *HEADLINE_METRICS)
 
 
 def _pool_fitness(spark: SparkSession, data_dir: str) -> FitnessCounts:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +12,15 @@ from graftwood.functions.report_text import TIMES
 from graftwood.functions.stages import forest_stage
 from graftwood.operators.ensemble import Ensemble
 from graftwood.operators.examples import TEST, TRAIN, VALIDATION, side, with_split
-from graftwood.operators.experiment import train_and_evolve
+from graftwood.operators.experiment import evolve_trials, train_trial
 from graftwood.operators.metrics import confusion_counts
 from graftwood.operators.report_writing import report_lines
 from graftwood.operators.training import train_forests, training_set
 from graftwood.operators.voting import classify
-from graftwood.sources.inputs import FLOW_KEY, usable_flows
 from graftwood.plans.publishing import publish
 from graftwood.settings import FLOWS, GENERATIONS, SEED, TRAIN_PERCENT, ForestSettings, RunArguments, Shape
-from graftwood.sources.folders import Output, fresh_folder, scratch_folder
+from graftwood.sources.folders import Output, checkpoint, fresh_folder
+from graftwood.sources.inputs import FLOW_KEY, usable_flows
 from graftwood.sources.labeled_csv import LINE_KEY, fail_on_rejected, judge_lines, rejected_lines, valid_examples
 from graftwood.sources.lines import read_lines
 from graftwood.sources.models import load_model, save_model
@@ -52,16 +50,14 @@ def run(
         raise ValueError(f"validation_percent={validation_percent} leaves no lines to test on")
     output = Output.claim(spark, arguments.out_name, overwrite)
     shape = Shape(width, arguments.num_classes)
-    with _parsed_once(spark, arguments.in_file, output, shape, strict) as parsed:
-        examples = with_split(parsed, LINE_KEY, arguments.training_split, validation_percent, seed)
-        selecting = side(examples, VALIDATION if validation_percent else TEST)
-        with training_set(side(examples, TRAIN), LINE_KEY, shape) as training:
-            experiment = train_and_evolve(
-                training, selecting, arguments.forest, arguments.num_forests, arguments.generations, seed
-            )
-        results = publish(experiment, side(examples, TEST), output).results()
-        valid_rows = F.lit(parsed.count()).cast("bigint").alias("valid_rows")
-    return results.select("stage", valid_rows, *results.drop("stage").columns)
+    parsed = _parse_once(spark, arguments.in_file, output, shape, strict)
+    examples = with_split(parsed, LINE_KEY, arguments.training_split, validation_percent, seed)
+    with training_set(side(examples, TRAIN), LINE_KEY, shape) as training:
+        trial = train_trial(training, arguments.forest, arguments.num_forests, arguments.generations, seed)
+    experiments = evolve_trials([trial], side(examples, VALIDATION if validation_percent else TEST), seed)
+    results = publish(experiments, side(examples, TEST), [output])
+    valid_rows = F.lit(parsed.count()).cast("bigint").alias("valid_rows")
+    return results.select("stage", valid_rows, *results.drop("trial_no", "stage").columns)
 
 
 def run_baseline(
@@ -81,18 +77,23 @@ def run_baseline(
     Writes ``model``, the ``predictions`` of the reloaded model, the test lines' ``report``, and ``rejected``.
     """
     output = Output.claim(spark, output_dir, overwrite)
-    with _parsed_once(spark, in_file, output, shape, strict) as parsed:
-        examples = with_split(parsed, LINE_KEY, train_percent, seed=seed)
-        started = time.perf_counter()
-        with training_set(side(examples, TRAIN), LINE_KEY, shape) as training:
-            nodes = train_forests(training, settings, seed=seed)
-        save_model(nodes.withColumn("weight", F.lit(1).cast("bigint")), output.path("model"), output.mode)
-        trained = time.perf_counter()
-        forest = Ensemble(load_model(spark, output.path("model")))
-        predicted = classify(examples, forest, [*LINE_KEY, "label", "split"], shape.width).drop("votes")
-        predictions = output.write_table("predictions", predicted)
-    stage = {"stage": forest_stage(1), "train_seconds": trained - started, "test_seconds": time.perf_counter() - trained}
-    counts = confusion_counts(side(predictions, TEST), []).withColumns({k: F.lit(v) for k, v in stage.items()})
+    examples = with_split(_parse_once(spark, in_file, output, shape, strict), LINE_KEY, train_percent, seed=seed)
+    started = time.perf_counter()
+    with training_set(side(examples, TRAIN), LINE_KEY, shape) as training:
+        nodes = train_forests(training, settings, seed=seed)
+    save_model(nodes.withColumn("weight", F.lit(1).cast("bigint")), output.path("model"), output.mode)
+
+    trained = time.perf_counter()
+    forest = Ensemble(load_model(spark, output.path("model")))
+    predicted = classify(examples, forest, [*LINE_KEY, "label", "split"], shape.width).drop("votes")
+    predictions = output.write_table("predictions", predicted)
+
+    stage = {
+        "stage": F.lit(forest_stage(1)),
+        "train_seconds": F.lit(trained - started),
+        "test_seconds": F.lit(time.perf_counter() - trained),
+    }
+    counts = confusion_counts(side(predictions, TEST), []).withColumns(stage)
     write_report_files(report_lines(counts, list(stage)), output.path("report"), output.mode)
     return predictions
 
@@ -126,7 +127,8 @@ def train_evolve_classify(
     output = Output.claim(spark, output_dir, overwrite)
     flows = with_split(usable_flows(spark, data_dir), FLOW_KEY, seed=seed)
     with training_set(side(flows, TRAIN), FLOW_KEY) as training:
-        experiment = train_and_evolve(training, side(flows, TEST), ForestSettings(), num_forests, generations, seed)
+        trial = train_trial(training, ForestSettings(), num_forests, generations, seed)
+    (experiment,) = evolve_trials([trial], side(flows, TEST), seed)
     save_model(experiment.model(), output.path("model"), output.mode)
     model = Ensemble(load_model(spark, output.path("model")))
     # Repeat deliveries are dropped after the vote, when the features need not be shuffled.
@@ -134,17 +136,13 @@ def train_evolve_classify(
     return classified.select("flow_id", F.col("prediction").isNotNull().alias("classified"), "prediction").distinct()
 
 
-@contextmanager
-def _parsed_once(
-    spark: SparkSession, in_file: str, output: Output, shape: Shape, strict: bool
-) -> Iterator[DataFrame]:
-    """The valid lines as a typed scratch table, so that later passes do not parse text again."""
+def _parse_once(spark: SparkSession, in_file: str, output: Output, shape: Shape, strict: bool) -> DataFrame:
+    """Set the invalid lines aside and store the valid ones typed, so that later passes parse no text."""
     judged = judge_lines(read_lines(spark, in_file), shape)
     if strict:
         fail_on_rejected(judged)
-    with scratch_folder(spark, "examples") as folder:
-        yield run_together(
-            spark,
-            lambda: Output.claim(spark, folder).write_table("examples", valid_examples(judged, shape).drop("line")),
-            lambda: output.write_table("rejected", rejected_lines(judged)),
-        )[0]
+    return run_together(
+        spark,
+        lambda: checkpoint(valid_examples(judged, shape).drop("line")),
+        lambda: output.write_table("rejected", rejected_lines(judged)),
+    )[0]

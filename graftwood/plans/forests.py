@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from graftwood.operators.ensemble import Ensemble
 from graftwood.operators.examples import TEST, TRAIN, is_drawn, side, usable, with_split
 from graftwood.operators.fitness import grade_trees
 from graftwood.operators.metrics import is_right
-from graftwood.operators.training import train_forests, training_set
+from graftwood.operators.training import stack_pools, train_forests, training_set
 from graftwood.operators.voting import ballot_confusion, classify, equal_votes
-from graftwood.sources.inputs import FLOW_KEY, usable_flows
 from graftwood.settings import SEED, ForestSettings, Shape
 from graftwood.sources.folders import Output
+from graftwood.sources.inputs import FLOW_KEY, usable_flows
 from graftwood.sources.tables import SCHEMAS, read_table, small_table
 
 EMBEDDINGS = Shape(width=64, classes=10)
@@ -70,11 +71,12 @@ def train_forest_pool(
 def scarce_label_curve(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The accuracy of a forest when only a share of the training flows has labels; null if none has."""
     flows = with_split(usable_flows(spark, data_dir), FLOW_KEY, seed=seed)
+    no_trees = small_table(spark, [], SCHEMAS["pool_nodes"])
 
-    def train_on(percent: int) -> tuple[int, DataFrame | None]:
+    def train_on(percent: int) -> tuple[int, DataFrame]:
         labeled = side(flows, TRAIN).where(is_drawn(percent, "labeled", FLOW_KEY, seed))
         with training_set(labeled, FLOW_KEY) as training:
-            return training.size, train_forests(training, seed=seed) if training.size else None
+            return training.size, train_forests(training, seed=seed) if training.size else no_trees
 
     sizes, forests = zip(*run_together(spark, *[partial(train_on, percent) for percent in LABELED_PERCENTS]))
     rows = [(index, *row) for index, row in enumerate(zip(LABELED_PERCENTS, sizes))]
@@ -109,15 +111,9 @@ def forest_on_embeddings(spark: SparkSession, data_dir: str, seed: int = SEED) -
     return classify(examples, forest, ["vec_id", "label", "split"], EMBEDDINGS.width)
 
 
-def _test_forests(forests: list[DataFrame | None], examples: DataFrame) -> DataFrame:
+def _test_forests(forests: Sequence[DataFrame], examples: DataFrame) -> DataFrame:
     """Size and majority-vote accuracy of separately trained forests, from one pass. ``forest_no`` is the index."""
-    spark = examples.sparkSession
-    renumbered = [
-        nodes.withColumns({"tree_no": F.col("tree_no") + index * MAX_TREES, "forest_no": F.lit(index)})
-        for index, nodes in enumerate(forests)
-        if nodes is not None
-    ]
-    pool = Ensemble(reduce(DataFrame.unionByName, renumbered, small_table(spark, [], SCHEMAS["pool_nodes"])))
+    pool = Ensemble(stack_pools(forests).withColumn("forest_no", F.floor(F.col("tree_no") / MAX_TREES)))
     members = pool.forests()
     tested = (
         ballot_confusion(examples, pool, [equal_votes(tree_nos) for tree_nos in members.values()])

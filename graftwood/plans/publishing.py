@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from graftwood.concurrency import run_together
-from graftwood.operators.experiment import Experiment, Grades
+from graftwood.operators.experiment import Experiment, grade
 from graftwood.sources.folders import Output
 from graftwood.sources.models import save_model
 from graftwood.sources.report_files import write_report_files
 
 
-def publish(experiment: Experiment, examples: DataFrame, output: Output) -> Grades:
-    """Grade every stage on ``examples`` into the text ``report``, and save the final trees as ``model``."""
+def publish(experiments: Sequence[Experiment], examples: DataFrame, outputs: Sequence[Output]) -> DataFrame:
+    """Grade experiments on ``examples``, write each one's text ``report`` and ``model``, and return the results."""
+    grades = grade(experiments, examples)
+    lines = grades.report()
 
-    def report() -> Grades:
-        grades = experiment.grade(examples)
-        write_report_files(grades.report(), output.path("report"), output.mode)
-        return grades
+    def report(trial_no: int, output: Output) -> None:
+        write_report_files(lines.where(F.col("trial_no") == trial_no), output.path("report"), output.mode)
 
-    def save() -> None:
-        save_model(experiment.model(), output.path("model"), output.mode)
+    def save(trial_no: int, output: Output) -> None:
+        save_model(experiments[trial_no].model(), output.path("model"), output.mode)
 
-    return run_together(examples.sparkSession, report, save)[0]
+    writes = [partial(write, *numbered) for numbered in enumerate(outputs) for write in (report, save)]
+    return run_together(examples.sparkSession, grades.results, *writes)[0]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftwood.operators.fitness import grade_trees_by_run, place_by_fitness
-from graftwood.operators.grafting import draw_donors, graft
+from graftwood.operators.grafting import breed_by_run, draw_donors, graft
 from graftwood.operators.lookups import attach
 from graftwood.operators.tree_audit import (
     SAVED_TREE,
@@ -16,8 +16,8 @@ from graftwood.operators.tree_audit import (
     leaf_rules,
     rule_text,
 )
-from graftwood.sources.inputs import usable_flows
 from graftwood.sources.folders import Output, checkpoint
+from graftwood.sources.inputs import usable_flows
 from graftwood.sources.models import load_run_models, save_run_models
 from graftwood.sources.tables import read_table
 
@@ -44,6 +44,16 @@ def graft_branches(spark: SparkSession, data_dir: str, generation: int = 1) -> D
     return graft(nodes, draw_donors(nodes, generation)).drop("child_no")
 
 
+def evolve_saved_ensembles(spark: SparkSession, data_dir: str, generation: int = 1) -> DataFrame:
+    """Try one more generation in every saved ensemble, to find the runs that stopped while they could gain."""
+    return breed_by_run(
+        read_table(spark, data_dir, "saved_nodes"),
+        read_table(spark, data_dir, "stage_predictions"),
+        usable_flows(spark, data_dir),
+        generation,
+    )
+
+
 def describe_trees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:

@@ -10,16 +10,16 @@ from graftwood.operators.examples import is_drawn
 from graftwood.operators.fitness import (
     compare_trees,
     cover_nodes,
-    fitness_ballot,
     grade_trees,
     keep_fittest,
     place_by_fitness,
+    weigh_fittest,
 )
 from graftwood.operators.labels import each_flow_once
-from graftwood.operators.voting import classify, confidence_by_agreement, equal_votes, size_curve, vote
-from graftwood.sources.inputs import FLOW_KEY, stored_pool, usable_flows
+from graftwood.operators.voting import classify, confidence_by_agreement, equal_votes, size_curve, stored_weights, vote
 from graftwood.settings import POPULATION, SEED
 from graftwood.sources.folders import Output
+from graftwood.sources.inputs import FLOW_KEY, stored_pool, usable_flows
 from graftwood.sources.models import load_model, save_model
 from graftwood.sources.tables import read_table
 
@@ -45,21 +45,22 @@ def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_vote(spark: SparkSession, data_dir: str, size: int = POPULATION) -> DataFrame:
     """Each usable flow as classified by the fittest trees, whose votes weigh as much as their fitness."""
-    flows, pool = usable_flows(spark, data_dir), stored_pool(spark, data_dir)
-    votes = vote(flows, pool, {0: fitness_ballot(flows, pool, size)}, ["flow_id", "label"])
+    flows = usable_flows(spark, data_dir)
+    fittest = Ensemble(weigh_fittest(flows, stored_pool(spark, data_dir), size))
+    votes = vote(flows, fittest, {0: stored_weights(fittest)}, ["flow_id", "label"])
     return votes.select("flow_id", "label", "prediction", "weight", "margin")
 
 
 def vote_confidence(spark: SparkSession, data_dir: str, size: int = POPULATION) -> DataFrame:
     """How far the weighted vote can be trusted, by its class and the number of trees that agree with it."""
-    flows, pool = usable_flows(spark, data_dir), stored_pool(spark, data_dir)
-    return confidence_by_agreement(flows, pool, fitness_ballot(flows, pool, size))
+    flows = usable_flows(spark, data_dir)
+    return confidence_by_agreement(flows, Ensemble(weigh_fittest(flows, stored_pool(spark, data_dir), size)))
 
 
 def ensemble_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows that the k fittest trees get right, for every k, to show how many trees are worth keeping."""
     flows, pool = usable_flows(spark, data_dir), stored_pool(spark, data_dir)
-    return size_curve(flows, pool, fitness_ballot(flows, pool, len(pool.roots)))
+    return size_curve(flows, Ensemble(weigh_fittest(flows, pool, len(pool.roots))))
 
 
 def tree_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +111,8 @@ def predict_unlabeled(
     The flows are written to ``classified`` with all their columns. Running again replaces both outputs.
     """
     output = Output.claim(spark, output_dir, overwrite=True)
-    weights = select_best_trees(spark, data_dir, size).select("tree_no", F.col("fitness").alias("weight"))
-    save_model(read_table(spark, data_dir, "pool_nodes").join(weights, "tree_no"), output.path("model"), output.mode)
+    fittest = weigh_fittest(usable_flows(spark, data_dir), stored_pool(spark, data_dir), size)
+    save_model(fittest, output.path("model"), output.mode)
     model = Ensemble(load_model(spark, output.path("model")))
 
     feed = each_flow_once(read_table(spark, data_dir, "flow_feed"))

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from graftwood.concurrency import run_together
 from graftwood.functions.report_text import TIMES
 from graftwood.operators.examples import TEST, TRAIN, side, usable, with_split
-from graftwood.operators.experiment import train_and_evolve
+from graftwood.operators.experiment import evolve_trials, train_trial
 from graftwood.operators.metrics import HEADLINE_METRICS
-from graftwood.operators.training import TrainingSet, training_set
-from graftwood.sources.inputs import FLOW_KEY
+from graftwood.operators.training import training_set
 from graftwood.plans.publishing import publish
 from graftwood.settings import FLOWS, SEED, RunArguments, Shape
-from graftwood.sources.folders import Output, fresh_folder
+from graftwood.sources.folders import Output, checkpoint, fresh_folder
+from graftwood.sources.inputs import FLOW_KEY
 from graftwood.sources.parts import PartTable
 from graftwood.sources.tables import SCHEMAS, table_path
 
@@ -43,7 +43,8 @@ def sweep(
 
     Each ``in_file`` is a Parquet table of labeled flows. A run writes its report and model to
     ``runs/<out_name>`` and then adds its rows to ``results``, which marks it as finished. Runs on the same
-    split share one cached training set and go side by side.
+    split share their cached training set and their passes over the test flows, yet each gives the rows
+    that it would give alone.
     """
     for arguments in runs:
         arguments.check()
@@ -55,22 +56,16 @@ def sweep(
         settings = vars(arguments) | {"training_split": float(arguments.training_split), "width": width, "seed": seed}
         return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
 
-    def execute(arguments: RunArguments, training: TrainingSet, test: DataFrame) -> None:
-        experiment = train_and_evolve(
-            training, test, arguments.forest, arguments.num_forests, arguments.generations, seed
-        )
-        grades = publish(experiment, test, Output.claim(spark, f"{folder}/runs/{arguments.out_name}", overwrite=True))
-        settings = {name: F.lit(getattr(arguments, name)).cast(kind) for name, kind in _SETTINGS.items()}
-        results.add(part_name(arguments), grades.results().withColumns(settings))
+    def execute(sharing: Sequence[RunArguments]) -> None:
+        graded = checkpoint(_run_on_one_split(spark, sharing, f"{folder}/runs", width, seed))
+        for trial_no, arguments in enumerate(sharing):
+            settings = {name: F.lit(getattr(arguments, name)).cast(kind) for name, kind in _SETTINGS.items()}
+            results.add(part_name(arguments), graded.where(F.col("trial_no") == trial_no).withColumns(settings))
 
     finished = set(results.names())
     pending = sorted((arguments for arguments in runs if part_name(arguments) not in finished), key=_split_of)
-    for (in_file, num_classes, train_percent), sharing in groupby(pending, _split_of):
-        shape = Shape(width, num_classes)
-        flows = usable(spark.read.schema(SCHEMAS["labeled_flows"]).parquet(in_file), shape)
-        flows = with_split(flows, FLOW_KEY, train_percent, seed=seed)
-        with training_set(side(flows, TRAIN), FLOW_KEY, shape) as training:
-            run_together(spark, *[partial(execute, arguments, training, side(flows, TEST)) for arguments in sharing])
+    splits = [partial(execute, list(sharing)) for _, sharing in groupby(pending, _split_of)]
+    run_together(spark, *splits, parallelism=2)
     return results.read(map(part_name, runs))
 
 
@@ -92,5 +87,19 @@ def experiment_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def _run_on_one_split(
+    spark: SparkSession, runs: Sequence[RunArguments], folder: str, width: int, seed: int
+) -> DataFrame:
+    in_file, num_classes, train_percent = _split_of(runs[0])
+    shape = Shape(width, num_classes)
+    flows = usable(spark.read.schema(SCHEMAS["labeled_flows"]).parquet(in_file), shape)
+    flows = with_split(flows, FLOW_KEY, train_percent, seed=seed)
+    with training_set(side(flows, TRAIN), FLOW_KEY, shape) as training:
+        fits = [partial(train_trial, training, run.forest, run.num_forests, run.generations, seed) for run in runs]
+        trials = run_together(spark, *fits)
+    outputs = [Output.claim(spark, f"{folder}/{run.out_name}", overwrite=True) for run in runs]
+    return publish(evolve_trials(trials, side(flows, TEST), seed), side(flows, TEST), outputs)
+
+
 def _split_of(arguments: RunArguments) -> tuple[str, int, float]:
     return arguments.in_file, arguments.num_classes, arguments.training_split

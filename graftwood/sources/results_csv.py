@@ -92,7 +92,10 @@ def read_results(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_results_csv(results: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write results as sheets. Commas, quotes and surrounding spaces in text survive reading back."""
+    """Write results as sheets. Commas, quotes and surrounding spaces in text survive reading back.
+
+    A sheet cannot tell the empty text or ``NA`` from a missing value, so those read back as null.
+    """
     results.withColumnsRenamed(CAPTIONS).write.mode(mode).csv(
         folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -96,9 +96,9 @@ def side_of(position):
     return {1: None, 2: "L", 3: "R"}[position]
 
 
-def history(start, flows, generations=15, seed=42):
+def history(start, flows, generations=15, seed=42, after=0):
     steps = [Step(ranked(start), [], [])]
-    for number in range(1, generations + 1):
+    for number in range(after + 1, after + generations + 1):
         parents = sorted(steps[-1].survivors, key=lambda tree: tree.tree_no)
         size, accepted, refused = len(parents), [], []
         for position, parent in enumerate(parents if size > 1 else []):

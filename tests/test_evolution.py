@@ -1,5 +1,6 @@
 """Evolution from counted halves equals evolution that builds and walks every child."""
 
+import re
 from functools import cache
 
 import pytest
@@ -75,6 +76,29 @@ def test_a_large_population_counts_each_generation_by_itself(spark, tiny, passes
     assert len(passes) == 4 and max(passes[1:]) <= 2 * 11
 
 
+def test_the_population_is_described_before_and_after(spark, tiny):
+    flows, steps = expected(tiny)
+
+    def rule(nodes, leaf):
+        path = [leaf >> up for up in reversed(range(leaf.bit_length() - 1))]
+        tests = [(nodes[at // 2][0], ">" if at % 2 else "<=", nodes[at // 2][1]) for at in path]
+        return tests, nodes[leaf][2]
+
+    def parsed(text):
+        tests = [(int(feature), sign, float(value)) for feature, sign, value in re.findall(r"f(\d+) (\S+) (\S+)", text)]
+        return tests, int(text.split()[-1])
+
+    described = [(*row[:-1], *parsed(row.rule)) for row in evolving.describe_population(spark, tiny).collect()]
+    leaves = [
+        (number, tree.tree_no, tree.fitness / len(flows), position, *rule(tree.nodes, position))
+        for number in (0, 15)
+        for tree in steps[number].survivors
+        for position, node in tree.nodes.items()
+        if None in node
+    ]
+    assert_same_rows(described, leaves)
+
+
 def test_a_lone_tree_has_no_children(spark, tiny):
     history = rows_of(evolving.evolve_population(spark, tiny, size=1, generations=2))
     assert [row[1:] for row in history] == [history[0][1:]] * 3
@@ -168,9 +192,10 @@ def test_resuming_keeps_complete_generations_and_ignores_a_half_written_one(spar
     (tmp_path / "3.interrupted").mkdir()
     (tmp_path / "3.interrupted/part-0.parquet").write_text("made up for the test: a file that was cut off")
 
-    assert_same_rows(continue_evolution(nodes, flows, str(tmp_path), until=4), node_rows(expected(tiny)[1][4].survivors))
+    _, steps = expected(tiny)
+    assert_same_rows(continue_evolution(nodes, flows, str(tmp_path), until=4), node_rows(steps[4].survivors))
     assert sorted(path.name.split(".")[0] for path in tmp_path.iterdir()) == ["0", "1", "2", "3", "3", "4"]
-    assert_same_rows(continue_evolution(nodes, flows, str(tmp_path), until=1), node_rows(expected(tiny)[1][1].survivors))
+    assert_same_rows(continue_evolution(nodes, flows, str(tmp_path), until=1), node_rows(steps[1].survivors))
 
 
 def test_state_from_other_settings_or_inputs_is_refused(spark, tiny, tmp_path):
