@@ -94,8 +94,10 @@ def read_results(spark: SparkSession, location: str) -> DataFrame:
 def write_results_csv(results: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write results as sheets. Commas, quotes and surrounding spaces in text survive reading back.
 
+    A row is always one line, so that a sheet can be split among tasks: a line break in text becomes a space.
     A sheet cannot tell the empty text or ``NA`` from a missing value, so those read back as null.
     """
-    results.withColumnsRenamed(CAPTIONS).write.mode(mode).csv(
+    on_one_line = {name: F.translate(name, "\r\n", "  ") for name, kind in results.dtypes if kind == "string"}
+    results.withColumns(on_one_line).withColumnsRenamed(CAPTIONS).write.mode(mode).csv(
         folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -121,11 +121,11 @@ def flow_lines():
 
     numbers = ["5.", ".5", "+1e3", " -2.5E-3 ", "007", "1e308", "1e-999", "9" * 150, "0.1234567890123456789012345"]
     junk = ["", " ", ".", "1e", "e5", "1 2", "--1", "1d", "0x1p3", "1_0", '"1"', "NaN", "Infinity", "1e999", "9" * 400]
-    junk += ["１", "\t1", "1 ", "1 "]
+    junk += ["１", "\t1", "1\N{NO-BREAK SPACE}", "1\N{LINE SEPARATOR}"]
     labels = ["3.0", " 13 ", "-0", "1e1", "+1", "14", "-1", "0.5", "1e300", "benign"]
     files = {
         "mixed.csv": [
-            "﻿a,b,label",
+            "\N{BYTE ORDER MARK}a,b,label",
             *map(line, numbers + junk),
             *(line(label=label) for label in labels + junk),
             *["", "   ", ",", "," * 80, "a,b,label", line() + ",", line() * 300, line(width=79), line(width=81)],
@@ -217,11 +217,11 @@ def report_block(stage, accuracy="0.9", matrix=("8.0  1.0  ", "0.0  1.2E1"), rec
 
 def run_reports():
     whole = "".join(report_block(stage) for stage in STAGES if "\n" not in stage)
-    matrices = [("1.0 ...", "... (14 total)"), ("1.5 2.0", "-1.0 3.0 4.0"), ("1.0",), ("", " 7 1e999"), ("1\t2", "2.0x 1")]
     matrices = [("1.0 ...", "... (14 total)"), ("1.5 2.0", "-1.0 3.0 4.0"), ("", " 7 1e999"), ("1\t2", "2.0x 1")]
     matrices += [("1.0",), ("1", "2", "3")]
     recalls = ["0", ".49", ".51", ".52", "1"]
     precision_lines = "Precision(1.0)=1\nPrecision(2.0)=\n"
+    bodies = [
         (1, whole),
         (1, whole.replace("0.9", "0.7").replace("\n", "\r\n")),
         (2, "noise\nAccuracy=0.1\n" + whole + whole.replace("0.9", "0.2")[:-3]),
@@ -233,9 +233,9 @@ def run_reports():
         (7, "Name=\nName=GENERATION-1\r\r\nAccuracy=x\nAccuracy=0.5\n Name=indented\nTrainingTime=1e999\n"),
         (8, "Name=GENERATION-15\nRecall(007.0)=oops\nRecall(7.0)=0.1\nFPR(1234567890.0)=1\nFPR(9.0)=1\nFPR(8.5)=1\n"),
         (9, "".join(report_block("GENERATION-x", matrix=matrix) for matrix in matrices)),
-        (10, "Name=é\nAccuracy=1\nConfusion matrix\nConfusion matrix\n5\nAccuracy=2\n" + "Precision(1.0)=1\nPrecision(2.0)=\n" * 2),
         (10, "Name=é\nAccuracy=1\nConfusion matrix\nConfusion matrix\n5\nAccuracy=2\n" + precision_lines * 2),
         *((run_id, report_block("GENERATION-15", recall=recall)) for run_id, recall in enumerate(recalls, 900)),
+    ]
     rows = [(report_id, run_id, START, body) for report_id, (run_id, body) in enumerate(bodies)]
     return [*rows, (100, 1, START - timedelta(days=9), report_block(SELECTION, "0.3") + report_block("old only"))]
 
@@ -268,9 +268,9 @@ def result_lines():
             '" padded ","",NA,"NA","7e1",1e999',
             'x,"""",7.5,2147483648,abc,NaN',
             "x,na,-2147483648,0x10,1d,",
-            *["", " ", header, ",,,,,", "a,b,1,2,3", "a,b,1,2,3,4,5", 'a,b"c,1,2,3,4', '"a"x,b,1,2,3,4', '"a,b,1,2,3,4'],
             *["", " ", header, ",,,,,", "a,b,1,2,3", "a,b,1,2,3,4,5"],
             *['a,b"c,1,2,3,4', '"a"x,b,1,2,3,4', '"a,b,1,2,3,4'],
+            'a,"' + 'long "" ' * 20_000 + '",1,2,3,4',
         ],
         "other.csv": ['"Accuracy",extra,"Name",Name,name', "0.9,x,first,second,third", "Accuracy,extra,Name,Name,name"],
         "bad header.csv": ['Name,"Algo', "a,b"],
