@@ -13,6 +13,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftwood.folders import checkpoint
 from graftwood.functions.numbers import is_whole
 from graftwood.operators.ensemble import Ensemble
 from graftwood.operators.examples import TEST, TRAIN, side, usable, with_split
@@ -20,7 +21,6 @@ from graftwood.operators.experiment import evolve_trials, train_trial
 from graftwood.operators.training import training_set
 from graftwood.operators.voting import classify
 from graftwood.settings import FLOWS, SEED, RunArguments, Shape
-from graftwood.sources.folders import checkpoint
 from graftwood.sources.models import load_model, save_model
 
 # The estimator's parameters that stand for a run argument.

@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftwood.folders import checkpoint
 from graftwood.functions.numbers import is_finite
 from graftwood.functions.stages import generation_rank, rank_kind, rank_label, rank_number, stage_rank
 from graftwood.operators.boxes import box_stats
 from graftwood.operators.ranking import number_rows
-from graftwood.sources.folders import checkpoint
 
 CONFIGURATION = ("training_split", "num_trees", "num_forests")
 CHART_KEYS = ("training_split", "stage_rank", "num_trees", "num_forests")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from graftwood.folders import checkpoint
 from graftwood.functions.trees import MAX_TREES, ROOT, is_root
 from graftwood.functions.vectorized import PackedTrees, Walks, as_matrix
 from graftwood.limits import MODEL_NODES
 from graftwood.operators.routing import STOP_SCHEMA, walk_by_key
-from graftwood.sources.folders import checkpoint
 
 # Turns some flows and their walks into output columns, once or several times.
 Step = Callable[[pa.RecordBatch, Walks], Iterable[dict[str, Any]]]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from graftwood.functions.draws import uniform
 from graftwood.functions.numbers import finite_or_null, is_finite_vector
+from graftwood.operators.small_tables import indexes
 from graftwood.settings import FLOWS, SEED, TRAIN_PERCENT, Shape
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -62,9 +63,9 @@ def profile_features(rows: DataFrame, width: int = FLOWS.width) -> DataFrame:
             F.avg(finite).alias("mean_value"),
         )
     )
-    features = rows.sparkSession.range(0, width, numPartitions=1).select(F.col("id").cast("int").alias("feature"))
     return (
-        features.join(profile, "feature", "left")
+        indexes(rows.sparkSession, width, "feature")
+        .join(profile, "feature", "left")
         .fillna(0, counts)
         .withColumn("is_constant", F.coalesce(F.col("min_value") == F.col("max_value"), F.lit(False)))
     )

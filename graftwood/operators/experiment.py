@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftwood.folders import checkpoint
 from graftwood.functions.report_text import TIMES
 from graftwood.functions.stages import forest_stage, generation_stage
 from graftwood.functions.trees import MAX_TREES
@@ -18,11 +19,10 @@ from graftwood.operators.evolution import Generation, Member, evolve, select, we
 from graftwood.operators.gene_pool import FitnessCounts, GenePool, Genome
 from graftwood.operators.metrics import HEADLINE_METRICS, headline
 from graftwood.operators.report_writing import report_lines
+from graftwood.operators.small_tables import small_table
 from graftwood.operators.training import TrainingSet, stack_pools, train_forests
 from graftwood.operators.voting import ballot_confusion
 from graftwood.settings import GENERATIONS, POPULATION, SEED, ForestSettings
-from graftwood.sources.folders import checkpoint
-from graftwood.sources.tables import small_table
 
 _STAGE_SCHEMA = (
     "ballot_no int, trial_no int, stage string, n_trees int, best_fitness bigint, "

@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graftwood.folders import checkpoint
 from graftwood.functions.numbers import ratio, sum_if
 from graftwood.functions.trees import ancestor, depth, is_root
 from graftwood.functions.vectorized import Walks, count_both
 from graftwood.operators.ensemble import Ensemble
 from graftwood.operators.routing import walk_by_key
-from graftwood.sources.folders import checkpoint
 
 # Pairs of trees whose counts a task holds at a time.
 _PAIRS_AT_ONCE = 100_000

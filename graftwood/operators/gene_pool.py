@@ -22,7 +22,7 @@ from graftwood.functions.trees import LEFT, NODE_COLUMNS, RIGHT, ROOT, SIDES, is
 from graftwood.functions.vectorized import Walks, count_both
 from graftwood.limits import GRAFT_COUNTS
 from graftwood.operators.ensemble import Ensemble
-from graftwood.sources.tables import small_table
+from graftwood.operators.small_tables import small_table
 
 # The pieces that a pool tree is cut into, each a tree of its own: its two branches, its root as a lone
 # leaf, and its root as a switch that answers 0 for left and 1 for right.

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graftwood.folders import checkpoint
 from graftwood.functions.draws import portable_draw
 from graftwood.functions.trees import MAX_TREES, NODE_COLUMNS, SIDES, is_root, is_split, root_branch
 from graftwood.operators.fitness import grade_trees_by_run
-from graftwood.sources.folders import checkpoint
 
 
 def donor_position(position, size, draw):

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graftwood.folders import checkpoint
 from graftwood.functions.flows import tag_of
 from graftwood.functions.numbers import is_finite_vector, ratio
 from graftwood.operators.ranking import number_rows
 from graftwood.settings import BENIGN, FLOWS
-from graftwood.sources.folders import checkpoint
 
 WRITTEN = "written"
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graftwood.folders import checkpoint
 from graftwood.limits import BROADCAST_BYTES, GROUP_ROWS
-from graftwood.sources.folders import checkpoint
 
 # Only the heaviest keys are salted. Any other key holds under 1/100,000 of the rows and joins as it is.
 _SALTED_KEYS = 100_000

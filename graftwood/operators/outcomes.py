@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graftwood.folders import checkpoint
 from graftwood.functions.stages import (
     GENERATION_LABEL,
     SELECTION_LABEL,
@@ -17,7 +18,6 @@ from graftwood.functions.stages import (
 from graftwood.operators.charts import FIRST_AND_LAST, measured
 from graftwood.operators.ranking import number_rows
 from graftwood.settings import GENERATIONS
-from graftwood.sources.folders import checkpoint
 
 
 def side_by_side(results: DataFrame, generations: Sequence[int] = FIRST_AND_LAST) -> DataFrame:

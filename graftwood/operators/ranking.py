@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graftwood.folders import checkpoint
 from graftwood.limits import GROUP_ROWS
 from graftwood.operators.lookups import attach
-from graftwood.sources.folders import checkpoint
 
 
 def groups_fit_a_task(rows: DataFrame, by: Sequence[str]) -> bool:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from graftwood.folders import checkpoint
 from graftwood.functions.trees import NODE_COLUMNS, depth, is_root
 from graftwood.functions.vectorized import PackedTrees, as_matrix
 from graftwood.limits import BLOCK_FLOWS, MODEL_NODES
 from graftwood.operators.lookups import attach
-from graftwood.sources.folders import checkpoint
 
 STOP_SCHEMA = "tree_no bigint, node_pos bigint, prediction int"
 

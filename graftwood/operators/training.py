@@ -13,14 +13,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwood.folders import checkpoint, scratch_folder
 from graftwood.functions.trees import MAX_TREES, NODE_COLUMNS, NODE_SCHEMA, ROOT
 from graftwood.settings import FLOWS, SEED, ForestSettings, Shape
-from graftwood.sources.folders import checkpoint, scratch_folder
 
-# MLlib shuffles one histogram per node and partition, so partitions should be large; a small input is
-# still cut into a few, to keep several cores busy.
-_PARTITION_ROWS = 250_000
-_SMALL_PARTITION_ROWS, _SMALL_PARTITIONS = 5_000, 8
+# MLlib shuffles one histogram per node and partition, so partitions should be large and not too many.
+# A small input is still cut into a few, to keep several cores busy.
+_PARTITION_ROWS, _MOST_PARTITIONS = 250_000, 20_000
+_SMALL_PARTITION_ROWS, _SMALL_PARTITIONS = 4_000, 8
 
 # The part of MLlib's saved form that describes a node. Ids count in preorder; a leaf's children are -1.
 _SAVED_NODES = (
@@ -37,14 +37,19 @@ class TrainingSet(NamedTuple):
 
 
 @contextmanager
-def training_set(examples: DataFrame, identity: Sequence[str], shape: Shape = FLOWS) -> Iterator[TrainingSet]:
+def training_set(
+    examples: DataFrame, identity: Sequence[str], shape: Shape = FLOWS, size: int | None = None
+) -> Iterator[TrainingSet]:
     """Lay examples out so that equal seeds give equal trees, and keep them cached during the block.
 
     MLlib resamples by a row's place in its partition. Here that place depends only on the rows' number and
     their ``identity`` columns: not on the input's order, on the cluster, or on a task being run again.
+    A caller that knows that number saves a pass by giving it as ``size``.
     """
-    size = examples.count()
-    partitions = max(size // _PARTITION_ROWS, min(size // _SMALL_PARTITION_ROWS, _SMALL_PARTITIONS), 1)
+    size = examples.count() if size is None else size
+    partitions = max(
+        min(size // _PARTITION_ROWS, _MOST_PARTITIONS), min(size // _SMALL_PARTITION_ROWS, _SMALL_PARTITIONS), 1
+    )
     # Naming the number of classes keeps a class that is absent from these rows from shrinking it.
     classes = {"ml_attr": {"type": "nominal", "num_vals": shape.classes}}
     rows = (
@@ -90,7 +95,8 @@ def train_forests(
 
 def stack_pools(pools: Sequence[DataFrame]) -> DataFrame:
     """Several pools as one, to share passes. Tree t of the pool with index i gets i * ``MAX_TREES`` + t."""
-    tree_no = F.col("tree_no")
+    refusal = F.raise_error(f"The trees of a pool must be numbered from 0 to {MAX_TREES - 1}")
+    tree_no = F.when(F.col("tree_no").between(0, MAX_TREES - 1), F.col("tree_no")).otherwise(refusal)
     return reduce(
         DataFrame.unionByName,
         (nodes.withColumn("tree_no", tree_no + index * MAX_TREES) for index, nodes in enumerate(pools)),

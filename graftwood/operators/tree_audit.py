@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftwood.functions.trees import LEFT, NODE_COLUMNS, ROOT, ancestor, depth, is_root, is_split, turns
+from graftwood.operators.small_tables import indexes
 from graftwood.settings import FLOWS
 
 SAVED_TREE = ("run_id", "tree_no")
@@ -130,11 +131,11 @@ def count_feature_usage(nodes: DataFrame, width: int = FLOWS.width) -> DataFrame
         .groupBy("feature")
         .agg(*sums, *extremes, F.count("*").alias("n_trees"), F.count_distinct("run_id").alias("n_runs"))
     )
-    features = nodes.sparkSession.range(0, width, numPartitions=1).select(F.col("id").cast("int").alias("feature"))
     counts = ["n_splits", "n_roots", "n_trees", "n_runs"]
     mean_depth = (F.col("total_depth") / F.col("n_splits")).alias("mean_depth")
     return (
-        features.join(usage, "feature", "left")
+        indexes(nodes.sparkSession, width, "feature")
+        .join(usage, "feature", "left")
         .select("feature", *counts, mean_depth, "min_threshold", "max_threshold")
         .fillna(0, counts)
     )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from graftwood.functions.numbers import is_finite_vector
 from graftwood.functions.vectorized import Walks, distinct_columns, running_winners, tally
 from graftwood.operators.ensemble import Ensemble
+from graftwood.operators.small_tables import small_table
 from graftwood.settings import FLOWS
-from graftwood.sources.tables import small_table
 
 # The trees that take part in a vote, by ``tree_no``, with whole weights so that ties are exact.
 Ballot = Mapping[int, int]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftwood.concurrency import run_together
+from graftwood.folders import Output, checkpoint
 from graftwood.operators.boxes import approximate_boxes, box_stats, mark_outliers
 from graftwood.operators.charts import (
     AXIS_ORDER,
@@ -27,7 +28,6 @@ from graftwood.operators.outcomes import find_convergence, gain_by_configuration
 from graftwood.plans.bookkeeping import reports_to_results
 from graftwood.plans.evaluation import write_report
 from graftwood.settings import GENERATIONS
-from graftwood.sources.folders import Output, checkpoint
 from graftwood.sources.results_csv import parse_result_lines, read_results
 from graftwood.sources.tables import read_table, table_path
 

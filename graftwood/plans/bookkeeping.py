@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwood.folders import Output, checkpoint
 from graftwood.functions.report_text import CLASS_METRICS
 from graftwood.functions.stages import generation_stage
 from graftwood.operators.boxes import box_stats
@@ -19,7 +20,6 @@ from graftwood.operators.report_reading import (
     with_class_lines,
 )
 from graftwood.operators.runs import check_arguments, check_completeness, training_cost
-from graftwood.sources.folders import Output, checkpoint
 from graftwood.sources.report_files import read_reports
 from graftwood.sources.results_csv import write_results_csv
 from graftwood.sources.tables import read_table, table_path

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from graftwood.folders import Output, checkpoint
 from graftwood.operators.metrics import alarm_counts, confusion_counts, headline, per_class, square_matrix
 from graftwood.operators.prediction_log import (
     RUN_STAGE,
@@ -14,7 +15,6 @@ from graftwood.operators.prediction_log import (
     rank_hardest_flows,
 )
 from graftwood.operators.report_writing import report_lines
-from graftwood.sources.folders import Output, checkpoint
 from graftwood.sources.report_files import write_report_files
 from graftwood.sources.tables import read_table
 

@@ -9,6 +9,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwood.folders import Output
 from graftwood.functions.draws import portable_draw
 from graftwood.functions.numbers import ratio, sum_if
 from graftwood.functions.trees import SIDES
@@ -16,12 +17,12 @@ from graftwood.operators.evolution import Generation, breed, evolve, fittest_fir
 from graftwood.operators.experiment import Stage, Trial, evolve_trials, stage_confusion
 from graftwood.operators.gene_pool import FitnessCounts, GenePool
 from graftwood.operators.metrics import HEADLINE_METRICS, is_right
+from graftwood.operators.small_tables import indexes, small_table
 from graftwood.operators.tree_audit import leaf_rules, rule_text
 from graftwood.plans.publishing import publish
 from graftwood.settings import GENERATIONS, POPULATION, SEED
-from graftwood.sources.folders import Output
 from graftwood.sources.inputs import usable_flows
-from graftwood.sources.tables import read_table, small_table
+from graftwood.sources.tables import read_table
 
 _PROGRESS_SCHEMA = "accepted int, best_fitness bigint, total_fitness bigint"
 
@@ -157,8 +158,7 @@ def evolve_with_validation(
         .groupBy(F.col("ballot_no").alias("generation"))
         .agg(accuracy(1).alias("validation_accuracy"), accuracy(0).alias("test_accuracy"))
     )
-    numbers = small_table(spark, [(number,) for number in range(len(stages))], "generation int")
-    return numbers.join(accuracies, "generation", "left")
+    return indexes(spark, len(stages), "generation").join(accuracies, "generation", "left")
 
 
 def evolve_and_report(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftwood.concurrency import run_together
+from graftwood.folders import Output, checkpoint, fresh_folder
 from graftwood.functions.report_text import TIMES
 from graftwood.functions.stages import forest_stage
 from graftwood.operators.ensemble import Ensemble
@@ -19,7 +20,6 @@ from graftwood.operators.training import train_forests, training_set
 from graftwood.operators.voting import classify
 from graftwood.plans.publishing import publish
 from graftwood.settings import FLOWS, GENERATIONS, SEED, TRAIN_PERCENT, ForestSettings, RunArguments, Shape
-from graftwood.sources.folders import Output, checkpoint, fresh_folder
 from graftwood.sources.inputs import FLOW_KEY, usable_flows
 from graftwood.sources.labeled_csv import LINE_KEY, fail_on_rejected, judge_lines, rejected_lines, valid_examples
 from graftwood.sources.lines import read_lines
@@ -56,7 +56,8 @@ def run(
         trial = train_trial(training, arguments.forest, arguments.num_forests, arguments.generations, seed)
     experiments = evolve_trials([trial], side(examples, VALIDATION if validation_percent else TEST), seed)
     results = publish(experiments, side(examples, TEST), [output])
-    valid_rows = F.lit(parsed.count()).cast("bigint").alias("valid_rows")
+    untested_rows = training.size + (side(examples, VALIDATION).count() if validation_percent else 0)
+    valid_rows = (F.col("test_rows") + untested_rows).alias("valid_rows")
     return results.select("stage", valid_rows, *results.drop("trial_no", "stage").columns)
 
 

@@ -6,22 +6,23 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graftwood.concurrency import run_together
+from graftwood.folders import Output
 from graftwood.functions.numbers import ratio, sum_if
 from graftwood.functions.trees import MAX_TREES, depth
 from graftwood.operators.ensemble import Ensemble
 from graftwood.operators.examples import TEST, TRAIN, is_drawn, side, usable, with_split
 from graftwood.operators.fitness import grade_trees
 from graftwood.operators.metrics import is_right
+from graftwood.operators.small_tables import small_table
 from graftwood.operators.training import stack_pools, train_forests, training_set
 from graftwood.operators.voting import ballot_confusion, classify, equal_votes
 from graftwood.settings import SEED, ForestSettings, Shape
-from graftwood.sources.folders import Output
 from graftwood.sources.inputs import FLOW_KEY, usable_flows
-from graftwood.sources.tables import SCHEMAS, read_table, small_table
+from graftwood.sources.tables import SCHEMAS, read_table
 
 EMBEDDINGS = Shape(width=64, classes=10)
 LABELED_PERCENTS = (1, 10, 50, 100)
@@ -71,20 +72,21 @@ def train_forest_pool(
 def scarce_label_curve(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The accuracy of a forest when only a share of the training flows has labels; null if none has."""
     flows = with_split(usable_flows(spark, data_dir), FLOW_KEY, seed=seed)
-    no_trees = small_table(spark, [], SCHEMAS["pool_nodes"])
+    is_labeled = [(F.col("split") == TRAIN) & is_drawn(share, "labeled", FLOW_KEY, seed) for share in LABELED_PERCENTS]
+    test_rows, *sizes = flows.agg(*map(F.count_if, [F.col("split") == TEST, *is_labeled])).first()
 
-    def train_on(percent: int) -> tuple[int, DataFrame]:
-        labeled = side(flows, TRAIN).where(is_drawn(percent, "labeled", FLOW_KEY, seed))
-        with training_set(labeled, FLOW_KEY) as training:
-            return training.size, train_forests(training, seed=seed) if training.size else no_trees
+    def train_on(labeled: Column, size: int) -> DataFrame:
+        if not size:
+            return small_table(spark, [], SCHEMAS["pool_nodes"])
+        with training_set(flows.where(labeled), FLOW_KEY, size=size) as training:
+            return train_forests(training, seed=seed)
 
-    sizes, forests = zip(*run_together(spark, *[partial(train_on, percent) for percent in LABELED_PERCENTS]))
-    rows = [(index, *row) for index, row in enumerate(zip(LABELED_PERCENTS, sizes))]
+    forests = run_together(spark, *[partial(train_on, *share) for share in zip(is_labeled, sizes)])
+    rows = [(index, *share, test_rows) for index, share in enumerate(zip(LABELED_PERCENTS, sizes))]
     return (
-        small_table(spark, rows, "forest_no int, labeled_percent int, train_rows bigint")
-        .join(_test_forests(forests, side(flows, TEST)), "forest_no", "left")
-        .withColumn("test_rows", F.lit(side(flows, TEST).count()).cast("bigint"))
-        .select("labeled_percent", "train_rows", "test_rows", "accuracy")
+        small_table(spark, rows, "forest_no int, labeled_percent int, train_rows bigint, test_rows bigint")
+        .join(_test_forests(forests, side(flows, TEST)).select("forest_no", "accuracy"), "forest_no", "left")
+        .drop("forest_no")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftwood.concurrency import run_together
+from graftwood.folders import Output
 from graftwood.operators.examples import TEST, bin_edges, is_drawn, profile_features, with_split
 from graftwood.operators.labels import (
     WRITTEN,
@@ -17,7 +18,6 @@ from graftwood.operators.labels import (
 )
 from graftwood.operators.lookups import attach
 from graftwood.settings import FLOWS, SEED, TRAIN_PERCENT, Shape
-from graftwood.sources.folders import Output
 from graftwood.sources.inputs import FLOW_KEY, usable_flows
 from graftwood.sources.labeled_csv import (
     LINE_KEY,

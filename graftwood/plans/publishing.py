@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwood.concurrency import run_together
+from graftwood.folders import Output
 from graftwood.operators.experiment import Experiment, grade
-from graftwood.sources.folders import Output
 from graftwood.sources.models import save_model
 from graftwood.sources.report_files import write_report_files
 

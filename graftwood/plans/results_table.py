@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwood.folders import fresh_folder
 from graftwood.functions.numbers import finite_or_null
 from graftwood.functions.report_text import ACCURACY, block_value
 from graftwood.operators.report_reading import blocks
-from graftwood.sources.folders import fresh_folder
+from graftwood.operators.small_tables import small_table
 from graftwood.sources.parts import MergedTable
-from graftwood.sources.tables import read_table, small_table
+from graftwood.sources.tables import read_table
 
 _SCHEMA = (
     "run_id bigint, stage string, written_at timestamp, report_id bigint, block_no int, accuracy double, "
@@ -53,16 +56,19 @@ def upsert_results(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the results sheet, merge all collected reports into it by spans of time, and read it back."""
     table = ResultsTable(spark, output_dir or fresh_folder(spark, "results"))
     table.load(read_table(spark, data_dir, "run_results"))
-    reports = read_table(spark, data_dir, "run_reports")
-    written = F.unix_seconds("written_at")
-    first, last = reports.agg(F.min(written), F.max(written)).first()
-    if first is not None:
-        span = F.width_bucket(written, F.lit(first), F.lit(last + 1), batches)
-        for span_no in range(1, batches + 1):
-            table.merge_reports(reports.where(span == span_no))
+    for reports in spans_of_time(read_table(spark, data_dir, "run_reports"), "written_at", batches):
+        table.merge_reports(reports)
     return table.read()
 
 
+def spans_of_time(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """All rows, cut into equally long spans of a timestamp that is never null, by filters that reach the scan."""
+    instant = F.col(column)
+    first, last = rows.agg(*[F.coalesce(F.unix_micros(end(instant)), F.lit(0)) for end in (F.min, F.max)]).first()
+    edges = [F.timestamp_micros(F.lit(first + (last + 1 - first) * index // count)) for index in range(count + 1)]
+    return [rows.where((instant >= start) & (instant < end)) for start, end in pairwise(edges)]
+
+
 def _keep_latest(rows: DataFrame) -> DataFrame:
     """Loaded rows have no time and sort first, so among them the highest accuracy decides."""
     latest = F.max(F.struct("written_at", "report_id", "block_no", "accuracy"))

@@ -7,12 +7,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwood.folders import fresh_folder
 from graftwood.functions.trees import NODE_COLUMNS
 from graftwood.operators.evolution import Generation, evolve, select, weighted_model
 from graftwood.operators.gene_pool import FitnessCounts, GenePool
 from graftwood.operators.tree_audit import fingerprint
 from graftwood.settings import GENERATIONS, POPULATION, SEED
-from graftwood.sources.folders import fresh_folder
 from graftwood.sources.inputs import usable_flows
 from graftwood.sources.models import MODEL_SCHEMA
 from graftwood.sources.parts import PartTable

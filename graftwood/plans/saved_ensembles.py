@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwood.folders import Output, checkpoint
 from graftwood.operators.fitness import grade_trees_by_run, place_by_fitness
 from graftwood.operators.grafting import breed_by_run, draw_donors, graft
 from graftwood.operators.lookups import attach
@@ -16,7 +17,6 @@ from graftwood.operators.tree_audit import (
     leaf_rules,
     rule_text,
 )
-from graftwood.sources.folders import Output, checkpoint
 from graftwood.sources.inputs import usable_flows
 from graftwood.sources.models import load_run_models, save_run_models
 from graftwood.sources.tables import read_table

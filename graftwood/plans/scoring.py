@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwood.folders import Output
 from graftwood.operators.ensemble import Ensemble
 from graftwood.operators.examples import is_drawn
 from graftwood.operators.fitness import (
@@ -18,7 +19,6 @@ from graftwood.operators.fitness import (
 from graftwood.operators.labels import each_flow_once
 from graftwood.operators.voting import classify, confidence_by_agreement, equal_votes, size_curve, stored_weights, vote
 from graftwood.settings import POPULATION, SEED
-from graftwood.sources.folders import Output
 from graftwood.sources.inputs import FLOW_KEY, stored_pool, usable_flows
 from graftwood.sources.models import load_model, save_model
 from graftwood.sources.tables import read_table

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftwood.concurrency import run_together
+from graftwood.folders import Output, checkpoint, fresh_folder
 from graftwood.functions.report_text import TIMES
 from graftwood.operators.examples import TEST, TRAIN, side, usable, with_split
 from graftwood.operators.experiment import evolve_trials, train_trial
@@ -19,7 +20,6 @@ from graftwood.operators.metrics import HEADLINE_METRICS
 from graftwood.operators.training import training_set
 from graftwood.plans.publishing import publish
 from graftwood.settings import FLOWS, SEED, RunArguments, Shape
-from graftwood.sources.folders import Output, checkpoint, fresh_folder
 from graftwood.sources.inputs import FLOW_KEY
 from graftwood.sources.parts import PartTable
 from graftwood.sources.tables import SCHEMAS, table_path

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwood.folders import absolute_path
 from graftwood.operators.ranking import number_slices
-from graftwood.sources.folders import absolute_path
 from graftwood.sources.tables import LINES_SCHEMA, is_table_path
 
 

@@ -2,6 +2,7 @@
 
 Every attempt to write a part goes to a new folder, and counts once Spark has put its ``_SUCCESS`` marker
 there. Nothing is replaced or removed, so readers never see half a part and a repeated write is harmless.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graftwood.sources.folders import matching_paths
-from graftwood.sources.tables import small_table
+from graftwood.folders import matching_paths
+from graftwood.operators.small_tables import small_table
 
 _MARKER = "/_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -40,14 +41,16 @@ class PartTable:
 
     def read(self, names: Iterable[str | int] | None = None) -> DataFrame:
         """The rows of the named parts, or of all that are complete."""
-        paths = self._paths()
-        chosen = list(paths.values()) if names is None else [paths[str(name)] for name in names]
+        if names is None:
+            chosen = list(self._paths().values())
+        else:
+            chosen = [self._paths(f"{name}.*")[str(name)] for name in names]
         if not chosen:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).format(self._format).load(chosen)
 
-    def _paths(self) -> dict[str, str]:
-        markers = matching_paths(self._spark, f"{self._folder}/*{_MARKER}")
+    def _paths(self, pattern: str = "*") -> dict[str, str]:
+        markers = matching_paths(self._spark, f"{self._folder}/{pattern}{_MARKER}")
         attempts = [marker.removesuffix(_MARKER) for marker in markers]
         return {attempt.rsplit("/", 1)[1].rsplit(".", 1)[0]: attempt for attempt in attempts}
 
@@ -56,7 +59,8 @@ class MergedTable:
     """A keyed table, stored as numbered batches of changes that ``merge`` reduces to one row per key.
 
     ``merge`` must be associative. Applying a batch costs what the batch holds, not what the table holds.
-    Every ``snapshot_every`` batches the merged rows are stored too, which bounds the work of a reader.
+    Every ``snapshot_every`` batches the merged rows are stored too, which bounds the work of a reader. Parts
+    older than the newest snapshot are never read again, and the storage may expire them.
     """
 
     def __init__(

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwood.folders import checkpoint
 from graftwood.functions.numbers import parse_decimal, parse_whole
 from graftwood.operators.lookups import attach
-from graftwood.sources.folders import checkpoint
 from graftwood.sources.lines import read_lines
 from graftwood.sources.tables import SCHEMAS, is_table_path
 

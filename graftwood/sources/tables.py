@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from graftwood.folders import is_file
 from graftwood.functions.trees import NODE_SCHEMA
-from graftwood.sources.folders import is_file
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -63,10 +58,3 @@ def stream_table(
     path = table_path(data_dir, table)
     # A stream watches a folder or a pattern, so a lone file is named by a pattern that matches only it.
     return reader.parquet(table_path(data_dir, f"{{{table}}}") if is_file(spark, path) else path)
-
-
-def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """Model-sized facts as a DataFrame. Arrow makes it a local relation, whose size the optimizer knows."""
-    struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)

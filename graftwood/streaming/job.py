@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from graftwood.sources.folders import fresh_folder
+from graftwood.folders import fresh_folder
 from graftwood.sources.parts import UpsertTable
 
 # Rows may be late without limit, so state never expires. RocksDB keeps it on disk rather than on the heap,

@@ -13,11 +13,12 @@ from graftwood.operators.evolution import Generation, Member, evolve, fittest_fi
 from graftwood.operators.examples import usable
 from graftwood.operators.gene_pool import FitnessCounts, GenePool, Genome, Half, halves_among
 from graftwood.operators.labels import with_label
+from graftwood.operators.small_tables import small_table
 from graftwood.operators.voting import classify
 from graftwood.settings import POPULATION, SEED
 from graftwood.sources.models import MODEL_SCHEMA
 from graftwood.sources.parts import PartTable
-from graftwood.sources.tables import read_table, small_table, stream_table
+from graftwood.sources.tables import read_table, stream_table
 from graftwood.streaming.deliveries import first_deliveries
 from graftwood.streaming.job import StreamJob, computed_once
 

@@ -1,4 +1,4 @@
-"""Classify the sensors' feed as it arrives. Flows are scored before any shuffle, so features never move."""
+"""Classify the sensors' feed as it arrives. Flows are scored before any shuffle, so sound features never move."""
 
 from __future__ import annotations
 
@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graftwood.functions.flows import utc_day, utc_hour
+from graftwood.functions.numbers import is_finite_vector
 from graftwood.operators.ensemble import Ensemble
 from graftwood.operators.labels import with_label
 from graftwood.operators.metrics import is_right
 from graftwood.operators.voting import classify
-from graftwood.settings import BENIGN
+from graftwood.settings import BENIGN, FLOWS
 from graftwood.sources.inputs import stored_pool
 from graftwood.sources.parts import PartTable
-from graftwood.sources.tables import read_table, stream_table
+from graftwood.sources.tables import SCHEMAS, read_table, stream_table
 from graftwood.streaming.deliveries import first_deliveries
 from graftwood.streaming.job import AggregateJob, StreamJob, computed_once
 
 LATE_AFTER_MICROS = 10 * 60 * 10**6
 
-_FLOW_SCHEMA = "flow_id bigint, host string, started_at timestamp"
+_ALERT_SCHEMA = "flow_id bigint, host string, started_at timestamp, prediction int, votes int, family string"
 
 
 class AttackAlerts(StreamJob):
@@ -28,13 +29,13 @@ class AttackAlerts(StreamJob):
     def __init__(self, model: Ensemble, classes: DataFrame, folder: str | None = None):
         super().__init__(classes.sparkSession, folder)
         self._model, self._classes = model, classes
-        alert_schema = f"{_FLOW_SCHEMA}, prediction int, votes int, family string"
-        self.alerts = PartTable(self.spark, f"{self.folder}/alerts", alert_schema)
-        self.set_aside = PartTable(self.spark, f"{self.folder}/set_aside", f"{_FLOW_SCHEMA}, n_features int")
+        self.alerts = PartTable(self.spark, f"{self.folder}/alerts", _ALERT_SCHEMA)
+        self.set_aside = PartTable(self.spark, f"{self.folder}/set_aside", SCHEMAS["flow_feed"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        sized = stream.withColumn("n_features", F.array_size("features"))
-        classified = classify(sized, self._model, ["flow_id", "host", "started_at", "n_features"])
+        features = F.col("features")
+        flows = stream.withColumn("broken_features", F.when(~is_finite_vector(features, FLOWS.width), features))
+        classified = classify(flows, self._model, flows.drop("features").columns)
         # A repeat gets the same answer as the first delivery, so benign flows need no place in the state.
         return first_deliveries(classified.where(~F.col("prediction").eqNullSafe(BENIGN)))
 
@@ -43,7 +44,7 @@ class AttackAlerts(StreamJob):
         is_classified = F.col("prediction").isNotNull()
         with computed_once(batch):
             self.alerts.add(batch_no, batch.where(is_classified).join(families, "prediction", "left"))
-            self.set_aside.add(batch_no, batch.where(~is_classified))
+            self.set_aside.add(batch_no, batch.where(~is_classified).withColumnRenamed("broken_features", "features"))
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -18,8 +18,8 @@ STAGES = [
 ]
 
 
-def build(folder):
-    chance = random.Random(7)
+def build(folder, seed=7):
+    chance = random.Random(seed)
     tables = {
         "traffic_classes": [("benign", 0, "benign"), ("flood", 1, "overload"), ("été", 2, "overload")],
         "labeled_flows": labeled_flows(chance),

@@ -7,10 +7,11 @@ from graftwood import limits
 from graftwood.cli import jobs
 from graftwood.operators.lookups import attach
 from graftwood.operators.ranking import number_rows
+from graftwood.operators.small_tables import small_table
 from graftwood.operators.voting import classify
 from graftwood.plans import saved_ensembles, scoring
 from graftwood.sources.inputs import stored_pool
-from graftwood.sources.tables import small_table, stream_table
+from graftwood.sources.tables import stream_table
 from tests.support import add_file, assert_matches_sql, assert_same_rows, load, rows_of, session_settings
 
 

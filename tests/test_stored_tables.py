@@ -5,10 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from graftwood.folders import shared_folder
+from graftwood.operators.small_tables import small_table
 from graftwood.plans.results_table import ResultsTable
-from graftwood.sources.folders import shared_folder
 from graftwood.sources.parts import MergedTable, PartTable, UpsertTable
-from graftwood.sources.tables import read_table, small_table
+from graftwood.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 SCHEMA = "key string, n bigint"

@@ -10,7 +10,7 @@ from graftwood.streaming.learning import EvolvingClassifier, stream_evolve_and_c
 from graftwood.streaming.monitoring import ExampleLoader, LatestReports, StageMetrics, TreeFitness
 from graftwood.streaming.traffic import AttackAlerts, AttackWindows, DailyAccuracy
 from tests import brute_force
-from tests.support import add_file, assert_matches_sql, assert_same_rows, load, sql_result
+from tests.support import add_file, assert_matches_sql, assert_same_rows, load, rows_of, sql_result
 
 INPUTS = {
     "stream_labeled_csv": "flow_lines",
@@ -77,9 +77,8 @@ def test_a_job_that_keeps_running_sets_broken_flows_aside_once(spark, awkward, t
     query = job.start(stream_table(spark, awkward, "flow_feed", files_per_batch=2), every="100 milliseconds")
     query.processAllAvailable()
     query.stop()
-    feed = load(awkward, "flow_feed").to_pylist()
-    broken = {flow["flow_id"] for flow in feed if not brute_force.is_sound(flow["features"])}
-    assert sorted(row.flow_id for row in job.set_aside.read().collect()) == sorted(broken)
+    broken = {flow[0]: flow for flow in rows_of(load(awkward, "flow_feed")) if not brute_force.is_sound(flow[4])}
+    assert_same_rows(job.set_aside.read(), list(broken.values()))
     assert list(tmp_path.glob("progress/state/**/*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
