@@ -38,7 +38,7 @@ class Ensemble:
         limit = MODEL_NODES.of(nodes.sparkSession)
         gathered = nodes.limit(limit + 1).toArrow()
         self._packed = PackedTrees(gathered) if len(gathered) <= limit else None
-        if self._packed is None:
+        if not self.is_broadcast:
             self.nodes = checkpoint(nodes)
             gathered = self.nodes.where(is_root()).limit(MAX_TREES + 1).toArrow()
             if len(gathered) > MAX_TREES:
@@ -47,6 +47,11 @@ class Ensemble:
         self.roots: dict[int, dict[str, Any]] = {root["tree_no"]: root for root in roots}
         self.tree_nos = np.array(list(self.roots), dtype=np.int64)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether flows are scored where they are. Only then can :meth:`scan` take a stream."""
+        return self._packed is not None
+
     def forests(self, tree_nos: Iterable[int] | None = None) -> dict[int, list[int]]:
         """All trees, or the given ones, grouped by the ``forest_no`` on their root rows."""
         forests: dict[int, list[int]] = {}
@@ -100,7 +105,7 @@ class Ensemble:
                     rows = batch.slice(first, at_once)
                     yield from map(as_batch, step(rows, walks_of(rows)))
 
-        walked = flows if packed is not None else self._with_walks(flows)
+        walked = flows if self.is_broadcast else self._with_walks(flows)
         return walked.mapInArrow(run, StructType([*(flows.schema[name] for name in keeps), *added]))
 
     def stops(self, flows: DataFrame, keeps: Sequence[str]) -> DataFrame:
@@ -121,9 +126,7 @@ class Ensemble:
     def _with_walks(self, flows: DataFrame) -> DataFrame:
         """Add each flow's walks as arrays, for trees that are not broadcast."""
         if flows.isStreaming:
-            raise ValueError(
-                f"These trees exceed {MODEL_NODES.setting}; raise it, or score the stream in foreachBatch"
-            )
+            raise ValueError(f"These trees exceed {MODEL_NODES.setting}; score the stream in foreachBatch")
         numbered = checkpoint(flows.withColumn("_flow", F.monotonically_increasing_id()))
         keyed = numbered.where("_usable").withColumn("_all", F.lit(0))
         counts = keyed.groupBy("_all").agg(F.count("*").alias("n_flows"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from graftwood.settings import FLOWS, SEED, TRAIN_PERCENT, Shape
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
+_SKETCHES_PER_MERGE = 1000
+
 
 def has_class(shape: Shape = FLOWS) -> Column:
     return F.col("label").between(0, shape.classes - 1)
@@ -71,18 +74,25 @@ def profile_features(rows: DataFrame, width: int = FLOWS.width) -> DataFrame:
     )
 
 
-def bin_edges(examples: DataFrame, bins: int = 100, rank_error: float = 0.001) -> DataFrame:
-    """The inner edges of ``bins`` equally filled bins per feature, from mergeable quantile sketches."""
-    shares = [edge_no / bins for edge_no in range(1, bins)]
-    edges = F.percentile_approx(F.col("value") + 0.0, shares, int(1 / rank_error))
+def bin_edges(examples: DataFrame, bins: int = 100, sketch_size: int = 8192) -> DataFrame:
+    """The inner edges of ``bins`` equally filled bins per feature, from KLL quantile sketches.
+
+    At the default size an edge's rank is off by about 0.0004 at most. Sketches compact at random, so edges can
+    differ that much between calls. They merge in two steps, so that no task receives one from every other.
+    """
+    shares = F.lit(np.arange(1, bins) / bins)
     return (
-        _values_by_feature(examples)
+        _values_by_feature(examples.withColumn("lane", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)), "lane")
+        .groupBy("feature", "lane")
+        .agg(F.kll_sketch_agg_double(F.col("value") + 0.0, sketch_size).alias("sketch"))
         .groupBy("feature")
-        .agg(edges.alias("edges"), F.count("*").alias("n"))
+        .agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+        .withColumn("edges", F.kll_sketch_get_quantile_double("sketch", shares))
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
         .select("feature", F.posexplode("edges").alias("index", "edge"), "n")
         .select("feature", (F.col("index") + 1).alias("edge_no"), "edge", "n")
     )
 
 
-def _values_by_feature(rows: DataFrame) -> DataFrame:
-    return rows.select(F.posexplode("features").alias("feature", "value"))
+def _values_by_feature(rows: DataFrame, *keeps: str) -> DataFrame:
+    return rows.select(*keeps, F.posexplode("features").alias("feature", "value"))

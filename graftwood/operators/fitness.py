@@ -29,7 +29,7 @@ def place_by_fitness(*within: str) -> Column:
 
 
 def hits_by_class(examples: DataFrame, ensemble: Ensemble) -> DataFrame:
-    """``n_flows`` and ``n_right`` per tree and label. The examples may be a stream."""
+    """``n_flows`` and ``n_right`` per tree and label."""
     tree_nos = ensemble.tree_nos
 
     def step(rows: pa.RecordBatch, walks: Walks) -> Iterator[dict]:

@@ -40,21 +40,27 @@ def confuse_families(predictions: DataFrame, classes: DataFrame) -> DataFrame:
 def count_flips(predictions: DataFrame) -> DataFrame:
     """Per run and generation, the flows whose answer changed since the generation before.
 
-    The window holds one flow of one run, and after repeats are dropped only one row per generation.
+    Each answer is filed under its own generation and under the next. One aggregation then pairs them and
+    drops repeats, mostly before the shuffle.
     """
-    history = Window.partitionBy("run_id", "flow_id").orderBy("generation")
-    before = F.lag(F.struct("generation", "prediction", "is_right")).over(history)
-    was_right, now_right = F.col("before.is_right"), F.col("is_right")
+    is_own = F.col("ahead") == 0
+    was_right, now_right = F.col("was_right"), F.col("now_right")
     return (
-        _generations(answered(predictions))
-        .select("run_id", "flow_id", "generation", "prediction", is_right().alias("is_right"))
-        .distinct()
-        .withColumn("before", before)
-        .where(F.col("before.generation") == F.col("generation") - 1)
+        answered(predictions)
+        .withColumn("generation", generation_number(F.col("stage")))
+        .withColumn("ahead", F.explode(F.when(F.col("generation").isNotNull(), F.lit([0, 1]))))
+        .groupBy("run_id", "flow_id", (F.col("generation") + F.col("ahead")).alias("generation"))
+        .agg(
+            F.max(F.when(~is_own, F.col("prediction"))).alias("was"),
+            F.max(F.when(~is_own, is_right())).alias("was_right"),
+            F.max(F.when(is_own, F.col("prediction"))).alias("now"),
+            F.max(F.when(is_own, is_right())).alias("now_right"),
+        )
+        .dropna(subset=["was", "now"])
         .groupBy("run_id", "generation")
         .agg(
             F.count("*").alias("n_flows"),
-            F.count_if(F.col("prediction") != F.col("before.prediction")).alias("changed"),
+            F.count_if(F.col("now") != F.col("was")).alias("changed"),
             F.count_if(~was_right & now_right).alias("repaired"),
             F.count_if(was_right & ~now_right).alias("spoiled"),
         )
@@ -133,11 +139,6 @@ def count_errors_by_host(predictions: DataFrame, flows: DataFrame) -> DataFrame:
     )
 
 
-def _generations(rows: DataFrame) -> DataFrame:
-    numbered = rows.withColumn("generation", generation_number(F.col("stage")))
-    return numbered.where(F.col("generation").isNotNull())
-
-
 def _named_classes(shape: Shape) -> tuple[Column, Column]:
     """An aggregate for the set of predicted classes, and the test whether that set, ``named``, has the label."""
     prediction = F.when(F.col("prediction").between(0, shape.classes - 1), F.col("prediction"))

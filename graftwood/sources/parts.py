@@ -95,9 +95,7 @@ class MergedTable:
 class UpsertTable(MergedTable):
     """A merged table in which a key's newest row replaces its older ones."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: list[str], snapshot_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: list[str], snapshot_every: int = 16):
         def newest(rows: DataFrame) -> DataFrame:
             values = [F.max_by(name, "_batch_no").alias(name) for name in rows.columns if name not in keys]
             return rows.groupBy(*keys).agg(*values)
@@ -109,3 +107,13 @@ class UpsertTable(MergedTable):
 
     def read(self) -> DataFrame:
         return super().read().drop("_batch_no")
+
+
+class SumTable(MergedTable):
+    """A merged table of counts, to which each batch adds its own."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: list[str], snapshot_every: int = 16):
+        def add_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+
+        super().__init__(spark, folder, schema, add_up, snapshot_every)

@@ -15,7 +15,7 @@ from graftwood.operators.report_reading import summarize_runs
 from graftwood.settings import POPULATION
 from graftwood.sources.inputs import stored_pool
 from graftwood.sources.labeled_csv import judge_lines, rejected_lines, valid_examples
-from graftwood.sources.parts import MergedTable, PartTable
+from graftwood.sources.parts import PartTable, SumTable
 from graftwood.sources.tables import LINES_SCHEMA, stream_table
 from graftwood.streaming.job import AggregateJob, StreamJob
 
@@ -28,9 +28,8 @@ class ExampleLoader(StreamJob):
         example_schema = "file_name string, line_no bigint, features array<double>, label int"
         self.examples = PartTable(spark, f"{self.folder}/examples", example_schema)
         self.quarantine = PartTable(spark, f"{self.folder}/quarantine", f"{LINES_SCHEMA}, verdict string")
-        self._counts = MergedTable(
-            spark, f"{self.folder}/counts", "file_name string, label int, n_lines bigint", self._add_up
-        )
+        count_schema = "file_name string, label int, n_lines bigint"
+        self.counts = SumTable(spark, f"{self.folder}/counts", count_schema, ["file_name", "label"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return judge_lines(stream)
@@ -42,33 +41,31 @@ class ExampleLoader(StreamJob):
             lambda: self.quarantine.add(batch_no, rejected_lines(batch)),
         )
         stored = self.examples.read([batch_no]).unionByName(self.quarantine.read([batch_no]), allowMissingColumns=True)
-        self._counts.apply(self._add_up(stored.withColumn("n_lines", F.lit(1))), batch_no)
+        self.counts.apply(stored.groupBy("file_name", "label").agg(F.count("*").alias("n_lines")), batch_no)
 
     def read(self) -> DataFrame:
-        return self._counts.read()
-
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("file_name", "label").agg(F.sum("n_lines").alias("n_lines"))
-
+        return self.counts.read()
 
-class TreeFitness(AggregateJob):
-    """Each tree's right answers per class. New flows are added to the counts; old ones are not scored again."""
 
-    schema = "tree_no bigint, label int, n_flows bigint, n_right bigint"
-    keys = ["tree_no", "label"]
+class TreeFitness(StreamJob):
+    """Each tree's right answers per class. New flows are added to ``counts``; old ones are not scored again."""
 
     def __init__(self, pool: Ensemble, folder: str | None = None, size: int = POPULATION):
         super().__init__(pool.nodes.sparkSession, folder)
         self._pool, self._size = pool, size
+        schema = "tree_no bigint, label int, n_flows bigint, n_right bigint"
+        self.counts = SumTable(self.spark, f"{self.folder}/counts", schema, ["tree_no", "label"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return hits_by_class(usable(stream), self._pool)
+        return usable(stream).select("features", "label")
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        self.counts.apply(hits_by_class(batch, self._pool), batch_no)
 
     def read(self) -> DataFrame:
         place = F.dense_rank().over(Window.orderBy(F.desc("fitness"), "tree_no"))
         return (
-            self.totals.read()
+            self.counts.read()
             .withColumn("fitness", F.sum("n_right").over(Window.partitionBy("tree_no")))
             .withColumn("selected", place <= self._size)
         )

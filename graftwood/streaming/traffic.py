@@ -1,104 +1,143 @@
-"""Classify the sensors' feed as it arrives. Flows are scored before any shuffle, so sound features never move."""
+"""Classify the sensors' feed as it arrives."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graftwood.functions.flows import utc_day, utc_hour
-from graftwood.functions.numbers import is_finite_vector
+from graftwood.functions.numbers import is_finite_vector, sum_if
 from graftwood.operators.ensemble import Ensemble
 from graftwood.operators.labels import with_label
 from graftwood.operators.metrics import is_right
 from graftwood.operators.voting import classify
 from graftwood.settings import BENIGN, FLOWS
 from graftwood.sources.inputs import stored_pool
-from graftwood.sources.parts import PartTable
+from graftwood.sources.parts import PartTable, SumTable
 from graftwood.sources.tables import SCHEMAS, read_table, stream_table
 from graftwood.streaming.deliveries import first_deliveries
-from graftwood.streaming.job import AggregateJob, StreamJob, computed_once
+from graftwood.streaming.job import StreamJob, computed_once
 
 LATE_AFTER_MICROS = 10 * 60 * 10**6
 
 _ALERT_SCHEMA = "flow_id bigint, host string, started_at timestamp, prediction int, votes int, family string"
 
 
-class AttackAlerts(StreamJob):
+class FeedJob(StreamJob):
+    """A job that records each flow of the feed once, with the model's ``prediction`` and ``votes``.
+
+    A broadcast model scores the flows before repeats are dropped, so their features are never shuffled. A model
+    too large for that scores each batch afterwards.
+    """
+
+    def __init__(self, model: Ensemble, folder: str | None = None):
+        super().__init__(model.nodes.sparkSession, folder)
+        self._model = model
+
+    @abstractmethod
+    def choose(self, feed: DataFrame) -> DataFrame:
+        """The rows and columns that the job needs, ``flow_id`` and ``features`` among them."""
+
+    @abstractmethod
+    def record(self, scored: DataFrame, batch_no: int) -> None:
+        """Write one batch of new flows."""
+
+    def score(self, flows: DataFrame) -> DataFrame:
+        return classify(flows, self._model, flows.drop("features").columns)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        flows = self.choose(stream)
+        return first_deliveries(self.score(flows) if self._model.is_broadcast else flows)
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        self.record(batch if self._model.is_broadcast else self.score(batch), batch_no)
+
+
+class AttackAlerts(FeedJob):
     """Appends each flow taken for an attack to ``alerts``, and each with broken features to ``set_aside``."""
 
     def __init__(self, model: Ensemble, classes: DataFrame, folder: str | None = None):
-        super().__init__(classes.sparkSession, folder)
-        self._model, self._classes = model, classes
+        super().__init__(model, folder)
+        self._families = classes.select(F.col("label").alias("prediction"), "family")
         self.alerts = PartTable(self.spark, f"{self.folder}/alerts", _ALERT_SCHEMA)
         self.set_aside = PartTable(self.spark, f"{self.folder}/set_aside", SCHEMAS["flow_feed"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def choose(self, feed: DataFrame) -> DataFrame:
         features = F.col("features")
-        flows = stream.withColumn("broken_features", F.when(~is_finite_vector(features, FLOWS.width), features))
-        classified = classify(flows, self._model, flows.drop("features").columns)
-        # A repeat gets the same answer as the first delivery, so benign flows need no place in the state.
-        return first_deliveries(classified.where(~F.col("prediction").eqNullSafe(BENIGN)))
+        return feed.withColumn("broken_features", F.when(~is_finite_vector(features, FLOWS.width), features))
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        families = self._classes.select(F.col("label").alias("prediction"), "family")
+    def score(self, flows: DataFrame) -> DataFrame:
+        """Leaves out benign flows. Their repeats are benign too, so they need no place in the state."""
+        return super().score(flows).where(~F.col("prediction").eqNullSafe(BENIGN))
+
+    def record(self, scored: DataFrame, batch_no: int) -> None:
         is_classified = F.col("prediction").isNotNull()
-        with computed_once(batch):
-            self.alerts.add(batch_no, batch.where(is_classified).join(families, "prediction", "left"))
-            self.set_aside.add(batch_no, batch.where(~is_classified).withColumnRenamed("broken_features", "features"))
+        with computed_once(scored):
+            self.alerts.add(batch_no, scored.where(is_classified).join(self._families, "prediction", "left"))
+            self.set_aside.add(batch_no, scored.where(~is_classified).withColumnRenamed("broken_features", "features"))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
 
-class AttackWindows(AggregateJob):
-    """Hourly counts per machine with the leading attack. A late flow corrects the hour that it belongs to."""
+class AttackWindows(FeedJob):
+    """Hourly ``counts`` per machine and class, read with the leading attack. A late flow corrects its own hour."""
 
-    schema = "hour_start timestamp, host string, n_flows bigint, n_attacks bigint, n_late bigint, top_attack int"
-    keys = ["hour_start", "host"]
+    _KEYS = ["hour_start", "host", "prediction"]
 
     def __init__(self, model: Ensemble, folder: str | None = None):
-        super().__init__(model.nodes.sparkSession, folder)
-        self._model = model
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        delay = F.unix_micros("exported_at") - F.unix_micros("started_at")
-        timed = stream.where(F.col("started_at").isNotNull()).withColumns(
-            {"hour_start": utc_hour(F.col("started_at")), "is_late": delay > LATE_AFTER_MICROS}
+        super().__init__(model, folder)
+        schema = "hour_start timestamp, host string, prediction int, n bigint, n_late bigint"
+        self.counts = SumTable(self.spark, f"{self.folder}/counts", schema, self._KEYS)
+
+    def choose(self, feed: DataFrame) -> DataFrame:
+        is_late = F.unix_micros("exported_at") - F.unix_micros("started_at") > LATE_AFTER_MICROS
+        return feed.where(F.col("started_at").isNotNull()).select(
+            "flow_id", "features", "host", utc_hour(F.col("started_at")).alias("hour_start"), is_late.alias("is_late")
         )
-        attack = F.when(F.col("prediction") != BENIGN, F.col("prediction"))
+
+    def record(self, scored: DataFrame, batch_no: int) -> None:
+        groups = scored.dropna(subset="prediction").groupBy(*self._KEYS)
+        self.counts.apply(groups.agg(F.count("*").alias("n"), F.count_if("is_late").alias("n_late")), batch_no)
+
+    def read(self) -> DataFrame:
+        is_attack = F.col("prediction") != BENIGN
         return (
-            _classified_once(timed, self._model, [*self.keys, "is_late"])
-            .groupBy(*self.keys)
+            self.counts.read()
+            .groupBy("hour_start", "host")
             .agg(
-                F.count("*").alias("n_flows"),
-                F.count(attack).alias("n_attacks"),
-                F.count_if("is_late").alias("n_late"),
-                F.mode(attack, deterministic=True).alias("top_attack"),
+                F.sum("n").alias("n_flows"),
+                sum_if(is_attack).alias("n_attacks"),
+                F.sum("n_late").alias("n_late"),
+                F.min_by("prediction", F.when(is_attack, F.struct(-F.col("n"), "prediction"))).alias("top_attack"),
             )
         )
 
 
-class DailyAccuracy(AggregateJob):
+class DailyAccuracy(FeedJob):
     """The model's recall against the analysts' tags, per UTC day and class, and each day's accuracy."""
 
-    schema = "day date, label int, n_flows bigint, n_right bigint"
-    keys = ["day", "label"]
+    _KEYS = ["day", "label"]
 
     def __init__(self, model: Ensemble, classes: DataFrame, folder: str | None = None):
-        super().__init__(classes.sparkSession, folder)
-        self._model, self._classes = model, classes
+        super().__init__(model, folder)
+        self._classes = classes
+        schema = "day date, label int, n_flows bigint, n_right bigint"
+        self.counts = SumTable(self.spark, f"{self.folder}/counts", schema, self._KEYS)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        tagged = with_label(stream, self._classes).withColumn("day", utc_day(F.col("started_at")))
-        return (
-            _classified_once(tagged.dropna(subset=self.keys), self._model, self.keys)
-            .groupBy(*self.keys)
-            .agg(F.count("*").alias("n_flows"), F.count_if(is_right()).alias("n_right"))
-        )
+    def choose(self, feed: DataFrame) -> DataFrame:
+        tagged = with_label(feed, self._classes).withColumn("day", utc_day(F.col("started_at")))
+        return tagged.dropna(subset=self._KEYS).select("flow_id", "features", *self._KEYS)
+
+    def record(self, scored: DataFrame, batch_no: int) -> None:
+        groups = scored.dropna(subset="prediction").groupBy(*self._KEYS)
+        self.counts.apply(groups.agg(F.count("*").alias("n_flows"), F.count_if(is_right()).alias("n_right")), batch_no)
 
     def read(self) -> DataFrame:
         day = Window.partitionBy("day")
-        return self.totals.read().withColumns(
+        return self.counts.read().withColumns(
             {
                 "recall": F.col("n_right") / F.col("n_flows"),
                 "day_accuracy": F.sum("n_right").over(day) / F.sum("n_flows").over(day),
@@ -121,7 +160,3 @@ def stream_daily_accuracy(spark: SparkSession, data_dir: str, output_dir: str |
     """The pool's accuracy on tagged flows by day and class, which shows when it needs training again."""
     job = DailyAccuracy(stored_pool(spark, data_dir), read_table(spark, data_dir, "traffic_classes"), output_dir)
     return job.drain(stream_table(spark, data_dir, "flow_feed"))
-
-
-def _classified_once(stream: DataFrame, model: Ensemble, keeps: list[str]) -> DataFrame:
-    return first_deliveries(classify(stream, model, ["flow_id", *keeps]).dropna(subset="prediction").drop("votes"))

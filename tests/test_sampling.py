@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from graftwood.plans import analysis, preparation, scoring
@@ -77,10 +78,13 @@ def test_an_empty_sample_gives_no_estimate(spark, empty):
 
 @pytest.mark.parametrize("data_dir", ["medium", "awkward", "empty"], indirect=True)
 def test_bin_edges_lie_near_their_quantiles(spark, data_dir):
-    vectors = [flow["features"] for flow in brute_force.usable_flows(data_dir)]
-    columns = np.sort(np.reshape(vectors, (-1, 80)).T.copy())
+    flows = load(data_dir, "labeled_flows")
+    flows = flows.filter((pc.list_value_length(pc.field("features")) == 80) & pc.field("label").isin(range(14)))
+    vectors = pc.list_flatten(flows["features"]).to_numpy().reshape(-1, 80)
+    vectors = vectors[np.isfinite(vectors).all(axis=1)]
+    columns = np.sort(vectors.T.copy())
     rows = sorted(rows_of(preparation.feature_bin_edges(spark, data_dir)))
-    keys = [(feature, edge_no) for feature in range(80) for edge_no in range(1, 100) if vectors]
+    keys = [(feature, edge_no) for feature in range(80) for edge_no in range(1, 100) if len(vectors)]
     assert [row[:2] for row in rows] == keys
     assert [(feature, edge) for feature, _, edge, _ in rows] == sorted((row[0], row[2]) for row in rows)
     for feature, edge_no, edge, n in rows:

@@ -35,7 +35,17 @@ def test_sliced_and_salted_plans_give_the_same_rows(spark, large_scale_plans, jo
     assert_matches_sql(jobs()[job](spark, awkward), job, awkward)
 
 
-@pytest.mark.parametrize("job", ["predict_tree", "predict_unlabeled", "accept_offspring", "saved_tree_fitness"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "predict_tree",
+        "predict_unlabeled",
+        "accept_offspring",
+        "saved_tree_fitness",
+        "stream_attack_alerts",
+        "stream_tree_fitness",
+    ],
+)
 def test_trees_cut_into_shards_give_the_same_rows(spark, job, awkward):
     with session_settings(spark, {limits.MODEL_NODES.setting: 70, limits.BLOCK_FLOWS.setting: 10}):
         assert_matches_sql(jobs()[job](spark, awkward), job, awkward)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graftwood.folders import shared_folder
 from graftwood.operators.small_tables import small_table
 from graftwood.plans.results_table import ResultsTable
-from graftwood.sources.parts import MergedTable, PartTable, UpsertTable
+from graftwood.sources.parts import PartTable, SumTable, UpsertTable
 from graftwood.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
@@ -27,10 +27,7 @@ def test_a_part_counts_once_and_only_when_it_is_complete(spark, tmp_path):
 
 
 def test_snapshots_do_not_change_what_a_merged_table_holds(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-    table = MergedTable(spark, str(tmp_path), SCHEMA, add_up, snapshot_every=2)
+    table = SumTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
     for batch_no in (0, 1, 1, 2, 3, 4):
         table.apply(small_table(spark, [(None, 1)], SCHEMA), batch_no)
         assert rows_of(table.read()) == [(None, batch_no + 1)]
