@@ -32,7 +32,7 @@ def is_finite_vector(vector: Column, width: int) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """The finite decimal number in ``text``, spaces around it allowed; otherwise null."""
-    return finite_or_null(_decimal(text))
+    return finite_or_null(decimal_value(text))
 
 
 def is_whole(value: Column, low: float, high: float) -> Column:
@@ -41,12 +41,15 @@ def is_whole(value: Column, low: float, high: float) -> Column:
 
 def parse_whole(text: Column, low: int = -(2**31), high: int = 2**31 - 1) -> Column:
     """The int in ``text`` if it is a whole decimal number from ``low`` to ``high``, as ``1e+02`` is."""
-    value = _decimal(text)
+    value = decimal_value(text)
     return F.when(is_whole(value, low, high), value.cast("int"))
 
 
-def _decimal(text: Column) -> Column:
-    """A bare cast would also take ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats."""
+def decimal_value(text: Column) -> Column:
+    """The double nearest to a decimal number, infinite if it overflows; null for any other text.
+
+    A bare cast would also take ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats.
+    """
     return F.get(F.regexp_extract_all(text, F.lit(rf"\A *+({DECIMAL}) *+\z")), 0).try_cast("double")
 
 

@@ -7,7 +7,7 @@ Spark's higher-order array functions are interpreted, so these three steps use N
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,16 @@ class Walks(NamedTuple):
     classes: np.ndarray
     positions: np.ndarray | None
 
+    def as_rows(self, tree_nos: np.ndarray, flows: pa.Table | pa.RecordBatch, keeps: Sequence[str]) -> dict:
+        """Columns with one row per tree and flow: the flow's ``keeps``, the tree, and where the walk ended."""
+        each_tree = np.tile(np.arange(len(flows)), len(tree_nos))
+        return {
+            **{name: flows[name].take(each_tree) for name in keeps},
+            "tree_no": np.repeat(tree_nos, len(flows)),
+            "node_pos": self.positions.ravel(),
+            "prediction": self.classes.ravel(),
+        }
+
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """Equally long Arrow lists as one row each."""

@@ -113,13 +113,7 @@ class Ensemble:
         tree_nos = self.tree_nos
 
         def step(rows: pa.RecordBatch, walks: Walks) -> Iterator[dict]:
-            each_tree = np.tile(np.arange(len(rows)), len(tree_nos))
-            yield {
-                **{name: rows[name].take(each_tree) for name in keeps},
-                "tree_no": np.repeat(tree_nos, len(rows)),
-                "node_pos": walks.positions.ravel(),
-                "prediction": walks.classes.ravel(),
-            }
+            yield walks.as_rows(tree_nos, rows, keeps)
 
         return self.scan(flows, step, STOP_SCHEMA, keeps, with_positions=True)
 

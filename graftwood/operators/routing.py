@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ _REPEATS_IN_PLACE = 16
 
 
 def walk_by_key(
-    flows: DataFrame, nodes: DataFrame, key: str, flow_counts: DataFrame, identity: str, keep: Sequence[str]
+    flows: DataFrame, nodes: DataFrame, key: str, flow_counts: DataFrame, identity: str, keeps: Sequence[str]
 ) -> DataFrame:
     """Walk each flow down every tree that has the same ``key``: one row per flow and tree, where it stops.
 
@@ -45,7 +44,7 @@ def walk_by_key(
         F.explode(F.sequence(F.lit(0), "_last")).alias("_shard"),
         F.pmod(F.xxhash64(identity), F.col("_blocks")).alias("_block"),
         "features",
-        *keep,
+        *keeps,
     )
     shards = attach(nodes.select(key, "tree_no", *NODE_COLUMNS), sharded, [key, "tree_no"])
     if (most_blocks or 0) > _REPEATS_IN_PLACE:
@@ -53,10 +52,10 @@ def walk_by_key(
         shards = shards.repartition(tasks, key, "tree_no", "node_pos")
     shards = shards.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
 
-    stops = _walk_blocks(blocks, shards.drop("_blocks"), key, keep)
+    stops = _walk_blocks(blocks, shards.drop("_blocks"), key, keeps)
     if oversized:
         giants = attach(nodes, layout.where(is_oversized), [key, "tree_no"], "left_semi")
-        stops = stops.unionByName(_walk_by_joins(flows, checkpoint(giants), key, keep))
+        stops = stops.unionByName(_walk_by_joins(flows, checkpoint(giants), key, keeps))
     return stops
 
 
@@ -80,35 +79,27 @@ def _lay_out_trees(nodes: DataFrame, key: str, flow_counts: DataFrame) -> DataFr
     )
 
 
-def _walk_blocks(blocks: DataFrame, shards: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
-    carried = [key, *keep]
+def _walk_blocks(blocks: DataFrame, shards: DataFrame, key: str, keeps: Sequence[str]) -> DataFrame:
+    carried = [key, *keeps]
 
     def walk(flows: pa.Table, nodes: pa.Table) -> pa.Table:
         trees = PackedTrees(nodes)
         walks = trees.walk(as_matrix(flows["features"].combine_chunks()))
-        each_tree = np.tile(np.arange(len(flows)), len(trees.tree_nos))
-        return pa.table(
-            {
-                **{name: flows[name].take(each_tree) for name in carried},
-                "tree_no": np.repeat(trees.tree_nos, len(flows)),
-                "node_pos": walks.positions.ravel(),
-                "prediction": walks.classes.ravel(),
-            }
-        )
+        return pa.table(walks.as_rows(trees.tree_nos, flows, carried))
 
     schema = StructType([*blocks.select(*carried).schema, *StructType.fromDDL(STOP_SCHEMA)])
     cell = [key, "_shard", "_block"]
     return blocks.groupBy(*cell).cogroup(shards.groupBy(*cell)).applyInArrow(walk, schema)
 
 
-def _walk_by_joins(flows: DataFrame, nodes: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
+def _walk_by_joins(flows: DataFrame, nodes: DataFrame, key: str, keeps: Sequence[str]) -> DataFrame:
     """Look up one level of nodes at a time, so that no task ever holds a whole tree."""
     node = F.struct(*NODE_COLUMNS)
     goes_right = F.col("features")[F.col("node.feature")] > F.col("node.threshold")
     wanted = 2 * F.col("node.node_pos") + goes_right.cast("int")
 
     roots = nodes.where(is_root()).select(key, "tree_no", node.alias("node"))
-    walkers = attach(flows.select(key, "features", *keep), roots, [key])
+    walkers = attach(flows.select(key, "features", *keeps), roots, [key])
     for level in range(1, nodes.agg(F.max(depth(F.col("node_pos")))).first()[0] + 1):
         children = nodes.where(depth(F.col("node_pos")) == level).select(
             key, "tree_no", F.col("node_pos").alias("wanted"), node.alias("child")
@@ -119,4 +110,4 @@ def _walk_by_joins(flows: DataFrame, nodes: DataFrame, key: str, keep: Sequence[
             .withColumn("node", F.coalesce("child", "node"))
             .drop("child")
         )
-    return walkers.select(key, *keep, "tree_no", "node.node_pos", "node.prediction")
+    return walkers.select(key, *keeps, "tree_no", "node.node_pos", "node.prediction")

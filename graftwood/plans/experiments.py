@@ -21,7 +21,7 @@ from graftwood.operators.voting import classify
 from graftwood.plans.publishing import publish
 from graftwood.settings import FLOWS, GENERATIONS, SEED, TRAIN_PERCENT, ForestSettings, RunArguments, Shape
 from graftwood.sources.inputs import FLOW_KEY, usable_flows
-from graftwood.sources.labeled_csv import LINE_KEY, fail_on_rejected, judge_lines, rejected_lines, valid_examples
+from graftwood.sources.labeled_csv import LINE_KEY, fail_on_rejected, rejected_lines, valid_examples, with_verdict
 from graftwood.sources.lines import read_lines
 from graftwood.sources.models import load_model, save_model
 from graftwood.sources.report_files import write_report_files
@@ -139,11 +139,11 @@ def train_evolve_classify(
 
 def _parse_once(spark: SparkSession, in_file: str, output: Output, shape: Shape, strict: bool) -> DataFrame:
     """Set the invalid lines aside and store the valid ones typed, so that later passes parse no text."""
-    judged = judge_lines(read_lines(spark, in_file), shape)
+    checked = with_verdict(read_lines(spark, in_file), shape)
     if strict:
-        fail_on_rejected(judged)
+        fail_on_rejected(checked)
     return run_together(
         spark,
-        lambda: checkpoint(valid_examples(judged, shape).drop("line")),
-        lambda: output.write_table("rejected", rejected_lines(judged)),
+        lambda: checkpoint(valid_examples(checked, shape).drop("line")),
+        lambda: output.write_table("rejected", rejected_lines(checked)),
     )[0]

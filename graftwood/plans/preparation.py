@@ -22,9 +22,9 @@ from graftwood.sources.inputs import FLOW_KEY, usable_flows
 from graftwood.sources.labeled_csv import (
     LINE_KEY,
     fail_on_rejected,
-    judge_lines,
     rejected_lines,
     valid_examples,
+    with_verdict,
     write_labeled_csv,
 )
 from graftwood.sources.lines import read_lines
@@ -44,11 +44,11 @@ def audit_labeled_csv(
     Lines that a run could not load are written to ``rejected``. With ``strict``, such a line is an error.
     """
     output = Output.claim(spark, output_dir, overwrite)
-    judged = judge_lines(read_lines(spark, location), shape)
+    checked = with_verdict(read_lines(spark, location), shape)
     if strict:
-        fail_on_rejected(judged)
-    output.write_table("rejected", rejected_lines(judged))
-    return judged.groupBy("file_name", "verdict").agg(
+        fail_on_rejected(checked)
+    output.write_table("rejected", rejected_lines(checked))
+    return checked.groupBy("file_name", "verdict").agg(
         F.count("*").alias("n_lines"), F.min("line_no").alias("first_line")
     )
 
@@ -62,7 +62,7 @@ def scan_labeled_csv(
 
 def labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid CSV lines as typed examples: the last field is the class, the others are the features."""
-    examples = valid_examples(judge_lines(read_table(spark, data_dir, "flow_lines")))
+    examples = valid_examples(with_verdict(read_table(spark, data_dir, "flow_lines")))
     return examples.select(*LINE_KEY, "features", "label")
 
 
@@ -126,7 +126,7 @@ def split_keyless_lines(
     seed: int = SEED,
 ) -> DataFrame:
     """Split valid CSV lines three ways by their text, so that no copy of a training line is tested on."""
-    examples = valid_examples(judge_lines(read_table(spark, data_dir, "flow_lines")))
+    examples = valid_examples(with_verdict(read_table(spark, data_dir, "flow_lines")))
     return with_split(examples, ["line"], train_percent, validation_percent, seed).select(*LINE_KEY, "label", "split")
 
 

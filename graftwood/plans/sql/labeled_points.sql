@@ -1,2 +1,2 @@
--- with: judged_lines
-SELECT file_name, line_no, features, label::INT AS label FROM judged_lines WHERE verdict = 'valid'
+-- with: checked_lines
+SELECT file_name, line_no, features, label::INT AS label FROM checked_lines WHERE verdict = 'valid'

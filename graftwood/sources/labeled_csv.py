@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftwood.functions.numbers import DECIMAL, is_finite_vector, parse_whole
+from graftwood.functions.numbers import DECIMAL, decimal_value
 from graftwood.settings import FLOWS, Shape
 
 HEADER, VALID = "header", "valid"
 LINE_KEY = ("file_name", "line_no")
 
-# A number this short cannot overflow a double, so most lines are judged without converting any field.
+# A number this short cannot overflow a double, so most lines are checked without converting any field.
 _SHORT_DECIMAL = r"-?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
 
 
@@ -23,23 +25,26 @@ def _features(shape: Shape) -> Column:
     return F.slice(F.split("line", ","), 1, shape.width).try_cast("array<double>")
 
 
-def _label(shape: Shape) -> Column:
-    return parse_whole(F.substring_index("line", ",", -1), 0, shape.classes - 1)
+def _last_field() -> Column:
+    return F.substring_index("line", ",", -1)
 
 
-def judge_lines(lines: DataFrame, shape: Shape = FLOWS) -> DataFrame:
+def with_verdict(lines: DataFrame, shape: Shape = FLOWS) -> DataFrame:
     """Add each line's ``verdict``: header, blank, wrong_width, bad_feature, bad_label or valid."""
     line = F.col("line")
 
     def has_fields(field: str) -> Column:
         return line.rlike(rf"\A(?:{field},){{{shape.width}}}+[^,]*+\z")
 
-    by_label = F.when(_label(shape).isNull(), "bad_label").otherwise(VALID)
-    by_values = F.when(is_finite_vector(_features(shape), shape.width), by_label).otherwise("bad_feature")
+    # Each parse stands here once. Spark inlines every use into one generated method, and the JVM leaves a
+    # method of over 8,000 bytes uncompiled, which makes the whole scan eight times slower.
+    overflows = F.arrays_overlap(_features(shape), F.lit([math.inf, -math.inf]))
+    has_features = has_fields(_SHORT_DECIMAL) | (has_fields(f" *+{DECIMAL} *+") & ~overflows)
+    classes = F.sequence(F.lit(0), F.lit(shape.classes - 1)).cast("array<double>")
+    has_label = F.array_contains(classes, decimal_value(_last_field()))
     verdict = (
         F.when(F.col("line_no") == 1, HEADER)
-        .when(has_fields(_SHORT_DECIMAL), by_label)
-        .when(has_fields(f" *+{DECIMAL} *+"), by_values)
+        .when(has_features, F.when(has_label, VALID).otherwise("bad_label"))
         .when(has_fields("[^,]*+"), "bad_feature")
         .when(F.trim(line) == "", "blank")
         .otherwise("wrong_width")
@@ -47,20 +52,20 @@ def judge_lines(lines: DataFrame, shape: Shape = FLOWS) -> DataFrame:
     return lines.withColumn("verdict", verdict)
 
 
-def valid_examples(judged: DataFrame, shape: Shape = FLOWS) -> DataFrame:
-    """The valid ones of the judged lines, with ``features`` and ``label`` added."""
-    valid = judged.where(F.col("verdict") == VALID).drop("verdict")
-    return valid.withColumns({"features": _features(shape), "label": _label(shape)})
+def valid_examples(checked: DataFrame, shape: Shape = FLOWS) -> DataFrame:
+    """The valid ones of the checked lines, with ``features`` and ``label`` added."""
+    valid = checked.where(F.col("verdict") == VALID).drop("verdict")
+    return valid.withColumns({"features": _features(shape), "label": _last_field().try_cast("double").try_cast("int")})
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    """The judged lines that a run cannot load."""
-    return judged.where(~F.col("verdict").isin(HEADER, VALID))
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that a run cannot load."""
+    return checked.where(~F.col("verdict").isin(HEADER, VALID))
 
 
-def fail_on_rejected(judged: DataFrame) -> None:
+def fail_on_rejected(checked: DataFrame) -> None:
     """Raise :class:`InvalidLineError` for a rejected line. The scan ends as soon as one is found."""
-    rejected = rejected_lines(judged).select(*LINE_KEY, "verdict").first()
+    rejected = rejected_lines(checked).select(*LINE_KEY, "verdict").first()
     if rejected:
         raise InvalidLineError(f"{rejected.file_name}, line {rejected.line_no}: {rejected.verdict}")
 
@@ -69,5 +74,8 @@ def write_labeled_csv(
     examples: DataFrame, folder: str, shape: Shape = FLOWS, mode: str = "errorifexists"
 ) -> None:
     """Write examples as CSV files, each with a header. The numbers read back exactly."""
-    fields = [f"features[{index}] AS f{index}" for index in range(shape.width)]
-    examples.selectExpr(*fields, "label").write.mode(mode).csv(folder, header=True)
+    header = ",".join([*(f"f{index}" for index in range(shape.width)), "label"])
+    line = F.concat_ws(",", F.col("features").cast("array<string>"), "label")
+    # The whole line is one column, since code for a column per feature is too long for the JVM to compile.
+    # The separator is never printed; it only has to differ from the comma, so that nothing gets quoted.
+    examples.select(line.alias(header)).write.mode(mode).csv(folder, header=True, sep="\t")

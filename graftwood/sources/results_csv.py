@@ -26,28 +26,31 @@ CAPTIONS = {
     "accuracy": "Accuracy",
 }
 
+_MISSING = ("", "NA")
+_QUOTED, _BARE = r'(?:[^"]++|"")*+', r'[^",]*+'
+
+
+def _fields(line: Column) -> Column:
+    """A line's fields without their enclosing quotes; null if a quote stands where it may not."""
+    ended = F.concat(line, F.lit(","))
+    fields = F.regexp_extract_all(ended, F.lit(f'"?+((?<="){_QUOTED}|{_BARE})"?+,'))
+    return F.when(ended.rlike(rf'\A(?:(?:"{_QUOTED}"|{_BARE}),)++\z'), fields)
+
+
+def _text(field: Column) -> Column:
+    return F.when(~field.isin(*_MISSING), F.replace(field, F.lit('""'), F.lit('"')))
+
+
 _PARSERS = {
-    "run_id": lambda text: text.try_cast("bigint"),
+    "run_id": lambda field: _text(field).try_cast("bigint"),
+    "stage": _text,
+    "algo": _text,
     "num_trees": parse_whole,
     "num_forests": parse_whole,
     "training_split": parse_decimal,
     "accuracy": parse_decimal,
 }
 
-_MISSING = ("", '""', "NA", '"NA"')
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-
-
-def _raw_fields(line: Column) -> Column:
-    """A line's fields, still in their quotes; null if a quote stands where it may not."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
-
-
-def _text(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin(*_MISSING), None).when(field.startswith('"'), inside).otherwise(field)
-
 
 def parse_result_lines(lines: DataFrame) -> DataFrame:
     """Type the lines of results sheets, leaving out empty lines and repeats of a file's header.
@@ -57,7 +60,7 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
     """
     headers = (
         lines.where(F.col("line_no") == 1)
-        .withColumn("captions", F.transform(_raw_fields(F.col("line")), _text))
+        .withColumn("captions", _fields(F.col("line")))
         .select(
             "file_name",
             F.col("line").alias("header"),
@@ -68,11 +71,11 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
             ],
         )
     )
-    texts = {name: F.when(F.col("well_formed"), _text(F.get("fields", f"{name}_at"))) for name in CAPTIONS}
+    texts = {name: F.when(F.col("well_formed"), F.get("fields", f"{name}_at")) for name in CAPTIONS}
     return (
         attach(lines.where((F.col("line_no") > 1) & (F.col("line") != "")), headers, ["file_name"], "left")
         .where(~F.col("line").eqNullSafe(F.col("header")))
-        .withColumn("fields", _raw_fields(F.col("line")))
+        .withColumn("fields", _fields(F.col("line")))
         .withColumn("well_formed", F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False)))
         .withColumns(texts)
         .withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})

@@ -14,7 +14,7 @@ from graftwood.operators.prediction_log import RUN_STAGE
 from graftwood.operators.report_reading import summarize_runs
 from graftwood.settings import POPULATION
 from graftwood.sources.inputs import stored_pool
-from graftwood.sources.labeled_csv import judge_lines, rejected_lines, valid_examples
+from graftwood.sources.labeled_csv import rejected_lines, valid_examples, with_verdict
 from graftwood.sources.parts import PartTable, SumTable
 from graftwood.sources.tables import LINES_SCHEMA, stream_table
 from graftwood.streaming.job import AggregateJob, StreamJob
@@ -32,7 +32,7 @@ class ExampleLoader(StreamJob):
         self.counts = SumTable(spark, f"{self.folder}/counts", count_schema, ["file_name", "label"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return judge_lines(stream)
+        return with_verdict(stream)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         run_together(

@@ -8,7 +8,7 @@ import pytest
 
 from graftwood.operators.report_reading import blocks, printed_cells
 from graftwood.plans import analysis, bookkeeping, evaluation, preparation, saved_ensembles, scoring
-from graftwood.sources.labeled_csv import InvalidLineError, judge_lines, valid_examples
+from graftwood.sources.labeled_csv import InvalidLineError, valid_examples, with_verdict
 from graftwood.sources.lines import read_lines
 from graftwood.sources.models import load_run_models, save_run_models
 from graftwood.sources.report_files import read_reports
@@ -69,7 +69,7 @@ def test_prepared_files_hold_each_example_once_even_after_a_second_run(spark, da
     for _ in range(2):
         statuses = preparation.prepare_labeled_csv(spark, data_dir, str(tmp_path)).collect()
     features = {flow["flow_id"]: flow["features"] for flow in load(data_dir, "flow_feed").to_pylist()}
-    read_back = valid_examples(judge_lines(read_lines(spark, str(tmp_path / "csv")))).select("features", "label")
+    read_back = valid_examples(with_verdict(read_lines(spark, str(tmp_path / "csv")))).select("features", "label")
     written = [(features[row.flow_id], row.label) for row in statuses if row.status == "written"]
     assert sorted(rows_of(read_back)) == sorted(written)
     aside = pq.read_table(tmp_path / "set_aside", columns=["flow_id", "status"])

@@ -1,5 +1,7 @@
 """The properties that large inputs depend on: pruned scans, few shuffles, and heavy keys spread over tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from tests.support import add_file, assert_matches_sql, assert_same_rows, load,
 
 @pytest.fixture
 def plan_of(spark, tiny, capsys):
-    def explain(job):
+    def explain(job, mode="simple"):
         with session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
-            jobs()[job](spark, tiny).explain()
+            jobs()[job](spark, tiny).explain(mode=mode)
         return capsys.readouterr().out
 
     return explain
@@ -75,6 +77,15 @@ def test_no_job_multiplies_tables(plan_of, job):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", ["labeled_points", "scan_labeled_csv", "scan_results_csv", "report_class_metrics", "run_completeness"]
+)
+def test_generated_parsing_code_stays_well_below_the_size_that_the_jvm_compiles(spark, plan_of, job):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(job, "codegen"))
+    assert max(map(int, sizes)) < 6000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_join_and_spreads_the_heavy_key(spark, large_scale_plans, how):
     rows = skewed_rows(spark)
