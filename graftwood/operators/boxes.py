@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graftwood.folders import checkpoint
+from graftwood.limits import GROUP_ROWS
 from graftwood.operators.lookups import attach
-from graftwood.operators.ranking import groups_fit_a_task, number_large_groups
+from graftwood.operators.ranking import number_rows
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -17,19 +19,22 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _WHISKER_REACH = 1.5
 _FENCE_SLACK = 1e-12
 
+# Histogram buckets per unit of log(1 + |value|): about 1,400 from 0 to 1, and 3 million over all doubles.
+_BUCKETS_PER_UNIT = 2048
+
 
 def mark_outliers(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Add each group's exact quartiles to its rows, and ``side``: ``low`` or ``high`` for an outlier.
 
-    Quartiles interpolate linearly at the 0-based rank (n - 1) p. Values must be finite. Groups too large
-    for one task are ranked by a range sort instead of being gathered.
+    Quartiles interpolate linearly at the 0-based rank (n - 1) p. Values must be finite. If a group is too
+    large for one task, a histogram tells in which buckets the quartiles lie, and only those rows are ranked.
     """
-    if groups_fit_a_task(rows, by):
+    buckets = checkpoint(_quartile_buckets(rows, by, value))
+    if buckets.where(F.col("_total") > GROUP_ROWS.of(rows.sparkSession)).isEmpty():
         quartiles = F.percentile(value, list(QUARTILES.values())).over(Window.partitionBy(*by))
         marked = _unpack_quartiles(rows.withColumn("_quartiles", quartiles))
     else:
-        ranked = number_large_groups(rows.select(*by, value), by, [value])
-        marked = attach(rows, _quartiles_of_ranked(ranked, by, value), by)
+        marked = attach(rows, _quartiles_within(buckets, rows, by, value), by)
     reach = _WHISKER_REACH * (F.col("q3") - F.col("q1")) + _FENCE_SLACK
     side = F.when(F.col(value) < F.col("q1") - reach, "low").when(F.col(value) > F.col("q3") + reach, "high")
     return marked.withColumn("side", side)
@@ -68,12 +73,41 @@ def _unpack_quartiles(rows: DataFrame) -> DataFrame:
     return rows.withColumns(columns).drop("_quartiles")
 
 
-def _quartiles_of_ranked(ranked: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def _bucket(value: str) -> Column:
+    """A number that never falls as the value rises."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_UNIT).alias("_bucket")
+
+
+def _rank(share: Column | float) -> Column:
+    """Where a quantile lies among a group's ``_total`` rows, counted from 1. It may lie between two."""
+    return (F.col("_total") - 1) * share + 1
+
+
+def _quartile_buckets(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The buckets, six per group at most, that hold a row next to a quartile, with the rows ``_before`` them."""
+    group, before, size = Window.partitionBy(*by), F.col("_before"), F.col("_size")
+
+    def is_near(share: Column) -> Column:
+        return (_rank(share) > before) & (_rank(share) < before + size + 1)
+
+    return (
+        rows.groupBy(*by, _bucket(value))
+        .agg(F.count("*").alias("_size"))
+        .withColumns({"_before": F.sum(size).over(group.orderBy("_bucket")) - size, "_total": F.sum(size).over(group)})
+        .where(F.exists(F.lit(list(QUARTILES.values())), is_near))
+    )
+
+
+def _quartiles_within(buckets: DataFrame, rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    place = F.col("_before") + F.col("row_no")
+
     def quantile(share: float) -> Column:
-        rank = (F.col("n_in_group") - 1) * share + 1
-        below = F.max(F.when(F.col("row_no") == F.floor(rank), F.col(value)))
-        above = F.max(F.when(F.col("row_no") == F.ceil(rank), F.col(value)))
+        rank = _rank(share)
+        below = F.max(F.when(place == F.floor(rank), F.col(value)))
+        above = F.max(F.when(place == F.ceil(rank), F.col(value)))
         fraction = F.max(rank - F.floor(rank))
         return F.when(below == above, below).otherwise((1 - fraction) * below + fraction * above)
 
+    near = checkpoint(attach(rows.select(*by, value, _bucket(value)), buckets, [*by, "_bucket"]))
+    ranked = number_rows(near, [*by, "_bucket"], [value])
     return ranked.groupBy(*by).agg(*[quantile(share).alias(name) for name, share in QUARTILES.items()])

@@ -12,16 +12,14 @@ from graftwood.limits import GROUP_ROWS
 from graftwood.operators.lookups import attach
 
 
-def groups_fit_a_task(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether even the largest group is small enough for a window. Reads only the key columns."""
-    largest = rows.groupBy(*by).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0]
-    return (largest or 0) <= GROUP_ROWS.of(rows.sparkSession)
-
-
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``row_no``, counting from 1 in ``order`` within each group, and the group's ``n_in_group``."""
-    if not groups_fit_a_task(rows, by):
-        return number_large_groups(rows, by, order)
+    """Add ``row_no``, counting from 1 in ``order`` within each group, and the group's ``n_in_group``.
+
+    A window does it if a count shows that even the largest group is within ``GROUP_ROWS``.
+    """
+    largest = rows.groupBy(*by).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0] or 0
+    if largest > GROUP_ROWS.of(rows.sparkSession):
+        return _number_large_groups(rows, by, order)
     group = Window.partitionBy(*by).orderBy(*order)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
@@ -29,7 +27,7 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
     )
 
 
-def number_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _number_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """:func:`number_rows` by a range sort, which cuts a large group into slices that many tasks number.
 
     The input partition is the last range key, so that even a flood of identical rows is cut.

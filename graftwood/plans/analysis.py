@@ -37,20 +37,22 @@ def write_chart_tables(
 ) -> DataFrame:
     """Write the table of each box chart, named like the chart, and ``trend``; return the boxes of all.
 
-    ``location`` is a results sheet, a folder of sheets or a Parquet table. Every table is in axis order.
+    ``location`` is a results sheet, a folder of sheets or a Parquet table. Boxes are written in axis order, and
+    the points of each series in the order of the stages.
     """
     output = Output.claim(spark, output_dir, overwrite)
     results = read_results(spark, location)
-    boxes, trend = run_together(
-        spark, lambda: checkpoint(chart_boxes(results)), lambda: checkpoint(trend_points(results))
+    boxes, _ = run_together(
+        spark,
+        lambda: checkpoint(chart_boxes(results)),
+        lambda: output.write_table("trend", trend_points(results).sortWithinPartitions("algo", "point_no")),
     )
 
-    def chart_table(chart: BoxChart) -> DataFrame:
+    def write(chart: BoxChart) -> None:
         ordered = boxes.where(F.col("chart") == chart.name).orderBy(*AXIS_ORDER)
-        return label_stages(ordered.drop("chart", *set(CHART_KEYS) - set(chart.keys)))
+        output.write_table(chart.name, label_stages(ordered.drop("chart", *set(CHART_KEYS) - set(chart.keys))))
 
-    tables = {"trend": trend.orderBy("algo", "point_no")} | {chart.name: chart_table(chart) for chart in BOX_CHARTS}
-    run_together(spark, *[partial(output.write_table, *table) for table in tables.items()], parallelism=len(tables))
+    run_together(spark, *[partial(write, chart) for chart in BOX_CHARTS], parallelism=len(BOX_CHARTS))
     return label_stages(boxes)
 
 

@@ -2,11 +2,13 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from graftwood import limits
 from graftwood.cli import jobs
+from graftwood.operators.boxes import box_stats
 from graftwood.operators.lookups import attach
 from graftwood.operators.ranking import number_rows
 from graftwood.operators.small_tables import small_table
@@ -103,6 +105,22 @@ def test_identical_rows_of_one_group_are_numbered_by_several_tasks(spark):
         assert largest_partition(heavy) < 2000
 
 
+def test_quartiles_of_large_groups_are_exact_however_the_values_are_spread(spark, large_scale_plans):
+    chance = np.random.default_rng(3)
+    groups = {
+        "wide": chance.normal(size=402) * 10.0 ** chance.integers(-300, 300, 402),
+        "narrow": 0.9 + chance.random(403) * 1e-7,
+        "negative": -chance.random(404),
+        "tied": np.repeat([-0.0, 0.0, 0.5], [100, 101, 200]),
+        "pair": np.array([0.1, 0.7]),
+        None: np.array([0.3]),
+    }
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    boxes = box_stats(small_table(spark, rows, "name string, value double"), ["name"], "value")
+    expected = [(name, *np.quantile(values, [0.25, 0.5, 0.75])) for name, values in groups.items()]
+    assert_same_rows(boxes.select("name", "q1", "median", "q3"), expected)
+
+
 def test_a_tree_too_large_for_any_task_is_walked_by_joins(spark, awkward, tmp_path):
     for table in ("labeled_flows", "stage_predictions"):
         add_file(tmp_path, table, load(awkward, table))
