@@ -8,6 +8,7 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ _SAVED_NODES = (
 
 
 class TrainingSet(NamedTuple):
-    """Examples laid out and cached for any number of fits."""
+    """Examples laid out for any number of fits. They are cached on disk, which leaves memory to MLlib's bins."""
 
     rows: DataFrame
     size: int
@@ -59,7 +60,7 @@ def training_set(
             array_to_vector("features").alias("features", metadata={"ml_attr": {"num_attrs": shape.width}}),
             F.col("label").cast("double").alias("label", metadata=classes),
         )
-        .persist()
+        .persist(StorageLevel.DISK_ONLY)
     )
     try:
         yield TrainingSet(rows, size)

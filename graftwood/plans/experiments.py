@@ -7,7 +7,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graftwood.concurrency import run_together
 from graftwood.folders import Output, checkpoint, fresh_folder
 from graftwood.functions.report_text import TIMES
 from graftwood.functions.stages import forest_stage
@@ -21,7 +20,7 @@ from graftwood.operators.voting import classify
 from graftwood.plans.publishing import publish
 from graftwood.settings import FLOWS, GENERATIONS, SEED, TRAIN_PERCENT, ForestSettings, RunArguments, Shape
 from graftwood.sources.inputs import FLOW_KEY, usable_flows
-from graftwood.sources.labeled_csv import LINE_KEY, fail_on_rejected, rejected_lines, valid_examples, with_verdict
+from graftwood.sources.labeled_csv import LINE_KEY, fail_on_rejected, parse_lines, rejected_lines, valid_lines
 from graftwood.sources.lines import read_lines
 from graftwood.sources.models import load_model, save_model
 from graftwood.sources.report_files import write_report_files
@@ -139,11 +138,8 @@ def train_evolve_classify(
 
 def _parse_once(spark: SparkSession, in_file: str, output: Output, shape: Shape, strict: bool) -> DataFrame:
     """Set the invalid lines aside and store the valid ones typed, so that later passes parse no text."""
-    checked = with_verdict(read_lines(spark, in_file), shape)
+    parsed = checkpoint(parse_lines(read_lines(spark, in_file), shape))
     if strict:
-        fail_on_rejected(checked)
-    return run_together(
-        spark,
-        lambda: checkpoint(valid_examples(checked, shape).drop("line")),
-        lambda: output.write_table("rejected", rejected_lines(checked)),
-    )[0]
+        fail_on_rejected(parsed)
+    output.write_table("rejected", rejected_lines(parsed))
+    return valid_lines(parsed)

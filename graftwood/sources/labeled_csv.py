@@ -14,7 +14,8 @@ HEADER, VALID = "header", "valid"
 LINE_KEY = ("file_name", "line_no")
 
 # A number this short cannot overflow a double, so most lines are checked without converting any field.
-_SHORT_DECIMAL = r"-?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
+# Plain integers are the commonest fields and are tried first.
+_SHORT_FIELD = r"[0-9]{1,99}+,|-?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+,"
 
 
 class InvalidLineError(ValueError):
@@ -29,43 +30,57 @@ def _last_field() -> Column:
     return F.substring_index("line", ",", -1)
 
 
+def _example(shape: Shape) -> dict[str, Column]:
+    return {"features": _features(shape), "label": _last_field().try_cast("double").try_cast("int")}
+
+
 def with_verdict(lines: DataFrame, shape: Shape = FLOWS) -> DataFrame:
     """Add each line's ``verdict``: header, blank, wrong_width, bad_feature, bad_label or valid."""
     line = F.col("line")
 
-    def has_fields(field: str) -> Column:
-        return line.rlike(rf"\A(?:{field},){{{shape.width}}}+[^,]*+\z")
+    def has_fields(field_and_comma: str) -> Column:
+        return line.rlike(rf"\A(?:{field_and_comma}){{{shape.width}}}+[^,]*+\z")
 
     # Each parse stands here once. Spark inlines every use into one generated method, and the JVM leaves a
     # method of over 8,000 bytes uncompiled, which makes the whole scan eight times slower.
     overflows = F.arrays_overlap(_features(shape), F.lit([math.inf, -math.inf]))
-    has_features = has_fields(_SHORT_DECIMAL) | (has_fields(f" *+{DECIMAL} *+") & ~overflows)
+    has_features = has_fields(_SHORT_FIELD) | (has_fields(f" *+{DECIMAL} *+,") & ~overflows)
     classes = F.sequence(F.lit(0), F.lit(shape.classes - 1)).cast("array<double>")
     has_label = F.array_contains(classes, decimal_value(_last_field()))
     verdict = (
         F.when(F.col("line_no") == 1, HEADER)
         .when(has_features, F.when(has_label, VALID).otherwise("bad_label"))
-        .when(has_fields("[^,]*+"), "bad_feature")
+        .when(has_fields("[^,]*+,"), "bad_feature")
         .when(F.trim(line) == "", "blank")
         .otherwise("wrong_width")
     )
     return lines.withColumn("verdict", verdict)
 
 
+def parse_lines(lines: DataFrame, shape: Shape = FLOWS) -> DataFrame:
+    """Every line with its ``verdict``: a valid one as ``features`` and ``label``, any other as its ``line``."""
+    is_valid = F.col("verdict") == VALID
+    parsed = {name: F.when(is_valid, value) for name, value in _example(shape).items()}
+    return with_verdict(lines, shape).withColumns(parsed | {"line": F.when(~is_valid, F.col("line"))})
+
+
 def valid_examples(checked: DataFrame, shape: Shape = FLOWS) -> DataFrame:
     """The valid ones of the checked lines, with ``features`` and ``label`` added."""
-    valid = checked.where(F.col("verdict") == VALID).drop("verdict")
-    return valid.withColumns({"features": _features(shape), "label": _last_field().try_cast("double").try_cast("int")})
+    return valid_lines(checked).withColumns(_example(shape))
+
+
+def valid_lines(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("verdict") == VALID).drop("verdict")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that a run cannot load."""
-    return checked.where(~F.col("verdict").isin(HEADER, VALID))
+    return checked.where(~F.col("verdict").isin(HEADER, VALID)).select(*LINE_KEY, "line", "verdict")
 
 
 def fail_on_rejected(checked: DataFrame) -> None:
     """Raise :class:`InvalidLineError` for a rejected line. The scan ends as soon as one is found."""
-    rejected = rejected_lines(checked).select(*LINE_KEY, "verdict").first()
+    rejected = rejected_lines(checked).drop("line").first()
     if rejected:
         raise InvalidLineError(f"{rejected.file_name}, line {rejected.line_no}: {rejected.verdict}")
 
