@@ -17,30 +17,19 @@ def report_lines(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     ``by`` includes ``stage``. A block states its times if ``by`` also has ``train_seconds`` and
     ``test_seconds``. Its classes are its labels in ascending order, and its matrix is never shortened.
     """
-
-    def line(caption: Column | str, value: Column | None = None) -> Column:
-        return F.struct(F.lit(caption).alias("caption"), F.lit(value).cast("double").alias("value"))
-
-    def value_lines(captions: dict[str, str]) -> list[Column]:
-        return [line(f"{caption}=", F.col(name)) for name, caption in captions.items()]
-
-    def matrix_line(actual: Column) -> Column:
-        cells = F.transform("classes.label", lambda label: F.coalesce(actual["cells"][label], F.lit(0)))
-        return line(F.array_join(cells.cast("array<string>"), " "))
-
-    def metric_lines(name: str, caption: str) -> Column:
-        return F.transform(
-            "classes", lambda row: line(F.concat(F.lit(f"{caption}("), row["label"], F.lit(".0)=")), row[name])
-        )
-
-    times = value_lines({name: caption for name, caption in TIMES.items() if name in by})
-    lines = F.concat(
-        F.array(line(F.concat(F.lit(f"{NAME}="), "stage")), *times, line(MATRIX_CAPTION)),
-        F.transform("classes", matrix_line),
-        F.array(*value_lines({"accuracy": ACCURACY})),
-        *[metric_lines(name, caption) for name, caption in CLASS_METRICS.items()],
-        F.array(*value_lines(WEIGHTED_METRICS)),
-    )
+    times = {name: caption for name, caption in TIMES.items() if name in by}
+    heading = [_line(f"'{NAME}=' || stage"), *_value_lines(times), _line(f"'{MATRIX_CAPTION}'")]
+    cells = "array_join(transform(classes.label, label -> string(coalesce(class.cells[label], 0))), ' ')"
+    sections = [
+        _once(heading),
+        _for_each_class(_line(cells)),
+        _once(_value_lines({"accuracy": ACCURACY})),
+        *[
+            _for_each_class(_line(f"'{caption}(' || class.label || '.0)='", f"class.{name}"))
+            for name, caption in CLASS_METRICS.items()
+        ],
+        _once(_value_lines(WEIGHTED_METRICS)),
+    ]
     classes = F.array_sort(
         F.collect_list(F.struct("label", "cells", *CLASS_METRICS)),
         lambda one, other: F.signum(one["label"].cast("bigint") - other["label"]).cast("int"),
@@ -49,6 +38,23 @@ def report_lines(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         per_class(counts, by)
         .groupBy(*by)
         .agg(classes.alias("classes"), *headline_aggregates())
-        .select(*by, F.posexplode(lines).alias("index", "line"))
+        .select(*by, F.posexplode(F.concat(*sections)).alias("index", "line"))
         .select(*by, (F.col("index") + 1).alias("line_no"), "line.caption", "line.value")
     )
+
+
+def _line(caption: str, value: str = "NULL") -> str:
+    """SQL for one line, from SQL for its caption and its value."""
+    return f"named_struct('caption', {caption}, 'value', double({value}))"
+
+
+def _value_lines(captions: dict[str, str]) -> list[str]:
+    return [_line(f"'{caption}='", name) for name, caption in captions.items()]
+
+
+def _once(lines: Sequence[str]) -> Column:
+    return F.array(*map(F.expr, lines))
+
+
+def _for_each_class(line: str) -> Column:
+    return F.expr(f"transform(classes, class -> {line})")

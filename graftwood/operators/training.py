@@ -9,8 +9,10 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.util import JavaMLWritable
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,15 @@ _SAVED_NODES = (
 )
 
 
+class _SavableForest(JavaModel, JavaMLWritable):
+    """A fitted forest that can only be saved. MLlib's own wrapper spends some 20 ms per tree on being built."""
+
+
+class _ForestTrainer(RandomForestClassifier):
+    def _create_model(self, java_model) -> _SavableForest:
+        return _SavableForest(java_model)
+
+
 class TrainingSet(NamedTuple):
     """Examples laid out for any number of fits. They are cached on disk, which leaves memory to MLlib's bins."""
 
@@ -80,7 +91,7 @@ def train_forests(
         raise ValueError("There are no examples to train on")
     is_forest = settings.num_trees > 1
     automatic_subset = "sqrt" if is_forest else "all"
-    model = RandomForestClassifier(
+    model = _ForestTrainer(
         numTrees=settings.num_trees * num_forests,
         impurity=settings.impurity,
         maxDepth=settings.max_depth,
@@ -104,7 +115,7 @@ def stack_pools(pools: Sequence[DataFrame]) -> DataFrame:
     )
 
 
-def node_table(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
+def node_table(spark: SparkSession, model: JavaMLWritable) -> DataFrame:
     """The trees of an MLlib forest over continuous features. Its saved form is the only public view of them."""
 
     def place(tree: pa.Table) -> pa.Table:
