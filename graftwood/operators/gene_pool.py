@@ -10,6 +10,7 @@ generation has to read the examples again.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
 from itertools import product
 from typing import NamedTuple
 
@@ -28,6 +29,8 @@ from graftwood.operators.small_tables import small_table
 # leaf, and its root as a switch that answers 0 for left and 1 for right.
 _LEFT_BRANCH, _RIGHT_BRANCH, _ROOT_CLASS, _SWITCH = _PIECES = range(4)
 
+_AT_ROOT = "root"
+
 
 class Half(NamedTuple):
     """One side of a tree: a pool tree's root with a pool tree's branch under it."""
@@ -94,16 +97,16 @@ class GenePool:
         recipes = [
             (source, side, tree_no, *(values[tree_no] for values in facts.values()))
             for tree_no, genome in genomes.items()
-            for source, side in zip(genome, ("", *SIDES))
+            for source, side in zip(genome, (_AT_ROOT, *SIDES))
         ]
         schema = ", ".join(["source bigint", "side string", *(f"{name} bigint" for name in ["tree_no", *facts])])
-        nodes = self.trees.nodes
-        side = F.coalesce(root_branch(F.col("node_pos")), F.lit(""))
-        return (
-            nodes.select(F.col("tree_no").alias("source"), side.alias("side"), *NODE_COLUMNS)
-            .join(small_table(nodes.sparkSession, recipes, schema), ["source", "side"])
-            .select("tree_no", *NODE_COLUMNS, *facts)
-        )
+        wanted = small_table(self.trees.nodes.sparkSession, recipes, schema)
+        return self._nodes_by_side.join(wanted, ["source", "side"]).select("tree_no", *NODE_COLUMNS, *facts)
+
+    @cached_property
+    def _nodes_by_side(self) -> DataFrame:
+        side = F.coalesce(root_branch(F.col("node_pos")), F.lit(_AT_ROOT))
+        return self.trees.nodes.select(F.col("tree_no").alias("source"), side.alias("side"), *NODE_COLUMNS)
 
     def _answering_piece(self, half: Half) -> int:
         """The branch, or the root's own class where a walk cannot leave the root."""
@@ -135,11 +138,12 @@ class FitnessCounts:
             self.counts |= self.pool.count_right(self.examples, missing)
 
 
-def _piece_no(tree_no, piece):
+def _piece_no(tree_no: Column | int, piece: Column | int) -> Column | int:
     return tree_no * len(_PIECES) + piece
 
 
 def _cut_into_pieces(nodes: DataFrame) -> DataFrame:
+    """The node table of all pieces of all trees, numbered by :func:`_piece_no`."""
     position = F.col("node_pos")
 
     def node(piece: Column | int, at: Column | int, leaf_class: Column | int | None = None) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from typing import TypeVar
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftwood.folders import checkpoint
@@ -10,14 +12,17 @@ from graftwood.functions.draws import portable_draw
 from graftwood.functions.trees import MAX_TREES, NODE_COLUMNS, SIDES, is_root, is_split, root_branch
 from graftwood.operators.fitness import grade_trees_by_run
 
+# The two rules below serve the joins here and the evolution of a single population alike.
+Number = TypeVar("Number", int, Column)
+
 
-def donor_position(position, size, draw):
-    """Where a tree's donor sits among ``size`` trees: anywhere but at its own position. Takes Columns too."""
+def donor_position(position: Number, size: Number, draw: Number) -> Number:
+    """Where a tree's donor sits among ``size`` trees: anywhere but at its own position."""
     return (position + 1 + draw % (size - 1)) % size
 
 
-def child_number(generation, position, side_no):
-    """A ``tree_no`` that no stored tree and no other child has. Takes Columns too."""
+def child_number(generation: int, position: Number, side_no: Number) -> Number:
+    """A ``tree_no`` that no stored tree and no other child has."""
     return generation * MAX_TREES + len(SIDES) * position + side_no
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwood.folders import checkpoint
@@ -54,7 +54,7 @@ def _salt_heavy_keys(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> tu
     )
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(heavy), key_hash == F.col("_key_hash"), "left")
         return marked.withColumn("_salt", salt).drop(*heavy.columns)
 

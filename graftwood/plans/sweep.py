@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
@@ -30,7 +31,7 @@ _SETTINGS = {"out_name": "string", "training_split": "double", "num_forests": "i
 _RESULTS_SCHEMA = ", ".join(
     [
         *(f"{name} {kind}" for name, kind in _SETTINGS.items()),
-        "stage string, n_trees int, test_rows bigint, best_fitness bigint",
+        "output_dir string, stage string, n_trees int, test_rows bigint, best_fitness bigint",
         *(f"{name} double" for name in [*TIMES, *HEADLINE_METRICS]),
     ]
 )
@@ -41,9 +42,9 @@ def sweep(
 ) -> DataFrame:
     """Execute the runs that ``folder`` does not have yet, and return the results of all of them.
 
-    Each ``in_file`` is a Parquet table of labeled flows. A run writes its report and model to
-    ``runs/<out_name>`` and then adds its rows to ``results``, which marks it as finished. Runs on the same
-    split share their cached training set and their passes over the test flows, yet each gives the rows
+    Each ``in_file`` is a Parquet table of labeled flows. A run writes its report and model to a new folder
+    under ``runs``, its ``output_dir``, and then adds its rows to ``results``, which marks it as finished. Runs on
+    the same split share their cached training set and their passes over the test flows, yet each gives the rows
     that it would give alone.
     """
     for arguments in runs:
@@ -57,10 +58,12 @@ def sweep(
         return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
 
     def execute(sharing: Sequence[RunArguments]) -> None:
-        graded = checkpoint(_run_on_one_split(spark, sharing, f"{folder}/runs", width, seed))
-        for trial_no, arguments in enumerate(sharing):
+        outputs = [Output.claim(spark, f"{folder}/runs/{run.out_name}.{uuid.uuid4().hex}") for run in sharing]
+        graded = checkpoint(_run_on_one_split(spark, sharing, outputs, width, seed))
+        for trial_no, (arguments, output) in enumerate(zip(sharing, outputs)):
             settings = {name: F.lit(getattr(arguments, name)).cast(kind) for name, kind in _SETTINGS.items()}
-            results.add(part_name(arguments), graded.where(F.col("trial_no") == trial_no).withColumns(settings))
+            rows = graded.where(F.col("trial_no") == trial_no).withColumn("output_dir", F.lit(output.folder))
+            results.add(part_name(arguments), rows.withColumns(settings))
 
     finished = set(results.names())
     pending = sorted((arguments for arguments in runs if part_name(arguments) not in finished), key=_split_of)
@@ -88,7 +91,7 @@ def experiment_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _run_on_one_split(
-    spark: SparkSession, runs: Sequence[RunArguments], folder: str, width: int, seed: int
+    spark: SparkSession, runs: Sequence[RunArguments], outputs: Sequence[Output], width: int, seed: int
 ) -> DataFrame:
     in_file, num_classes, train_percent = _split_of(runs[0])
     shape = Shape(width, num_classes)
@@ -97,7 +100,6 @@ def _run_on_one_split(
     with training_set(side(flows, TRAIN), FLOW_KEY, shape) as training:
         fits = [partial(train_trial, training, run.forest, run.num_forests, run.generations, seed) for run in runs]
         trials = run_together(spark, *fits)
-    outputs = [Output.claim(spark, f"{folder}/{run.out_name}", overwrite=True) for run in runs]
     return publish(evolve_trials(trials, side(flows, TEST), seed), side(flows, TEST), outputs)
 
 

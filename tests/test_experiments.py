@@ -120,7 +120,7 @@ def test_a_sweep_collects_every_run_and_each_is_what_it_would_be_alone(spark, ti
         assert {stages[name].n_voters for name in EVOLVED_STAGES} == {trees + (forests > 1)}
         best = [stages[name].best_fitness for name in EVOLVED_STAGES]
         assert best == sorted(best)
-        report = text_of(tmp_path / f"grid/runs/split{split}-forests{forests}-trees{trees}/report")
+        (report,) = map(text_of, tmp_path.glob(f"grid/runs/split{split}-forests{forests}-trees{trees}.*/report"))
         accuracies = dict(zip(stated(report, "Name"), map(float, stated(report, "Accuracy"))))
         assert accuracies == {name: row.accuracy for name, row in stages.items()}
 
