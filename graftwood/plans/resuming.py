@@ -23,6 +23,11 @@ class IncompatibleStateError(ValueError):
     """Saved generations were made with other settings, another pool or other examples."""
 
 
+def pool_digest(nodes: DataFrame) -> list[int]:
+    """Identifies a pool in saved state, however its rows are ordered."""
+    return nodes.agg(fingerprint("tree_no", *NODE_COLUMNS)).first()[0]
+
+
 def continue_evolution(
     nodes: DataFrame, examples: DataFrame, folder: str, until: int, size: int = POPULATION, seed: int = SEED
 ) -> DataFrame:
@@ -32,8 +37,7 @@ def continue_evolution(
     generation is ignored. Where and how often it stopped does not change the result.
     """
     saved = PartTable(nodes.sparkSession, folder, f"{MODEL_SCHEMA}, settings string")
-    pool_digest = nodes.agg(fingerprint("tree_no", *NODE_COLUMNS)).first()[0]
-    settings = json.dumps({"size": size, "seed": seed, "pool": pool_digest})
+    settings = json.dumps({"size": size, "seed": seed, "pool": pool_digest(nodes)})
     complete = saved.numbers()
     if complete:
         counts, start = _restore(saved.read(complete[-1:]), complete[-1], examples, settings)

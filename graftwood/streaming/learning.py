@@ -15,6 +15,7 @@ from graftwood.operators.gene_pool import FitnessCounts, GenePool, Genome, Half,
 from graftwood.operators.labels import with_label
 from graftwood.operators.small_tables import small_table
 from graftwood.operators.voting import classify
+from graftwood.plans.resuming import IncompatibleStateError, pool_digest
 from graftwood.settings import POPULATION, SEED
 from graftwood.sources.models import MODEL_SCHEMA
 from graftwood.sources.parts import PartTable
@@ -23,7 +24,7 @@ from graftwood.streaming.deliveries import first_deliveries
 from graftwood.streaming.job import StreamJob, computed_once
 
 _CLASSIFIED_SCHEMA = "flow_id bigint, host string, started_at timestamp, label int, generation int, prediction int"
-_POPULATION_SCHEMA = "generation int, tree_no bigint, root bigint, left bigint, right bigint"
+_POPULATION_SCHEMA = "generation int, tree_no bigint, root bigint, left bigint, right bigint, pool array<bigint>"
 _COUNTS_SCHEMA = "root bigint, side string, branch bigint, n_right bigint"
 
 
@@ -55,6 +56,10 @@ class EvolvingClassifier(StreamJob):
         self.models = PartTable(self.spark, f"{self.folder}/models", f"{MODEL_SCHEMA}, generation int")
         self._populations = PartTable(self.spark, f"{self.folder}/populations", _POPULATION_SCHEMA)
         self._counts = PartTable(self.spark, f"{self.folder}/counts", _COUNTS_SCHEMA)
+        self._digest = pool_digest(nodes)
+        saved = self._populations.read(self._populations.numbers()[-1:]).first()
+        if saved and saved.pool != self._digest:
+            raise IncompatibleStateError(f"The generations in {self.folder} were bred from another pool")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_label(first_deliveries(stream), self._classes)
@@ -90,7 +95,7 @@ class EvolvingClassifier(StreamJob):
             start = self._saved_generation(saved_no, counts)
         *_, final = evolve(counts, start, start.number + self._generations_per_batch, self._seed)
 
-        members = [(final.number, member.tree_no, *member.genome) for member in final.survivors]
+        members = [(final.number, member.tree_no, *member.genome, self._digest) for member in final.survivors]
         halves = [(*half, n) for half, n in totals.items()]
         model = weighted_model(self._pool, final).withColumn("generation", F.lit(final.number))
         run_together(

@@ -4,6 +4,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from graftwood.plans.resuming import IncompatibleStateError
 from graftwood.sources.inputs import stored_pool
 from graftwood.sources.tables import read_table, stream_table
 from graftwood.streaming.learning import EvolvingClassifier, stream_evolve_and_classify
@@ -114,6 +115,9 @@ def test_the_ensemble_evolves_on_all_tags_so_far_and_classifies_later_flows(spar
     classified = job.read().select("flow_id", "generation", "prediction")
     assert_same_rows(classified, [(flow_id, *answer) for flow_id, answer in expected.items()])
 
+    with pytest.raises(IncompatibleStateError):
+        EvolvingClassifier(nodes.where("tree_no > 0"), classes, str(tmp_path))
+
 
 def test_an_empty_feed_saves_no_generation(spark, empty, tmp_path):
     assert stream_evolve_and_classify(spark, empty, str(tmp_path)).collect() == []
