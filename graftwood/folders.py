@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -40,6 +40,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def scratch_table(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """The rows as Parquet on shared storage until the block ends. Unlike a checkpoint, it is pruned on reading."""
+    with scratch_folder(rows.sparkSession, purpose) as folder:
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -87,6 +95,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Name the files that one of Spark's writers has just put in a new folder for the format that they hold."""
+    file_system, path = _locate(spark, folder)
+    for status in file_system.listStatus(path):
+        if (name := status.getPath().getName()).endswith(old):
+            _, renamed = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not file_system.rename(status.getPath(), renamed):
+                raise OSError(f"{name} in {folder} could not be renamed")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwood.folders import checkpoint
+from graftwood.functions.names import column_named, spare_name
 from graftwood.limits import BROADCAST_BYTES, GROUP_ROWS
 
-# Only the heaviest keys are salted. Any other key holds under 1/100,000 of the rows and joins as it is.
-_SALTED_KEYS = 100_000
+# Keys are hashed to so many slots, and a slot gets the salts of its heaviest key. Every heavy key is thus
+# salted, and the table of salts stays within 16 MB however many of them there are.
+_KEY_SLOTS = 2**20
 
 
 def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,43 +24,46 @@ def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     ``left_semi`` or ``left_anti``.
     """
     facts = checkpoint(facts)
-    is_small = _measured_bytes(facts) <= BROADCAST_BYTES.of(rows.sparkSession)
+    salt = spare_name("salt", rows, facts)
+    is_small = measured_bytes(facts) <= BROADCAST_BYTES.of(rows.sparkSession)
     if not is_small:
-        rows, facts = _salt_heavy_keys(rows, facts, on)
-        on = [*on, "_salt"]
-    renamed = {key: f"_fact_{key}" for key in on}
+        rows, facts = salt_heavy_keys(rows, facts, on, salt)
+        on = [*on, salt]
+    renamed = {key: spare_name(f"fact_{key}", rows, facts) for key in on}
     facts = facts.withColumnsRenamed(renamed)
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     joined = rows.join(F.broadcast(facts) if is_small else facts.hint("merge"), same_key, how)
-    return joined.drop("_salt", *renamed.values())
+    return joined.drop(salt, *renamed.values())
 
 
-def _measured_bytes(rows: DataFrame) -> int:
+def measured_bytes(rows: DataFrame) -> int:
     """The size of the rows as JSON, which errs on the large side and covers columns of any type."""
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
-def _salt_heavy_keys(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Deal a heavy key's rows to several salts and repeat its facts for each of them.
+def salt_heavy_keys(rows: DataFrame, facts: DataFrame, on: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``salt``, which deals a heavy key's rows to several tasks and repeats its facts for each.
 
-    The salt comes from the input partition, so it separates even identical rows, and a task that runs again
-    deals them as before.
+    The salt is a hash of the row and of its input partition. So it splits a key that lies in one partition,
+    separates identical rows of different partitions, and is the same when a task runs again.
     """
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in on])
+    slot, n_salts = (spare_name(hint, rows, facts) for hint in ("slot", "salts"))
     heavy = checkpoint(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / GROUP_ROWS.of(rows.sparkSession)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_SALTED_KEYS)
+        rows.groupBy(key_hash.alias("key_hash"))
+        .agg(F.ceil(F.count("*") / GROUP_ROWS.of(rows.sparkSession)).alias("needed"))
+        .where(F.col("needed") > 1)
+        .groupBy(F.pmod("key_hash", F.lit(_KEY_SLOTS)).alias(slot))
+        .agg(F.max("needed").alias(n_salts))
     )
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.coalesce(n_salts, F.lit(1))
+    hashable = [column_named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(heavy), key_hash == F.col("_key_hash"), "left")
-        return marked.withColumn("_salt", salt).drop(*heavy.columns)
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(F.broadcast(heavy), F.pmod(key_hash, F.lit(_KEY_SLOTS)) == F.col(slot), "left")
+        return marked.withColumn(salt, value).drop(slot, n_salts)
 
     return (
-        salted(rows, F.spark_partition_id() % salts),
+        salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts)),
         salted(facts, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
