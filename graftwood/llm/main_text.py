@@ -9,10 +9,13 @@ prints twice still is. Where a page's markup says so, that corrects the verdict.
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from statistics import median
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -103,30 +106,44 @@ def block_spreads(pages: list[list[Block]], repeat_tokens: int) -> np.ndarray:
 
 
 def _articles(sources: list[bytes], settings: Extraction) -> Iterator[tuple[str, int, int]]:
-    pages = [blocks_of(source.decode(errors="replace")) for source in sources]
-    spreads = iter(block_spreads(pages, settings.repeat_tokens).tolist())
-    least_boilerplate = max(2, settings.boilerplate_share * len(pages))
-    least_template = max(settings.template_pages, settings.template_share * len(pages))
-    for blocks in pages:
-        own = list(islice(spreads, len(blocks)))
-        stays = _unique_runs(blocks, own, least_boilerplate, least_template)
-        dropped = Counter()
-        for number, block in enumerate(blocks):
+    parsed = [blocks_of(source.decode(errors="replace")) for source in sources]
+    spreads = iter(block_spreads(parsed, settings.repeat_tokens).tolist())
+    pages = [_Page.of(blocks, list(islice(spreads, len(blocks)))) for blocks in parsed]
+    least_boilerplate = max(2, math.ceil(settings.boilerplate_share * len(pages)))
+    least_template = max(settings.template_pages, math.ceil(settings.template_share * len(pages)))
+    # If most pages have no text of their own, they are copies of one story and not fillings of one template.
+    has_template = median(page.own_spread for page in pages) < least_template
+    for page in pages:
+        above_own = page.own_spread + 1
+        template = least_template if has_template else max(least_template, above_own)
+        stays, dropped = _unique_runs(page, max(least_boilerplate, above_own), template), Counter()
+        for number, block in enumerate(page.blocks):
             if number not in stays:
-                dropped[own[number] >= least_boilerplate] += len(block.text)
-        yield " ".join(blocks[number].text for number in sorted(stays)), dropped[True], dropped[False]
+                dropped[page.spreads[number] >= least_boilerplate] += len(block.text)
+        yield " ".join(page.blocks[number].text for number in sorted(stays)), dropped[True], dropped[False]
 
 
-def _unique_runs(blocks: list[Block], spreads: list[int], least_boilerplate: float, least_template: float) -> set[int]:
-    """The numbers of the blocks that are no more widely repeated than the page's own text, and their neighbours.
+class _Page(NamedTuple):
+    """Blocks and their spreads, those that the markup leaves, and the spread of the least repeated prose among them."""
 
-    Blocks of one container stay or go together, so that an article keeps a sentence that others have too.
+    blocks: list[Block]
+    spreads: list[int]
+    candidates: list[int]
+    own_spread: int
+
+    @classmethod
+    def of(cls, blocks: list[Block], spreads: list[int]) -> _Page:
+        candidates = _not_furniture(blocks, spreads)
+        prose = [number for number in candidates if len(blocks[number].text) >= _PROSE_CHARS] or candidates
+        return cls(blocks, spreads, candidates, min((spreads[number] for number in prose), default=1))
+
+
+def _unique_runs(page: _Page, least_boilerplate: int, least_template: int) -> set[int]:
+    """The numbers of the blocks that are not boilerplate, and of their neighbours that are not template.
+
+    Blocks of one container stay or go together, so that an article keeps a sentence that a few others have too.
     """
-    candidates = _not_furniture(blocks, spreads)
-    prose = [number for number in candidates if len(blocks[number].text) >= _PROSE_CHARS] or candidates
-    own_spread = min((spreads[number] for number in prose), default=1)
-    if own_spread >= least_template:
-        own_spread = min(spreads[number] for number in candidates)
+    blocks, spreads, candidates, _ = page
     parts = defaultdict(list)
     for number in candidates:
         parts[blocks[number].element.container or -number].append(number)
@@ -134,8 +151,8 @@ def _unique_runs(blocks: list[Block], spreads: list[int], least_boilerplate: flo
     for members in parts.values():
         is_declared = blocks[members[0]].element.scope == IN_ARTICLE
         rarest = min((spreads[number] for number in members if not blocks[number].is_links), default=np.inf)
-        if is_declared or rarest <= own_spread or rarest < least_boilerplate:
-            stays.update(number for number in members if spreads[number] < max(least_template, own_spread + 1))
+        if is_declared or rarest < least_boilerplate:
+            stays.update(number for number in members if spreads[number] < least_template)
     return stays
 
 
