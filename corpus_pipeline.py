@@ -7,6 +7,8 @@ an empty one, null ids and repeated rows are rows like any other, and no documen
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,3 +76,11 @@ def _with_text(wrapped: DataFrame, text: Column) -> DataFrame:
         is_changed = text != F.col("row.text")
         row = row.withField("n_chars", F.when(is_changed, F.length(text)).otherwise(F.col("row.n_chars")))
     return wrapped.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for each stage's table")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus_pipeline").getOrCreate(), options.data_dir, options.output_dir)
