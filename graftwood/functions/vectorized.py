@@ -7,7 +7,7 @@ Spark's higher-order array functions are interpreted, so these three steps use N
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -94,6 +94,30 @@ class PackedTrees:
         return Walks(classes, positions)
 
 
+def walk_in_chunks(chunks: Iterable[pa.RecordBatch], tree_nos: np.ndarray, vectors: np.ndarray) -> Walks:
+    """Walk trees whose nodes pass by in chunks, in order of position, so that parents come before their children."""
+    shape = len(tree_nos), len(vectors)
+    classes, positions = np.zeros(shape, dtype=np.int32), np.zeros(shape, dtype=np.int64)
+    wanted = np.ones(shape, dtype=np.int64)
+    for chunk in chunks:
+        nodes = pa.table(chunk).filter(np.isin(chunk["tree_no"], tree_nos))
+        if not len(nodes):
+            continue
+        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_pos", "ascending")])
+        places = nodes["node_pos"].to_numpy()
+        keys = (np.searchsorted(tree_nos, nodes["tree_no"]) << 33) + places
+        splits = nodes["feature"].is_valid().to_numpy() & nodes["threshold"].is_valid().to_numpy()
+        features, thresholds = (nodes[name].fill_null(0).to_numpy() for name in ("feature", "threshold"))
+        tree, flow = np.nonzero((wanted >= places.min()) & (wanted <= places.max()))
+        while len(tree):
+            asked = (tree << 33) + wanted[tree, flow]
+            node = np.searchsorted(keys, asked).clip(max=len(keys) - 1)
+            tree, flow, node = (values[keys[node] == asked] for values in (tree, flow, node))
+            classes[tree, flow], positions[tree, flow] = nodes["prediction"].to_numpy()[node], places[node]
+            wanted[tree, flow] = splits[node] * (2 * places[node] + (vectors[flow, features[node]] > thresholds[node]))
+    return Walks(classes, positions)
+
+
 def distinct_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different columns of a matrix, and how often each occurs. Hashes them rather than sorting."""
     columns = np.ascontiguousarray(matrix.T)

@@ -18,6 +18,7 @@ from graftwood.functions.numbers import is_whole
 from graftwood.operators.ensemble import Ensemble
 from graftwood.operators.examples import TEST, TRAIN, side, usable, with_split
 from graftwood.operators.experiment import evolve_trials, train_trial
+from graftwood.operators.ranking import number_rows
 from graftwood.operators.training import training_set
 from graftwood.operators.voting import classify
 from graftwood.settings import FLOWS, SEED, RunArguments, Shape
@@ -70,7 +71,7 @@ class EvolvedForestClassifier(Estimator, _VectorParams, HasLabelCol, HasSeed):
     trainPercent = _param("trainPercent", "percentage of the rows that grows the forests", TypeConverters.toFloat)
     idCol = _param(
         "idCol",
-        "column that tells rows apart; without it, equal rows share a side and a partition",
+        "column that tells rows apart; without it, equal rows share a side",
         TypeConverters.toString,
     )
 
@@ -96,7 +97,10 @@ class EvolvedForestClassifier(Estimator, _VectorParams, HasLabelCol, HasSeed):
         rows = usable(dataset.select(identity.alias("id"), features, label.alias("label")), shape)
         examples = with_split(rows, ["id"], run.training_split, seed=seed)
 
-        with training_set(side(examples, TRAIN), ["id"], shape) as training:
+        learned_from, layout = side(examples, TRAIN), ["id"]
+        if not self.isSet(self.idCol):
+            learned_from, layout = number_rows(learned_from, ["id"], ["label"]), ["id", "row_no"]
+        with training_set(learned_from, layout, shape) as training:
             trial = train_trial(training, run.forest, run.num_forests, run.generations, seed)
         (experiment,) = evolve_trials([trial], side(examples, TEST), seed)
         return self._copyValues(EvolvedForestModel(checkpoint(experiment.model())))

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from graftwood.folders import checkpoint
-from graftwood.functions.trees import MAX_TREES, ROOT, is_root
-from graftwood.functions.vectorized import PackedTrees, Walks, as_matrix
+from graftwood.folders import checkpoint, fresh_folder, matching_paths
+from graftwood.functions.trees import MAX_TREES, NODE_COLUMNS, ROOT, is_root
+from graftwood.functions.vectorized import PackedTrees, Walks, as_matrix, walk_in_chunks
 from graftwood.limits import MODEL_NODES
 from graftwood.operators.routing import STOP_SCHEMA, walk_by_key
 
@@ -24,32 +27,33 @@ Step = Callable[[pa.RecordBatch, Walks], Iterable[dict[str, Any]]]
 
 # Walks (trees x flows) that a task holds at a time.
 _WALKS_AT_ONCE = 4_000_000
+_BATCHES_PER_SUM = 8
 
 
 class Ensemble:
     """The trees of a node table. However many there are, one pass over the flows serves them all.
 
     The table's size is checked here. Within ``MODEL_NODES`` it is broadcast and the flows never move.
-    Beyond that it stays distributed, and only its root rows, ``MAX_TREES`` at most, are gathered.
+    Beyond that it stays distributed, and only its root rows, ``max_trees`` at most, are gathered.
     """
 
-    def __init__(self, nodes: DataFrame):
+    def __init__(self, nodes: DataFrame, max_trees: int = MAX_TREES):
         self.nodes = nodes
         limit = MODEL_NODES.of(nodes.sparkSession)
         gathered = nodes.limit(limit + 1).toArrow()
         self._packed = PackedTrees(gathered) if len(gathered) <= limit else None
         if not self.is_broadcast:
             self.nodes = checkpoint(nodes)
-            gathered = self.nodes.where(is_root()).limit(MAX_TREES + 1).toArrow()
-            if len(gathered) > MAX_TREES:
-                raise ValueError(f"An ensemble holds at most {MAX_TREES:,} trees")
+            gathered = self.nodes.where(is_root()).limit(max_trees + 1).toArrow()
+            if len(gathered) > max_trees:
+                raise ValueError(f"An ensemble holds at most {max_trees:,} trees")
         roots = gathered.filter(pc.field("node_pos") == ROOT).sort_by("tree_no").to_pylist()
         self.roots: dict[int, dict[str, Any]] = {root["tree_no"]: root for root in roots}
         self.tree_nos = np.array(list(self.roots), dtype=np.int64)
 
     @property
     def is_broadcast(self) -> bool:
-        """Whether flows are scored where they are. Only then can :meth:`scan` take a stream."""
+        """Whether every task holds all the trees."""
         return self._packed is not None
 
     def forests(self, tree_nos: Iterable[int] | None = None) -> dict[int, list[int]]:
@@ -72,12 +76,16 @@ class Ensemble:
         reads: Sequence[str] = (),
         usable: Column | None = None,
         with_positions: bool = False,
+        sums: Sequence[str] = (),
     ) -> DataFrame:
         """Walk ``flows`` down every tree and let ``step`` turn the walks into rows.
 
         The step sees the columns ``keeps`` and ``reads``, and yields ``keeps`` and those of the schema
         ``adds``. All flows must have sound ``features``, unless ``usable`` tells which do: each of the
-        others then comes out once, with nulls in the added columns.
+        others then comes out once, with nulls in the added columns. If the step counts, each task adds up the
+        columns ``sums`` by the others before its rows leave Python.
+
+        A stream cannot be shuffled to trees that are not broadcast, so its tasks read them from files, in chunks.
         """
         inputs = [name for name in flows.columns if name in {*keeps, *reads, "features"}]
         usable = F.lit(True) if usable is None else usable
@@ -85,8 +93,11 @@ class Ensemble:
         added = StructType.fromDDL(adds)
         added_types = {field.name: field.type for field in to_arrow_schema(added)}
         packed, at_once = self._packed, _WALKS_AT_ONCE // max(len(self.roots), 1) + 1
+        from_files = self._walker_over_files() if flows.isStreaming and packed is None else None
 
         def walks_of(rows: pa.RecordBatch) -> Walks:
+            if from_files:
+                return from_files(as_matrix(rows["features"]))
             if packed is None:
                 return Walks(as_matrix(rows["_classes"]).T, as_matrix(rows["_positions"]).T)
             return packed.walk(as_matrix(rows["features"]), with_positions)
@@ -105,8 +116,19 @@ class Ensemble:
                     rows = batch.slice(first, at_once)
                     yield from map(as_batch, step(rows, walks_of(rows)))
 
-        walked = flows if self.is_broadcast else self._with_walks(flows)
-        return walked.mapInArrow(run, StructType([*(flows.schema[name] for name in keeps), *added]))
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            outputs, totals = run(batches), []
+            while some := list(islice(outputs, _BATCHES_PER_SUM)):
+                counts = pa.Table.from_batches([*totals, *some])
+                groups = counts.group_by([name for name in counts.column_names if name not in sums], use_threads=False)
+                summed = groups.aggregate([(name, "sum") for name in sums])
+                totals = summed.rename_columns({f"{name}_sum": name for name in sums})
+                totals = totals.select(counts.column_names).to_batches()
+            yield from totals
+
+        walked = flows if self.is_broadcast or from_files else self._with_walks(flows)
+        schema = StructType([*(flows.schema[name] for name in keeps), *added])
+        return walked.mapInArrow(add_up if sums else run, schema)
 
     def stops(self, flows: DataFrame, keeps: Sequence[str]) -> DataFrame:
         """One row per flow and tree: the ``node_pos`` where the walk ends, and its ``prediction``."""
@@ -117,10 +139,24 @@ class Ensemble:
 
         return self.scan(flows, step, STOP_SCHEMA, keeps, with_positions=True)
 
+    def _walker_over_files(self) -> Callable[[np.ndarray], Walks]:
+        """Let Spark hand the nodes to the executors' disks, and return a function that walks vectors down them."""
+        spark, tree_nos = self.nodes.sparkSession, self.tree_nos
+        folder, chunk_nodes = fresh_folder(spark, "model"), MODEL_NODES.of(spark)
+        self.nodes.select("tree_no", *NODE_COLUMNS).orderBy("node_pos").write.parquet(folder)
+        paths = matching_paths(spark, f"{folder}/*.parquet")
+        for path in paths:
+            spark.sparkContext.addFile(path)
+
+        def chunks() -> Iterator[pa.RecordBatch]:
+            for path in paths:
+                with pq.ParquetFile(SparkFiles.get(path.rpartition("/")[2])) as file:
+                    yield from file.iter_batches(max(chunk_nodes, 1))
+
+        return lambda vectors: walk_in_chunks(chunks(), tree_nos, vectors)
+
     def _with_walks(self, flows: DataFrame) -> DataFrame:
         """Add each flow's walks as arrays, for trees that are not broadcast."""
-        if flows.isStreaming:
-            raise ValueError(f"These trees exceed {MODEL_NODES.setting}; score the stream in foreachBatch")
         numbered = checkpoint(flows.withColumn("_flow", F.monotonically_increasing_id()))
         keyed = numbered.where("_usable").withColumn("_all", F.lit(0))
         counts = keyed.groupBy("_all").agg(F.count("*").alias("n_flows"))

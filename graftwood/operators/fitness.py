@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from graftwood.folders import checkpoint
 from graftwood.functions.numbers import ratio, sum_if
-from graftwood.functions.trees import ancestor, depth, is_root
+from graftwood.functions.trees import ancestor, depth, is_root, is_split
 from graftwood.functions.vectorized import Walks, count_both
 from graftwood.operators.ensemble import Ensemble
-from graftwood.operators.routing import walk_by_key
+from graftwood.operators.lookups import salt_heavy_keys
+from graftwood.operators.routing import count_right_by_key
+from graftwood.operators.small_tables import indexes
+from graftwood.settings import FLOWS
 
 # Pairs of trees whose counts a task holds at a time.
 _PAIRS_AT_ONCE = 100_000
@@ -76,38 +80,65 @@ def weigh_fittest(examples: DataFrame, ensemble: Ensemble, size: int) -> DataFra
     return ensemble.nodes.join(fittest.select("tree_no", F.col("fitness").alias("weight")), "tree_no")
 
 
-def grade_trees_by_run(nodes: DataFrame, held_out: DataFrame, examples: DataFrame) -> DataFrame:
-    """Grade the trees of many runs at once, each on the examples that ``held_out`` lists for its run.
+def count_right_by_run(nodes: DataFrame, gates: DataFrame, held_out: DataFrame, examples: DataFrame) -> DataFrame:
+    """:func:`count_right_by_key` for many runs at once, each on the examples that ``held_out`` lists for it.
 
     ``held_out`` has ``run_id`` and ``flow_id``, in any number of repeats. Runs without examples give no rows.
     """
     held_out = checkpoint(held_out.select("run_id", "flow_id").distinct())
     counts = held_out.groupBy("run_id").agg(F.count("*").alias("n_flows"))
-    # Feature vectors are far larger in memory than in Parquet, so the size estimate must not broadcast them.
-    flows = held_out.hint("shuffle_hash").join(examples.select("flow_id", "features", "label"), "flow_id")
+    # Every run may hold out the same flow, and both sides may be too large for a hash table.
+    pairs, vectors = salt_heavy_keys(held_out, examples.select("flow_id", "features", "label"), ["flow_id"], "salt")
+    flows = pairs.join(vectors.hint("merge"), ["flow_id", "salt"]).drop("salt")
+    return count_right_by_key(flows, nodes, gates, "run_id", counts, "flow_id")
+
+
+def grade_trees_by_run(nodes: DataFrame, held_out: DataFrame, examples: DataFrame) -> DataFrame:
+    """The ``n_flows``, ``fitness`` and ``accuracy`` of each tree on its own run's held-out examples."""
+    open_gates = (
+        nodes.where(is_root())
+        .select("run_id", "tree_no", F.col("tree_no").alias("gate_no"))
+        .withColumns({"feature": F.lit(0), "threshold": F.lit(math.inf), "passes_right": F.lit(False)})
+    )
     return (
-        walk_by_key(flows, nodes, "run_id", counts, "flow_id", ["label"])
-        .groupBy("run_id", "tree_no")
-        .agg(F.count("*").alias("n_flows"), F.count_if(F.col("prediction") == F.col("label")).alias("fitness"))
+        count_right_by_run(nodes, open_gates, held_out, examples)
+        .withColumnsRenamed({"gate_no": "tree_no", "n_right": "fitness"})
         .withColumn("accuracy", ratio("fitness", "n_flows"))
     )
 
 
-def cover_nodes(examples: DataFrame, ensemble: Ensemble) -> DataFrame:
-    """Per node: the examples that reach it, that its own class fits, and that the whole tree gets right.
+def count_visits(examples: DataFrame, ensemble: Ensemble) -> DataFrame:
+    """Counts ``n`` of the examples that visit a node, by ``label`` and by whether the whole tree ``is_right``.
 
-    Only the ends of the walks are counted over the examples. Those few counts are then passed up each path.
+    Only the ends of the walks are counted over the examples, within each task. Those few counts are then passed up
+    each path, so a node and label may have several rows.
     """
-    end = F.col("node_pos")
-    visits = (
-        ensemble.stops(examples, ["label"])
-        .groupBy("tree_no", "node_pos", "label", (F.col("label") == F.col("prediction")).alias("is_right"))
-        .agg(F.count("*").alias("n"))
+    tree_nos, end = ensemble.tree_nos, F.col("node_pos")
+
+    def step(rows: pa.RecordBatch, walks: Walks) -> Iterator[dict]:
+        labels, label_of_flow = np.unique(rows["label"].to_numpy(), return_inverse=True)
+        ends = (np.arange(len(tree_nos))[:, None] << 33) + walks.positions
+        outcomes = 2 * (ends * len(labels) + label_of_flow) + (walks.classes == labels[label_of_flow])
+        outcomes, n = np.unique(outcomes, return_counts=True)
+        ends, label = np.divmod(outcomes >> 1, len(labels))
+        tree, position = np.divmod(ends, 2**33)
+        is_right = outcomes % 2 == 1
+        yield {"tree_no": tree_nos[tree], "node_pos": position, "label": labels[label], "is_right": is_right, "n": n}
+
+    adds = "tree_no bigint, node_pos bigint, label int, is_right boolean, n bigint"
+    return (
+        ensemble.scan(examples, step, adds, reads=["label"], with_positions=True, sums=["n"])
+        .groupBy("tree_no", "node_pos", "label", "is_right")
+        .agg(F.sum("n").alias("n"))
         .withColumn("steps", F.explode(F.sequence(F.lit(0), depth(end))))
         .withColumn("node_pos", ancestor(end, F.col("steps")))
     )
+
+
+def cover_nodes(examples: DataFrame, ensemble: Ensemble) -> DataFrame:
+    """Per node: the examples that reach it, that its own class fits, and that the whole tree gets right."""
     return (
-        ensemble.nodes.join(visits, ["tree_no", "node_pos"], "left")
+        ensemble.nodes.join(count_visits(examples, ensemble), ["tree_no", "node_pos"], "left")
         .groupBy("tree_no", "node_pos")
         .agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("reached"),
@@ -117,6 +148,37 @@ def cover_nodes(examples: DataFrame, ensemble: Ensemble) -> DataFrame:
     )
 
 
+def gini_gains(examples: DataFrame, nodes: DataFrame, width: int = FLOWS.width) -> DataFrame:
+    """Per feature: the tests on it that divide their examples, the Gini impurity that they remove, and its share.
+
+    A test that sends l examples left and r right gains l r / (l + r) times the squared distance between the two
+    sides' shares of the labels. It divides its examples even where a child is missing.
+    """
+    position, node = F.col("node_pos"), ["tree_no", "node_pos"]
+    tests = nodes.where(is_split())
+    child = F.explode(F.array(2 * position, 2 * position + 1)).alias("node_pos")
+    children = tests.select("tree_no", child, "prediction")
+    completed = nodes.unionByName(children.join(nodes, node, "left_anti"), allowMissingColumns=True)
+    left, right = (F.sum(side).over(Window.partitionBy(*node)) for side in ("left", "right"))
+    distance = ratio("left", left) - ratio("right", right)
+    gains = (
+        count_visits(examples, Ensemble(completed))
+        .groupBy("tree_no", F.shiftright(position, 1).alias("node_pos"), "label")
+        .agg(sum_if(position % 2 == 0).alias("left"), sum_if(position % 2 == 1).alias("right"))
+        .withColumn("gain", left / (left + right) * right * distance * distance)
+        .dropna(subset="gain")
+        .join(tests, node)
+        .groupBy("feature")
+        .agg(F.count_distinct(*node).alias("n_splits"), F.sum("gain").alias("gain"))
+    )
+    return (
+        indexes(nodes.sparkSession, width, "feature")
+        .join(gains, "feature", "left")
+        .fillna(0)
+        .withColumn("importance", ratio("gain", F.sum("gain").over(Window.partitionBy())))
+    )
+
+
 def compare_trees(examples: DataFrame, ensemble: Ensemble) -> DataFrame:
     """For every two trees: how often they agree, are both right and are both wrong.
 

@@ -16,19 +16,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graftwood.functions.trees import LEFT, NODE_COLUMNS, RIGHT, ROOT, SIDES, is_root, position_in_branch, root_branch
+from graftwood.functions.trees import LEFT, MAX_TREES, NODE_COLUMNS, RIGHT, SIDES, root_branch
 from graftwood.functions.vectorized import Walks, count_both
 from graftwood.limits import GRAFT_COUNTS
 from graftwood.operators.ensemble import Ensemble
+from graftwood.operators.pieces import PIECES, ROOT_CLASS, SWITCH, cut_into_pieces, piece_no
 from graftwood.operators.small_tables import small_table
 
-# The pieces that a pool tree is cut into, each a tree of its own: its two branches, its root as a lone
-# leaf, and its root as a switch that answers 0 for left and 1 for right.
-_LEFT_BRANCH, _RIGHT_BRANCH, _ROOT_CLASS, _SWITCH = _PIECES = range(4)
-
 _AT_ROOT = "root"
 
 
@@ -66,9 +63,9 @@ def halves_among(tree_nos: Collection[int]) -> list[Half]:
 class GenePool:
     """A node table as a stock of roots and branches."""
 
-    def __init__(self, nodes: DataFrame):
-        self.trees = Ensemble(nodes)
-        self._pieces = Ensemble(_cut_into_pieces(nodes))
+    def __init__(self, nodes: DataFrame, max_trees: int = MAX_TREES):
+        self.trees = Ensemble(nodes, max_trees)
+        self._pieces = Ensemble(cut_into_pieces(nodes), len(PIECES) * max_trees)
 
     def can_graft(self, genome: Genome) -> bool:
         """A tree whose root is a leaf has no branch to give or to replace."""
@@ -77,7 +74,7 @@ class GenePool:
 
     def count_right(self, examples: DataFrame, halves: Sequence[Half]) -> dict[Half, int]:
         """The examples that each half receives and gets right. One pass; only the counts come back."""
-        switches = self._pieces.rows_of(_piece_no(tree_no, _SWITCH) for tree_no in self.trees.roots)
+        switches = self._pieces.rows_of(piece_no(tree_no, SWITCH) for tree_no in self.trees.roots)
         first_row = {LEFT: 0, RIGHT: len(switches)}
         routes = self.trees.rows_of(half.root for half in halves) + [first_row[half.side] for half in halves]
         pairs = np.column_stack([routes, self._pieces.rows_of(map(self._answering_piece, halves))])
@@ -88,7 +85,7 @@ class GenePool:
             counts = count_both(np.vstack([goes_left, ~goes_left]), is_right, pairs)
             yield {"half_no": np.arange(len(pairs)), "n": counts}
 
-        partial = self._pieces.scan(examples, step, "half_no int, n bigint", reads=["label"])
+        partial = self._pieces.scan(examples, step, "half_no int, n bigint", reads=["label"], sums=["n"])
         counts = dict(partial.groupBy("half_no").sum("n").collect())
         return {half: counts.get(half_no, 0) for half_no, half in enumerate(halves)}
 
@@ -110,9 +107,9 @@ class GenePool:
 
     def _answering_piece(self, half: Half) -> int:
         """The branch, or the root's own class where a walk cannot leave the root."""
-        branch = _piece_no(half.branch, SIDES.index(half.side))
+        branch = piece_no(half.branch, SIDES.index(half.side))
         is_reached = branch in self._pieces.roots and self.can_graft(Genome.of_pool_tree(half.root))
-        return branch if is_reached else _piece_no(half.root, _ROOT_CLASS)
+        return branch if is_reached else piece_no(half.root, ROOT_CLASS)
 
 
 class FitnessCounts:
@@ -136,28 +133,3 @@ class FitnessCounts:
     def _count(self, halves: Iterable[Half]) -> None:
         if missing := sorted(set(halves) - self.counts.keys()):
             self.counts |= self.pool.count_right(self.examples, missing)
-
-
-def _piece_no(tree_no: Column | int, piece: Column | int) -> Column | int:
-    return tree_no * len(_PIECES) + piece
-
-
-def _cut_into_pieces(nodes: DataFrame) -> DataFrame:
-    """The node table of all pieces of all trees, numbered by :func:`_piece_no`."""
-    position = F.col("node_pos")
-
-    def node(piece: Column | int, at: Column | int, leaf_class: Column | int | None = None) -> Column:
-        own = [F.col(name) for name in NODE_COLUMNS[1:]]
-        values = [F.lit(at).cast("bigint"), *(own if leaf_class is None else [None, None, leaf_class])]
-        named = [F.lit(value).alias(name) for name, value in zip(NODE_COLUMNS, values)]
-        return F.struct(_piece_no(F.col("tree_no"), piece).alias("tree_no"), *named)
-
-    from_root = F.array(
-        node(_SWITCH, ROOT),
-        node(_SWITCH, 2 * ROOT, leaf_class=0),
-        node(_SWITCH, 2 * ROOT + 1, leaf_class=1),
-        node(_ROOT_CLASS, ROOT, leaf_class=F.col("prediction")),
-    )
-    branch = F.when(root_branch(position) == LEFT, _LEFT_BRANCH).otherwise(_RIGHT_BRANCH)
-    from_branch = F.array(node(branch, position_in_branch(position)))
-    return nodes.select(F.inline(F.when(is_root(), from_root).otherwise(from_branch)))

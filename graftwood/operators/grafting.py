@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from graftwood.folders import checkpoint
 from graftwood.functions.draws import portable_draw
-from graftwood.functions.trees import MAX_TREES, NODE_COLUMNS, SIDES, is_root, is_split, root_branch
-from graftwood.operators.fitness import grade_trees_by_run
+from graftwood.functions.trees import MAX_TREES, NODE_COLUMNS, RIGHT, ROOT, SIDES, is_root, is_split, root_branch
+from graftwood.operators.fitness import count_right_by_run
+from graftwood.operators.pieces import ROOT_CLASS, cut_into_pieces, piece_no
 
 # The two rules below serve the joins here and the evolution of a single population alike.
 Number = TypeVar("Number", int, Column)
@@ -82,6 +84,48 @@ def graft(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def grade_with_children(nodes: DataFrame, pairs: DataFrame, held_out: DataFrame, examples: DataFrame) -> DataFrame:
+    """The ``fitness`` of every tree and of each pair's child on its run's examples, without building any child.
+
+    A tree's fitness is the sum of two halves: what each branch gets right of the examples that the root sends it.
+    Each branch is walked once, with a gate for every root that it is tried under, and a child has one new half.
+    """
+    tree, side_no = ["run_id", "tree_no"], (F.col("side") == RIGHT).cast("int")
+    roots = nodes.where(is_root()).select(*tree, "feature", "threshold")
+    own = roots.select(*tree, F.explode(F.lit(list(SIDES))).alias("side"), F.col("tree_no").alias("donor_no"))
+    grafts = pairs.where("can_graft").select(*tree, "side", "donor_no", "child_no")
+    tops = nodes.where(F.col("node_pos").isin(2 * ROOT, 2 * ROOT + 1)).select(
+        "run_id", F.col("tree_no").alias("donor_no"), root_branch(F.col("node_pos")).alias("side"), "node_pos"
+    )
+    # Where a walk cannot leave the root, the root's own class answers. A root that is a leaf sends everything left.
+    is_reached = is_split() & F.col("node_pos").isNotNull()
+    branch, root_class = piece_no(F.col("donor_no"), side_no), piece_no(F.col("tree_no"), ROOT_CLASS)
+    gates = checkpoint(
+        own.unionByName(grafts, allowMissingColumns=True)
+        .join(roots, tree)
+        .join(tops, ["run_id", "donor_no", "side"], "left")
+        .select(
+            "run_id",
+            F.when(is_reached, branch).otherwise(root_class).alias("tree_no"),
+            (2 * F.coalesce("child_no", F.col("tree_no")) + side_no).alias("gate_no"),
+            F.when(is_split(), F.col("feature")).otherwise(0).alias("feature"),
+            F.when(is_split(), F.col("threshold")).otherwise(math.inf).alias("threshold"),
+            (side_no == 1).alias("passes_right"),
+        )
+    )
+    pieces = cut_into_pieces(nodes, "run_id").join(gates, tree, "left_semi")
+    halves = count_right_by_run(pieces, gates, held_out, examples)
+    parent_gates = 2 * F.col("tree_no") + side_no
+    child_gates = F.explode(F.array(2 * F.col("child_no") + side_no, 2 * F.col("tree_no") + 1 - side_no))
+    return (
+        own.select(*tree, parent_gates.alias("gate_no"))
+        .union(grafts.select("run_id", "child_no", child_gates))
+        .join(halves, ["run_id", "gate_no"])
+        .groupBy(*tree)
+        .agg(F.sum("n_right").alias("fitness"))
+    )
+
+
 def breed_by_run(nodes: DataFrame, held_out: DataFrame, examples: DataFrame, generation: int = 1) -> DataFrame:
     """One generation of every run, graded on its own held-out examples: each parent's and child's ``fate``.
 
@@ -89,8 +133,7 @@ def breed_by_run(nodes: DataFrame, held_out: DataFrame, examples: DataFrame, gen
     as the run had trees. The windows hold three rows per tree of one run at most.
     """
     pairs = checkpoint(draw_donors(nodes, generation))
-    children = graft(nodes, pairs).select("run_id", F.col("child_no").alias("tree_no"), *NODE_COLUMNS)
-    graded = grade_trees_by_run(nodes.unionByName(checkpoint(children)), held_out, examples)
+    graded = grade_with_children(nodes, pairs, held_out, examples)
     lineage = pairs.selectExpr("run_id", "child_no AS tree_no", "tree_no AS parent_no", "donor_no")
 
     run = Window.partitionBy("run_id")

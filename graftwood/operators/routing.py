@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ STOP_SCHEMA = "tree_no bigint, node_pos bigint, prediction int"
 # Trees in one shard at most. With the flows in a block, it bounds the rows that one call returns.
 _SHARD_TREES = 128
 
-# Nodes that are repeated for more blocks than this are first spread over the cluster.
+# Nodes that are repeated for more blocks than this are first spread over the executors.
 _REPEATS_IN_PLACE = 16
 
 
@@ -33,6 +34,38 @@ def walk_by_key(
     each block meets each shard in a call of its own. ``flow_counts`` gives every key's ``n_flows``, which
     may be an overestimate. A tree too large even for a shard is walked by joins.
     """
+    nodes = nodes.select(key, "tree_no", *NODE_COLUMNS)
+    blocks, shards, giants = _deal(flows, nodes, key, flow_counts, identity, keeps)
+    stops = _walk_blocks(blocks, shards, key, keeps)
+    return stops if giants is None else stops.unionByName(_walk_by_joins(flows, giants, key, keeps).drop("features"))
+
+
+def count_right_by_key(
+    examples: DataFrame, nodes: DataFrame, gates: DataFrame, key: str, flow_counts: DataFrame, identity: str
+) -> DataFrame:
+    """Per key and ``gate_no``: the ``n_flows`` that pass the gate, and the ``n_right`` of them in the tree behind it.
+
+    A gate leads to a ``tree_no``, and passes the examples that a test of ``feature`` against ``threshold`` sends left,
+    or right if it ``passes_right``. The work is dealt as in :func:`walk_by_key`, but each call returns only counts.
+    """
+    # Gates travel with their tree, as rows without a position.
+    rows = nodes.select(key, "tree_no", *NODE_COLUMNS).unionByName(gates, allowMissingColumns=True)
+    blocks, shards, giants = _deal(examples, rows, key, flow_counts, identity, ["label"])
+    counts = _count_blocks(blocks, shards, key)
+    if giants is not None:
+        is_gate = F.col("gate_no").isNotNull()
+        stops = _walk_by_joins(examples, giants.where(~is_gate), key, ["label"])
+        passes = (F.col("features")[F.col("feature")] > F.col("threshold")) == F.col("passes_right")
+        is_right = passes & (F.col("prediction") == F.col("label"))
+        gated = attach(stops, giants.where(is_gate).select(*gates.columns), [key, "tree_no"])
+        counts = counts.union(gated.select(key, "gate_no", passes.cast("bigint"), is_right.cast("bigint")))
+    return counts.groupBy(key, "gate_no").agg(F.sum("n_flows").alias("n_flows"), F.sum("n_right").alias("n_right"))
+
+
+def _deal(
+    flows: DataFrame, nodes: DataFrame, key: str, flow_counts: DataFrame, identity: str, keeps: Sequence[str]
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The flows and the nodes of every cell, and the nodes of any trees that fit no shard."""
     layout = checkpoint(_lay_out_trees(nodes, key, flow_counts))
     is_oversized = F.col("_shard").isNull()
     oversized, most_blocks = layout.agg(F.count_if(is_oversized), F.max("_blocks")).first()
@@ -46,17 +79,14 @@ def walk_by_key(
         "features",
         *keeps,
     )
-    shards = attach(nodes.select(key, "tree_no", *NODE_COLUMNS), sharded, [key, "tree_no"])
+    shards = attach(nodes, sharded, [key, "tree_no"])
     if (most_blocks or 0) > _REPEATS_IN_PLACE:
         tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shards = shards.repartition(tasks, key, "tree_no", "node_pos")
     shards = shards.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
 
-    stops = _walk_blocks(blocks, shards.drop("_blocks"), key, keeps)
-    if oversized:
-        giants = attach(nodes, layout.where(is_oversized), [key, "tree_no"], "left_semi")
-        stops = stops.unionByName(_walk_by_joins(flows, checkpoint(giants), key, keeps))
-    return stops
+    giants = checkpoint(attach(nodes, layout.where(is_oversized), [key, "tree_no"], "left_semi")) if oversized else None
+    return blocks, shards.drop("_blocks"), giants
 
 
 def _lay_out_trees(nodes: DataFrame, key: str, flow_counts: DataFrame) -> DataFrame:
@@ -92,6 +122,26 @@ def _walk_blocks(blocks: DataFrame, shards: DataFrame, key: str, keeps: Sequence
     return blocks.groupBy(*cell).cogroup(shards.groupBy(*cell)).applyInArrow(walk, schema)
 
 
+def _count_blocks(blocks: DataFrame, shards: DataFrame, key: str) -> DataFrame:
+    def count(examples: pa.Table, rows: pa.Table) -> pa.Table:
+        gates, trees = rows.filter(rows["gate_no"].is_valid()), PackedTrees(rows.filter(rows["gate_no"].is_null()))
+        gates = gates if len(examples) else gates[:0]
+        vectors = as_matrix(examples["features"].combine_chunks())
+        is_right = trees.walk(vectors, with_positions=False).classes == examples["label"].to_numpy()
+        counts = np.zeros((2, len(gates)), dtype=np.int64)
+        behind = np.searchsorted(trees.tree_nos, gates["tree_no"])
+        feature, threshold, side = (gates[name].to_numpy() for name in ("feature", "threshold", "passes_right"))
+        for first in range(0, len(gates), _SHARD_TREES):
+            some = slice(first, first + _SHARD_TREES)
+            passes = (vectors.T[feature[some]] > threshold[some, None]) == side[some, None]
+            counts[:, some] = passes.sum(axis=1), (passes & is_right[behind[some]]).sum(axis=1)
+        return pa.table({key: gates[key], "gate_no": gates["gate_no"], "n_flows": counts[0], "n_right": counts[1]})
+
+    schema = StructType([shards.schema[key], *StructType.fromDDL("gate_no bigint, n_flows bigint, n_right bigint")])
+    cell = [key, "_shard", "_block"]
+    return blocks.groupBy(*cell).cogroup(shards.groupBy(*cell)).applyInArrow(count, schema)
+
+
 def _walk_by_joins(flows: DataFrame, nodes: DataFrame, key: str, keeps: Sequence[str]) -> DataFrame:
     """Look up one level of nodes at a time, so that no task ever holds a whole tree."""
     node = F.struct(*NODE_COLUMNS)
@@ -110,4 +160,4 @@ def _walk_by_joins(flows: DataFrame, nodes: DataFrame, key: str, keeps: Sequence
             .withColumn("node", F.coalesce("child", "node"))
             .drop("child")
         )
-    return walkers.select(key, *keeps, "tree_no", "node.node_pos", "node.prediction")
+    return walkers.select(key, "features", *keeps, "tree_no", "node.node_pos", "node.prediction")

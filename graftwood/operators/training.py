@@ -20,9 +20,9 @@ from graftwood.folders import checkpoint, scratch_folder
 from graftwood.functions.trees import MAX_TREES, NODE_COLUMNS, NODE_SCHEMA, ROOT
 from graftwood.settings import FLOWS, SEED, ForestSettings, Shape
 
-# MLlib shuffles one histogram per node and partition, so partitions should be large and not too many.
+# MLlib shuffles one histogram per node and partition, so partitions should be large.
 # A small input is still cut into a few, to keep several cores busy.
-_PARTITION_ROWS, _MOST_PARTITIONS = 250_000, 20_000
+_PARTITION_ROWS = 250_000
 _SMALL_PARTITION_ROWS, _SMALL_PARTITIONS = 4_000, 8
 
 # The part of MLlib's saved form that describes a node. Ids count in preorder; a leaf's children are -1.
@@ -50,18 +50,17 @@ class TrainingSet(NamedTuple):
 
 @contextmanager
 def training_set(
-    examples: DataFrame, identity: Sequence[str], shape: Shape = FLOWS, size: int | None = None
+    examples: DataFrame, identity: Sequence[str], shape: Shape = FLOWS, size: int | None = None, exact: bool = True
 ) -> Iterator[TrainingSet]:
     """Lay examples out so that equal seeds give equal trees, and keep them cached during the block.
 
     MLlib resamples by a row's place in its partition. Here that place depends only on the rows' number and
-    their ``identity`` columns: not on the input's order, on the cluster, or on a task being run again.
-    A caller that knows that number saves a pass by giving it as ``size``.
+    their ``identity`` columns: not on the input's order, on the executors, or on a task being run again.
+    A caller that knows that number saves a pass by giving it as ``size``. One that knows an upper bound, such as the
+    rows of an unfiltered table, gives that as not ``exact``; the rows are then counted while they are cached.
     """
     size = examples.count() if size is None else size
-    partitions = max(
-        min(size // _PARTITION_ROWS, _MOST_PARTITIONS), min(size // _SMALL_PARTITION_ROWS, _SMALL_PARTITIONS), 1
-    )
+    partitions = max(size // _PARTITION_ROWS, min(size // _SMALL_PARTITION_ROWS, _SMALL_PARTITIONS), 1)
     # Naming the number of classes keeps a class that is absent from these rows from shrinking it.
     classes = {"ml_attr": {"type": "nominal", "num_vals": shape.classes}}
     rows = (
@@ -74,7 +73,7 @@ def training_set(
         .persist(StorageLevel.DISK_ONLY)
     )
     try:
-        yield TrainingSet(rows, size)
+        yield TrainingSet(rows, size if exact else rows.count())
     finally:
         rows.unpersist()
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftwood.functions.trees import LEFT, NODE_COLUMNS, ROOT, ancestor, depth, is_root, is_split, turns
+from graftwood.operators.lookups import salt_heavy_keys
 from graftwood.operators.small_tables import indexes
 from graftwood.settings import FLOWS
 
@@ -45,17 +46,20 @@ def leaf_rules(nodes: DataFrame, tree: Sequence[str] = SAVED_TREE) -> DataFrame:
     """For each leaf that a walk can reach, the tests on the way to it from the root down.
 
     A position tells all its ancestors, so one join finds them, whatever the depth. Its key is a single node,
-    and adaptive execution splits the few near the root of a huge tree that very many leaves ask for.
+    and the few near the root of a huge tree that very many leaves ask for are salted.
     """
     position = F.col("node_pos")
     splits = nodes.where(is_split()).select(*tree, position.alias("above"), "feature", "threshold")
     steps = F.when(position > ROOT, F.sequence(F.lit(1), depth(position)))
     test = F.when(F.col("feature").isNotNull(), F.struct("above", "feature", "threshold"))
-    return (
+    leaves = (
         nodes.where(~is_split())
         .select(*tree, "node_pos", "prediction", F.explode_outer(steps).alias("steps"))
         .withColumn("above", ancestor(position, F.col("steps")))
-        .join(splits.hint("merge"), [*tree, "above"], "left")
+    )
+    leaves, splits = salt_heavy_keys(leaves, splits, [*tree, "above"], "salt")
+    return (
+        leaves.join(splits.hint("merge"), [*tree, "above", "salt"], "left")
         .groupBy(*tree, "node_pos", "prediction")
         .agg(F.sort_array(F.collect_list(test)).alias("path"))
         .where(F.size("path") == depth(position))

@@ -44,7 +44,8 @@ def train_forest(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings(), seed: int = SEED
 ) -> DataFrame:
     """One random forest over all usable flows, as the node table that the other jobs read."""
-    with training_set(usable_flows(spark, data_dir), FLOW_KEY) as training:
+    flows = read_table(spark, data_dir, "labeled_flows")
+    with training_set(usable(flows), FLOW_KEY, size=flows.count(), exact=False) as training:
         return train_forests(training, settings, seed=seed).drop("forest_no")
 
 

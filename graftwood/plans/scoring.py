@@ -11,6 +11,7 @@ from graftwood.operators.examples import is_drawn
 from graftwood.operators.fitness import (
     compare_trees,
     cover_nodes,
+    gini_gains,
     grade_trees,
     keep_fittest,
     place_by_fitness,
@@ -98,6 +99,11 @@ def node_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return cover_nodes(usable_flows(spark, data_dir), stored_pool(spark, data_dir))
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measurements separate the classes: each feature's share of the impurity that the pool's tests remove."""
+    return gini_gains(usable_flows(spark, data_dir), read_table(spark, data_dir, "pool_nodes"))
+
+
 def tree_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pool's diversity: how often any two of its trees agree, succeed together and fail together."""
     return compare_trees(usable_flows(spark, data_dir), stored_pool(spark, data_dir))

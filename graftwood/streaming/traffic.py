@@ -29,7 +29,7 @@ class FeedJob(StreamJob):
     """A job that records each flow of the feed once, with the model's ``prediction`` and ``votes``.
 
     A broadcast model scores the flows before repeats are dropped, so their features are never shuffled. A model
-    too large for that scores each batch afterwards.
+    too large for that scores each batch afterwards, where its shards can meet the flows by a shuffle.
     """
 
     def __init__(self, model: Ensemble, folder: str | None = None):

@@ -53,13 +53,13 @@ def test_reports_may_be_merged_in_any_order_and_again(spark, awkward, tmp_path):
     assert_matches_sql(ResultsTable(spark, str(tmp_path)).read(), "upsert_results", awkward)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def session_on_a_cluster(settings, chosen):
+def test_several_machines_must_name_their_shared_folder():
+    def session_on_yarn(settings, chosen):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
         return SimpleNamespace(sparkContext=context, conf=settings)
 
     chosen = []
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_on_a_cluster({}, chosen))
-    assert shared_folder(session_on_a_cluster({"spark.checkpoint.dir": "hdfs:///shared"}, chosen)) == "hdfs:///shared"
+        shared_folder(session_on_yarn({}, chosen))
+    assert shared_folder(session_on_yarn({"spark.checkpoint.dir": "hdfs:///shared"}, chosen)) == "hdfs:///shared"
     assert chosen == ["hdfs:///shared"]
