@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from graftwood.concurrency import run_together
 from graftwood.functions.trees import SIDES
-from graftwood.limits import GRAFT_COUNTS
 from graftwood.operators.ensemble import Ensemble
-from graftwood.operators.evolution import Generation, Member, evolve, fittest_first, graded, select, weighted_model
+from graftwood.operators.evolution import Generation, Member, evolve, fittest_first, graded, weighted_model
 from graftwood.operators.examples import usable
-from graftwood.operators.gene_pool import FitnessCounts, GenePool, Genome, Half, halves_among
+from graftwood.operators.gene_pool import FitnessCounts, GenePool, Genome, Half
 from graftwood.operators.labels import with_label
 from graftwood.operators.small_tables import small_table
 from graftwood.operators.voting import classify
@@ -32,8 +31,10 @@ class EvolvingClassifier(StreamJob):
     """Classifies each batch with the newest generation saved before it, and learns from its tagged flows.
 
     A flow's own tag therefore never shapes its prediction. Until there is a generation, the whole pool votes.
-    The first tagged flows select the population. Fitness always covers all tagged flows so far: the counts
-    of the founders' roots and branches add up over batches, so no flow is read twice.
+    Fitness always covers all tagged flows so far, and in every batch all pool trees compete with the population
+    again, so later tags undo a poor early choice. The counts of the pool's roots and branches add up over batches,
+    and no flow is read twice. A pool with more of those than ``GRAFT_COUNTS`` gives the same generations another
+    way: its ``tagged`` flows are stored, and new grafts are counted over them.
 
     Batch n reads only what earlier batches saved, so doing it again after a failure gives the same result.
     """
@@ -48,14 +49,15 @@ class EvolvingClassifier(StreamJob):
         seed: int = SEED,
     ):
         super().__init__(nodes.sparkSession, folder)
-        if len(SIDES) * size**2 > GRAFT_COUNTS.of(self.spark):
-            raise ValueError(f"A population of {size} needs a higher {GRAFT_COUNTS.setting}")
         self._pool, self._classes = GenePool(nodes), classes
         self._size, self._generations_per_batch, self._seed = size, generations_per_batch, seed
         self.classified = PartTable(self.spark, f"{self.folder}/classified", _CLASSIFIED_SCHEMA)
         self.models = PartTable(self.spark, f"{self.folder}/models", f"{MODEL_SCHEMA}, generation int")
         self._populations = PartTable(self.spark, f"{self.folder}/populations", _POPULATION_SCHEMA)
         self._counts = PartTable(self.spark, f"{self.folder}/counts", _COUNTS_SCHEMA)
+        self._tagged = PartTable(self.spark, f"{self.folder}/tagged", "features array<double>, label int")
+        # The newest generation before a batch, by the batch's number. Only a restart has to list the parts for it.
+        self._saved_before: dict[int, int | None] = {}
         self._digest = pool_digest(nodes)
         saved = self._populations.read(self._populations.numbers()[-1:]).first()
         if saved and saved.pool != self._digest:
@@ -65,11 +67,16 @@ class EvolvingClassifier(StreamJob):
         return with_label(first_deliveries(stream), self._classes)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        saved_no = max((number for number in self.models.numbers() if number < batch_no), default=None)
+        if batch_no in self._saved_before:
+            saved_no = self._saved_before[batch_no]
+        else:
+            saved_no = max((number for number in self.models.numbers() if number < batch_no), default=None)
         with computed_once(batch):
             self._classify(batch, batch_no, saved_no)
             if not usable(batch).isEmpty():
                 self._learn(usable(batch), batch_no, saved_no)
+                saved_no = batch_no
+        self._saved_before = {batch_no + 1: saved_no}
 
     def read(self) -> DataFrame:
         return self.classified.read()
@@ -84,19 +91,14 @@ class EvolvingClassifier(StreamJob):
         self.classified.add(batch_no, classified.withColumn("generation", F.lit(generation).cast("int")))
 
     def _learn(self, examples: DataFrame, batch_no: int, saved_no: int | None) -> None:
-        if saved_no is None:
-            counts = FitnessCounts(self._pool, examples)
-            start = select(counts, self._size)
-            totals = {half: counts.counts[half] for half in halves_among([one.tree_no for one in start.survivors])}
-        else:
-            earlier = {Half(*half): n for *half, n in self._counts.read([saved_no]).collect()}
-            totals = {half: earlier[half] + n for half, n in self._pool.count_right(examples, list(earlier)).items()}
-            counts = FitnessCounts(self._pool, examples, totals)
-            start = self._saved_generation(saved_no, counts)
+        counts = self._counts_so_far(examples, batch_no, saved_no)
+        start = self._fittest_so_far(counts, saved_no)
         *_, final = evolve(counts, start, start.number + self._generations_per_batch, self._seed)
 
         members = [(final.number, member.tree_no, *member.genome, self._digest) for member in final.survivors]
-        halves = [(*half, n) for half, n in totals.items()]
+        alive = [*map(Genome.of_pool_tree, self._pool.trees.roots), *(member.genome for member in final.survivors)]
+        kept = counts.counts if self._is_complete(counts) else {half for genome in alive for half in genome.halves()}
+        halves = [(*half, counts.counts[half]) for half in kept]
         model = weighted_model(self._pool, final).withColumn("generation", F.lit(final.number))
         run_together(
             self.spark,
@@ -105,10 +107,28 @@ class EvolvingClassifier(StreamJob):
             lambda: self.models.add(batch_no, model),
         )
 
-    def _saved_generation(self, saved_no: int, counts: FitnessCounts) -> Generation:
-        rows = self._populations.read([saved_no]).collect()
-        members = [Member(row.tree_no, Genome(row.root, row.left, row.right)) for row in rows]
-        return Generation(rows[0].generation, fittest_first(graded(counts, members)))
+    def _counts_so_far(self, examples: DataFrame, batch_no: int, saved_no: int | None) -> FitnessCounts:
+        if saved_no is None:
+            counts = FitnessCounts(self._pool, examples)
+            counts.count_ahead(self._pool.trees.roots)
+        else:
+            earlier = {Half(*half): n for *half, n in self._counts.read([saved_no]).collect()}
+            added = self._pool.count_right(examples, list(earlier))
+            counts = FitnessCounts(self._pool, examples, {half: earlier[half] + n for half, n in added.items()})
+        if self._is_complete(counts):
+            return counts
+        self._tagged.add(batch_no, examples)
+        return FitnessCounts(self._pool, self._tagged.read(), counts.counts)
+
+    def _is_complete(self, counts: FitnessCounts) -> bool:
+        return len(counts.counts) == len(SIDES) * len(self._pool.trees.roots) ** 2
+
+    def _fittest_so_far(self, counts: FitnessCounts, saved_no: int | None) -> Generation:
+        """The fittest of the saved population and the pool together."""
+        rows = [] if saved_no is None else self._populations.read([saved_no]).collect()
+        members = {Member(row.tree_no, Genome(row.root, row.left, row.right)) for row in rows}
+        members |= {Member(tree_no, Genome.of_pool_tree(tree_no)) for tree_no in self._pool.trees.roots}
+        return Generation(rows[0].generation if rows else 0, fittest_first(graded(counts, list(members)))[: self._size])
 
 
 def stream_evolve_and_classify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
