@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graftwood import plans, streaming
 from graftwood.plans.experiments import run
-from graftwood.settings import FLOWS, SEED, RunArguments
+from graftwood.settings import SEED, RunArguments
 
 _ARGUMENT_TYPES = get_type_hints(RunArguments)
 
@@ -51,7 +51,11 @@ def _parser() -> argparse.ArgumentParser:
     experiment = commands.add_parser("run", help="train, select, evolve and report on labeled CSV files")
     for name, kind in _ARGUMENT_TYPES.items():
         experiment.add_argument(name, type=kind)
-    experiment.add_argument("--width", type=int, default=FLOWS.width, help="features per line")
+    experiment.add_argument("--run-id", type=int, help="the run's number in results; by default a hash")
+    experiment.add_argument("--algo", help="the name of the run's series in the charts")
+    experiment.add_argument("--width", type=int, help="features per line; by default as the headers say")
+    experiment.add_argument("--labeled-percent", type=float, default=100, help="training lines that are used")
+    experiment.add_argument("--list-trees", action="store_true", help="list the trees before and after evolution")
     experiment.add_argument("--validation-percent", type=float, default=0, help="lines set aside for fitness")
     experiment.add_argument("--seed", type=int, default=SEED)
     experiment.add_argument("--strict", action="store_true", help="fail on an invalid line")
@@ -89,7 +93,11 @@ def _run_experiment(options: argparse.Namespace) -> None:
     results = run(
         _session(),
         arguments,
+        run_id=options.run_id,
+        algo=options.algo,
         width=options.width,
+        labeled_percent=options.labeled_percent,
+        list_trees=options.list_trees,
         validation_percent=options.validation_percent,
         seed=options.seed,
         strict=options.strict,

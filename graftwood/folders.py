@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +84,24 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def first_data_file(spark: SparkSession, location: str, n_bytes: int) -> tuple[list[str], bytes] | None:
+    """The names that lead from a location to its first visible, non-empty file, and that file's first bytes."""
+    file_system, path = _locate(spark, location)
+    waiting = [([], status) for status in file_system.globStatus(path) or ()]
+    while waiting:
+        names, status = waiting.pop()
+        if status.isDirectory():
+            for child in file_system.listStatus(status.getPath()):
+                if not (name := child.getPath().getName()).startswith(("_", ".")):
+                    waiting.append(([*names, name], child))
+                    if child.isFile() and child.getLen():
+                        break
+        elif status.getLen():
+            with closing(file_system.open(status.getPath())) as stream:
+                return names, bytes(stream.readNBytes(n_bytes))
+    return None
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """A location's full path within its file system, without scheme and host."""
     file_system, path = _locate(spark, location)

@@ -1,7 +1,9 @@
 """The text report: its captions, and expressions that take one apart.
 
 A report has one block per stage, which runs from a line starting ``Name=`` to the next. Only lines that end
-in a line feed count, so a number that was cut off with the file is never read as a shorter one.
+in a line feed count, so a number that was cut off with the file is never read as a shorter one. Before
+the blocks, a line ``Run=`` may state the run's id, series and arguments as JSON, and lines ``Shared=`` say which
+times cover work that served several stages.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 from graftwood.functions.numbers import parse_decimal
 
+RUN, SHARED = "Run", "Shared"
+
 # The captions of the report format in the order of a block, by the column that holds their value.
 NAME = "Name"
 TIMES = {"train_seconds": "TrainingTime", "test_seconds": "TestingTime"}

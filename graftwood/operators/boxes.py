@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftwood.folders import checkpoint
+from graftwood.functions.numbers import sum_if
 from graftwood.limits import GROUP_ROWS
 from graftwood.operators.lookups import attach
-from graftwood.operators.ranking import number_rows
+from graftwood.operators.ranking import has_large_group, number_rows
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -23,35 +24,38 @@ _FENCE_SLACK = 1e-12
 _BUCKETS_PER_UNIT = 2048
 
 
-def mark_outliers(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def mark_outliers(rows: DataFrame, by: Sequence[str], value: str, copies: str | None = None) -> DataFrame:
     """Add each group's exact quartiles to its rows, and ``side``: ``low`` or ``high`` for an outlier.
 
-    Quartiles interpolate linearly at the 0-based rank (n - 1) p. Values must be finite. If a group is too
-    large for one task, a histogram tells in which buckets the quartiles lie, and only those rows are ranked.
+    Quartiles interpolate linearly at the 0-based rank (n - 1) p. Values must be finite, and a row may stand for
+    several ``copies``. If a group is too large for one task, a histogram tells in which buckets the quartiles lie,
+    and only those rows are ranked.
     """
-    buckets = checkpoint(_quartile_buckets(rows, by, value))
-    if buckets.where(F.col("_total") > GROUP_ROWS.of(rows.sparkSession)).isEmpty():
-        quartiles = F.percentile(value, list(QUARTILES.values())).over(Window.partitionBy(*by))
-        marked = _unpack_quartiles(rows.withColumn("_quartiles", quartiles))
+    weight = F.col(copies) if copies else F.lit(1)
+    if has_large_group(rows, by):
+        weighted = rows.select(*by, F.col(value).alias("_value"), weight.alias("_weight"))
+        marked = attach(rows, _quartiles_of_large_groups(weighted, by), by)
     else:
-        marked = attach(rows, _quartiles_within(buckets, rows, by, value), by)
+        quartiles = F.percentile(value, list(QUARTILES.values()), weight).over(Window.partitionBy(*by))
+        marked = _unpack_quartiles(rows.withColumn("_quartiles", quartiles))
     reach = _WHISKER_REACH * (F.col("q3") - F.col("q1")) + _FENCE_SLACK
     side = F.when(F.col(value) < F.col("q1") - reach, "low").when(F.col(value) > F.col("q3") + reach, "high")
     return marked.withColumn("side", side)
 
 
-def box_stats(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def box_stats(rows: DataFrame, by: Sequence[str], value: str, copies: str | None = None) -> DataFrame:
     """One box per group. A whisker ends at the farthest value that is no outlier, or else at the box."""
+    weight = F.col(copies) if copies else F.lit(1)
     inlier = F.when(F.col("side").isNull(), F.col(value))
     return (
-        mark_outliers(rows.select(*by, value), by, value)
+        mark_outliers(rows.select(*by, value, weight.alias("_copies")), by, value, "_copies")
         .groupBy(*by)
         .agg(
-            F.count("*").alias("n"),
+            F.sum("_copies").alias("n"),
             F.min(F.least(inlier, "q1")).alias("whisker_lo"),
             *[F.min(name).alias(name) for name in QUARTILES],
             F.max(F.greatest(inlier, "q3")).alias("whisker_hi"),
-            F.count("side").alias("n_outliers"),
+            sum_if(F.col("side").isNotNull(), "_copies").alias("n_outliers"),
         )
     )
 
@@ -73,41 +77,47 @@ def _unpack_quartiles(rows: DataFrame) -> DataFrame:
     return rows.withColumns(columns).drop("_quartiles")
 
 
-def _bucket(value: str) -> Column:
-    """A number that never falls as the value rises."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_UNIT).alias("_bucket")
-
-
 def _rank(share: Column | float) -> Column:
-    """Where a quantile lies among a group's ``_total`` rows, counted from 1. It may lie between two."""
+    """Where a quantile lies among a group's ``_total`` values, counted from 1. It may lie between two."""
     return (F.col("_total") - 1) * share + 1
 
 
-def _quartile_buckets(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The buckets, six per group at most, that hold a row next to a quartile, with the rows ``_before`` them."""
-    group, before, size = Window.partitionBy(*by), F.col("_before"), F.col("_size")
+def _near_quartiles(rows: DataFrame, within: Sequence[str], cell: str) -> DataFrame:
+    """Cut stretches of a group into ordered cells, and keep those, six per group at most, next to a quartile.
+
+    Rows tell how many values come ``_before`` their stretch, and cells tell it of themselves, with their ``_size``.
+    """
+    stretch, before, size = Window.partitionBy(*within), F.col("_before"), F.col("_size")
 
     def is_near(share: Column) -> Column:
         return (_rank(share) > before) & (_rank(share) < before + size + 1)
 
     return (
-        rows.groupBy(*by, _bucket(value))
-        .agg(F.count("*").alias("_size"))
-        .withColumns({"_before": F.sum(size).over(group.orderBy("_bucket")) - size, "_total": F.sum(size).over(group)})
+        rows.groupBy(*within, cell)
+        .agg(F.sum("_weight").alias("_size"), F.max(before).alias("_before"), F.max("_total").alias("_total"))
+        .withColumn("_before", before + F.sum(size).over(stretch.orderBy(cell)) - size)
+        .withColumn("_total", F.coalesce("_total", F.sum(size).over(stretch)))
         .where(F.exists(F.lit(list(QUARTILES.values())), is_near))
     )
 
 
-def _quartiles_within(buckets: DataFrame, rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    place = F.col("_before") + F.col("row_no")
+def _quartiles_of_large_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Narrow each group down to a few buckets, those to slices that fit a task, and those to single values."""
+    value = F.col("_value")
+
+    def narrowed(stretches: DataFrame, within: list[str], cell: str) -> DataFrame:
+        cells = _near_quartiles(stretches, within, cell).drop("_size")
+        return attach(stretches.drop("_before", "_total"), cells, [*within, cell])
 
     def quantile(share: float) -> Column:
         rank = _rank(share)
-        below = F.max(F.when(place == F.floor(rank), F.col(value)))
-        above = F.max(F.when(place == F.ceil(rank), F.col(value)))
+        below, above = (F.max(F.when(F.col("_before") < place, value)) for place in (F.floor(rank), F.ceil(rank)))
         fraction = F.max(rank - F.floor(rank))
         return F.when(below == above, below).otherwise((1 - fraction) * below + fraction * above)
 
-    near = checkpoint(attach(rows.select(*by, value, _bucket(value)), buckets, [*by, "_bucket"]))
-    ranked = number_rows(near, [*by, "_bucket"], [value])
-    return ranked.groupBy(*by).agg(*[quantile(share).alias(name) for name, share in QUARTILES.items()])
+    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_UNIT)
+    whole = rows.withColumns({"_bucket": bucket, "_before": F.lit(0), "_total": F.lit(None).cast("bigint")})
+    ranked = number_rows(checkpoint(narrowed(whole, list(by), "_bucket")), [*by, "_bucket"], [value])
+    sliced = checkpoint(ranked.withColumn("_slice_no", F.ceil(F.col("row_no") / GROUP_ROWS.of(rows.sparkSession))))
+    values = _near_quartiles(narrowed(sliced, [*by, "_bucket"], "_slice_no"), [*by, "_bucket", "_slice_no"], "_value")
+    return values.groupBy(*by).agg(*[quantile(share).alias(name) for name, share in QUARTILES.items()])

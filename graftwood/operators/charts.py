@@ -62,18 +62,18 @@ def label_stages(rows: DataFrame) -> DataFrame:
 
 
 def chart_boxes(results: DataFrame, charts: Sequence[BoxChart] = BOX_CHARTS) -> DataFrame:
-    """The boxes of all charts in one computation. A key that a chart does not group by is null."""
+    """The boxes of all charts from one count of equal results. A key that a chart does not group by is null."""
 
     def key_in_chart(key: str) -> Column:
         return F.when(F.col("chart").isin([chart.name for chart in charts if key in chart.keys]), F.col(key))
 
     points = (
-        measured(results)
+        checkpoint(measured(results).groupBy(*CHART_KEYS, "accuracy").count())
         .withColumn("chart", F.explode(F.array(*[F.when(chart.shows_row(), chart.name) for chart in charts])))
         .where(F.col("chart").isNotNull())
         .withColumns({key: key_in_chart(key) for key in CHART_KEYS})
     )
-    return box_stats(points, ["chart", *CHART_KEYS], "accuracy")
+    return box_stats(points, ["chart", *CHART_KEYS], "accuracy", copies="count")
 
 
 def trend_points(results: DataFrame) -> DataFrame:

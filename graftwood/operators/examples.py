@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftwood.functions.draws import uniform
+from graftwood.functions.draws import portable_draw, uniform
 from graftwood.functions.numbers import finite_or_null, is_finite_vector
 from graftwood.operators.small_tables import indexes
 from graftwood.settings import FLOWS, SEED, TRAIN_PERCENT, Shape
 
-TRAIN, VALIDATION, TEST = "train", "validation", "test"
+TRAIN, WITHHELD, VALIDATION, TEST = SPLITS = ("train", "withheld", "validation", "test")
 
 _SKETCHES_PER_MERGE = 1000
 
@@ -35,9 +35,24 @@ def with_split(
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``split``: train, validation or test, at random. Rows of equal ``identity`` share a side."""
-    percent = uniform(seed, "split", *identity) * 100
-    split = F.when(percent < train_percent, TRAIN).when(percent < train_percent + validation_percent, VALIDATION)
-    return rows.withColumn("split", split.otherwise(TEST))
+    return rows.withColumn("split", split_at(percent_draw(identity, seed), train_percent, validation_percent))
+
+
+def percent_draw(identity: Sequence[str], seed: int = SEED, portable: bool = False) -> Column:
+    """A random number from 0 below 100. A ``portable`` one is slower, but any tool with MD5 can draw it too."""
+    if portable:
+        return portable_draw(F.lit(seed), *map(F.col, identity)) % 10_000 / 100
+    return uniform(seed, "split", *identity) * 100
+
+
+def split_at(draw: Column, train_percent: float, validation_percent: float = 0, labeled_percent: float = 100) -> Column:
+    """The split that a draw falls in. Of the training share, all but ``labeled_percent`` is withheld."""
+    return (
+        F.when(draw < train_percent * (labeled_percent / 100), TRAIN)
+        .when(draw < train_percent, WITHHELD)
+        .when(draw < train_percent + validation_percent, VALIDATION)
+        .otherwise(TEST)
+    )
 
 
 def side(rows: DataFrame, split: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftwood.folders import checkpoint
@@ -21,17 +21,14 @@ from graftwood.operators.metrics import HEADLINE_METRICS, headline
 from graftwood.operators.report_writing import report_lines
 from graftwood.operators.small_tables import small_table
 from graftwood.operators.training import TrainingSet, stack_pools, train_forests
-from graftwood.operators.voting import ballot_confusion
+from graftwood.operators.voting import Ballot, ballot_confusion
 from graftwood.settings import GENERATIONS, POPULATION, SEED, ForestSettings
 
-_STAGE_SCHEMA = (
-    "ballot_no int, trial_no int, stage string, n_trees int, best_fitness bigint, "
-    "train_seconds double, test_seconds double"
-)
+_STAGE_SCHEMA = "ballot_no int, trial_no int, stage string, n_trees int, best_fitness bigint, train_seconds double"
 
 
 class Trial(NamedTuple):
-    """A pool to experiment on, the number of trees to keep, and the seconds that each forest took to grow."""
+    """A pool to experiment on, the number of trees to keep, and the seconds that its forests took to grow."""
 
     nodes: DataFrame
     size: int = POPULATION
@@ -40,7 +37,7 @@ class Trial(NamedTuple):
 
 
 class Stage(NamedTuple):
-    """Trees that vote together, by their fitness if ``is_weighted``, and the seconds it took to make them."""
+    """Trees that vote together, by their fitness if ``is_weighted``, and the seconds of the work that made them."""
 
     name: str
     voters: Sequence[Member]
@@ -53,10 +50,11 @@ class Stage(NamedTuple):
 
 
 class Experiment(NamedTuple):
-    """A finished evolution: its forests, selection and generations as stages, and its last generation."""
+    """A finished evolution: its forests, selection and generations as stages, and its first and last trees."""
 
     pool: GenePool
     stages: Sequence[Stage]
+    start: Generation
     final: Generation
 
     def model(self) -> DataFrame:
@@ -68,11 +66,12 @@ class Grades(NamedTuple):
 
     stages: DataFrame
     counts: DataFrame
+    pass_seconds: float
 
     def results(self) -> DataFrame:
         """One row per stage, in order, with its voters, times and metrics."""
         return (
-            self.stages.join(headline(self.counts, ["ballot_no"]), "ballot_no", "left")
+            self.stages.join(headline(self.counts, ["ballot_no", "test_seconds"]), "ballot_no", "left")
             .withColumn("test_rows", F.coalesce("n", F.lit(0)))
             .repartition(1)
             .sortWithinPartitions("ballot_no")
@@ -91,21 +90,21 @@ def train_trial(
     generations: int = GENERATIONS,
     seed: int = SEED,
 ) -> Trial:
-    """Train a pool. Its forests are grown together, and share the seconds evenly."""
+    """Train a pool. Its forests are grown together in one fit."""
     started = time.perf_counter()
     nodes = train_forests(training, forest, num_forests, seed)
-    forest_seconds = (time.perf_counter() - started) / num_forests
-    return Trial(nodes, forest.population_size(num_forests), generations, forest_seconds)
+    return Trial(nodes, forest.population_size(num_forests), generations, time.perf_counter() - started)
 
 
 def evolve_trials(trials: Sequence[Trial], examples: DataFrame, seed: int = SEED) -> list[Experiment]:
     """Select and evolve each trial's trees by their fitness on ``examples``, just as if it ran alone."""
-    counts = FitnessCounts(GenePool(stack_pools([trial.nodes for trial in trials])), examples)
+    stacked = GenePool(stack_pools([trial.nodes for trial in trials]), len(trials) * MAX_TREES)
+    counts = FitnessCounts(stacked, examples)
     roots = counts.pool.trees.roots
     pools = [[tree_no for tree_no in roots if tree_no // MAX_TREES == index] for index in range(len(trials))]
     started = time.perf_counter()
     counts.count_ahead(*pools)
-    counting_seconds = (time.perf_counter() - started) / len(trials)
+    counting_seconds = time.perf_counter() - started
 
     def conduct(trial: Trial, tree_nos: list[int]) -> Experiment:
         if not tree_nos:
@@ -118,35 +117,41 @@ def evolve_trials(trials: Sequence[Trial], examples: DataFrame, seed: int = SEED
             Stage(forest_stage(forest_no), select(counts, among=members).survivors, False, trial.forest_seconds)
             for forest_no, members in counts.pool.trees.forests(tree_nos).items()
         ]
-        return Experiment(counts.pool, [*forests, *map(Stage.of_generation, history)], history[-1])
+        return Experiment(counts.pool, [*forests, *map(Stage.of_generation, history)], start, history[-1])
 
     return list(map(conduct, trials, pools))
 
 
-def stage_confusion(
-    pool: GenePool, stages: Sequence[Stage], examples: DataFrame, part: Column | None = None
-) -> DataFrame:
-    """The confusion counts of all stages from one pass. ``ballot_no`` is a stage's index.
-
-    A tree that votes in many stages, or several times in one, is walked only once.
-    """
+def stage_ballots(pool: GenePool, stages: Sequence[Stage]) -> tuple[Ensemble, list[Ballot]]:
+    """The stages' ballots over one ensemble, so that a tree which votes many times is walked only once."""
     numbers: dict[Genome, int] = {}
     ballots = [Counter() for _ in stages]
     for stage, ballot in zip(stages, ballots):
         for voter in stage.voters:
             ballot[numbers.setdefault(voter.genome, len(numbers))] += voter.fitness if stage.is_weighted else 1
-    trees = Ensemble(pool.assemble({number: genome for genome, number in numbers.items()}))
-    return ballot_confusion(examples, trees, ballots, part)
+    return Ensemble(pool.assemble({number: genome for genome, number in numbers.items()}), len(numbers)), ballots
+
+
+def stage_confusion(
+    pool: GenePool, stages: Sequence[Stage], examples: DataFrame, part: Column | None = None
+) -> DataFrame:
+    """The confusion counts of all stages from one pass. ``ballot_no`` is a stage's index."""
+    return ballot_confusion(examples, *stage_ballots(pool, stages), part)
 
 
 def grade(experiments: Sequence[Experiment], examples: DataFrame) -> Grades:
-    """Test all stages of experiments that were evolved together. They share the seconds of the one pass."""
+    """Test all stages of experiments that were evolved together, in one pass of ``pass_seconds``.
+
+    Reading the examples and walking the trees serves all stages. A stage's ``test_seconds`` are what tasks spent on
+    its own vote.
+    """
     stages = [(index, stage) for index, experiment in enumerate(experiments) for stage in experiment.stages]
     started = time.perf_counter()
-    counts = checkpoint(stage_confusion(experiments[0].pool, [stage for _, stage in stages], examples))
-    test_seconds = (time.perf_counter() - started) / len(stages)
+    counts = stage_confusion(experiments[0].pool, [stage for _, stage in stages], examples)
+    counts = checkpoint(counts.withColumn("test_seconds", F.sum("seconds").over(Window.partitionBy("ballot_no"))))
+    pass_seconds = time.perf_counter() - started
     rows = [
-        (ballot_no, trial_no, name, len(voters), voters[0].fitness, train_seconds, test_seconds)
+        (ballot_no, trial_no, name, len(voters), voters[0].fitness, train_seconds)
         for ballot_no, (trial_no, (name, voters, _, train_seconds)) in enumerate(stages)
     ]
-    return Grades(small_table(examples.sparkSession, rows, _STAGE_SCHEMA), counts)
+    return Grades(small_table(examples.sparkSession, rows, _STAGE_SCHEMA), counts, pass_seconds)

@@ -12,13 +12,18 @@ from graftwood.limits import GROUP_ROWS
 from graftwood.operators.lookups import attach
 
 
+def has_large_group(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether any group has more rows than ``GROUP_ROWS`` lets one task hold."""
+    largest = rows.groupBy(*by).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0] or 0
+    return largest > GROUP_ROWS.of(rows.sparkSession)
+
+
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``row_no``, counting from 1 in ``order`` within each group, and the group's ``n_in_group``.
 
     A window does it if a count shows that even the largest group is within ``GROUP_ROWS``.
     """
-    largest = rows.groupBy(*by).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0] or 0
-    if largest > GROUP_ROWS.of(rows.sparkSession):
+    if has_large_group(rows, by):
         return _number_large_groups(rows, by, order)
     group = Window.partitionBy(*by).orderBy(*order)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -38,16 +43,16 @@ def _number_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Col
         .drop("_origin")
         .sortWithinPartitions(*by, *order)
     )
-    return number_slices(ordered, by, F.spark_partition_id())
+    return _number_slices(ordered, by)
 
 
-def number_slices(rows: DataFrame, by: Sequence[str], slice_no: Column) -> DataFrame:
+def _number_slices(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Number rows that already lie in order: each slice of a group is one stretch of one partition.
 
     Only the sizes of the slices are shuffled. The checkpoint fixes the rows' places, so the sizes and the
     rows agree whatever is computed again later.
     """
-    placed = checkpoint(rows.withColumns({"_slice": slice_no, "_place": F.monotonically_increasing_id()}))
+    placed = checkpoint(rows.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
     group = Window.partitionBy(*by)
     rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
     offsets = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -65,6 +66,20 @@ def vote(flows: DataFrame, ensemble: Ensemble, ballots: Mapping[int, Ballot], ke
     return ensemble.scan(flows, step, adds, keeps)
 
 
+def vote_side_by_side(
+    flows: DataFrame, ensemble: Ensemble, ballots: Mapping[str, Ballot], keeps: Sequence[str]
+) -> DataFrame:
+    """The columns ``keeps``, and each ballot's winning class in a column of its name."""
+    voters = {name: _voters(ensemble, ballot) for name, ballot in ballots.items()}
+
+    def step(rows: pa.RecordBatch, walks: Walks) -> Iterator[dict]:
+        yield {name: rows[name] for name in keeps} | {
+            name: tally(walks.classes[trees], weights).argmax(axis=1) for name, (trees, weights) in voters.items()
+        }
+
+    return ensemble.scan(flows, step, ", ".join(f"{name} int" for name in ballots), keeps)
+
+
 def classify(flows: DataFrame, ensemble: Ensemble, keeps: Sequence[str], width: int = FLOWS.width) -> DataFrame:
     """The columns ``keeps`` with the whole ensemble's ``prediction`` and the ``votes`` behind it.
 
@@ -88,7 +103,7 @@ def ballot_confusion(
 
     ``ballot_no`` is a ballot's index, and ``part`` an int expression that grades parts of the examples
     separately. Equal ballots are tallied once, as are flows that get the same answer from every tree, and
-    each task shuffles only its counts.
+    each task shuffles only its counts. A ballot's ``seconds`` add up to the time that tasks spent on its tally.
     """
     alike: dict[frozenset, list[int]] = {}
     for ballot_no, ballot in enumerate(ballots):
@@ -100,24 +115,28 @@ def ballot_confusion(
         truths, classes = answers[:2], answers[2:]
         (parts, labels), truth_of_answer = np.unique(truths, axis=1, return_inverse=True)
         for numbers, trees, weights in voters:
+            started = time.perf_counter()
             totals = tally(classes[trees], weights)
             counts = np.zeros((len(labels), totals.shape[1]), dtype=np.int64)
             np.add.at(counts, (truth_of_answer.ravel(), totals.argmax(axis=1)), copies)
             truth, prediction = np.tile(counts.nonzero(), len(numbers))
+            seconds = np.zeros((len(numbers), np.count_nonzero(counts)))
+            seconds[:, 0] = time.perf_counter() - started
             yield {
                 "ballot_no": np.repeat(numbers, np.count_nonzero(counts)),
                 "part": parts[truth],
                 "label": labels[truth],
                 "prediction": prediction,
                 "n": counts[truth, prediction],
+                "seconds": seconds.ravel(),
             }
 
     parted = examples.withColumn("part", F.lit(0) if part is None else part.cast("int"))
-    adds = "ballot_no int, part int, label int, prediction int, n bigint"
+    adds = "ballot_no int, part int, label int, prediction int, n bigint, seconds double"
     return (
         ensemble.scan(parted, step, adds, reads=["part", "label"])
         .groupBy("ballot_no", "part", "label", "prediction")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.sum("seconds").alias("seconds"))
     )
 
 
@@ -148,8 +167,9 @@ def size_curve(examples: DataFrame, ensemble: Ensemble) -> DataFrame:
             for name, scheme in schemes.items()
         }
 
+    counted = {"reads": ["label"], "sums": list(schemes)}
     counts = (
-        ensemble.scan(examples, step, "k int, majority_right bigint, weighted_right bigint", reads=["label"])
+        ensemble.scan(examples, step, "k int, majority_right bigint, weighted_right bigint", **counted)
         .groupBy("k")
         .agg(*[F.sum(name).alias(name) for name in schemes])
     )

@@ -29,7 +29,7 @@ from graftwood.plans.bookkeeping import reports_to_results
 from graftwood.plans.evaluation import write_report
 from graftwood.settings import GENERATIONS
 from graftwood.sources.results_csv import parse_result_lines, read_results
-from graftwood.sources.tables import read_table, table_path
+from graftwood.sources.tables import read_table
 
 
 def write_chart_tables(
@@ -38,29 +38,38 @@ def write_chart_tables(
     """Write the table of each box chart, named like the chart, and ``trend``; return the boxes of all.
 
     ``location`` is a results sheet, a folder of sheets or a Parquet table. Boxes are written in axis order, and
-    the points of each series in the order of the stages.
+    the points of each series in the order of the stages. Lines of a sheet that give no point go to ``set_aside``.
     """
     output = Output.claim(spark, output_dir, overwrite)
     results = read_results(spark, location)
-    boxes, _ = run_together(
-        spark,
-        lambda: checkpoint(chart_boxes(results)),
-        lambda: output.write_table("trend", trend_points(results).sortWithinPartitions("algo", "point_no")),
-    )
+    if results.set_aside is not None:
+        output.write_table("set_aside", results.set_aside)
+    return _write_charts(results.rows, output)
 
-    def write(chart: BoxChart) -> None:
+
+def _write_charts(results: DataFrame, output: Output) -> DataFrame:
+    spark = results.sparkSession
+
+    def write(boxes: DataFrame, chart: BoxChart) -> None:
         ordered = boxes.where(F.col("chart") == chart.name).orderBy(*AXIS_ORDER)
         output.write_table(chart.name, label_stages(ordered.drop("chart", *set(CHART_KEYS) - set(chart.keys))))
 
-    run_together(spark, *[partial(write, chart) for chart in BOX_CHARTS], parallelism=len(BOX_CHARTS))
-    return label_stages(boxes)
+    def write_boxes() -> DataFrame:
+        boxes = checkpoint(chart_boxes(results))
+        run_together(spark, *[partial(write, boxes, chart) for chart in BOX_CHARTS], parallelism=len(BOX_CHARTS))
+        return label_stages(boxes)
+
+    def write_trend() -> None:
+        output.write_table("trend", trend_points(results).orderBy("algo", "point_no"))
+
+    return run_together(spark, write_boxes, write_trend)[0]
 
 
 def analyze_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """The tables behind all accuracy charts, from the results kept so far."""
-    return write_chart_tables(spark, table_path(data_dir, "run_results"), output_dir, overwrite)
+    return _write_charts(_results(spark, data_dir), Output.claim(spark, output_dir, overwrite))
 
 
 def chart_logged_predictions(

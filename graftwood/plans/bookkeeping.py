@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graftwood.folders import Output, checkpoint
+from graftwood.folders import Output, checkpoint, matching_paths
 from graftwood.functions.report_text import CLASS_METRICS
 from graftwood.functions.stages import generation_stage
 from graftwood.operators.boxes import box_stats
@@ -20,7 +20,7 @@ from graftwood.operators.report_reading import (
     with_class_lines,
 )
 from graftwood.operators.runs import check_arguments, check_completeness, training_cost
-from graftwood.sources.report_files import read_reports
+from graftwood.sources.report_files import RUN_FOLDER, Reports, read_reports
 from graftwood.sources.results_csv import write_results_csv
 from graftwood.sources.tables import read_table, table_path
 
@@ -52,18 +52,34 @@ def reports_to_results(
     output_dir: str | None = None,
     overwrite: bool = False,
     reports: str | None = None,
+    run_id_pattern: str = RUN_FOLDER,
 ) -> DataFrame:
     """Turn each run's latest report into results with its settings, and write them as the CSV ``sheet``.
 
-    ``reports`` names a folder of text reports to read instead of the collected ones.
+    ``reports`` names a table or a folder of text reports to read instead of the collected ones. Reports that state
+    their own settings need no table of submitted runs.
     """
     output = Output.claim(spark, output_dir, overwrite)
-    values = latest_stage_values(read_reports(spark, reports or table_path(data_dir, "run_reports")))
-    settings = read_table(spark, data_dir, "experiment_runs").select("run_id", *_SHEET_SETTINGS)
-    results = checkpoint(
-        values.join(settings, "run_id", "left").select("run_id", "stage", *_SHEET_SETTINGS, *STAGE_VALUES)
-    )
+    if reports is None:
+        found = Reports(read_table(spark, data_dir, "run_reports"))
+    else:
+        found = read_reports(spark, reports, run_id_pattern)
+    has_runs = found.runs is None or matching_paths(spark, table_path(data_dir, "experiment_runs"))
+    return write_results_sheet(found, output, read_table(spark, data_dir, "experiment_runs") if has_runs else None)
+
+
+def write_results_sheet(reports: Reports, output: Output, submitted: DataFrame | None = None) -> DataFrame:
+    """Write the ``sheet`` of reports, and the files ``set_aside``. Settings that a report states itself come first."""
+    results = latest_stage_values(reports.rows)
+    sources = [runs for runs in (reports.runs, submitted) if runs is not None]
+    for number, runs in enumerate(sources):
+        settings = runs.select("run_id", F.struct(*_SHEET_SETTINGS).alias(f"settings_{number}"))
+        results = results.join(settings, "run_id", "left")
+    known = F.coalesce(*(f"settings_{number}" for number in range(len(sources))))
+    results = checkpoint(results.withColumn("known", known).select("run_id", "stage", "known.*", *STAGE_VALUES))
     write_results_csv(results, output.path("sheet"), output.mode)
+    if reports.set_aside is not None:
+        output.write_table("set_aside", reports.set_aside)
     return results
 
 

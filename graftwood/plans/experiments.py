@@ -7,21 +7,22 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graftwood.folders import Output, checkpoint, fresh_folder
+from graftwood.concurrency import run_together
+from graftwood.folders import Output, fresh_folder
 from graftwood.functions.report_text import TIMES
 from graftwood.functions.stages import forest_stage
+from graftwood.functions.trees import NODE_COLUMNS
 from graftwood.operators.ensemble import Ensemble
-from graftwood.operators.examples import TEST, TRAIN, VALIDATION, side, with_split
+from graftwood.operators.examples import TEST, TRAIN, VALIDATION, percent_draw, side, split_at, with_split
 from graftwood.operators.experiment import evolve_trials, train_trial
 from graftwood.operators.metrics import confusion_counts
 from graftwood.operators.report_writing import report_lines
 from graftwood.operators.training import train_forests, training_set
 from graftwood.operators.voting import classify
-from graftwood.plans.publishing import publish
-from graftwood.settings import FLOWS, GENERATIONS, SEED, TRAIN_PERCENT, ForestSettings, RunArguments, Shape
+from graftwood.plans.publishing import listed_trees, publish
+from graftwood.settings import FLOWS, GENERATIONS, SEED, TRAIN_PERCENT, ForestSettings, Run, RunArguments
 from graftwood.sources.inputs import FLOW_KEY, usable_flows
-from graftwood.sources.labeled_csv import LINE_KEY, fail_on_rejected, parse_lines, rejected_lines, valid_lines
-from graftwood.sources.lines import read_lines
+from graftwood.sources.labeled_csv import LINE_KEY, parsed_csv
 from graftwood.sources.models import load_model, save_model
 from graftwood.sources.report_files import write_report_files
 from graftwood.sources.tables import read_table, table_path
@@ -31,32 +32,52 @@ def run(
     spark: SparkSession,
     arguments: RunArguments,
     *,
-    width: int = FLOWS.width,
+    run_id: int | None = None,
+    algo: str | None = None,
+    width: int | None = None,
     validation_percent: float = 0,
+    labeled_percent: float = 100,
+    list_trees: bool = False,
+    portable_split: bool = False,
     seed: int = SEED,
     strict: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Train forests on labeled CSV, select and evolve their trees, and grade every stage.
+    """Train forests on labeled CSV, select and evolve their trees, and grade every stage. One row per stage.
 
-    ``in_file`` is a CSV file, a folder of them, or a Parquet table of their lines. The folder ``out_name``
-    receives the text ``report``, the final ``model`` and the ``rejected`` lines; with ``strict``, a rejected
-    line is an error instead. Fitness is measured on the test lines, which flatters the result, unless
-    ``validation_percent`` sets lines aside for it. Returns one row per stage.
+    ``in_file`` is a CSV file, a folder of them, or a Parquet table of their lines; the headers tell the ``width``.
+    The folder ``out_name`` receives the final ``model``, the ``rejected`` lines, and the text ``report``, which states
+    the ``run_id``, the series ``algo`` and the arguments. Nothing is written until the trees have evolved, so a run
+    that fails before can be started again. With ``strict``, a rejected line is an error.
+
+    Only ``labeled_percent`` of the training lines are used, and the rest are withheld from everything. Fitness is
+    measured on the test lines, which flatters the result, unless ``validation_percent`` sets lines aside for it. With
+    ``list_trees``, the trees before and after evolution are written to ``trees``, and their rules to the report.
     """
     arguments.check()
     if not 0 <= validation_percent < 100 - arguments.training_split:
         raise ValueError(f"validation_percent={validation_percent} leaves no lines to test on")
-    output = Output.claim(spark, arguments.out_name, overwrite)
-    shape = Shape(width, arguments.num_classes)
-    parsed = _parse_once(spark, arguments.in_file, output, shape, strict)
-    examples = with_split(parsed, LINE_KEY, arguments.training_split, validation_percent, seed)
-    with training_set(side(examples, TRAIN), LINE_KEY, shape) as training:
-        trial = train_trial(training, arguments.forest, arguments.num_forests, arguments.generations, seed)
-    experiments = evolve_trials([trial], side(examples, VALIDATION if validation_percent else TEST), seed)
-    results = publish(experiments, side(examples, TEST), [output])
-    untested_rows = training.size + (side(examples, VALIDATION).count() if validation_percent else 0)
-    valid_rows = (F.col("test_rows") + untested_rows).alias("valid_rows")
+    if not 0 < labeled_percent <= 100:
+        raise ValueError(f"labeled_percent={labeled_percent} must be above 0 and at most 100")
+    output, named = Output.claim(spark, arguments.out_name, overwrite), Run.of(arguments, seed, run_id, algo)
+    draw = percent_draw(LINE_KEY, seed, portable_split)
+    split = split_at(draw, arguments.training_split, validation_percent, labeled_percent)
+    choosing = VALIDATION if validation_percent else TEST
+    with parsed_csv(spark, arguments.in_file, arguments.num_classes, width, split, strict) as parsed:
+        parsed.require_examples()
+        examples, counts = parsed.examples, parsed.counts
+        with training_set(side(examples, TRAIN), LINE_KEY, parsed.shape, counts[TRAIN]) as training:
+            trial = train_trial(training, arguments.forest, arguments.num_forests, arguments.generations, seed)
+        experiments, trees = evolve_trials([trial], side(examples, choosing), seed), None
+        if list_trees:
+            sizes = {f"{name}_rows": F.lit(counts[name]).cast("bigint") for name in (TRAIN, TEST)}
+            trees = output.write_table("trees", listed_trees(experiments[0], counts[choosing]).withColumns(sizes))
+        results, _ = run_together(
+            spark,
+            lambda: publish(experiments, side(examples, TEST), [output], [named], trees),
+            lambda: output.write_table("rejected", parsed.rejected),
+        )
+    valid_rows = F.lit(parsed.valid_rows).cast("bigint").alias("valid_rows")
     return results.select("stage", valid_rows, *results.drop("trial_no", "stage").columns)
 
 
@@ -66,7 +87,8 @@ def run_baseline(
     output_dir: str | None = None,
     *,
     settings: ForestSettings = ForestSettings(),
-    shape: Shape = FLOWS,
+    classes: int = FLOWS.classes,
+    width: int | None = None,
     train_percent: float = TRAIN_PERCENT,
     seed: int = SEED,
     strict: bool = False,
@@ -77,22 +99,24 @@ def run_baseline(
     Writes ``model``, the ``predictions`` of the reloaded model, the test lines' ``report``, and ``rejected``.
     """
     output = Output.claim(spark, output_dir, overwrite)
-    examples = with_split(_parse_once(spark, in_file, output, shape, strict), LINE_KEY, train_percent, seed=seed)
-    started = time.perf_counter()
-    with training_set(side(examples, TRAIN), LINE_KEY, shape) as training:
-        nodes = train_forests(training, settings, seed=seed)
-    save_model(nodes.withColumn("weight", F.lit(1).cast("bigint")), output.path("model"), output.mode)
-
-    trained = time.perf_counter()
-    forest = Ensemble(load_model(spark, output.path("model")))
-    predicted = classify(examples, forest, [*LINE_KEY, "label", "split"], shape.width).drop("votes")
-    predictions = output.write_table("predictions", predicted)
-
-    stage = {
-        "stage": F.lit(forest_stage(1)),
-        "train_seconds": F.lit(trained - started),
-        "test_seconds": F.lit(time.perf_counter() - trained),
-    }
+    split = split_at(percent_draw(LINE_KEY, seed), train_percent)
+    with parsed_csv(spark, in_file, classes, width, split, strict) as parsed:
+        parsed.require_examples()
+        started = time.perf_counter()
+        with training_set(side(parsed.examples, TRAIN), LINE_KEY, parsed.shape, parsed.counts[TRAIN]) as training:
+            nodes = train_forests(training, settings, seed=seed)
+        save_model(nodes.withColumn("weight", F.lit(1).cast("bigint")), output.path("model"), output.mode)
+
+        trained = time.perf_counter()
+        forest = Ensemble(load_model(spark, output.path("model")))
+        predicted = classify(parsed.examples, forest, [*LINE_KEY, "label", "split"], parsed.shape.width)
+        predictions = output.write_table("predictions", predicted.drop("votes"))
+        stage = {
+            "stage": F.lit(forest_stage(1)),
+            "train_seconds": F.lit(trained - started),
+            "test_seconds": F.lit(time.perf_counter() - trained),
+        }
+        output.write_table("rejected", parsed.rejected)
     counts = confusion_counts(side(predictions, TEST), []).withColumns(stage)
     write_report_files(report_lines(counts, list(stage)), output.path("report"), output.mode)
     return predictions
@@ -104,14 +128,36 @@ def run_experiment(
     """The whole experiment on the collected CSV lines, with the suggested arguments."""
     out_name = output_dir or fresh_folder(spark, "experiment")
     arguments = RunArguments.suggested(table_path(data_dir, "flow_lines"), out_name)
-    return run(spark, arguments, seed=seed, overwrite=overwrite).drop(*TIMES)
+    return run(spark, arguments, width=FLOWS.width, seed=seed, overwrite=overwrite).drop(*TIMES)
+
+
+def run_and_list_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    in_file: str | None = None,
+    labeled_percent: float = 50,
+    seed: int = SEED,
+) -> DataFrame:
+    """Run the experiment with scarce labels, and list every node of its trees before and after evolution.
+
+    It reads ``in_file``, or else the collected CSV lines. The split is portable, so other tools can grade the trees.
+    """
+    out_name = output_dir or fresh_folder(spark, "experiment")
+    arguments = RunArguments.suggested(in_file or table_path(data_dir, "flow_lines"), out_name)
+    options = {"labeled_percent": labeled_percent, "seed": seed, "overwrite": overwrite}
+    run(spark, arguments, list_trees=True, portable_split=True, **options)
+    trees = spark.read.parquet(f"{out_name}/trees")
+    return trees.select("generation", "place", *NODE_COLUMNS, "train_rows", "test_rows", "fitness", "accuracy")
 
 
 def forest_baseline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False, seed: int = SEED
 ) -> DataFrame:
     """The plain forest that evolution is compared with, on the collected CSV lines."""
-    return run_baseline(spark, table_path(data_dir, "flow_lines"), output_dir, seed=seed, overwrite=overwrite)
+    lines = table_path(data_dir, "flow_lines")
+    return run_baseline(spark, lines, output_dir, width=FLOWS.width, seed=seed, overwrite=overwrite)
 
 
 def train_evolve_classify(
@@ -134,12 +180,3 @@ def train_evolve_classify(
     # Repeat deliveries are dropped after the vote, when the features need not be shuffled.
     classified = classify(read_table(spark, data_dir, "flow_feed"), model, ["flow_id"])
     return classified.select("flow_id", F.col("prediction").isNotNull().alias("classified"), "prediction").distinct()
-
-
-def _parse_once(spark: SparkSession, in_file: str, output: Output, shape: Shape, strict: bool) -> DataFrame:
-    """Set the invalid lines aside and store the valid ones typed, so that later passes parse no text."""
-    parsed = checkpoint(parse_lines(read_lines(spark, in_file), shape))
-    if strict:
-        fail_on_rejected(parsed)
-    output.write_table("rejected", rejected_lines(parsed))
-    return valid_lines(parsed)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftwood.concurrency import run_together
-from graftwood.folders import Output
+from graftwood.folders import Output, checkpoint
 from graftwood.operators.examples import TEST, bin_edges, is_drawn, profile_features, with_split
 from graftwood.operators.labels import (
     WRITTEN,
@@ -21,6 +21,7 @@ from graftwood.settings import FLOWS, SEED, TRAIN_PERCENT, Shape
 from graftwood.sources.inputs import FLOW_KEY, usable_flows
 from graftwood.sources.labeled_csv import (
     LINE_KEY,
+    REJECTIONS,
     fail_on_rejected,
     rejected_lines,
     valid_examples,
@@ -44,12 +45,19 @@ def audit_labeled_csv(
     Lines that a run could not load are written to ``rejected``. With ``strict``, such a line is an error.
     """
     output = Output.claim(spark, output_dir, overwrite)
-    checked = with_verdict(read_lines(spark, location), shape)
+    # One pass keeps each rejected line as a group of its own, and only counts the others.
+    itself = F.when(F.col("verdict").isin(*REJECTIONS), F.struct("line_no", "line")).alias("rejected")
+    tallied = checkpoint(
+        with_verdict(read_lines(spark, location), shape)
+        .groupBy("file_name", "verdict", itself)
+        .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line"))
+    )
+    lines = tallied.dropna(subset="rejected").select("*", "rejected.*", F.explode(F.sequence(F.lit(1), "n_lines")))
     if strict:
-        fail_on_rejected(checked)
-    output.write_table("rejected", rejected_lines(checked))
-    return checked.groupBy("file_name", "verdict").agg(
-        F.count("*").alias("n_lines"), F.min("line_no").alias("first_line")
+        fail_on_rejected(lines)
+    output.write_table("rejected", rejected_lines(lines))
+    return tallied.groupBy("file_name", "verdict").agg(
+        F.sum("n_lines").alias("n_lines"), F.min("first_line").alias("first_line")
     )
 
 

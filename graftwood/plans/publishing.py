@@ -3,28 +3,72 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwood.concurrency import run_together
 from graftwood.folders import Output
+from graftwood.functions.numbers import ratio
+from graftwood.functions.report_text import SHARED
+from graftwood.operators.evolution import Generation
 from graftwood.operators.experiment import Experiment, grade
+from graftwood.operators.tree_audit import leaf_rules, rule_text
+from graftwood.settings import Run
 from graftwood.sources.models import save_model
-from graftwood.sources.report_files import write_report_files
+from graftwood.sources.report_files import run_line, write_report_files
 
 
-def publish(experiments: Sequence[Experiment], examples: DataFrame, outputs: Sequence[Output]) -> DataFrame:
-    """Grade experiments on ``examples``, write each one's text ``report`` and ``model``, and return the results."""
+def publish(
+    experiments: Sequence[Experiment],
+    examples: DataFrame,
+    outputs: Sequence[Output],
+    runs: Sequence[Run] | None = None,
+    trees: DataFrame | None = None,
+) -> DataFrame:
+    """Grade experiments on ``examples``, write each one's text ``report`` and ``model``, and return the results.
+
+    A report opens by stating its run if ``runs`` are given, and closes with the rules of any :func:`listed_trees`.
+    """
     grades = grade(experiments, examples)
-    lines = grades.report()
+    lines, appendix = grades.report(), None if trees is None else _rules_in_words(trees)
+    shared = [
+        f"{SHARED}=Forests are grown in one fit, and each states its whole time.",
+        f"{SHARED}=The selection states the whole time of a pass that counted fitness for {len(experiments)} run(s).",
+        f"{SHARED}=One pass of {grades.pass_seconds} seconds tested all stages. Each states the task time of its vote.",
+    ]
 
     def report(trial_no: int, output: Output) -> None:
-        write_report_files(lines.where(F.col("trial_no") == trial_no), output.path("report"), output.mode)
+        own = lines.where(F.col("trial_no") == trial_no)
+        stated = [run_line(runs[trial_no])] if runs else []
+        write_report_files(own, output.path("report"), output.mode, stated + shared, appendix)
 
     def save(trial_no: int, output: Output) -> None:
         save_model(experiments[trial_no].model(), output.path("model"), output.mode)
 
     writes = [partial(write, *numbered) for numbered in enumerate(outputs) for write in (report, save)]
     return run_together(examples.sparkSession, grades.results, *writes)[0]
+
+
+def listed_trees(experiment: Experiment, graded_rows: int) -> DataFrame:
+    """The nodes of the selected and of the final trees, by ``generation`` and ``place``, the fittest first."""
+
+    def nodes(generation: Generation) -> DataFrame:
+        members = dict(enumerate(generation.survivors, 1))
+        assembled = experiment.pool.assemble(
+            {place: member.genome for place, member in members.items()},
+            fitness={place: member.fitness for place, member in members.items()},
+        )
+        place = F.col("tree_no").cast("int").alias("place")
+        return assembled.select(F.lit(generation.number).alias("generation"), place, "*").drop("tree_no")
+
+    generations = {generation.number: generation for generation in (experiment.start, experiment.final)}
+    listed = reduce(DataFrame.union, map(nodes, generations.values()))
+    return listed.withColumn("accuracy", ratio("fitness", F.lit(graded_rows)))
+
+
+def _rules_in_words(trees: DataFrame) -> DataFrame:
+    rules = leaf_rules(trees.fillna({"accuracy": float("nan")}), ["generation", "place", "accuracy"])
+    text = F.format_string("Generation %d, tree %d, accuracy %s: %s", "generation", "place", "accuracy", rule_text())
+    return rules.select(F.array("generation", "place", "node_pos").alias("sort_key"), text.alias("text"))

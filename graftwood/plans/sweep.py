@@ -1,13 +1,15 @@
-"""Many experiments over a grid of settings, collected in one results table."""
+"""Many experiments over a grid of settings, collected in one results table and charted from their reports."""
 
 from __future__ import annotations
 
 import hashlib
 import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import groupby, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,56 +21,77 @@ from graftwood.operators.examples import TEST, TRAIN, side, usable, with_split
 from graftwood.operators.experiment import evolve_trials, train_trial
 from graftwood.operators.metrics import HEADLINE_METRICS
 from graftwood.operators.training import training_set
+from graftwood.plans.analysis import write_chart_tables
+from graftwood.plans.bookkeeping import write_results_sheet
 from graftwood.plans.publishing import publish
-from graftwood.settings import FLOWS, SEED, RunArguments, Shape
+from graftwood.settings import FLOWS, SEED, Run, RunArguments, Shape
 from graftwood.sources.inputs import FLOW_KEY
+from graftwood.sources.labeled_csv import LINE_KEY, parsed_csv
 from graftwood.sources.parts import PartTable
-from graftwood.sources.tables import SCHEMAS, table_path
+from graftwood.sources.report_files import read_reports
+from graftwood.sources.tables import LINES_SCHEMA, as_table, parquet_at, table_path
 
 GRID = {"training_split": (10, 70), "num_forests": (1, 2), "num_trees": (5, 10)}
 
-_SETTINGS = {"out_name": "string", "training_split": "double", "num_forests": "int", "num_trees": "int"}
+_SETTINGS = {
+    "run_id": "bigint",
+    "algo": "string",
+    "out_name": "string",
+    "training_split": "double",
+    "num_forests": "int",
+    "num_trees": "int",
+}
 _RESULTS_SCHEMA = ", ".join(
     [
         *(f"{name} {kind}" for name, kind in _SETTINGS.items()),
-        "output_dir string, stage string, n_trees int, test_rows bigint, best_fitness bigint",
+        "output_dir string, stage string, n_trees int, train_rows bigint, test_rows bigint, best_fitness bigint",
         *(f"{name} double" for name in [*TIMES, *HEADLINE_METRICS]),
     ]
 )
 
 
+class _Examples(NamedTuple):
+    rows: DataFrame
+    identity: Sequence[str]
+    shape: Shape
+
+
 def sweep(
-    spark: SparkSession, runs: Sequence[RunArguments], folder: str, width: int = FLOWS.width, seed: int = SEED
+    spark: SparkSession, runs: Sequence[Run | RunArguments], folder: str, width: int | None = None, seed: int = SEED
 ) -> DataFrame:
     """Execute the runs that ``folder`` does not have yet, and return the results of all of them.
 
-    Each ``in_file`` is a Parquet table of labeled flows. A run writes its report and model to a new folder
-    under ``runs``, its ``output_dir``, and then adds its rows to ``results``, which marks it as finished. Runs on
-    the same split share their cached training set and their passes over the test flows, yet each gives the rows
-    that it would give alone.
+    Each ``in_file`` is labeled CSV, as for a single run, or a Parquet table of labeled flows. CSV is parsed once for
+    all runs, and its invalid lines go to ``rejected``. A run writes its report and model to a new folder under
+    ``runs``, its ``output_dir``, and then adds its rows to ``results``, which marks it as finished. Runs on the same
+    split share their cached training set and their passes over the test rows, yet each gives the rows that it would
+    give alone. ``seed`` is for the runs that are given as mere arguments.
     """
-    for arguments in runs:
-        arguments.check()
-    if repeated := [name for name, n in Counter(arguments.out_name for arguments in runs).items() if n > 1]:
-        raise ValueError(f"Several runs have the same out_name: {', '.join(repeated)}")
+    for run in runs:
+        (run.arguments if isinstance(run, Run) else run).check()
+    runs = [run if isinstance(run, Run) else Run.of(run, seed) for run in runs]
+    for name in ("out_name", "run_id"):
+        if repeated := [value for value, n in Counter(run.record()[name] for run in runs).items() if n > 1]:
+            raise ValueError(f"Several runs have the same {name}: {', '.join(map(str, repeated))}")
     results = PartTable(spark, f"{folder}/results", _RESULTS_SCHEMA)
 
-    def part_name(arguments: RunArguments) -> str:
-        settings = vars(arguments) | {"training_split": float(arguments.training_split), "width": width, "seed": seed}
-        return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+    def part_name(run: Run) -> str:
+        return _digest(Run.of(run.arguments, run.seed).run_id, run.run_id, run.algo, width)
 
-    def execute(sharing: Sequence[RunArguments]) -> None:
-        outputs = [Output.claim(spark, f"{folder}/runs/{run.out_name}.{uuid.uuid4().hex}") for run in sharing]
-        graded = checkpoint(_run_on_one_split(spark, sharing, outputs, width, seed))
-        for trial_no, (arguments, output) in enumerate(zip(sharing, outputs)):
-            settings = {name: F.lit(getattr(arguments, name)).cast(kind) for name, kind in _SETTINGS.items()}
+    def execute(examples: _Examples, sharing: Sequence[Run]) -> None:
+        outputs = [Output.claim(spark, f"{folder}/runs/{run.arguments.out_name}.{uuid.uuid4().hex}") for run in sharing]
+        graded = checkpoint(_run_on_one_split(examples, sharing, outputs))
+        for trial_no, (run, output) in enumerate(zip(sharing, outputs)):
+            settings = {name: F.lit(run.record()[name]).cast(kind) for name, kind in _SETTINGS.items()}
             rows = graded.where(F.col("trial_no") == trial_no).withColumn("output_dir", F.lit(output.folder))
-            results.add(part_name(arguments), rows.withColumns(settings))
+            results.add(part_name(run), rows.withColumns(settings))
 
     finished = set(results.names())
-    pending = sorted((arguments for arguments in runs if part_name(arguments) not in finished), key=_split_of)
-    splits = [partial(execute, list(sharing)) for _, sharing in groupby(pending, _split_of)]
-    run_together(spark, *splits, parallelism=2)
+    pending = sorted((run for run in runs if part_name(run) not in finished), key=_split_of)
+    for (in_file, classes), readers in groupby(pending, _input_of):
+        with _examples(spark, in_file, classes, width, folder) as examples:
+            splits = [partial(execute, examples, list(sharing)) for _, sharing in groupby(readers, _split_of)]
+            run_together(spark, *splits, parallelism=3)
     return results.read(map(part_name, runs))
 
 
@@ -78,7 +101,7 @@ def experiment_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
     points = [dict(zip(GRID, values)) for values in product(*GRID.values())]
     name = "split{training_split}-forests{num_forests}-trees{num_trees}"
     runs = [RunArguments.suggested(flows, name.format(**point), **point) for point in points]
-    return sweep(spark, runs, output_dir or fresh_folder(spark, "sweep"), seed=seed).select(
+    return sweep(spark, runs, output_dir or fresh_folder(spark, "sweep"), FLOWS.width, seed).select(
         F.col("training_split").cast("int"),
         "num_forests",
         "num_trees",
@@ -90,18 +113,73 @@ def experiment_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def _run_on_one_split(
-    spark: SparkSession, runs: Sequence[RunArguments], outputs: Sequence[Output], width: int, seed: int
+def sweep_to_charts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    in_file: str | None = None,
+    forest_counts: Sequence[int] = (1, 3),
+    repeats: int = 3,
 ) -> DataFrame:
-    in_file, num_classes, train_percent = _split_of(runs[0])
-    shape = Shape(width, num_classes)
-    flows = usable(spark.read.schema(SCHEMAS["labeled_flows"]).parquet(in_file), shape)
-    flows = with_split(flows, FLOW_KEY, train_percent, seed=seed)
-    with training_set(side(flows, TRAIN), FLOW_KEY, shape) as training:
-        fits = [partial(train_trial, training, run.forest, run.num_forests, run.generations, seed) for run in runs]
-        trials = run_together(spark, *fits)
-    return publish(evolve_trials(trials, side(flows, TEST), seed), side(flows, TEST), outputs)
-
-
-def _split_of(arguments: RunArguments) -> tuple[str, int, float]:
-    return arguments.in_file, arguments.num_classes, arguments.training_split
+    """Repeat the experiment for each forest count, and chart the runs from nothing but the reports that they wrote.
+
+    Runs are numbered from 1 and seeded by their number. They read ``in_file``, or else the collected CSV lines. Beside
+    what :func:`sweep` writes, the folder gets the CSV ``sheet``, the reports ``set_aside`` and the ``charts``. Each
+    point of the trend chart comes back with the quartiles of its box.
+    """
+    output = Output.claim(spark, output_dir, overwrite=True)
+    in_file = in_file or table_path(data_dir, "flow_lines")
+    runs = [
+        Run(RunArguments.suggested(in_file, f"run{run_id}", num_forests=forests), run_id, f"forests={forests}", run_id)
+        for run_id, (forests, _) in enumerate(product(forest_counts, range(repeats)), 1)
+    ]
+    sizes = sweep(spark, runs, output.folder).selectExpr(
+        "run_id", "num_forests", "train_rows + test_rows AS valid_rows", "test_rows"
+    )
+    write_results_sheet(read_reports(spark, output.path("runs"), keep_unnamed=False), output)
+    write_chart_tables(spark, output.path("sheet"), output.path("charts"), overwrite=True)
+    trend, boxes = (spark.read.parquet(output.path(f"charts/{name}")) for name in ("trend", "forests_by_stage"))
+    return (
+        trend.join(sizes.distinct(), "run_id")
+        .join(boxes, ["num_forests", "stage_label"])
+        .select("run_id", "stage_label", "algo", *sizes.columns[1:], "accuracy", "q1", "median", "q3")
+    )
+
+
+@contextmanager
+def _examples(spark: SparkSession, in_file: str, classes: int, width: int | None, folder: str) -> Iterator[_Examples]:
+    table = parquet_at(spark, in_file)
+    if table is not None and "features" in table.columns:
+        flows = as_table(table, "labeled_flows", optional=("host", "started_at"))
+        shape = Shape(width or flows.agg(F.mode(F.size("features"), True)).first()[0] or FLOWS.width, classes)
+        yield _Examples(usable(flows, shape), FLOW_KEY, shape)
+        return
+    with parsed_csv(spark, in_file, classes, width) as parsed:
+        parsed.require_examples()
+        rejected = PartTable(spark, f"{folder}/rejected", f"{LINES_SCHEMA}, verdict string")
+        if (name := _digest(in_file, parsed.shape)) not in rejected.names():
+            rejected.add(name, parsed.rejected)
+        yield _Examples(parsed.examples, LINE_KEY, parsed.shape)
+
+
+def _run_on_one_split(examples: _Examples, runs: Sequence[Run], outputs: Sequence[Output]) -> DataFrame:
+    *_, train_percent, seed = _split_of(runs[0])
+    rows = with_split(examples.rows, examples.identity, train_percent, seed=seed)
+    with training_set(side(rows, TRAIN), examples.identity, examples.shape) as training:
+        asked = [run.arguments for run in runs]
+        fits = [partial(train_trial, training, one.forest, one.num_forests, one.generations, seed) for one in asked]
+        trials = run_together(rows.sparkSession, *fits)
+    results = publish(evolve_trials(trials, side(rows, TEST), seed), side(rows, TEST), outputs, runs)
+    return results.withColumn("train_rows", F.lit(training.size).cast("bigint"))
+
+
+def _input_of(run: Run) -> tuple[str, int]:
+    return run.arguments.in_file, run.arguments.num_classes
+
+
+def _split_of(run: Run) -> tuple[str, int, float, int]:
+    return *_input_of(run), run.arguments.training_split, run.seed
+
+
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -104,3 +105,24 @@ class RunArguments:
         ]
         if broken:
             raise ValueError(f"Invalid run arguments: {', '.join(broken)}")
+
+
+@dataclass(frozen=True)
+class Run:
+    """A run as its report and the charts know it: an id, the ``algo`` that names its series, and its seed."""
+
+    arguments: RunArguments
+    run_id: int
+    algo: str
+    seed: int = SEED
+
+    @classmethod
+    def of(cls, arguments: RunArguments, seed: int = SEED, run_id: int | None = None, algo: str | None = None) -> Run:
+        """By default the id is a hash of the arguments and the seed, and the series is named for the pool."""
+        if run_id is None:
+            spelled = repr([vars(arguments) | {"training_split": float(arguments.training_split)}, seed])
+            run_id = int(hashlib.sha256(spelled.encode()).hexdigest()[:13], 16)
+        return cls(arguments, run_id, algo or f"forests={arguments.num_forests} trees={arguments.num_trees}", seed)
+
+    def record(self) -> dict[str, Any]:
+        return {"run_id": self.run_id, "algo": self.algo, **vars(self.arguments), "seed": self.seed}

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from graftwood.folders import scratch_table
 from graftwood.functions.numbers import DECIMAL, decimal_value
+from graftwood.operators.examples import SPLITS, TRAIN
 from graftwood.settings import FLOWS, Shape
+from graftwood.sources.lines import open_text_files
 
 HEADER, VALID = "header", "valid"
+REJECTIONS = ("blank", "wrong_width", "bad_feature", "bad_label")
 LINE_KEY = ("file_name", "line_no")
 
 # A number this short cannot overflow a double, so most lines are checked without converting any field.
@@ -75,7 +82,7 @@ def valid_lines(checked: DataFrame) -> DataFrame:
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that a run cannot load."""
-    return checked.where(~F.col("verdict").isin(HEADER, VALID)).select(*LINE_KEY, "line", "verdict")
+    return checked.where(F.col("verdict").isin(*REJECTIONS)).select(*LINE_KEY, "line", "verdict")
 
 
 def fail_on_rejected(checked: DataFrame) -> None:
@@ -85,6 +92,61 @@ def fail_on_rejected(checked: DataFrame) -> None:
         raise InvalidLineError(f"{rejected.file_name}, line {rejected.line_no}: {rejected.verdict}")
 
 
+class ParsedCsv(NamedTuple):
+    """Stored, typed lines, and how many of them each split and each kind of rejection has."""
+
+    examples: DataFrame
+    rejected: DataFrame
+    shape: Shape
+    counts: dict[str, int]
+
+    @property
+    def valid_rows(self) -> int:
+        return sum(self.counts[split] for split in SPLITS)
+
+    def require_examples(self) -> None:
+        """Raise a ValueError that names the likely cause if there is nothing to train on."""
+        if not self.counts[TRAIN]:
+            commonest = max(REJECTIONS, key=self.counts.get)
+            raise ValueError(
+                f"There are no examples to train on: with {self.shape.width} features and {self.shape.classes} "
+                f"classes, {self.valid_rows} lines are valid and {self.counts[commonest]} are {commonest}"
+            )
+
+
+@contextmanager
+def parsed_csv(
+    spark: SparkSession,
+    location: str,
+    classes: int,
+    width: int | None = None,
+    split: Column | str = TRAIN,
+    strict: bool = False,
+) -> Iterator[ParsedCsv]:
+    """Parse CSV files, or a table of their lines, once, and keep the result on shared storage for the time being.
+
+    It is filed by verdict and ``split``, so a later pass reads only its own lines. Without a ``width``, lines have as
+    many features as most headers name. With ``strict``, a rejected line is an error.
+    """
+    files = open_text_files(spark, location)
+    if width is None:
+        width = files.headers.where("commas > 0").agg(F.mode("commas", deterministic=True)).first()[0] or FLOWS.width
+    shape, verdict, counted = Shape(width, classes), F.col("verdict"), Observation()
+    parsed = (
+        parse_lines(files.lines, shape)
+        .withColumn("split", F.when(verdict == VALID, F.lit(split)))
+        .observe(
+            counted,
+            *(F.count_if(F.col("split") == name).alias(name) for name in SPLITS),
+            *(F.count_if(verdict == name).alias(name) for name in REJECTIONS),
+        )
+    )
+    with scratch_table(parsed, "examples", partition_by=["verdict", "split"]) as stored:
+        if strict:
+            fail_on_rejected(stored)
+        yield ParsedCsv(valid_lines(stored).drop("line"), rejected_lines(stored), shape, counted.get)
+
+
 def write_labeled_csv(
     examples: DataFrame, folder: str, shape: Shape = FLOWS, mode: str = "errorifexists"
 ) -> None:

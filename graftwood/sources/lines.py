@@ -2,28 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graftwood.folders import absolute_path
-from graftwood.operators.ranking import number_slices
-from graftwood.sources.tables import LINES_SCHEMA, is_table_path
+from graftwood.folders import absolute_path, checkpoint
+from graftwood.operators.lookups import attach
+from graftwood.sources.tables import as_table, parquet_at
+
+
+class TextFiles(NamedTuple):
+    """The ``lines`` of some files, and for each file the number of ``commas`` in its first line."""
+
+    lines: DataFrame
+    headers: DataFrame
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line`` of a file, a folder of files, or a table of lines.
+    """``file_name``, ``line_no`` (from 1) and ``line`` of a file, a folder of files, or a table of lines."""
+    return open_text_files(spark, location).lines
 
-    A large file is read by many tasks; its line numbers follow from the line counts of its splits.
-    """
-    if is_table_path(location):
-        return spark.read.schema(LINES_SCHEMA).parquet(location)
+
+def open_text_files(spark: SparkSession, location: str) -> TextFiles:
+    """A large file is read by many tasks. A first pass counts the lines of its splits, and no text is stored."""
+    commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+    if (table := parquet_at(spark, location)) is not None:
+        lines = as_table(table, "flow_lines")
+        return TextFiles(lines, lines.where(F.col("line_no") == 1).select(commas.alias("commas")))
     text = spark.read.text(location, recursiveFileLookup=True).select(
         _name_within(absolute_path(spark, location)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
-    numbered = number_slices(text, ["file_name"], F.col("split_start"))
-    return numbered.select("file_name", F.col("row_no").alias("line_no"), "line")
+    placed = _with_fixed_splits(text).withColumn("place", F.monotonically_increasing_id())
+    split, opens_file = ["file_name", "split_start"], F.col("split_start") == 0
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("n")
+    splits = checkpoint(
+        placed.groupBy(*split).agg(
+            F.count("*").alias("n"),
+            F.min("place").alias("first"),
+            F.min_by(F.when(opens_file, commas), "place").alias("commas"),
+        )
+    )
+    offsets = splits.select(*split, (before - F.col("first") + 1).alias("offset"))
+    lines = attach(placed, offsets, split).selectExpr("file_name", "place + offset AS line_no", "line")
+    return TextFiles(lines, splits.where(opens_file).select("commas"))
+
+
+def _with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """Plan a scan once, so that every pass gives each task the same rows even if executors come or go meanwhile."""
+    spark, scan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
 
 
 def _name_within(folder: str) -> Column:

@@ -1,29 +1,66 @@
-"""Text reports as files. A folder of many runs' reports has one subfolder ``run_id=<id>`` per run."""
+"""Text reports as files. A report states its run in its first line, or lies in a folder ``run_id=<id>``."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwood.functions.report_text import NAME, RUN
 from graftwood.functions.stages import stage_rank
-from graftwood.sources.tables import SCHEMAS, is_table_path
+from graftwood.operators.small_tables import small_table
+from graftwood.settings import Run
+from graftwood.sources.tables import SCHEMAS, as_table, parquet_at
+
+RUN_FOLDER = r"/run_id=(-?[0-9]+)/"
+
+_HEADING, _BLOCKS, _APPENDIX = range(3)
+
 
-RUN_FOLDER = r"/run_id=(-?[0-9]+)/[^/]*\z"
+class Reports(NamedTuple):
+    """Rows like ``run_reports``. From files, also the ``runs`` that they state and the files ``set_aside``."""
 
+    rows: DataFrame
+    runs: DataFrame | None = None
+    set_aside: DataFrame | None = None
 
-def write_report_files(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+
+def run_line(run: Run) -> str:
+    """The first line of a report that states its run."""
+    return f"{RUN}={json.dumps(run.record())}"
+
+
+def write_report_files(
+    lines: DataFrame,
+    folder: str,
+    mode: str = "errorifexists",
+    heading: Sequence[str] = (),
+    appendix: DataFrame | None = None,
+) -> None:
     """Write report lines as one file per run, or as one file if they have no ``run_id``.
 
     Forests come first, then the selection, the generations, and any other stages by name. Values read back
-    exactly, and a missing rate is printed as NaN.
+    exactly, and a missing rate is printed as NaN. A single file may open with lines of ``heading``, and close with the
+    ``text`` of an ``appendix`` in the order of its ``sort_key``.
     """
     runs = [name for name in lines.columns if name == "run_id"]
     has_value = F.col("caption").endswith("=") & (F.col("line_no") > 1)
     value = F.when(has_value, F.coalesce(F.col("value").cast("string"), F.lit("NaN")))
+    text = lines.withColumns({"section": F.lit(_BLOCKS), "text": F.concat_ws("", "caption", value)})
+    order = [*runs, "section", stage_rank(F.col("stage")).asc_nulls_last(), "stage", "line_no"]
+    if heading:
+        opening = small_table(lines.sparkSession, [(_HEADING, "\n".join(heading))], "section int, text string")
+        text = text.unionByName(opening, True)
+    if appendix is not None:
+        text = text.unionByName(appendix.select(F.lit(_APPENDIX).alias("section"), "sort_key", "text"), True)
+        order.append("sort_key")
     (
-        lines.repartition(*runs or [1])
-        .sortWithinPartitions(*runs, stage_rank(F.col("stage")).asc_nulls_last(), "stage", "line_no")
-        .select(*runs, F.concat_ws("", "caption", value))
+        text.repartition(*runs or [1])
+        .sortWithinPartitions(*order)
+        .select(*runs, "text")
         .write.mode(mode)
         .option("partitionOverwriteMode", "static")
         .partitionBy(*runs)
@@ -31,22 +68,35 @@ def write_report_files(lines: DataFrame, folder: str, mode: str = "errorifexists
     )
 
 
-def read_reports(spark: SparkSession, location: str, run_id_pattern: str = RUN_FOLDER) -> DataFrame:
-    """Reports from a Parquet table, or from a folder in which each text file is one report.
+def read_reports(
+    spark: SparkSession, location: str, run_id_pattern: str = RUN_FOLDER, keep_unnamed: bool = True
+) -> Reports:
+    """Reports from a Parquet table, or from all text files under a folder, each of which is one report.
 
-    A file's run is the number that ``run_id_pattern`` captures in its path; other files are left out. It was
-    written when it was last modified, and its ``report_id`` is a hash of its path and that time.
+    A file's run is the one that it states, or else the number that ``run_id_pattern`` captures in its path. Any other
+    file is a run of its own, numbered by a hash of its path, or without ``keep_unnamed`` is set aside. So is a file
+    without a block. A file was written when it was last modified, and its ``report_id`` is a hash of its path and that
+    time. The Parquet files that runs leave beside their reports are not read.
     """
-    if is_table_path(location):
-        return spark.read.schema(SCHEMAS["run_reports"]).parquet(location)
-    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    return (
+    table = parquet_at(spark, location)
+    if table is not None and "body" in table.columns:
+        return Reports(as_table(table, "run_reports"))
+    path, body, run_id = F.col("path"), F.col("body"), F.col("run_id")
+    stated = F.from_json(F.regexp_extract(body, rf"\A{RUN}=(\{{.*)", 1), SCHEMAS["experiment_runs"])
+    files = (
         spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-        .where(path.rlike(run_id_pattern))
-        .select(
-            F.xxhash64(path, modified).alias("report_id"),
-            F.regexp_extract(path, run_id_pattern, 1).try_cast("bigint").alias("run_id"),
-            modified.alias("written_at"),
-            F.col("value").alias("body"),
-        )
+        .where(~F.col("_metadata.file_name").endswith(".parquet"))
+        .selectExpr("_metadata.file_path AS path", "_metadata.file_modification_time AS written_at", "value AS body")
+        .withColumns({"report_id": F.xxhash64(path, "written_at"), "run": stated})
+        .withColumn("run_id", F.coalesce("run.run_id", F.regexp_extract(path, run_id_pattern, 1).try_cast("bigint")))
+    )
+    is_nameless = run_id.isNull() & F.lit(not keep_unnamed)
+    reason = F.when(~body.rlike(rf"(?:\A|\n){NAME}=[^\n]*+\n"), "no_block").when(is_nameless, "unknown_run")
+    latest = F.max_by("run", F.struct("written_at", "report_id")).alias("run")
+    return Reports(
+        files.where(~is_nameless).select(
+            "report_id", F.coalesce(run_id, F.xxhash64(path)).alias("run_id"), "written_at", "body"
+        ),
+        files.where(F.col("run.run_id").isNotNull()).groupBy(run_id).agg(latest).select("run.*"),
+        files.select(path, reason.alias("reason")).dropna(),
     )

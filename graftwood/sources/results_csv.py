@@ -6,6 +6,8 @@ line is matched with the header of its own file.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from graftwood.folders import checkpoint
 from graftwood.functions.numbers import parse_decimal, parse_whole
 from graftwood.operators.lookups import attach
 from graftwood.sources.lines import read_lines
-from graftwood.sources.tables import SCHEMAS, is_table_path
+from graftwood.sources.tables import as_table, parquet_at
 
 # Column names in tables, and the captions that they have in a sheet's header.
 CAPTIONS = {
@@ -52,11 +54,12 @@ _PARSERS = {
 }
 
 
-def parse_result_lines(lines: DataFrame) -> DataFrame:
+def parse_result_lines(lines: DataFrame, with_faults: bool = False) -> DataFrame:
     """Type the lines of results sheets, leaving out empty lines and repeats of a file's header.
 
     A line is ``well_formed`` if its quotes are in order and it has as many fields as its header. All values
-    of any other line are null, as are missing values, absent columns and numbers that do not parse.
+    of any other line are null, as are missing values, absent columns and numbers that do not parse. With
+    ``with_faults``, a line that gives no accuracy keeps its text as ``line`` and gets a ``reason``.
     """
     headers = (
         lines.where(F.col("line_no") == 1)
@@ -72,6 +75,13 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
         )
     )
     texts = {name: F.when(F.col("well_formed"), F.get("fields", f"{name}_at")) for name in CAPTIONS}
+    reason = (
+        F.when(F.col("width").isNull(), "no_header")
+        .when(F.col("fields").isNull(), "stray_quote")
+        .when(~F.col("well_formed"), "wrong_width")
+        .when(F.col("accuracy").isNull(), "no_accuracy")
+    )
+    faults = [F.when(reason.isNotNull(), F.col("line")).alias("line"), reason.alias("reason")]
     return (
         attach(lines.where((F.col("line_no") > 1) & (F.col("line") != "")), headers, ["file_name"], "left")
         .where(~F.col("line").eqNullSafe(F.col("header")))
@@ -79,19 +89,29 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
         .withColumn("well_formed", F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False)))
         .withColumns(texts)
         .withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
-        .select("file_name", "line_no", "well_formed", *CAPTIONS)
+        .select("file_name", "line_no", "well_formed", *CAPTIONS, *(faults if with_faults else ()))
     )
 
 
-def read_results(spark: SparkSession, location: str) -> DataFrame:
+class Results(NamedTuple):
+    """Rows like ``run_results``. From sheets, also the lines that are ``set_aside``, each with a ``reason``."""
+
+    rows: DataFrame
+    set_aside: DataFrame | None = None
+
+
+def read_results(spark: SparkSession, location: str) -> Results:
     """Results from a Parquet table, or from CSV sheets, which are parsed once and stored.
 
-    ``run_id`` is null for sheets without a ``RunId`` column.
+    Apart from the stage and the accuracy, a column that the table or a sheet does not have is null.
     """
-    if is_table_path(location):
-        return spark.read.schema(SCHEMAS["run_results"]).parquet(location)
-    parsed = checkpoint(parse_result_lines(read_lines(spark, location)))
-    return parsed.where("well_formed").select(*CAPTIONS)
+    if (table := parquet_at(spark, location)) is not None:
+        return Results(as_table(table, "run_results", optional=CAPTIONS.keys() - {"stage", "accuracy"}))
+    parsed = checkpoint(parse_result_lines(read_lines(spark, location), with_faults=True))
+    return Results(
+        parsed.where("well_formed").select(*CAPTIONS),
+        parsed.dropna(subset="reason").select("file_name", "line_no", "line", "reason"),
+    )
 
 
 def write_results_csv(results: DataFrame, folder: str, mode: str = "errorifexists") -> None:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from graftwood.folders import is_file
+from graftwood.folders import first_data_file, is_file
 from graftwood.functions.trees import NODE_SCHEMA
 
+BATCH_BYTES = 4 * 2**30
+_PARQUET_MARK = b"PAR1"
+
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
 SCHEMAS = {
@@ -39,9 +45,24 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def is_table_path(location: str) -> bool:
-    """Whether a job's input names a Parquet table rather than text files."""
-    return location.rstrip("/").endswith(".parquet")
+def parquet_at(spark: SparkSession, location: str) -> DataFrame | None:
+    """The table at a location if its files begin like Parquet, whatever they are called. Subfolders belong to it."""
+    names, head = first_data_file(spark, location, len(_PARQUET_MARK)) or ([], b"")
+    if head != _PARQUET_MARK:
+        return None
+    is_partitioned = any("=" in name for name in names[:-1])
+    return spark.read.parquet(location, recursiveFileLookup=not is_partitioned)
+
+
+def as_table(rows: DataFrame, table: str, optional: Collection[str] = ()) -> DataFrame:
+    """The rows with the columns of one of the tables. An absent column is an error unless it is ``optional``."""
+    fields = StructType.fromDDL(SCHEMAS[table])
+    if missing := [name for name in fields.names if name not in (*rows.columns, *optional)]:
+        raise ValueError(f"A table like {table} needs the columns {', '.join(missing)}")
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(f"CAST({f.name if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+    )
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -49,12 +70,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """A table as a stream: each file that is added to its folder is new input."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A table as a stream: each file that is added to its folder is new input.
+
+    A backlog is worked off in batches of ``files_per_batch``, or else of ``batch_bytes`` and at least one file.
+    """
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**bound)
     path = table_path(data_dir, table)
     # A stream watches a folder or a pattern, so a lone file is named by a pattern that matches only it.
     return reader.parquet(table_path(data_dir, f"{{{table}}}") if is_file(spark, path) else path)

@@ -15,7 +15,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_an_experiment_runs_from_eleven_arguments(spark, tmp_path, capsys):
     lines = ["size,rate,label", *(f"{number % 9},{number},{int(number % 9 > 4)}" for number in range(200))]
     (tmp_path / "flows.csv").write_text("\n".join(lines))
-    command = f"run 2 3 2 gini 2 16 {tmp_path}/flows.csv {tmp_path}/out 1 all 70 --width 2 --strict".split()
+    command = f"run 2 3 2 gini 2 16 {tmp_path}/flows.csv {tmp_path}/out 1 all 70 --strict".split()
     main(command)
     assert "GENERATION-1" in capsys.readouterr().out
     assert {path.name for path in (tmp_path / "out").iterdir()} == {"model", "rejected", "report"}

@@ -1,18 +1,23 @@
 """Whole runs: what they return, what they write, and what they refuse."""
 
 import math
+import time
 from dataclasses import replace
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from graftwood.plans import experiments, sweep
+from graftwood.operators.experiment import train_trial
+from graftwood.operators.training import training_set
+from graftwood.plans import analysis, bookkeeping, cross_validation, experiments, sweep
 from graftwood.plans.preparation import prepare_labeled_csv
-from graftwood.settings import RunArguments
+from graftwood.settings import ForestSettings, RunArguments
+from graftwood.sources.inputs import FLOW_KEY, usable_flows
 from graftwood.sources.labeled_csv import InvalidLineError
 from graftwood.sources.tables import table_path
 from tests import brute_force
-from tests.support import assert_same_rows, load, rows_of, sql_result, text_of, write_text_files
+from tests.support import add_file, assert_same_rows, load, rows_of, sql_result, text_of, write_text_files
 
 EVOLVED_STAGES = ["BEST TREES SELECTION MODEL", *(f"GENERATION-{number}" for number in range(1, 16))]
 TIMES = ["train_seconds", "test_seconds"]
@@ -42,6 +47,8 @@ def test_an_experiment_from_the_table_and_from_csv_files(spark, small, tmp_path)
     assert stated(report, "Name") == [row.stage for row in rows]
     assert list(map(float, stated(report, "Accuracy"))) == [row.accuracy for row in rows]
     assert all(float(seconds) > 0 for seconds in stated(report, "TrainingTime") + stated(report, "TestingTime"))
+    assert len(set(stated(report, "TestingTime")[:4])) == 4 and len(set(stated(report, "TrainingTime")[2:])) == 17
+    assert "one fit" in stated(report, "Shared")[0]
     model = saved_model(tmp_path / "out/model")
     assert len(model) == 11 and max(tree.fitness for tree in model) == best[-1]
     lines = load(small, "flow_lines")
@@ -144,3 +151,99 @@ def test_a_sweep_checks_every_run_before_it_starts_any(spark, tiny, tmp_path):
         with pytest.raises(ValueError):
             sweep.sweep(spark, [sound, other], str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+def test_every_stage_of_a_sweep_beats_guessing_the_commonest_label(spark, medium):
+    share = brute_force.commonest_share(label for (label,) in rows_of(usable_flows(spark, medium).select("label")))
+    assert min(row.accuracy for row in sweep.experiment_sweep(spark, medium).collect()) > share + 0.05
+
+
+def test_forests_state_the_whole_time_of_their_shared_fit(spark, tiny):
+    with training_set(usable_flows(spark, tiny), FLOW_KEY) as training:
+        started = time.perf_counter()
+        trial = train_trial(training, ForestSettings(), num_forests=3)
+        assert trial.forest_seconds > 0.9 * (time.perf_counter() - started)
+
+
+@pytest.fixture
+def narrow_csv(tmp_path):
+    """A file of 78 features, which all tell the class."""
+    lines = [",".join([str(number % 9)] * 78 + [str(int(number % 9 > 4))]) for number in range(200)]
+    (tmp_path / "narrow.csv").write_text("\n".join([",".join(f"f{index}" for index in range(79)), *lines, "1,2"]))
+    return str(tmp_path / "narrow.csv")
+
+
+def test_a_failed_run_says_why_and_can_be_started_again(spark, narrow_csv, tmp_path):
+    arguments = RunArguments.suggested(narrow_csv, str(tmp_path / "out"), num_forests=1, generations=1)
+    with pytest.raises(ValueError, match="0 lines are valid and 201 are wrong_width"):
+        experiments.run(spark, arguments, width=80)
+    rows = experiments.run(spark, arguments, run_id=12, algo='a "series"').collect()
+    assert [(row.valid_rows, row.accuracy) for row in rows] == [(200, 1)] * 3
+    sheet = bookkeeping.reports_to_results(spark, str(tmp_path), reports=arguments.out_name)
+    assert_same_rows(
+        sheet.select("run_id", "algo", "training_split", "stage"), [(12, 'a "series"', 70.0, row.stage) for row in rows]
+    )
+
+
+def test_a_sweep_over_csv_reaches_the_charts_by_its_reports_and_by_its_table(spark, narrow_csv, tmp_path):
+    runs = [RunArguments.suggested(narrow_csv, f"run{n}", num_forests=n, generations=2) for n in (1, 2)]
+    results = sweep.sweep(spark, runs, str(tmp_path / "sweep"))
+    sheet = bookkeeping.reports_to_results(spark, "none", str(tmp_path / "out"), reports=str(tmp_path / "sweep/runs"))
+    assert_same_rows(sheet, results.select(*sheet.columns))
+    for location in ("out/sheet", "sweep/results"):
+        boxes = analysis.write_chart_tables(spark, str(tmp_path / location)).where("chart = 'by_stage'")
+        assert dict(rows_of(boxes.select("stage_label", "n"))) == {"RF1": 2, "RF2": 1, "BTSM": 2, "G1": 2, "G2": 2}
+    assert rows_of(pq.read_table(tmp_path / "sweep/rejected")) == [("narrow.csv", 202, "1,2", "wrong_width")]
+
+
+def test_repeated_runs_are_charted_and_a_restart_changes_nothing(spark, small, tmp_path):
+    rows = sweep.sweep_to_charts(spark, small, str(tmp_path)).collect()
+    labels = sql_result("labeled_points", small)["label"].to_pylist()
+    assert len({(row.run_id, row.stage_label) for row in rows}) == len(rows) == 108
+    for row in rows:
+        forests = 1 if row.run_id <= 3 else 3
+        assert (row.algo, row.num_forests, row.valid_rows) == (f"forests={forests}", forests, len(labels))
+        assert abs(row.test_rows - 0.3 * len(labels)) <= 2.5 * math.sqrt(len(labels)) + 1
+        assert row.accuracy > brute_force.commonest_share(labels) + 0.05
+        box = [other.accuracy for other in rows if (other.num_forests, other.stage_label) == (forests, row.stage_label)]
+        assert [row.q1, row.median, row.q3] == pytest.approx(np.quantile(box, [0.25, 0.5, 0.75]))
+    assert len({row.test_rows for row in rows}) > 3
+    (tmp_path / "runs/stray.txt").write_text("Name=GENERATION-1\nAccuracy=0.1\n")
+    assert_same_rows(sweep.sweep_to_charts(spark, small, str(tmp_path)), list(map(tuple, rows)))
+    assert pq.read_table(tmp_path / "set_aside")["reason"].to_pylist() == ["unknown_run"]
+
+
+def test_listed_trees_have_their_stated_fitness_and_withheld_lines_are_unused(spark, small, tmp_path):
+    rows = experiments.run_and_list_trees(spark, small, str(tmp_path / "out")).toArrow().to_pylist()
+    points = sql_result("labeled_points", small).to_pylist()
+    draws = [brute_force.draw(f"42:{point['file_name']}:{point['line_no']}") % 10_000 for point in points]
+    tested = [point for point, draw in zip(points, draws) if draw >= 7000]
+    assert {(row["train_rows"], row["test_rows"]) for row in rows} == {(sum(d < 3500 for d in draws), len(tested))}
+    trees = brute_force.trees_of(row | {"tree_no": (row["generation"], row["place"])} for row in rows)
+    fitness = {key: brute_force.fitness(nodes, tested) for key, nodes in trees.items()}
+    assert sorted(trees) == [(generation, place) for generation in (0, 15) for place in range(1, 12)]
+    assert all(row["fitness"] == fitness[row["generation"], row["place"]] for row in rows)
+    assert all(fitness[15, place] >= fitness[0, place] for place in range(1, 12))
+    assert fitness[15, 1] / len(tested) > brute_force.commonest_share(point["label"] for point in points) + 0.05
+    rules = [line for line in text_of(tmp_path / "out/report").splitlines() if line.startswith("Generation ")]
+    assert len(rules) == sum(row["feature"] is None for row in rows)
+    assert rules[0].startswith(f"Generation 0, tree 1, accuracy {fitness[0, 1] / len(tested)}: if f")
+
+
+def test_cross_validation_predicts_each_flow_without_its_label(spark, small, empty, tmp_path):
+    rows = cross_validation.cross_validate_evolution(spark, small, str(tmp_path / "out")).collect()
+    flows = brute_force.usable_flows(small)
+    folds = {flow["flow_id"]: brute_force.draw(f"42:{flow['flow_id']}") % 5 for flow in flows}
+    expected = [(flow["flow_id"], folds[flow["flow_id"]], flow["label"]) for flow in flows]
+    assert_same_rows([row[:3] for row in rows], expected)
+    share = brute_force.commonest_share(row.label for row in rows)
+    summary = {row["ensemble"]: row for row in pq.read_table(tmp_path / "out/summary").to_pylist()}
+    for name in cross_validation.ENSEMBLES:
+        by_fold = [np.mean([row[f"{name}_prediction"] == row.label for row in rows if row.fold == k]) for k in range(5)]
+        assert summary[name]["mean_accuracy"] == pytest.approx(np.mean(by_fold)) and np.mean(by_fold) > share + 0.08
+
+    relabeled = [flow | {"label": 1} if folds[flow["flow_id"]] == 2 else flow for flow in flows]
+    add_file(tmp_path, "labeled_flows", [tuple(flow.values()) for flow in relabeled])
+    again = cross_validation.cross_validate_evolution(spark, str(tmp_path)).where("fold = 2").drop("label")
+    assert_same_rows(again, [(*row[:2], *row[3:]) for row in rows if row.fold == 2])
+    assert cross_validation.cross_validate_evolution(spark, empty).collect() == []

@@ -112,6 +112,61 @@ def test_chart_tables_are_made_from_sheets_and_written_in_axis_order(spark, smal
     assert len(trend) == len(sql_result("accuracy_trend", small)) and order == sorted(order)
 
 
+def test_the_trend_is_written_in_order_under_the_plans_for_large_data(spark, tiny, tmp_path, large_scale_plans):
+    analysis.analyze_results(spark, tiny, str(tmp_path / "out"))
+    points = [(row["algo"] or "", row["point_no"]) for row in pq.read_table(tmp_path / "out/trend").to_pylist()]
+    assert len(points) == len(sql_result("accuracy_trend", tiny)) and points == sorted(points)
+
+
+def test_a_table_is_known_by_its_content_and_not_by_its_name(spark, tiny, tmp_path):
+    results = read_table(spark, tiny, "run_results")
+    results.write.partitionBy("num_forests").parquet(str(tmp_path / "results"))
+    write_results_csv(results, str(tmp_path / "sheets.parquet"))
+    for name in ("results", "sheets.parquet"):
+        assert_matches_sql(analysis.write_chart_tables(spark, str(tmp_path / name)), "analyze_results", tiny)
+    with pytest.raises(ValueError, match="needs the columns stage, accuracy"):
+        read_results(spark, f"{tiny}/pool_nodes.parquet")
+
+
+def test_lines_of_a_sheet_that_give_no_point_are_set_aside(spark, tmp_path):
+    # The faults are made up for the test.
+    lines = ["Name,Accuracy", "GENERATION-1,0.5", "GENERATION-1,0,5", 'GENERATION-1,0"5', "GENERATION-1,half"]
+    (tmp_path / "sheet.csv").write_text("\n".join(lines))
+    boxes = analysis.write_chart_tables(spark, str(tmp_path / "sheet.csv"), str(tmp_path / "out"))
+    assert {row.n for row in boxes.collect()} == {1}
+    reasons = enumerate(["wrong_width", "stray_quote", "no_accuracy"], 3)
+    expected = [("sheet.csv", line_no, lines[line_no - 1], reason) for line_no, reason in reasons]
+    assert_same_rows(pq.read_table(tmp_path / "out/set_aside"), expected)
+
+
+def test_a_flat_folder_of_reports_gives_all_its_rows(spark, tmp_path):
+    # The reports are made up for the test.
+    files = {
+        "first.txt": "Name=A\nAccuracy=0.1\nName=B\nAccuracy=0.2\n",
+        "second": "Name=A\nAccuracy=0.3\n",
+        "job-17.txt": "Name=A\nAccuracy=0.4\n",
+        "copied.txt": 'Run={"run_id": 5, "algo": "x", "num_trees": 3}\nName=A\nAccuracy=0.5\n',
+        "notes.txt": "to do\n",
+    }
+    folder = tmp_path / "reports"
+    folder.mkdir()
+    for name, text in files.items():
+        (folder / name).write_text(text)
+    options = {"reports": str(folder), "run_id_pattern": r"/job-([0-9]+)\."}
+    results = bookkeeping.reports_to_results(spark, str(tmp_path), str(tmp_path / "out"), **options)
+    rows = results.orderBy("accuracy").collect()
+    assert [row.accuracy for row in rows] == [0.1, 0.2, 0.3, 0.4, 0.5] and len({row.run_id for row in rows}) == 4
+    assert [(row.run_id, row.algo, row.num_trees) for row in rows[3:]] == [(17, None, None), (5, "x", 3)]
+
+    def names(set_aside):
+        return sorted((path.rpartition("/")[2], reason) for path, reason in rows_of(set_aside))
+
+    assert names(pq.read_table(tmp_path / "out/set_aside")) == [("notes.txt", "no_block")]
+    strict = read_reports(spark, str(folder), keep_unnamed=False)
+    assert [row.run_id for row in strict.rows.collect()] == [5]
+    assert [reason for _, reason in names(strict.set_aside)].count("unknown_run") == 3
+
+
 def test_written_reports_are_in_stage_order_and_read_back_exactly(spark, tmp_path):
     stages = ["RANDOM FOREST 2", "RANDOM FOREST 10", "BEST TREES SELECTION MODEL", "GENERATION-2", "GENERATION-10", "A"]
     pairs = [(0, 0)] * 4 + [(0, 1), (0, 3), (1, 1), (1, 1), (1, 0), (2, 1)]
@@ -132,7 +187,7 @@ def test_written_reports_are_in_stage_order_and_read_back_exactly(spark, tmp_pat
     metrics = evaluation.stage_metrics(spark, data_dir).drop("n", "n_classes")
     recovered = bookkeeping.reports_to_results(spark, data_dir, reports=f"{output_dir}/reports")
     assert sorted(rows_of(recovered.select(*metrics.columns))) == sorted(rows_of(metrics))
-    cells = printed_cells(blocks(read_reports(spark, f"{output_dir}/reports")).select("run_id", "stage", "block"))
+    cells = printed_cells(blocks(read_reports(spark, f"{output_dir}/reports").rows).select("run_id", "stage", "block"))
     assert_same_rows(cells, evaluation.confusion_matrix(spark, data_dir).where("n > 0 AND prediction != 3"))
 
     with pytest.raises(FileExistsError):
@@ -150,7 +205,7 @@ def test_a_folder_of_reports_gives_the_same_sheet_as_the_table(spark, awkward, t
     results = bookkeeping.reports_to_results(spark, awkward, str(tmp_path / "out"), reports=str(tmp_path / "reports"))
     assert_matches_sql(results, "reports_to_results", awkward)
 
-    read_back = read_results(spark, str(tmp_path / "out/sheet"))
+    read_back = read_results(spark, str(tmp_path / "out/sheet")).rows
     as_in_a_sheet = {"GENERATION-1\r": "GENERATION-1 ", "": None}
     assert_same_rows(read_back, results.select(*read_back.columns).replace(as_in_a_sheet))
     sheet = list(csv.DictReader(text_of(tmp_path / "out/sheet").splitlines()))

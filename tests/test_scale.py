@@ -1,6 +1,7 @@
 """The properties that large inputs depend on: pruned scans, few shuffles, and heavy keys spread over tasks."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,15 +9,27 @@ from pyspark.sql import functions as F
 
 from graftwood import limits
 from graftwood.cli import jobs
+from graftwood.folders import shared_folder
 from graftwood.operators.boxes import box_stats
+from graftwood.operators.examples import TEST, percent_draw, side, split_at
+from graftwood.operators.gene_pool import GenePool
 from graftwood.operators.lookups import attach
 from graftwood.operators.ranking import number_rows
 from graftwood.operators.small_tables import small_table
 from graftwood.operators.voting import classify
 from graftwood.plans import saved_ensembles, scoring
 from graftwood.sources.inputs import stored_pool
-from graftwood.sources.tables import stream_table
-from tests.support import add_file, assert_matches_sql, assert_same_rows, load, rows_of, session_settings
+from graftwood.sources.labeled_csv import LINE_KEY, parsed_csv
+from graftwood.sources.tables import read_table, stream_table
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    load,
+    rows_of,
+    session_settings,
+    write_text_files,
+)
 
 
 @pytest.fixture
@@ -128,9 +141,49 @@ def test_a_tree_too_large_for_any_task_is_walked_by_joins(spark, awkward, tmp_pa
         add_file(tmp_path, table, [row for row in rows_of(load(awkward, table)) if row[2] < 16])
     with session_settings(spark, {limits.MODEL_NODES.setting: 7}):
         assert_matches_sql(scoring.predict_tree(spark, str(tmp_path)), "predict_tree", tmp_path)
-        assert_matches_sql(saved_ensembles.saved_tree_fitness(spark, str(tmp_path)), "saved_tree_fitness", tmp_path)
-
-
-def test_a_stream_says_so_when_its_model_is_too_large_to_broadcast(spark, tiny):
-    with session_settings(spark, {limits.MODEL_NODES.setting: 100}), pytest.raises(ValueError, match="modelNodes"):
-        classify(stream_table(spark, tiny, "flow_feed"), stored_pool(spark, tiny), ["flow_id"])
+        for job in ("saved_tree_fitness", "evolve_saved_ensembles"):
+            assert_matches_sql(jobs()[job](spark, str(tmp_path)), job, tmp_path)
+
+
+@pytest.mark.parametrize("model_nodes", [7, 100])
+def test_a_stream_is_classified_by_a_model_too_large_to_broadcast(spark, awkward, tmp_path, model_nodes):
+    with session_settings(spark, {limits.MODEL_NODES.setting: model_nodes}):
+        model = stored_pool(spark, awkward)
+        stream = classify(stream_table(spark, awkward, "flow_feed"), model, ["flow_id"])
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    writer.start(str(tmp_path / "out")).awaitTermination()
+    expected = classify(read_table(spark, awkward, "flow_feed"), stored_pool(spark, awkward), ["flow_id"])
+    assert not model.is_broadcast
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
+
+
+def test_a_heavy_key_within_one_input_partition_is_spread(spark, large_scale_plans):
+    rows = spark.range(0, 8000, numPartitions=1).withColumn("key", (F.col("id") > 100).cast("int"))
+    assert largest_partition(attach(rows, small_table(spark, [(1, "one")], "key int, fact string"), ["key"])) < 2000
+
+
+def test_a_flow_that_every_run_holds_out_needs_no_hash_table(spark, tmp_path, large_scale_plans, plan_of):
+    add_file(tmp_path, "labeled_flows", [(7, None, None, [0.0] * 80, 3)])
+    add_file(tmp_path, "stage_predictions", [(run_id, "any", 7, 3, 3) for run_id in range(200)])
+    add_file(tmp_path, "saved_nodes", [(run_id, 0, 1, None, None, run_id % 14) for run_id in range(200)])
+    graded = saved_ensembles.saved_tree_fitness(spark, str(tmp_path)).select("run_id", "n_flows", "fitness")
+    assert_same_rows(graded, [(run_id, 1, int(run_id % 14 == 3)) for run_id in range(200)])
+    assert "ShuffledHashJoin" not in plan_of("saved_tree_fitness")
+
+
+def test_the_bound_on_a_pool_counts_trees_and_not_their_pieces(spark, tiny):
+    with session_settings(spark, {limits.MODEL_NODES.setting: 100}):
+        assert len(GenePool(read_table(spark, tiny, "pool_nodes"), max_trees=50).trees.roots) == 50
+
+
+def test_csv_is_stored_once_and_each_pass_reads_only_its_split(spark, tiny, tmp_path):
+    folder = write_text_files(load(tiny, "flow_lines"), tmp_path / "csv")
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*"))
+    with parsed_csv(spark, folder, 14, split=split_at(percent_draw(LINE_KEY), 70)) as parsed:
+        for path in shared.glob("examples-*/**/*.parquet"):
+            if path.parent.name != "split=test":
+                path.write_text("made up for the test: reading this file fails")
+        assert len(side(parsed.examples, TEST).collect()) == parsed.counts[TEST] > 0
+    left = [path for path in set(shared.rglob("*")) - before if path.is_file()]
+    assert sum(path.stat().st_size for path in left) < 5000

@@ -1,9 +1,12 @@
 """Streams give the batch answer however their input is cut, and resume after stops and failures."""
 
+from itertools import pairwise
+
 import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from graftwood import limits
 from graftwood.plans.resuming import IncompatibleStateError
 from graftwood.sources.inputs import stored_pool
 from graftwood.sources.tables import read_table, stream_table
@@ -11,7 +14,7 @@ from graftwood.streaming.learning import EvolvingClassifier, stream_evolve_and_c
 from graftwood.streaming.monitoring import ExampleLoader, LatestReports, StageMetrics, TreeFitness
 from graftwood.streaming.traffic import AttackAlerts, AttackWindows, DailyAccuracy
 from tests import brute_force
-from tests.support import add_file, assert_matches_sql, assert_same_rows, load, rows_of, sql_result
+from tests.support import add_file, assert_matches_sql, assert_same_rows, load, rows_of, session_settings, sql_result
 
 INPUTS = {
     "stream_labeled_csv": "flow_lines",
@@ -84,34 +87,51 @@ def test_a_job_that_keeps_running_sets_broken_flows_aside_once(spark, awkward, t
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_the_ensemble_evolves_on_all_tags_so_far_and_classifies_later_flows(spark, small, tmp_path):
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward, tmp_path):
+    job = ExampleLoader(spark, str(tmp_path))
+    result = job.drain(stream_table(spark, awkward, "flow_lines", batch_bytes=1))
+    assert job.examples.numbers() == [0, 1, 2]
+    assert_matches_sql(result, "stream_labeled_csv", awkward)
+
+
+@pytest.fixture(params=[limits.GRAFT_COUNTS.default, 0])
+def any_graft_counts(spark, request):
+    with session_settings(spark, {limits.GRAFT_COUNTS.setting: request.param}):
+        yield
+
+
+def test_the_ensemble_evolves_on_all_tags_so_far_and_classifies_later_flows(spark, small, tmp_path, any_graft_counts):
     nodes, classes = read_table(spark, small, "pool_nodes"), read_table(spark, small, "traffic_classes")
     feed, inbox = load(small, "flow_feed"), str(tmp_path / "inbox")
     labels = {row["flow_id"]: row["label"] for row in sql_result("prepare_labeled_csv", small).to_pylist()}
     population = [tree._replace(fitness=1) for tree in brute_force.graded_pool(small, [])]
-    generation, done, tagged, expected = None, 0, [], {}
+    generation, done, tagged, expected, founders = None, 0, [], {}, []
 
-    for first in range(0, len(feed), 500):
-        add_file(inbox, "flow_feed", feed.slice(first, 500))
+    # The first delivery is too small to tell good trees from bad ones.
+    for first, end in pairwise([0, 3, 500, len(feed)]):
+        add_file(inbox, "flow_feed", feed[first:end])
         stream = stream_table(spark, inbox, "flow_feed")
         if first == 500:
             fail_after_storing(EvolvingClassifier(nodes, classes, str(tmp_path)), stream)
         job = EvolvingClassifier(nodes, classes, str(tmp_path))
         job.drain(stream)
 
-        for flow in feed.slice(first, 500).to_pylist():
+        for flow in feed[first:end].to_pylist():
             flow_id, is_sound = flow["flow_id"], brute_force.is_sound(flow["features"])
             if flow_id not in expected:
                 expected[flow_id] = generation, brute_force.vote(population, flow["features"]) if is_sound else None
                 if is_sound and labels[flow_id] is not None:
                     tagged.append(flow | {"label": labels[flow_id]})
-        regraded = [tree._replace(fitness=brute_force.fitness(tree.nodes, tagged)) for tree in population]
-        population = brute_force.history(brute_force.ranked(regraded)[:11], tagged, 5, after=done)[-1].survivors
+        regraded = [tree._replace(fitness=brute_force.fitness(tree.nodes, tagged)) for tree in population if tree.born]
+        start = brute_force.ranked(regraded + brute_force.graded_pool(small, tagged))[:11]
+        population = brute_force.history(start, tagged, 5, after=done)[-1].survivors
+        founders.append({tree.tree_no for tree in start})
         generation = done = done + 5
         saved = brute_force.ranked(brute_force.model_of(job.newest_model().toArrow().to_pylist()))
         assert [tree[:3] for tree in saved] == [tree[:3] for tree in population]
 
     assert any(tree.born > 5 for tree in population)
+    assert brute_force.graded_pool(small, tagged)[0].tree_no in founders[1] - founders[0]
     classified = job.read().select("flow_id", "generation", "prediction")
     assert_same_rows(classified, [(flow_id, *answer) for flow_id, answer in expected.items()])
 
