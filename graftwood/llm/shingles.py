@@ -17,7 +17,9 @@ from graftwood.llm.batches import Columns, fields_of, lists_of, text_slices
 from graftwood.llm.blocks import Answers, stored_blocks
 from graftwood.llm.words import Words, utf8
 
-_TEXT_BYTES_PER_SHARD = 8 * 2**20
+# Most shingles are unique, so larger blocks would save no traffic and only take more memory.
+_BLOCK_BYTES = 4 * 2**20
+_TEXT_BYTES_PER_SHARD = 4 * 2**20
 # Shingles are counted under shortened hashes. A collision only makes a shingle look commoner, which loses no link.
 _KEYS_PER_SHARD = 2**28
 
@@ -36,7 +38,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> Iterator[DataFram
     """
     schema = pa.schema([*fields_of(docs, *docs.drop("text").columns), *_SETS])
     with ExitStack() as stack:
-        with stored_blocks(docs) as blocks:
+        with stored_blocks(docs, _BLOCK_BYTES) as blocks:
             n_shards = blocks.shards_for(blocks.n_bytes / _TEXT_BYTES_PER_SHARD)
             n_keys = n_shards * _KEYS_PER_SHARD
             described = blocks.with_totals(
