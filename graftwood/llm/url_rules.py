@@ -85,21 +85,20 @@ def judge_urls(
     """
     urls = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"))
     address = F.col("url")
-    tokens = urls.select(
+    # A null token fetches no rule and stands for the row itself. The partition keeps a flood of equal rows apart.
+    tokens = urls.withColumn("partition", F.spark_partition_id()).select(
         "*",
         F.concat(host_of(address), path_of(address)).alias("site"),
-        F.explode(F.array_append(_tokens(address), _EVERY_URL)).alias("token"),
+        F.explode(F.concat(_tokens(address), F.array(F.lit(_EVERY_URL), F.lit(None)))).alias("token"),
     )
+    is_row = F.col("token").isNull()
     fits = F.regexp_like(F.when(F.col("is_site"), F.col("site")).otherwise(address), F.col("regex"))
     precedence = F.struct("is_site", F.length("rule"), F.col("action") == BLOCK, "rule", "action")
     return (
         attach(tokens, index_rules(rules, urls), ["token"], "left")
-        .select("page_id", "url", F.when(fits, precedence).alias("match"))
-        .where(F.col("match").isNotNull())
-        .select("page_id", "url", "match", F.lit(0).alias("rows"))
-        .unionByName(urls.withColumn("rows", F.lit(1)), allowMissingColumns=True)
-        .groupBy("page_id", "url")
-        .agg(F.max("match").alias("match"), F.sum("rows").alias("rows"))
+        .where(is_row | F.col("regex").isNotNull() & fits)
+        .groupBy("page_id", "url", "partition")
+        .agg(F.max(F.when(~is_row, precedence)).alias("match"), F.count_if(is_row).alias("rows"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
         .select(
             F.col("page_id").alias(page_id),
