@@ -21,7 +21,7 @@ from graftwood.llm.main_text import extract_main_text
 from graftwood.llm.personal_data import find_personal_data
 from graftwood.llm.quality_classifier import fit_quality_classifier, score_quality
 from graftwood.llm.quality_rules import apply_quality_rules
-from graftwood.llm.sentence_pieces import decode_pieces, encode_pieces, load_vocabulary
+from graftwood.llm.sentence_pieces import encode_pieces, load_vocabulary
 from graftwood.llm.text_statistics import COUNTS
 from graftwood.llm.url_rules import ALLOW, BLOCK, judge_urls, pattern_rules, site_rules
 from graftwood.llm.warc import read_archives, write_archives
@@ -97,14 +97,9 @@ def piece_encodings(spark: SparkSession, data_dir: str, model_file: str | None =
 def encode_and_verify(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """The rows of :func:`piece_encodings`. By default the model is ``PIECE_MODEL`` in the folder $TOKENIZER_DIR."""
     vocabulary = load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    return decode_pieces(encode_pieces(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        "n_fallback",
-        "log_score",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = encode_pieces(docs.select("doc_id", "text"), vocabulary, verify=True)
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "n_fallback", "log_score", "round_trip")
 
 
 def archived_captures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

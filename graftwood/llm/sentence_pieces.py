@@ -24,6 +24,7 @@ _SPACE = ord(" ")
 _DECODED_AT_ONCE = 2**18
 
 _ENCODED = pa.schema({"token_ids": pa.list_(pa.int32()), "n_fallback": pa.int64(), "log_score": pa.float64()})
+_VERIFIED = _ENCODED.append(pa.field("round_trip", pa.bool_()))
 _DECODED = pa.schema({"decoded": pa.string()})
 
 
@@ -144,13 +145,21 @@ def load_vocabulary(model_file: str) -> PieceVocabulary:
     return PieceVocabulary(pieces, scores)
 
 
-def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, text: str = "text", verify: bool = False) -> DataFrame:
     """Add ``token_ids``, their ``log_score``, and ``n_fallback``, the number of them that are single bytes.
 
-    Nothing is normalized, so decoding gives back the very text. A null or empty text has no tokens. Of two
-    segmentations that score the same, the one with the longer last piece wins.
+    Nothing is normalized, so decoding gives back the very text; with ``verify``, the same task decodes the ids and
+    reports that as ``round_trip``. A null or empty text has no tokens. Of two segmentations that score the same, the
+    one with the longer last piece wins.
     """
-    return add_columns(docs, lambda texts: vocabulary.encode(utf8(texts)), _ENCODED, text)
+
+    def encode(texts: pa.Array) -> Columns:
+        originals = utf8(texts)
+        encoded = vocabulary.encode(originals)
+        decoded = vocabulary.decode(encoded["token_ids"]) if verify else []
+        return encoded | {"round_trip": [again.encode() == original for again, original in zip(decoded, originals)]}
+
+    return add_columns(docs, encode, _VERIFIED if verify else _ENCODED, text)
 
 
 def decode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, token_ids: str = "token_ids") -> DataFrame:

@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 
 from graftwood.llm.double_array import DoubleArrayTrie
 from graftwood.llm.jobs import PIECE_MODEL, piece_encodings
-from graftwood.llm.sentence_pieces import PieceVocabulary, load_vocabulary
+from graftwood.llm.sentence_pieces import PieceVocabulary, decode_pieces, encode_pieces, load_vocabulary
 from tests.llm import brute_force
-from tests.llm.corpora import read_rows
+from tests.llm.corpora import ODD_TEXTS, documents, read_rows
 
 BYTES = [f"<0x{byte:02X}>" for byte in range(256)]
 
@@ -36,6 +36,12 @@ def test_every_document_survives_the_round_trip(spark, corpus, model_file):
     assert sorted(decoded) == sorted((str(doc["doc_id"]), doc["text"] or "") for doc in docs)
 
 
+def test_stored_ids_are_decoded_by_a_job_of_their_own(spark, vocabulary, tmp_path):
+    encode_pieces(documents(spark, ODD_TEXTS), vocabulary).drop("text").write.parquet(str(tmp_path / "ids"))
+    decoded = decode_pieces(spark.read.parquet(str(tmp_path / "ids")), vocabulary).select("doc_id", "decoded")
+    assert [row.decoded for row in sorted(decoded.collect())] == [text or "" for text in ODD_TEXTS]
+
+
 def test_real_texts_get_the_best_score(tiny, vocabulary, model_file):
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
     scores = {library.id_to_piece(n).replace("▁", " ").encode(): vocabulary.scores[n] for n in range(259, 32_000)}
@@ -54,7 +60,8 @@ def test_any_vocabulary_gets_the_best_score_and_round_trips(pieces, texts):
     own = PieceVocabulary([*BYTES, *pieces], [0] * 256 + list(pieces.values()))
     encoded = own.encode([text.encode() for text in texts])
     scores = {piece.replace("▁", " ").encode(): score for piece, score in pieces.items()}
-    expected = [brute_force.best_segmentation(f" {text}".encode() * bool(text), scores, own.scores[0]) for text in texts]
+    spaced = [f" {text}".encode() if text else b"" for text in texts]
+    expected = [brute_force.best_segmentation(data, scores, own.scores[0]) for data in spaced]
     assert [own.scores[ids].sum() for ids in encoded["token_ids"].to_pylist()] == pytest.approx(expected)
     assert own.decode(encoded["token_ids"]) == texts
 
