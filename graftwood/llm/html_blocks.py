@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 # Elements by what they do to the flow of text. Any other element is inline.
 _CONTAINERS = frozenset(
@@ -57,7 +58,7 @@ OUTSIDE, IN_MAIN, IN_ARTICLE = range(3)
 
 
 @dataclass(slots=True)
-class Element:
+class _Element:
     """An open element, with what it inherits from those around it."""
 
     name: str = "body"
@@ -71,12 +72,15 @@ class Element:
     in_code: bool = False
 
 
-@dataclass(slots=True)
-class Block:
+class Block(NamedTuple):
+    """A block's text and ``tag``, the number of its container, its scope, and whether it is mostly links."""
+
     text: str
-    element: Element
+    tag: str
+    container: int
+    scope: int
     is_links: bool
-    is_furniture: bool = False
+    is_furniture: bool
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -100,11 +104,10 @@ def blocks_of(page: str) -> list[Block]:
 
 class _Reader:
     def __init__(self):
-        self._open, self._n_open = [Element(name="")], Counter()
-        self._blocks: list[Block] = []
+        self._open, self._n_open = [_Element(name="")], Counter()
+        self._texts: list[tuple[str, _Element, bool]] = []
         self._pieces: list[str] = []
         self._link_chars = 0
-        self._furniture_around: dict[int, int] = {}
 
     def add_text(self, text: str) -> None:
         self._pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
@@ -124,10 +127,9 @@ class _Reader:
         role, is_furniture = _read_marks(name, attributes, outer)
         if is_furniture:
             self._end_block()
-            self._furniture_around[number] = outer.furniture
         self._n_open[name] += 1
         self._open.append(
-            Element(
+            _Element(
                 name,
                 name if is_block else outer.block,
                 number if name in _CONTAINERS else outer.container,
@@ -153,14 +155,15 @@ class _Reader:
         """Mark the furniture, but not where a marked element wraps the page: its title and most of its text."""
         self._end_block()
         chars, titled = Counter(), set()
-        for block in self._blocks:
-            chars[block.element.furniture] += len(block.text)
-            if block.element.block == "h1":
-                titled.add(block.element.furniture)
-        wrappers = {0} | {number for number in titled if chars[number] > 4 * chars[0]}
-        for block in self._blocks:
-            block.is_furniture = block.element.furniture not in wrappers
-        return self._blocks
+        for text, element, _ in self._texts:
+            chars[element.furniture] += len(text)
+            if element.block == "h1":
+                titled.add(element.furniture)
+        wrappers = {0} | {number for number in titled if chars[number] > max(chars.total() / 2, 4 * chars[0])}
+        return [
+            Block(text, element.block, element.container, element.scope, is_links, element.furniture not in wrappers)
+            for text, element, is_links in self._texts
+        ]
 
     def _close_implied(self, name: str) -> None:
         while (block := self._open[-1].block) == "p" or block in _CLOSED_BY_SIBLING.get(name, ()):
@@ -169,11 +172,11 @@ class _Reader:
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._blocks.append(Block(text, self._open[-1], 2 * self._link_chars > len(text)))
+                self._texts.append((text, self._open[-1], 2 * self._link_chars > len(text)))
             self._pieces, self._link_chars = [], 0
 
 
-def _read_marks(name: str, attributes: str, outer: Element) -> tuple[str, bool]:
+def _read_marks(name: str, attributes: str, outer: _Element) -> tuple[str, bool]:
     """An element's role, by default its name, and whether it is marked as furniture or hidden."""
     # Within an article, a header holds the article's own title.
     excused = {"header"} if outer.scope else set()

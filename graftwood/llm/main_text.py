@@ -3,6 +3,9 @@
 The pages of a host become one stream of tags and words. Its suffix array shows the long substrings that distinct
 pages share, and so how widely each block of text is repeated. Repeated parts are boilerplate and unique runs stay.
 
+A large host is dealt into shards. Boilerplate is on two pages per shard at least, so some shard's suffix array must
+show it. What the shards show is then counted in all of them, and every page is judged by exact counts over its host.
+
 Repetition cannot tell that a reader's comment or a rotating advert is not the article, nor that a story which a host
 prints twice still is. Where a page's markup says so, that corrects the verdict.
 """
@@ -10,163 +13,223 @@ prints twice still is. Where a page's markup says so, that corrects the verdict.
 from __future__ import annotations
 
 import math
+import pickle
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
-from statistics import median
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from graftwood.llm.arrays import distinct, owners_of
-from graftwood.llm.batches import batch_of, fields_of
+from graftwood.folders import checkpoint
+from graftwood.llm.batches import Columns, fields_of, map_batches, map_groups, table_of, text_slices
 from graftwood.llm.html_blocks import IN_ARTICLE, IN_MAIN, OUTSIDE, Block, blocks_of
-from graftwood.llm.suffix_array import SuffixArray
+from graftwood.llm.repeats import Repeats, TokenStream
 from graftwood.llm.url_rules import host_of
-from graftwood.llm.words import Words, utf8
+from graftwood.llm.words import utf8
 from graftwood.operators.lookups import attach
 
 _PAGE_BYTES = 256
+_PARSED_AT_ONCE = 8 * 2**20
 # A block of so many characters is long enough to show how often the page's own text is repeated.
 _PROSE_CHARS = 60
 
+_SHARD = ["host", "shard"]
+_PLACE = [*_SHARD, "n_shards", "host_pages"]
+_PACKS = pa.schema([*((name, pa.int64()) for name in _PLACE), ("pages", pa.binary())])
+_COUNTS = pa.schema([(name, pa.int64()) for name in ("host", "n_shards", "least", *Repeats._fields)])
+
 
 @dataclass(frozen=True)
 class Extraction:
     # The shortest repeat that counts, in tags and words.
     repeat_tokens: int = 6
-    # A part of a page is boilerplate if all of it is repeated, on two pages and this share of them at least.
+    # A repeat counts if it is on this share of its host's pages, and on two for every shard_bytes of its html.
     boilerplate_share: float = 0.005
+    shard_bytes: int = 2 * 2**20
     # Even amid unique text, a block is template if it is on so many pages and this share of them.
     template_pages: int = 4
     template_share: float = 0.8
-    # A larger host is dealt at random into shards of this much html, each with its own suffix array.
-    shard_bytes: int = 4 * 2**20
 
 
 def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) -> DataFrame:
     """For every ``page_id``, ``url`` and ``html``: the id, the URL, the article's ``text`` and its ``n_chars``.
 
-    Blocks are joined in page order by one space. ``n_boilerplate_chars`` is the text that went for being repeated, and
+    Blocks are joined in page order by one space. ``n_boilerplate_chars`` is the repeated text that went, and
     ``n_furniture_chars`` what went for its markup alone. Null html gives an empty text. Pages without a host share one.
     Pages with equal html count as one page, so copies keep their text. Null ids and repeated rows come back as they
     came, and other columns are ignored.
     """
-    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    size = F.sum(F.zeroifnull(F.octet_length("html")) + _PAGE_BYTES)
-    large_hosts = rows.groupBy("host").agg(F.ceil(size / settings.shard_bytes).alias("shards")).where("shards > 1")
-    shard = F.zeroifnull(F.pmod(F.xxhash64("page_id", "url", "html"), F.col("shards")))
-    counts = (("n_boilerplate_chars", pa.int64()), ("n_furniture_chars", pa.int64()), ("rows", pa.int64()))
-    schema = pa.schema([*fields_of(rows, "page_id", "url"), ("text", pa.string()), *counts])
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
-        for batch in batches:
-            seen.update(zip(batch["page_id"].to_pylist(), batch["url"].to_pylist(), utf8(batch["html"])))
-        sources = list({source: None for _, _, source in seen})
-        articles = dict(zip(sources, _articles(sources, settings), strict=True))
-        results = [(page_id, url, *articles[source], times) for (page_id, url, source), times in seen.items()]
-        yield batch_of(schema, dict(zip(schema.names, zip(*results), strict=True)))
-
+    # Pages are parsed where they are read. Only their text is shuffled, once, and all three passes read that shuffle.
+    packs = map_batches(_placed(pages, settings.shard_bytes), _parse, _PACKS)
+
+    def in_all_shards(wanted: DataFrame, compute: Callable[[_Shard, Repeats], Columns], schema: pa.Schema) -> DataFrame:
+        def meet(own: pa.Table, repeats: pa.Table) -> pa.Table:
+            given = Repeats(*(np.asarray(repeats[name], np.int64) for name in Repeats._fields))
+            return table_of(schema, compute(_Shard(own, settings), given)) if len(own) else schema.empty_table()
+
+        shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
+        sent = wanted.select(F.col("host").alias("of_host"), shard, *Repeats._fields).groupBy("of_host", "shard")
+        return packs.groupBy(*_SHARD).cogroup(sent).applyInArrow(meet, from_arrow_schema(schema))
+
+    def summed(counts: DataFrame) -> DataFrame:
+        groups = counts.groupBy("host", "substring", "n_shards", "least")
+        return groups.agg(F.sum("n_pages").alias("n_pages"), F.count("*").alias("n_reports"))
+
+    shown = summed(map_groups(packs, _SHARD, lambda own: _Shard(own, settings).own_repeats(), _COUNTS))
+    # A shard that does not report a substring has it on one page at most.
+    candidates = shown.where("n_pages + n_shards - n_reports >= least")
+    boilerplate = summed(in_all_shards(candidates, _Shard.count, _COUNTS)).where("n_pages >= least")
+    sizes = [(name, pa.int64()) for name in ("n_boilerplate_chars", "n_furniture_chars", "rows")]
+    schema = pa.schema([*fields_of(pages, "page_id", "url"), ("text", pa.string()), *sizes])
     return (
-        attach(rows, large_hosts, ["host"], "left")
-        .withColumn("shard", shard)
-        .groupBy("host", "shard")
-        .applyInArrow(extract, from_arrow_schema(schema))
+        in_all_shards(boilerplate, _Shard.articles, schema)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
         .withColumn("n_chars", F.length("text").cast("bigint"))
         .select("page_id", "url", "text", "n_chars", "n_boilerplate_chars", "n_furniture_chars")
     )
 
 
-def block_spreads(pages: list[list[Block]], repeat_tokens: int) -> np.ndarray:
-    """For each block of each page, the most pages that share repeats which cover over half of its words."""
-    stream = [f"<{block.element.block}> {block.text} </>".encode() for page in pages for block in page]
-    words = Words(stream)
-    block = words.owners()
-    page = owners_of(np.array([len(page) for page in pages], int))[block]
-    index = SuffixArray(words.hashes(), repeat_tokens)
-    starts = index.repeated[page[index.repeated] == page[index.repeated + repeat_tokens - 1]]
-    substring = index.rank[starts]
-    n_pages = np.bincount(distinct(substring * len(pages) + page[starts]) // len(pages))
-    from_here = np.ones(len(words), np.int64)
-    from_here[starts] = n_pages[substring]
-    spread = from_here.copy()
-    for step in range(1, repeat_tokens):
-        np.maximum(spread[step:], from_here[:-step], out=spread[step:])
-    # The two tags of a block sort first, and the lower median of its words follows at a known place.
-    spread[words.offsets[:-1]] = spread[words.offsets[1:] - 1] = 0
-    ordered = np.sort(block * (len(pages) + 1) + spread)
-    return ordered[words.offsets[:-1] + 2 + (words.counts - 3) // 2] % (len(pages) + 1)
-
-
-def _articles(sources: list[bytes], settings: Extraction) -> Iterator[tuple[str, int, int]]:
-    parsed = [blocks_of(source.decode(errors="replace")) for source in sources]
-    spreads = iter(block_spreads(parsed, settings.repeat_tokens).tolist())
-    pages = [_Page.of(blocks, list(islice(spreads, len(blocks)))) for blocks in parsed]
-    least_boilerplate = max(2, math.ceil(settings.boilerplate_share * len(pages)))
-    least_template = max(settings.template_pages, math.ceil(settings.template_share * len(pages)))
-    # If most pages have no text of their own, they are copies of one story and not fillings of one template.
-    has_template = median(page.own_spread for page in pages) < least_template
-    for page in pages:
-        above_own = page.own_spread + 1
-        template = least_template if has_template else max(least_template, above_own)
-        stays, dropped = _unique_runs(page, max(least_boilerplate, above_own), template), Counter()
-        for number, block in enumerate(page.blocks):
-            if number not in stays:
-                dropped[page.spreads[number] >= least_boilerplate] += len(block.text)
-        yield " ".join(page.blocks[number].text for number in sorted(stays)), dropped[True], dropped[False]
-
-
-class _Page(NamedTuple):
-    """Blocks and their spreads, those that the markup leaves, and the spread of the least repeated prose among them."""
-
-    blocks: list[Block]
-    spreads: list[int]
-    candidates: list[int]
-    own_spread: int
-
-    @classmethod
-    def of(cls, blocks: list[Block], spreads: list[int]) -> _Page:
-        candidates = _not_furniture(blocks, spreads)
-        prose = [number for number in candidates if len(blocks[number].text) >= _PROSE_CHARS] or candidates
-        return cls(blocks, spreads, candidates, min((spreads[number] for number in prose), default=1))
-
-
-def _unique_runs(page: _Page, least_boilerplate: int, least_template: int) -> set[int]:
-    """The numbers of the blocks that are not boilerplate, and of their neighbours that are not template.
+def _placed(pages: DataFrame, shard_bytes: int) -> DataFrame:
+    """Each page with its shard, its host's size if that has several, and whether it ``counts`` among equal ones."""
+    rows = pages.select(
+        "page_id",
+        "url",
+        "html",
+        F.xxhash64(host_of(F.col("url"))).alias("host"),
+        F.xxhash64("html").alias("content"),
+        F.xxhash64("page_id", "url", "html").alias("row"),
+    )
+    size = F.sum(F.zeroifnull(F.octet_length("html")) + _PAGE_BYTES).alias("size")
+    contents = checkpoint(
+        rows.groupBy("host", "content").agg(size, F.min("row").alias("first"), F.count("*").alias("copies"))
+    )
+    large_hosts = (
+        contents.groupBy("host")
+        .agg(F.ceil(F.sum("size") / shard_bytes).alias("n_shards"), F.count("*").alias("host_pages"))
+        .where("n_shards > 1")
+    )
+    copied = contents.where("copies > 1").select("host", "content", "first")
+    return (
+        attach(attach(rows, copied, ["host", "content"], "left"), large_hosts, ["host"], "left")
+        .fillna({"n_shards": 1})
+        .withColumns({"shard": F.pmod("row", "n_shards"), "counts": F.coalesce("first", "row") == F.col("row")})
+        .drop("first", "row")
+    )
+
+
+def _parse(batch: pa.RecordBatch) -> Iterator[Columns]:
+    for part in text_slices(batch["html"], _PARSED_AT_ONCE):
+        shards = defaultdict(dict)
+        for page, source in zip(batch[part].drop_columns("html").to_pylist(), utf8(batch["html"][part]), strict=True):
+            parsed = shards[tuple(page[name] for name in _PLACE)]
+            key = page["page_id"], page["url"], page["content"], page["counts"]
+            if key not in parsed:
+                parsed[key] = [0, list(map(tuple, blocks_of(source.decode(errors="replace"))))]
+            parsed[key][0] += 1
+        packed = [zstandard.compress(pickle.dumps(parsed), 1) for parsed in shards.values()]
+        yield dict(zip(_PLACE, zip(*shards), strict=True)) | {"pages": packed}
+
+
+class _Shard:
+    """Some pages of one host. Only a host of several shards has anything to report to the others."""
+
+    def __init__(self, packs: pa.Table, settings: Extraction):
+        self._packs, self._settings = packs["pages"], settings
+        self._host, _, self._n_shards, self._host_pages = (packs[name][0].as_py() for name in _PLACE)
+
+    def own_repeats(self) -> Columns:
+        if self._n_shards == 1:
+            return dict.fromkeys(_COUNTS.names, [])
+        return self._report(self._counted_stream(self._pages()).repeats())
+
+    def count(self, candidates: Repeats) -> Columns:
+        if not len(candidates.substring):
+            return dict.fromkeys(_COUNTS.names, [])
+        return self._report(self._counted_stream(self._pages()).count(candidates.substring))
+
+    def articles(self, boilerplate: Repeats) -> Columns:
+        pages, settings = self._pages(), self._settings
+        host_pages = self._host_pages or sum(counts for *_, counts in pages)
+        if self._n_shards == 1:
+            boilerplate = self._counted_stream(pages).repeats().on_at_least(self._least_pages(host_pages))
+        stream = TokenStream([blocks for _, blocks in pages.values()], settings.repeat_tokens)
+        spreads = iter(stream.spreads(boilerplate).tolist())
+        least_template = max(settings.template_pages, math.ceil(settings.template_share * host_pages))
+        rows = [
+            (page_id, url, *_article(blocks, list(islice(spreads, len(blocks))), least_template), times)
+            for (page_id, url, *_), (times, blocks) in pages.items()
+        ]
+        return dict(zip(("page_id", "url", "text", "n_boilerplate_chars", "n_furniture_chars", "rows"), zip(*rows)))
+
+    def _pages(self) -> dict[tuple, list]:
+        """By id, URL, hash of the html and whether it counts: how often the row came, and its blocks."""
+        pages = {}
+        for pack in self._packs:
+            for key, (times, blocks) in pickle.loads(zstandard.decompress(pack.as_buffer())).items():
+                pages.setdefault(key, [0, list(map(Block._make, blocks))])[0] += times
+        return pages
+
+    def _counted_stream(self, pages: dict[tuple, list]) -> TokenStream:
+        counted = [blocks for (*_, counts), (_, blocks) in pages.items() if counts]
+        return TokenStream(counted, self._settings.repeat_tokens)
+
+    def _least_pages(self, host_pages: int) -> int:
+        return max(2 * self._n_shards, math.ceil(self._settings.boilerplate_share * host_pages))
+
+    def _report(self, repeats: Repeats) -> Columns:
+        host = {"host": self._host, "n_shards": self._n_shards, "least": self._least_pages(self._host_pages)}
+        return {name: np.full(len(repeats.substring), value) for name, value in host.items()} | repeats._asdict()
+
+
+def _article(blocks: list[Block], spreads: list[int], least_template: int) -> tuple[str, int, int]:
+    """The text that stays, and the characters of the repeated and of the other blocks that go."""
+    stays, dropped = _unique_runs(blocks, spreads, least_template), Counter()
+    for number, block in enumerate(blocks):
+        if number not in stays:
+            dropped[spreads[number] > 1] += len(block.text)
+    return " ".join(blocks[number].text for number in sorted(stays)), dropped[True], dropped[False]
+
+
+def _unique_runs(blocks: list[Block], spreads: list[int], least_template: int) -> set[int]:
+    """The numbers of the blocks that are no more widely repeated than the page's own prose, and their neighbours.
 
     Blocks of one container stay or go together, so that an article keeps a sentence that a few others have too.
+    If even the page's own prose is on most pages, it is template, unless it is declared as the article or stands alone.
     """
-    blocks, spreads, candidates, _ = page
-    parts = defaultdict(list)
+    candidates = _not_furniture(blocks, spreads)
+    prose = [number for number in candidates if len(blocks[number].text) >= _PROSE_CHARS] or candidates
+    own_spread = min((spreads[number] for number in prose), default=1)
+    stands_alone = len({blocks[number].container for number in candidates}) == 1
+    parts, stays = defaultdict(list), set()
     for number in candidates:
-        parts[blocks[number].element.container or -number].append(number)
-    stays = set()
+        parts[blocks[number].container or -number].append(number)
     for members in parts.values():
-        is_declared = blocks[members[0]].element.scope == IN_ARTICLE
-        rarest = min((spreads[number] for number in members if not blocks[number].is_links), default=np.inf)
-        if is_declared or rarest < least_boilerplate:
-            stays.update(number for number in members if spreads[number] < least_template)
+        scope = blocks[members[0]].scope
+        rarest = min((spreads[number] for number in members if not blocks[number].is_links), default=math.inf)
+        if scope == IN_ARTICLE or rarest <= own_spread:
+            template = max(least_template, own_spread + 1) if stands_alone or scope != OUTSIDE else least_template
+            stays.update(number for number in members if spreads[number] < template)
     return stays
 
 
 def _not_furniture(blocks: list[Block], spreads: list[int]) -> list[int]:
     """The blocks that the markup leaves: unmarked ones, within the declared article if there is one of substance."""
-    unmarked = [number for number, block in enumerate(blocks) if not block.is_furniture]
+    unmarked = {number: block for number, block in enumerate(blocks) if not block.is_furniture and not _is_menu(block)}
     substance = Counter()
-    for number in unmarked:
-        substance[blocks[number].element.scope] += len(blocks[number].text) / spreads[number]
-    has_title = {blocks[number].element.scope for number in unmarked if blocks[number].element.block == "h1"}
-    declared = has_title | {scope for scope, chars in substance.items() if 4 * chars > substance.total()}
+    for number, block in unmarked.items():
+        substance[block.scope] += len(block.text) / spreads[number]
+    declared = {block.scope for block in unmarked.values() if block.tag == "h1"}
+    declared |= {scope for scope, chars in substance.items() if 4 * chars > substance.total()}
     scope = max(declared, default=OUTSIDE)
-    return [
-        number
-        for number in unmarked
-        if blocks[number].element.scope >= (min(scope, IN_MAIN) if blocks[number].element.block == "h1" else scope)
-    ]
+    needed = {"h1": min(scope, IN_MAIN)}
+    return [number for number, block in unmarked.items() if block.scope >= needed.get(block.tag, scope)]
+
+
+def _is_menu(block: Block) -> bool:
+    return block.is_links and block.tag in ("li", "td") and block.scope != IN_ARTICLE

@@ -8,7 +8,8 @@ import pytest
 
 from graftwood.llm.html_blocks import blocks_of
 from graftwood.llm.jobs import page_texts
-from graftwood.llm.main_text import Extraction, block_spreads, extract_main_text
+from graftwood.llm.main_text import Extraction, extract_main_text
+from graftwood.llm.repeats import TokenStream
 from tests.llm import brute_force
 from tests.llm.corpora import LONG_TEXT, ODD_PAGES, frame, prose, read_rows
 from tests.support import assert_same_rows, rows_of
@@ -52,6 +53,15 @@ def test_repetition_alone_finds_the_boilerplate(spark, large_scale_plans, shard_
     assert extracted(spark, pages, settings=Extraction(shard_bytes=shard_bytes)) == articles
 
 
+@pytest.mark.parametrize("shard_bytes", [2**22, 2**14])
+def test_repeats_are_counted_exactly_over_all_shards_of_a_host(spark, shard_bytes):
+    """A tenth of the pages is the limit: ten pages have the notice, and nine the menu."""
+    extras = [NOTICE] * 10 + [MENU] * 9 + [""] * 81
+    pages = [f"<div>{prose(n, 30)}</div><div>{extra}</div>" for n, extra in enumerate(extras)]
+    expected = [f"{prose(n, 30)} {extra.removesuffix(NOTICE)}".strip() for n, extra in enumerate(extras)]
+    assert extracted(spark, pages, settings=Extraction(boilerplate_share=0.1, shard_bytes=shard_bytes)) == expected
+
+
 def test_other_hosts_prove_nothing(spark):
     texts = extracted(spark, [unmarked_page(prose(n, 40)) for n in range(5)], [f"host{n}" for n in range(5)])
     assert texts == [f"{MENU} {prose(n, 40)} {SHARE} {NOTICE}" for n in range(5)]
@@ -87,6 +97,11 @@ def test_markup_removes_what_is_never_repeated(spark):
     assert extracted(spark, [page]) == [expected]
 
 
+def test_a_list_of_links_beside_the_text_is_a_menu(spark):
+    page = "<div><ul><li><a>Home</a><li><a>News</a></ul><p>Text<ul><li>A point with <a>a link</a></ul></div>"
+    assert extracted(spark, [page]) == ["Text A point with a link"]
+
+
 def test_a_form_around_the_whole_page_is_no_furniture(spark):
     assert extracted(spark, ["<form><nav>Home</nav><h1>Title</h1><p>Text</form>"]) == ["Title Text"]
 
@@ -104,4 +119,5 @@ def test_spreads_match_brute_force():
             spreads = sorted(max(counts[max(at - 4, 0) : at + 1], default=1) for at in range(start, start + size))
             expected.append(spreads[(size - 1) // 2])
             start += size + 2
-    assert block_spreads(pages, 5).tolist() == expected
+    stream = TokenStream(pages, 5)
+    assert stream.spreads(stream.repeats()).tolist() == expected
