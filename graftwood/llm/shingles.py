@@ -87,15 +87,15 @@ def _describe(block: pa.Table, frequencies_of: Answers, width: int, percent: int
     shingles, sizes = _distinct_shingles(block["text"], width)
     keys, number = numbered(_keys(shingles, n_keys))
     frequencies, offsets = frequencies_of(keys)[number], offsets_of(sizes)
-    n_shared = sums(frequencies > 1, offsets)
-    n_shared[n_shared < least_overlap(sizes, percent)] = 0
+    n_shared, needed = sums(frequencies > 1, offsets), least_overlap(sizes, percent)
+    n_shared[n_shared < needed] = 0
     digests, anchors, shared = [None] * len(sizes), [None] * len(sizes), [np.zeros(0, np.int64)]
     for text in np.flatnonzero(n_shared).tolist():
         own = slice(offsets[text], offsets[text + 1])
         order = np.argsort(frequencies[own], kind="stable")[-n_shared[text] :]
         shared.append(shingles[own][order].view(np.int64))
         digests[text] = xxhash.xxh3_128_digest(shingles[own])
-        anchors[text] = _anchor(shared[-1], frequencies[own][order])
+        anchors[text] = _anchor(shared[-1], frequencies[own][order], needed[text])
     return dict(zip(block.column_names, block.columns)) | {
         "n_shingles": sizes,
         "digest": digests,
@@ -104,8 +104,11 @@ def _describe(block: pa.Table, frequencies_of: Answers, width: int, percent: int
     }
 
 
-def _anchor(shingles: np.ndarray, frequencies: np.ndarray) -> int:
-    """The lowest hash among the shingles of typical frequency, which leaves out boilerplate and chance matches."""
-    typical = frequencies[len(frequencies) // 2]
+def _anchor(shingles: np.ndarray, frequencies: np.ndarray, needed: int) -> int:
+    """The lowest hash among the shingles that are about as common as the last of which a partner must have one.
+
+    That passes over chance matches, and over boilerplate unless there is enough of it to link documents by itself.
+    """
+    typical = frequencies[-needed]
     low, high = np.searchsorted(frequencies, [(typical + 1) // 2, 2 * typical + 1])
     return int(shingles[low:high].min())

@@ -49,11 +49,12 @@ class Leaves:
 
 @dataclass(frozen=True)
 class _Level:
-    """The nodes of one depth. ``fewest_core`` is the least number of core tokens that any set below a node has."""
+    """The nodes of one depth, with the most bits and the fewest core tokens that any one set below each has."""
 
     bitmaps: np.ndarray
     smallest: np.ndarray
     largest: np.ndarray
+    most_bits: np.ndarray
     fewest_core: np.ndarray
 
     def parents(self) -> _Level:
@@ -62,6 +63,7 @@ class _Level:
             np.bitwise_or.reduceat(self.bitmaps, firsts),
             np.minimum.reduceat(self.smallest, firsts),
             np.maximum.reduceat(self.largest, firsts),
+            np.maximum.reduceat(self.most_bits, firsts),
             np.minimum.reduceat(self.fewest_core, firsts),
         )
 
@@ -110,7 +112,8 @@ def _count_bits(words: np.ndarray) -> np.ndarray:
 def _grow(leaves: Leaves, columns: np.ndarray, core: np.ndarray, width: int) -> list[_Level]:
     """The levels from the root down, as many as a tree of ``width`` leaves needs."""
     bitmaps = leaves.bitmaps(columns)
-    levels = [_Level(bitmaps, leaves.sizes, leaves.sizes, _count_bits(bitmaps & _as_words(core[None])))]
+    n_core = _count_bits(bitmaps & _as_words(core[None]))
+    levels = [_Level(bitmaps, leaves.sizes, leaves.sizes, _count_bits(bitmaps), n_core)]
     while _FANOUT ** (len(levels) - 1) < width:
         levels.insert(0, levels[0].parents())
     return levels
@@ -121,7 +124,8 @@ def _traverse(left: list[_Level], right: list[_Level], n_core: int, percent: int
 
     Sets of sizes a and b are linked if (100 + percent) * overlap >= percent * (a + b). A pair of nodes is pruned if
     its greatest possible overlap fails that for the smallest sizes. It is accepted whole if the overlap that the core
-    tokens alone guarantee passes it for the largest sizes, which settles a group of close copies near the root.
+    tokens alone guarantee passes it for the largest sizes, which settles a group of close copies near the root. Core
+    tokens are those that most sets of the two trees have.
     """
     linked, undecided = np.zeros((1, 1), bool), np.ones((1, 1), bool)
     for ours, theirs in zip(left, right, strict=True):
@@ -132,7 +136,7 @@ def _traverse(left: list[_Level], right: list[_Level], n_core: int, percent: int
         for start in range(0, len(rows), step):
             one, other = rows[start : start + step], columns[start : start + step]
             most = _count_bits(ours.bitmaps[one] & theirs.bitmaps[other])
-            most = np.minimum(most, np.minimum(ours.largest[one], theirs.largest[other]))
+            most = np.minimum(most, np.minimum(ours.most_bits[one], theirs.most_bits[other]))
             least = most if ours is left[-1] else ours.fewest_core[one] + theirs.fewest_core[other] - n_core
             is_sure = (100 + percent) * least >= percent * (ours.largest[one] + theirs.largest[other])
             is_possible = (100 + percent) * most >= percent * (ours.smallest[one] + theirs.smallest[other])

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from graftwood.llm.components import connected_components
 from graftwood.llm.jaccard_join import TREE_SHINGLES, Similarity, drop_near_duplicates, jaccard_join
 from graftwood.llm.jobs import near_duplicate_groups
+from graftwood.llm.shingles import shingle_sets
 from graftwood.llm.signature_tree import Leaves, links_between, links_within
 from graftwood.llm.sql_definitions import NEAR_DUPLICATE_GROUPS
 from graftwood.operators.small_tables import small_table
@@ -50,6 +51,12 @@ def test_groups_larger_than_a_tree_lose_no_link(spark, large_scale_plans, count_
     assert_same_rows(actual, [row[: 3 + count_links] for row in brute_force.jaccard_groups(list(enumerate(texts)))])
 
 
+def test_a_shared_passage_does_not_make_one_family_of_unrelated_twins(spark):
+    texts = [f"{prose('passage', 60)} {prose(n // 2, 35)} {n}" for n in range(40)]
+    with shingle_sets(documents(spark, texts).select("doc_id", "text"), 5, 75) as sets:
+        assert {size for _, size in sets.groupBy("anchor").count().collect()} == {2}
+
+
 def test_the_threshold_itself_links(spark):
     texts = ["a b c", "a b c d", "k l m n o", "k l m n o p q"]
     groups = jaccard_join(documents(spark, texts), Similarity(width=1, percent=75))
