@@ -30,8 +30,8 @@ DEFAULT_ORDER, MAX_ORDER = 4, 5
 _END, _ESCAPE = 257, 258
 _SYMBOL_BITS = 9
 _SYMBOL_MASK = 2**_SYMBOL_BITS - 1
-# The trie holds costs, -log10 of probabilities, as whole numbers of this unit. Their sums are then exact.
-_COST_UNIT = 1e-8
+# The trie holds costs, -log10 of probabilities, as whole numbers of this unit.
+_COST_UNIT = 1e-11
 # Word keys lie above all keys of the trie, so both models are fetched in one exchange.
 _END_WORD = 2**62
 
@@ -74,10 +74,10 @@ class ByteContexts:
         return np.concatenate(keys)
 
     def weights(self, events: np.ndarray, values_of: ValuesOf) -> dict[str, np.ndarray]:
-        return {"score": self._costs(events, self.order, values_of)}
+        return {"score": -_COST_UNIT * self._costs(events, self.order, values_of)}
 
     def summary(self, totals: dict[str, np.ndarray], n_events: np.ndarray) -> Columns:
-        return {"n_symbols": n_events, "score": -_COST_UNIT * totals["score"]}
+        return totals | {"n_symbols": n_events}
 
     def _costs(self, edges: np.ndarray, order: int, values_of: ValuesOf) -> np.ndarray:
         """An edge costs what the trie says. If it is not there, it costs its node's escape and the shorter edge."""
