@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
@@ -20,6 +21,7 @@ from graftwood.operators.lookups import measured_bytes
 
 SLICE_BYTES = 2**20
 _ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 # What tasks build from a part of a table is several times as large as the part.
 _EXPANSION = 4
 
@@ -31,6 +33,20 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return stretches(np.asarray(pc.binary_length(texts).fill_null(0)) + _ROW_BYTES, slice_bytes)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Slices of batches that have a ``text``, gathered into lists of about ``n_bytes``."""
+    parts, size = [], 0
+    for batch in batches:
+        for part in text_slices(batch["text"], min(n_bytes // 8, SLICE_BYTES)):
+            parts.append(batch[part])
+            size += parts[-1].nbytes
+            if size >= n_bytes:
+                yield parts
+                parts, size = [], 0
+    if parts:
+        yield parts
+
+
 def batch_of(schema: pa.Schema, columns: Columns) -> pa.RecordBatch:
     """A batch from lists, NumPy arrays or Arrow arrays by name."""
 
@@ -72,6 +88,7 @@ def add_columns(
         parts = [batch_of(schema, compute(*(array[part] for array in arrays))) for part in slicer(arrays[0])]
         return pa.concat_arrays([pa.array([], pa.struct(schema)), *(part.to_struct_array() for part in parts)])
 
+    _bound_batches(rows.sparkSession)
     function = F.arrow_udf(compute_batch, from_arrow_schema(schema))
     added = spare_name("added", rows)
     # Marked so that the optimizer does not copy the call into later filters and compute it twice.
@@ -79,14 +96,21 @@ def add_columns(
     return computed.withColumns({name: F.col(added)[name] for name in schema.names}).drop(added)
 
 
+def map_partitions(
+    rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: pa.Schema
+) -> DataFrame:
+    """The rows that ``compute`` yields for the batches of each task."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(
+        lambda batches: (batch_of(schema, columns) for columns in compute(batches)), from_arrow_schema(schema)
+    )
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[Columns]], schema: pa.Schema
 ) -> DataFrame:
     """The rows that ``compute`` yields for each batch."""
-    return rows.mapInArrow(
-        lambda batches: (batch_of(schema, columns) for batch in batches for columns in compute(batch)),
-        from_arrow_schema(schema),
-    )
+    return map_partitions(rows, lambda batches: chain.from_iterable(map(compute, batches)), schema)
 
 
 def map_groups(rows: DataFrame, by: list[str], compute: Callable[[pa.Table], Columns], schema: pa.Schema) -> DataFrame:
@@ -100,3 +124,12 @@ def bounded_parts(rows: DataFrame) -> Iterator[pa.Table]:
     n_parts = max(math.ceil(measured_bytes(rows) / part_bytes), 1)
     for part in range(n_parts):
         yield rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(n_parts)) == part).toArrow()
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let Spark send Python small batches.
+
+    A batch is held several times over, outside the JVM's heap and in the worker, and 10,000 documents make a large one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -8,7 +8,7 @@ A key that fills a third of the corpus thus travels once per block, and nothing
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -20,7 +20,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from graftwood.folders import scratch_table
 from graftwood.llm import varints
 from graftwood.llm.arrays import numbered, opens_run
-from graftwood.llm.batches import Columns, batch_of, map_batches, map_groups, table_of, text_slices
+from graftwood.llm.batches import (
+    Columns,
+    batch_of,
+    gathered,
+    map_batches,
+    map_groups,
+    map_partitions,
+    table_of,
+    text_slices,
+)
 
 BLOCK_BYTES = 16 * 2**20
 _TABLE_KEYS_PER_SHARD = 100_000
@@ -38,7 +47,7 @@ Finish = Callable[[pa.Table, Answers], Columns]
 @contextmanager
 def stored_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[Blocks]:
     """Keep the rows, which have a ``text``, on shared storage for the time being. No lost executor changes a block."""
-    packed = docs.mapInArrow(lambda batches: _pack(batches, block_bytes), from_arrow_schema(_BLOCKS))
+    packed = map_partitions(docs, lambda batches: map(_pack, gathered(batches, block_bytes)), _BLOCKS)
     with scratch_table(packed.withColumn("block", F.monotonically_increasing_id()), "blocks") as rows:
         yield Blocks(rows)
 
@@ -117,26 +126,13 @@ class Blocks:
         return blocks.cogroup(replies.groupBy("block")).applyInArrow(meet, from_arrow_schema(schema))
 
 
-def _pack(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    parts, size = [], 0
-    for batch in batches:
-        for part in text_slices(batch["text"], block_bytes // 8):
-            parts.append(batch[part])
-            size += parts[-1].nbytes
-            if size >= block_bytes:
-                yield _block_of(parts, size)
-                parts, size = [], 0
-    if parts:
-        yield _block_of(parts, size)
-
-
-def _block_of(parts: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
+def _pack(parts: list[pa.RecordBatch]) -> Columns:
     content = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(content, parts[0].schema, options=options) as stream:
         for part in parts:
             stream.write_batch(part)
-    return batch_of(_BLOCKS, {"n_bytes": [size], "content": [content.getvalue().to_pybytes()]})
+    return {"n_bytes": [sum(part.nbytes for part in parts)], "content": [content.getvalue().to_pybytes()]}
 
 
 def _unpack(content: pa.Scalar) -> pa.Table:

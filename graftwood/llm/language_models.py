@@ -8,7 +8,7 @@ fetch the entries that they need.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from graftwood.folders import checkpoint
 from graftwood.llm.arrays import distinct, merge_tallies, numbered, offsets_of, sums, tally
-from graftwood.llm.batches import Columns, fields_of, map_batches, text_slices
+from graftwood.llm.batches import Columns, fields_of, gathered, map_partitions, text_slices
 from graftwood.llm.blocks import BLOCK_BYTES, Answers, stored_blocks
 from graftwood.llm.words import Words, utf8
 
@@ -211,13 +211,13 @@ def _cost_in(values: np.ndarray) -> np.ndarray:
 
 
 def _count_events(docs: DataFrame, reader: Reader, text: str) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for block in text_slices(batch[0], 2 * BLOCK_BYTES):
-            texts = batch[0][block]
-            tallies = [tally(reader.events(utf8(texts[part]))[0]) for part in text_slices(texts)]
-            yield dict(zip(_COUNTS.names, merge_tallies(tallies), strict=True))
+    def count(parts: list[pa.RecordBatch]) -> Columns:
+        tallies = [tally(reader.events(utf8(part["text"]))[0]) for part in parts]
+        return dict(zip(_COUNTS.names, merge_tallies(tallies), strict=True))
 
-    return map_batches(docs.select(text), count, _COUNTS).groupBy("key").agg(F.sum("n").alias("n"))
+    texts = docs.select(F.col(text).alias("text"))
+    counts = map_partitions(texts, lambda batches: map(count, gathered(batches, BLOCK_BYTES)), _COUNTS)
+    return counts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _plan(texts: pa.Array, readers: list[Reader]) -> tuple[list[np.ndarray], np.ndarray]:
