@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +14,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from graftwood.llm.arrays import offsets_of, ranges, stretches, sums
-from graftwood.llm.batches import Columns, add_columns, lists_of
+from graftwood.llm.batches import Columns, add_columns, lists_of, text_slices
 from graftwood.llm.double_array import DoubleArrayTrie
 from graftwood.llm.words import utf8
 
@@ -21,7 +22,8 @@ SPACE_MARKER = "▁"
 # How much less likely than the rarest piece a fallback byte is, in natural logarithms.
 _FALLBACK_PENALTY = 10.0
 _SPACE = ord(" ")
-_DECODED_AT_ONCE = 2**18
+# The lattice of possible pieces is about a hundred times as large as its text.
+_ENCODED_AT_ONCE = _DECODED_AT_ONCE = 2**18
 
 _ENCODED = pa.schema({"token_ids": pa.list_(pa.int32()), "n_fallback": pa.int64(), "log_score": pa.float64()})
 _VERIFIED = _ENCODED.append(pa.field("round_trip", pa.bool_()))
@@ -159,7 +161,8 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, text: str = "tex
         decoded = vocabulary.decode(encoded["token_ids"]) if verify else []
         return encoded | {"round_trip": [again.encode() == original for again, original in zip(decoded, originals)]}
 
-    return add_columns(docs, encode, _VERIFIED if verify else _ENCODED, text)
+    slicer = partial(text_slices, slice_bytes=_ENCODED_AT_ONCE)
+    return add_columns(docs, encode, _VERIFIED if verify else _ENCODED, text, slicer=slicer)
 
 
 def decode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, token_ids: str = "token_ids") -> DataFrame:
