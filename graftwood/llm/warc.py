@@ -10,7 +10,7 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import islice
 from urllib.parse import quote
@@ -20,14 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftwood.folders import change_suffixes
-from graftwood.llm.batches import Columns, map_batches, text_slices
+from graftwood.llm.batches import Columns, map_batches, map_partitions, text_slices
 from graftwood.operators.lookups import attach
 
 SUFFIX = ".warc.gz"
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 UNKNOWN_URL = "about:invalid"
+# A task holds a whole archive while it writes or reads it.
+ARCHIVE_BYTES = 16 * 2**20
 
-_RECORDS_PER_FILE = 20_000
 _RECORDS_AT_ONCE = 1_000
 _GZIP, _GZIP_LEVEL, _READ_BYTES = 31, 3, 2**14
 # The name that the WARC standard gives to revisits of an equal payload.
@@ -35,7 +36,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _BLANK_LINE = b"\r\n\r\n"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
-_MEMBERS = pa.schema({"member": pa.binary()})
+_ARCHIVES = pa.schema({"content": pa.binary()})
 _RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -55,7 +56,11 @@ _RECORDS = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: Column | datetime = UNKNOWN_TIME, min_revisit_bytes: int = 0
+    pages: DataFrame,
+    folder: str,
+    captured_at: Column | datetime = UNKNOWN_TIME,
+    min_revisit_bytes: int = 0,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Write a record for every ``page_id``, ``url`` and ``html`` to a folder that must not exist yet.
 
@@ -63,6 +68,8 @@ def write_archives(
     id being the largest. The others are revisits, which refer to one of them and hold no payload. So a repeated row is
     written twice alike. Null html is an empty payload, and a null URL or time is written as ``UNKNOWN_URL`` or
     ``UNKNOWN_TIME``. Spaces and control characters in a URL are percent-encoded. Other columns are ignored.
+
+    An archive ends with the record that takes it to ``archive_bytes``, however large or small the pages are.
     """
     payload, page_id = F.col("payload"), F.col("page_id")
     captures = pages.select(
@@ -79,9 +86,10 @@ def write_archives(
         .where(F.col("n") > 1)
         .drop("n")
     )
-    members = map_batches(attach(captures, originals, ["sha1"], "left"), _compress_records, _MEMBERS)
-    # The text sink writes each row's bytes as they are and then a separator, here the zero that ends the member.
-    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
+    records = attach(captures, originals, ["sha1"], "left")
+    archives = map_partitions(records, lambda batches: _fill_archives(_members(batches), archive_bytes), _ARCHIVES)
+    # The text sink writes a row's bytes as they are and then a separator, here the zero that ends the last member.
+    writer = archives.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep="\0")
     change_suffixes(pages.sparkSession, folder, ".txt", SUFFIX)
 
@@ -105,12 +113,23 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     return records.withColumn("captured_at", F.col("captured_at").try_cast("timestamp"))
 
 
-def _compress_records(batch: pa.RecordBatch) -> Iterator[Columns]:
-    for part in text_slices(batch["payload"]):
-        members = (zlib.compress(_record(capture), _GZIP_LEVEL, _GZIP) for capture in batch[part].to_pylist())
+def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
+    for batch in batches:
+        for part in text_slices(batch["payload"]):
+            yield from (zlib.compress(_record(capture), _GZIP_LEVEL, _GZIP) for capture in batch[part].to_pylist())
+
+
+def _fill_archives(members: Iterator[bytes], archive_bytes: int) -> Iterator[Columns]:
+    """The content of each archive without its last byte, which is zero."""
+    for first in members:
+        content = bytearray(first)
+        while len(content) < archive_bytes and (member := next(members, None)):
+            content += member
         # A member ends with the highest byte of its size. From 16 MB that is not zero, and an empty member follows.
-        padded = (member + zlib.compress(b"", wbits=_GZIP) if member[-1] else member for member in members)
-        yield {"member": [member[:-1] for member in padded]}
+        if content[-1]:
+            content += zlib.compress(b"", wbits=_GZIP)
+        del content[-1]
+        yield {"content": [content]}
 
 
 def _record(capture: dict) -> bytes:

@@ -13,7 +13,7 @@ from graftwood.llm.capture_index import index_captures, merge_runs
 from graftwood.llm.jobs import archived_captures
 from graftwood.llm.warc import read_archives, write_archives
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_PAGES, frame, read_rows
+from tests.llm.corpora import ODD_PAGES, frame, prose, read_rows
 from tests.support import assert_same_rows, rows_of
 
 
@@ -57,6 +57,15 @@ def test_small_payloads_and_huge_ones_are_written_in_full(spark, tmp_path):
     ]
 
 
+def test_an_archive_ends_with_the_record_that_fills_it(spark, tmp_path):
+    rows, folder = [(n, "a://b", prose(n, 5000 if n % 10 == 3 else 50)) for n in range(60)], tmp_path / "out"
+    write_archives(frame(spark, "pages", rows).coalesce(1), str(folder), archive_bytes=4000)
+    records = read_archives(spark, str(folder)).collect()
+    assert sorted((record.page_id, record.url, record.payload.decode()) for record in records) == rows
+    assert max(record.offset for record in records) < 4000
+    assert sum(path.stat().st_size < 4000 for path in folder.glob("*.warc.gz")) <= 1
+
+
 @pytest.mark.parametrize("fault", ["cut short", "does not match its digest"])
 def test_a_damaged_archive_is_an_error(spark, tmp_path, fault):
     write_archives(frame(spark, "pages", [(1, "a://b", "payload")]).coalesce(1), str(tmp_path / "sound"))
