@@ -33,6 +33,11 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return stretches(np.asarray(pc.binary_length(texts).fill_null(0)) + _ROW_BYTES, slice_bytes)
 
 
+def text_key(text: str) -> Column:
+    """128 bits of a text's hash, by which what was found in it comes back to all the rows that hold it."""
+    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), F.col(text))) for seed in range(2)))
+
+
 def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
     """Slices of batches that have a ``text``, gathered into lists of about ``n_bytes``."""
     parts, size = [], 0

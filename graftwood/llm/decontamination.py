@@ -1,12 +1,13 @@
 """Find benchmark items in training documents, by searching suffix arrays of the corpus for the items' suffixes.
 
-The corpus is cut into shards of whole documents where it is read, so it is never shuffled. A benchmark too large to
-broadcast is searched for in parts, with one pass over the corpus for each.
+The corpus is cut into shards of whole documents where it is read, so searching never shuffles it. A benchmark too
+large to broadcast is searched for in parts. Each further part takes a pass over the texts and stores only its matches.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,16 @@ from pyspark.sql import functions as F
 
 from graftwood.folders import checkpoint
 from graftwood.functions.names import column_named, spare_name
-from graftwood.llm.arrays import opens_run, ranges
-from graftwood.llm.batches import Columns, add_columns, bounded_parts, lists_of, text_slices
+from graftwood.llm.arrays import opens_run, ranges, stretches, sums
+from graftwood.llm.batches import Columns, add_columns, bounded_parts, lists_of, text_key, text_slices
 from graftwood.llm.suffix_array import SuffixArray
 from graftwood.llm.words import ALPHANUMERIC, Words, utf8
+from graftwood.operators.lookups import attach
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 _SHARD_BYTES = 2 * 2**20
+_OCCURRENCES_AT_ONCE = 2**19
 
 
 def find_contamination(
@@ -44,19 +47,11 @@ def find_contamination(
     ``contaminated``: at least one word and ``percent`` of all words are hit. A null or wordless text, of a document
     or an item, matches nothing. Repeated items count once. An item without an id hits words but is not listed.
     """
-    items = benchmark.select("item_id", "text").distinct()
-    earlier = spare_name("earlier", docs)
-    for number, part in enumerate(bounded_parts(items)):
-        suffixes = _ItemSuffixes(part, window)
-        shards = partial(text_slices, slice_bytes=max(_SHARD_BYTES, part.nbytes))
-        if number:
-            docs = checkpoint(docs.withColumnRenamed("matches", earlier))
-        docs = add_columns(docs, suffixes.find_in, suffixes.schema, text, slicer=shards)
-        if number:
-            docs = docs.withColumn("matches", F.concat(earlier, "matches")).drop(earlier)
+    parts = bounded_parts(benchmark.select("item_id", "text").distinct())
     n_hit = F.col("n_hit")
     return (
-        docs.withColumn("matches", F.sort_array("matches"))
+        _search_parts(docs, parts, window, text)
+        .withColumn("matches", F.sort_array("matches"))
         .withColumns(
             {
                 "n_hit": _words_covered(F.col("matches")),
@@ -80,6 +75,28 @@ def decontaminate(
     return find_contamination(wrapped, benchmark, window, percent).where(~F.col("contaminated")).select("row.*")
 
 
+def _search_parts(docs: DataFrame, parts: Iterator[pa.Table], window: int, text: str) -> DataFrame:
+    """Add ``n_words`` and the ``matches`` with the items of all parts."""
+
+    def search(rows: DataFrame, part: pa.Table, column: str) -> DataFrame:
+        suffixes = _ItemSuffixes(part, window)
+        shards = partial(text_slices, slice_bytes=max(_SHARD_BYTES, part.nbytes))
+        return add_columns(rows, suffixes.find_in, suffixes.schema, column, slicer=shards)
+
+    key, further = spare_name("text_key", docs), spare_name("further", docs)
+    first, texts = next(parts), docs.select(text_key(text).alias(key), F.col(text).alias("text"))
+    found = [
+        checkpoint(search(texts, part, "text").where(F.size("matches") > 0).select(key, "matches").distinct())
+        for part in parts
+    ]
+    if not found:
+        return search(docs, first, text)
+    by_text = reduce(DataFrame.union, found).groupBy(key).agg(F.flatten(F.collect_list("matches")).alias(further))
+    informed = attach(docs.withColumn(key, text_key(text)), by_text, [key], "left")
+    matches = F.concat("matches", F.coalesce(further, F.array()))
+    return search(informed, first, text).withColumn("matches", matches).drop(key, further)
+
+
 def _words_covered(matches: Column) -> Column:
     """The size of the union of ranges that are sorted by their start."""
 
@@ -113,8 +130,7 @@ class _ItemSuffixes:
         words = Words(utf8(texts), ALPHANUMERIC, fold=True)
         tokens, text_starts = self._shard_tokens(words)
         index = SuffixArray(tokens, self._window)
-        suffixes, low, high = self._search(index)
-        suffix, position, length = self._chain(np.repeat(suffixes, high - low), index.order[ranges(low, high - low)])
+        suffix, position, length = self._matches(index)
         owner = np.searchsorted(text_starts, position, side="right") - 1
         matches = pa.StructArray.from_arrays(
             [position - text_starts[owner], length, self._item_ids.take(self._item[suffix]), self._place[suffix]],
@@ -133,6 +149,21 @@ class _ItemSuffixes:
         tokens[foreign] = len(self._vocabulary) + foreign
         return tokens, words.offsets[:-1] + np.arange(len(words.counts))
 
+    def _matches(self, index: SuffixArray) -> np.ndarray:
+        """The first suffix, the position and the length of every match, in order of position.
+
+        Items that open with the same instructions each have all of its occurrences, so few are expanded at a time.
+        """
+        suffixes, low, high = self._search(index)
+        item_offsets = np.append(np.flatnonzero(opens_run(self._item[suffixes])), len(suffixes))
+        counts, chained = high - low, [np.zeros((3, 0), np.int64)]
+        for items in stretches(sums(counts, item_offsets), _OCCURRENCES_AT_ONCE):
+            own = slice(item_offsets[items.start], item_offsets[items.stop])
+            positions = index.order[ranges(low[own], counts[own])]
+            chained.append(self._chain(np.repeat(suffixes[own], counts[own]), positions))
+        matches = np.concatenate(chained, axis=1)
+        return matches.take(np.argsort(matches[1]), axis=1)
+
     def _search(self, index: SuffixArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The suffixes that match far enough, and the range of slots where each does."""
         low, high = np.zeros(len(self._start), np.int64), np.full(len(self._start), len(index.order))
@@ -144,12 +175,11 @@ class _ItemSuffixes:
         found = found[np.unique(self._item[found] * len(index.order) + low[found], return_index=True)[1]]
         return found, low[found], high[found]
 
-    def _chain(self, suffix: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Join occurrences that follow each other in both item and shard. The matches come in order of position."""
+    def _chain(self, suffix: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Join occurrences that follow each other in both item and shard."""
         order = np.lexsort((suffix, position - suffix))
         suffix, position = suffix[order], position[order]
         breaks = opens_run(position - suffix) | opens_run(suffix - np.arange(len(suffix))) | (self._place[suffix] == 0)
         firsts = np.flatnonzero(breaks)
         length = np.diff(firsts, append=len(suffix)) - 1 + self._needed[suffix[firsts]]
-        order = np.argsort(position[firsts])
-        return suffix[firsts][order], position[firsts][order], length[order]
+        return np.stack([suffix[firsts], position[firsts], length])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from graftwood.folders import checkpoint
 from graftwood.functions.names import column_named, spare_name
 from graftwood.llm.arrays import merge_tallies, tally
-from graftwood.llm.batches import Columns, add_columns, map_batches, text_slices
+from graftwood.llm.batches import Columns, add_columns, map_batches, text_key, text_slices
 from graftwood.llm.identifiers import IDENTIFIER, KINDS, lookalikes, recognized
 from graftwood.llm.words import ALPHANUMERIC, Words, utf8, window_hashes
 from graftwood.operators.lookups import attach
@@ -83,7 +83,7 @@ def find_personal_data(
         .agg(F.sort_array(F.collect_set(ranked)).alias(found))
     )
     spans = F.transform(found, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
-    marked = attach(docs.withColumn(key, _text_key(text)), by_text, [key], "left")
+    marked = attach(docs.withColumn(key, text_key(text)), by_text, [key], "left")
     return marked.withColumn("spans", F.coalesce(spans, F.array())).drop(key, found)
 
 
@@ -108,18 +108,13 @@ def redact_personal_data(
     return redacted.select(F.col("row").withField(text, F.coalesce("redacted", "text")).alias("row")).select("row.*")
 
 
-def _text_key(text: str) -> Column:
-    """128 bits of hash."""
-    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), F.col(text))) for seed in range(2)))
-
-
 def _instance(value: str) -> Column:
     """Instances are hashes, so that the graph on shared storage does not list the identifiers."""
     return F.xxhash64(F.lower(value)).alias("instance")
 
 
 def _mentions(docs: DataFrame, text: str) -> DataFrame:
-    texts = docs.select(_text_key(text).alias("text_key"), F.col(text).alias("text"))
+    texts = docs.select(text_key(text).alias("text_key"), F.col(text).alias("text"))
     return map_batches(texts, _find_mentions, _MENTIONS).select("*", _instance("value")).drop("value")
 
 

@@ -1,7 +1,9 @@
 """Searching suffix arrays finds every window of the benchmark, and where the longest matches lie."""
 
 import random
+from pathlib import Path
 
+from graftwood.folders import absolute_path, shared_folder
 from graftwood.llm.decontamination import decontaminate, find_contamination
 from graftwood.llm.jobs import benchmark_overlap
 from tests.llm import brute_force
@@ -31,6 +33,27 @@ def test_a_repetitive_benchmark_in_several_parts(spark, tmp_path, large_scale_pl
     assert_matches_brute_force(spark, write_folder(tmp_path, documents=docs, benchmark=items))
 
 
+def test_a_benchmark_in_several_parts_stores_no_copy_of_the_corpus(spark, large_scale_plans):
+    def stored_bytes():
+        files = Path(absolute_path(spark, shared_folder(spark))).rglob("part-*")
+        return sum(file.stat().st_size for file in files)
+
+    items = [(n, prose(n, 100)) for n in range(20)]
+    texts = [prose(100 + n, 5000) for n in range(20)] + [text for _, text in items[::2]] * 2 + [None]
+    before = stored_bytes()
+    kept = decontaminate(documents(spark, texts), frame(spark, "benchmark", items))
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(20), 40]
+    assert stored_bytes() - before < sum(len(text or "") for text in texts) / 20
+
+
+def test_items_that_share_their_instructions_all_match(spark):
+    instructions = prose(0, 60)
+    items = frame(spark, "benchmark", [(n, f"{instructions} question{n}") for n in range(300)])
+    docs = documents(spark, [f"{prose(n + 1, n)} {instructions}" for n in range(100)]).coalesce(1)
+    for row in find_contamination(docs, items).collect():
+        assert [tuple(match) for match in row.matches] == [(row.doc_id, 60, n, 0) for n in range(300)]
+
+
 def test_matches_are_as_long_as_they_can_be(spark):
     item = ITEM.split()
     text = " ".join([prose(1, 4), *item[2:22], prose(2, 3), *item[10:23]])
