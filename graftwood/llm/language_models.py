@@ -28,6 +28,7 @@ DEFAULT_ORDER, MAX_ORDER = 4, 5
 
 # A symbol is a byte plus one, or one of these. The end also pads the context before a text, and 0 is no symbol.
 _END, _ESCAPE = 257, 258
+N_SYMBOLS = _END
 _SYMBOL_BITS = 9
 _SYMBOL_MASK = 2**_SYMBOL_BITS - 1
 # The trie holds costs, -log10 of probabilities, as whole numbers of this unit.
@@ -50,6 +51,10 @@ class ByteContexts:
     order: int
     columns = pa.schema({"n_symbols": pa.int64(), "score": pa.float64()})
 
+    def __post_init__(self):
+        if not 0 <= self.order <= MAX_ORDER:
+            raise ValueError(f"The order must be from 0 to {MAX_ORDER}")
+
     def events(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The key of every symbol in its longest context, and each text's offset among them."""
         spelled = [b" ".join(text.lower().split()) for text in texts]
@@ -65,6 +70,11 @@ class ByteContexts:
             keys |= earlier
         return keys, offsets
 
+    @staticmethod
+    def symbols(events: np.ndarray, back: int) -> np.ndarray:
+        """The symbol that stands ``back`` places before each event's own."""
+        return (events >> _SYMBOL_BITS * back) & _SYMBOL_MASK
+
     def needed(self, events: np.ndarray) -> np.ndarray:
         """The edges and escapes on the way from each event's node to the root."""
         keys = []
@@ -88,7 +98,7 @@ class ByteContexts:
             shorter, number = numbered(edges[unseen] & _mask(order - 1))
             costs[unseen] = _cost_in(escapes) + self._costs(shorter, order - 1, values_of)[number]
         else:
-            costs[unseen] = np.where(escapes == 0, round(math.log10(_END) / _COST_UNIT), _cost_in(escapes))
+            costs[unseen] = np.where(escapes == 0, round(math.log10(N_SYMBOLS) / _COST_UNIT), _cost_in(escapes))
         return costs
 
 
@@ -135,12 +145,11 @@ def train_ppm(docs: DataFrame, order: int = DEFAULT_ORDER, text: str = "text") -
     correction is part of the escape's cost. Below the root, all symbols that it never saw are equally likely.
     Every row counts, repeated or not, and a null text is an empty one.
     """
-    if not 0 <= order <= MAX_ORDER:
-        raise ValueError(f"The order must be from 0 to {MAX_ORDER}")
+    reader = ByteContexts(order)
     key, n, total = F.col("key"), F.col("n"), F.col("total")
     masks = F.array(*(F.lit(_mask(depth)).cast("bigint") for depth in range(order + 1)))
     edges = checkpoint(
-        _count_events(docs, ByteContexts(order), text)
+        _count_events(docs, reader, text)
         .withColumn("mask", F.explode(masks))
         .groupBy(key.bitwiseAND(F.col("mask")).alias("key"), F.shiftright("mask", _SYMBOL_BITS).alias("parent_mask"))
         .agg(F.sum(n).alias("n"))
@@ -151,7 +160,8 @@ def train_ppm(docs: DataFrame, order: int = DEFAULT_ORDER, text: str = "text") -
         key.alias("parent"), n.alias("parent_n"), total.alias("parent_total")
     )
     kinds, parent_total = F.count("*"), F.max("parent_total")
-    exclusion = F.coalesce(parent_total / (parent_total - F.sum("parent_n")), 1 / F.greatest(_END - kinds, F.lit(1)))
+    n_unseen = F.greatest(N_SYMBOLS - kinds, F.lit(1))
+    exclusion = F.coalesce(parent_total / (parent_total - F.sum("parent_n")), 1 / n_unseen)
     escapes = (
         edges.withColumn("parent", key.bitwiseAND(F.col("parent_mask")))
         .join(parents, "parent", "left")
@@ -159,7 +169,7 @@ def train_ppm(docs: DataFrame, order: int = DEFAULT_ORDER, text: str = "text") -
         .agg(_value_for(kinds / F.max(total) * exclusion).alias("value"))
     )
     table = edges.select(key, _value_for(n / total).alias("value")).union(checkpoint(escapes))
-    return LanguageModel(table, ByteContexts(order))
+    return LanguageModel(table, reader)
 
 
 def train_unigrams(docs: DataFrame, text: str = "text") -> LanguageModel:

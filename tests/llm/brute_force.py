@@ -94,8 +94,7 @@ class Ppm:
     def __init__(self, texts, order):
         self.order, self.followers = order, defaultdict(Counter)
         for event, times in Counter(event for text in texts for event in self._events(text)).items():
-            for depth in range(order + 1):
-                self.followers[event[order - depth : order]][event[-1]] += times
+            self._learn(event, times)
 
     def probability(self, context, symbol):
         excluded, so_far = set(), 1.0
@@ -112,6 +111,17 @@ class Ppm:
         events = Counter(self._events(text))
         return sum(times * math.log10(self.probability(event[:-1], event[-1])) for event, times in events.items())
 
+    def score_while_learning(self, text):
+        score = 0.0
+        for event in self._events(text):
+            score += math.log10(self.probability(event[:-1], event[-1]))
+            self._learn(event, 1)
+        return score
+
+    def _learn(self, event, times):
+        for depth in range(self.order + 1):
+            self.followers[event[self.order - depth : self.order]][event[-1]] += times
+
     def _events(self, text):
         return windows([END] * self.order + symbols(text), self.order + 1)
 

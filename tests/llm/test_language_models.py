@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from graftwood.llm.adaptive_ppm import score_adaptively
 from graftwood.llm.jobs import language_model_scores
 from graftwood.llm.language_models import DEFAULT_ORDER, LanguageModel, score_documents, train_ppm
 from tests.llm import brute_force
@@ -42,6 +43,21 @@ def test_escapes_and_exclusion_at_every_order(spark, order):
     assert [row.score for row in scores.orderBy("doc_id").collect()] == pytest.approx(list(map(plain.score, unseen)))
 
 
+@pytest.mark.parametrize("order", [0, 2, 5])
+def test_adaptive_scores_are_those_of_a_model_that_learns_as_it_reads(spark, order):
+    texts = ["abracadabra", "abracadabra", "Zebra  é", "", None, "a" * 300, prose(1, 2000)]
+    scores = score_adaptively(documents(spark, texts).coalesce(1), order).orderBy("doc_id").collect()
+    expected = [brute_force.Ppm([], order).score_while_learning(text) for text in texts]
+    assert [row.score for row in scores] == pytest.approx(expected)
+
+
+def test_adaptive_coding_tells_repetition_from_prose_in_long_texts(spark):
+    docs = documents(spark, [f"{prose(1, 10)} " * 5000, prose(2, 50_000)]).withColumnRenamed("lang", "score")
+    repetitive, varied = score_adaptively(docs).orderBy("doc_id").collect()
+    assert repetitive.bits_per_symbol < 0.2 and varied.bits_per_symbol > 1 and varied.score < 0
+    assert score_adaptively(documents(spark, [])).collect() == []
+
+
 @pytest.mark.parametrize("context", [b"ra", b"za", b"zz"])
 def test_the_plain_model_is_a_distribution(context):
     plain = brute_force.Ppm(["abracadabra"], 2)
