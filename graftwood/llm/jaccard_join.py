@@ -40,6 +40,8 @@ _LEAVES = pa.schema(
         "bits": pa.binary(),
     }
 )
+_TREE_KEY = ["family", "tree"]
+_TREE_HEADS = [*_TREE_KEY, "smallest", "largest", "settled", "prefix"]
 _TREES = pa.schema(
     [
         *((name, pa.int64()) for name in ("family", "tree", "smallest", "largest")),
@@ -148,7 +150,7 @@ def _all_links(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 def _connecting_links(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Enough links to connect every component.
 
-    Each tree of a large family meets that family's first tree. What this connects beyond the size of a tree becomes a
+    The trees of large families first meet through their hubs. What this connects beyond the size of a tree becomes a
     settled family of its own, whose trees need not meet each other.
     """
     tree_weight = TREE_SHINGLES.of(sets.sparkSession)
@@ -160,10 +162,7 @@ def _connecting_links(sets: DataFrame, classes: DataFrame, percent: int) -> Data
     if large_families.isEmpty():
         return _all_links(sets, classes, percent)
     with _planted(sets, attach(classes, large_families, ["family"], "left_semi"), percent) as trees:
-        roots = _roots(trees)
-        hubs = roots.groupBy("family").agg(F.min("root").alias("one"))
-        spokes = attach(roots, hubs, ["family"]).select("one", F.col("root").alias("other")).where("one < other")
-        first_links = _traverse(trees, spokes, percent)
+        first_links = _traverse(trees, _pairs_with_hubs(trees), percent)
     connected = checkpoint(_with_components(classes, first_links))
     settled = F.col("total").isNotNull()
     regrouped = attach(connected, heavy(connected, "component"), ["component"], "left").withColumns(
@@ -190,6 +189,19 @@ def _roots(trees: DataFrame) -> DataFrame:
     return trees.select("family", F.struct("family", "tree", "smallest", "largest").alias("root"))
 
 
+def _pairs_with_hubs(trees: DataFrame) -> DataFrame:
+    """Each tree with its family's first tree, the hub, and the hubs of related families with each other.
+
+    Near copies that lack their group's anchor form further families. Unless those are connected now, all their trees
+    would have to meet all trees of the main family later.
+    """
+    roots = _roots(trees)
+    hubs = roots.groupBy("family").agg(F.min("root").alias("one"))
+    spokes = attach(roots, hubs, ["family"]).select("one", F.col("root").alias("other")).where("one < other")
+    hub_trees = attach(trees.select(*_TREE_HEADS), hubs.select("one.family", "one.tree"), _TREE_KEY, "left_semi")
+    return spokes.union(_candidate_pairs(hub_trees))
+
+
 def _candidate_pairs(trees: DataFrame) -> DataFrame:
     """The roots ``one`` and ``other`` of all different trees that may hold a link that is still needed."""
     prefixes = trees.select("family", F.explode("prefix").alias("shingle")).repartition("shingle").distinct()
@@ -215,8 +227,7 @@ def _traverse(trees: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         100 * F.col("other.largest") >= percent * F.col("one.smallest")
     )
     visits = pairs.where(sizes_fit).select(F.struct("one", "other").alias("pair"), F.inline(F.array("one", "other")))
-    key = ["family", "tree"]
-    sent = attach(trees.select(*key, *_LEAVES.names), visits.select(*key, "pair"), key)
+    sent = attach(trees.select(*_TREE_KEY, *_LEAVES.names), visits.select(*_TREE_KEY, "pair"), _TREE_KEY)
     between = map_groups(sent, ["pair"], lambda pair: _link_trees(pair, percent), _LINKS)
     return checkpoint(trees.select(F.inline("links")).union(between))
 

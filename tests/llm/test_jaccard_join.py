@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from graftwood.llm import jaccard_join as join_module
 from graftwood.llm.components import connected_components
 from graftwood.llm.jaccard_join import TREE_SHINGLES, Similarity, drop_near_duplicates, jaccard_join
 from graftwood.llm.jobs import near_duplicate_groups
@@ -51,6 +52,21 @@ def test_groups_larger_than_a_tree_lose_no_link(spark, large_scale_plans, count_
     assert_same_rows(actual, [row[: 3 + count_links] for row in brute_force.jaccard_groups(list(enumerate(texts)))])
 
 
+def test_a_crowd_of_near_copies_takes_few_traversals_per_tree(spark, monkeypatch):
+    traverse, pairs_per_tree = join_module._traverse, []
+
+    def counting(trees, pairs, percent):
+        pairs_per_tree.append(pairs.count() / trees.count())
+        return traverse(trees, pairs, percent)
+
+    monkeypatch.setattr(join_module, "_traverse", counting)
+    words = [f"word{place}" for place in range(60)]
+    texts = [" ".join([*words[: n % 60], f"edit{n}", *words[n % 60 + 1 :]]) for n in range(2400)]
+    with session_settings(spark, {TREE_SHINGLES.setting: 6000}):
+        assert [row.doc_id for row in drop_near_duplicates(documents(spark, texts)).collect()] == [0]
+    assert sum(pairs_per_tree) < 2
+
+
 def test_a_shared_passage_does_not_make_one_family_of_unrelated_twins(spark):
     texts = [f"{prose('passage', 60)} {prose(n // 2, 35)} {n}" for n in range(40)]
     with shingle_sets(documents(spark, texts).select("doc_id", "text"), 5, 75) as sets:
