@@ -227,11 +227,27 @@ def _traverse(trees: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         100 * F.col("other.largest") >= percent * F.col("one.smallest")
     )
     visits = pairs.where(sizes_fit).select(F.struct("one", "other").alias("pair"), F.inline(F.array("one", "other")))
-    sent = attach(trees.select(*_TREE_KEY, *_LEAVES.names), visits.select(*_TREE_KEY, "pair"), _TREE_KEY)
+    sent = _copy_per_pair(trees.select(*_TREE_KEY, *_LEAVES.names), checkpoint(visits.select(*_TREE_KEY, "pair")))
     between = map_groups(sent, ["pair"], lambda pair: _link_trees(pair, percent), _LINKS)
     return checkpoint(trees.select(F.inline("links")).union(between))
 
 
+def _copy_per_pair(trees: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each tree once for every ``pair`` that it is in.
+
+    A hub meets all trees of its family. So that no task makes all n copies of a tree, it goes to the square root of n
+    relays, which each make about as many.
+    """
+    busy = visits.groupBy(*_TREE_KEY).agg(F.floor(F.sqrt(F.count("*"))).alias("n_relays")).where("n_relays > 1")
+    relays = (
+        attach(visits, busy, _TREE_KEY, "left")
+        .groupBy(*_TREE_KEY, F.pmod(F.xxhash64("pair"), "n_relays").alias("relay"))
+        .agg(F.collect_list("pair").alias("pairs"))
+    )
+    relayed = attach(trees, relays, _TREE_KEY).repartition(*_TREE_KEY, "relay")
+    return relayed.select(*trees.columns, F.explode("pairs").alias("pair"))
+
+
 def _plant(members: pa.Table, percent: int) -> Columns:
     shingles, lengths = flattened(members["shingles"])
     sizes = np.asarray(members["n_shingles"])
