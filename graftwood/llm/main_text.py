@@ -3,8 +3,9 @@
 The pages of a host become one stream of tags and words. Its suffix array shows the long substrings that distinct
 pages share, and so how widely each block of text is repeated. Repeated parts are boilerplate and unique runs stay.
 
-A large host is dealt into shards. Boilerplate is on two pages per shard at least, so some shard's suffix array must
-show it. What the shards show is then counted in all of them, and every page is judged by exact counts over its host.
+A large host is dealt into shards. If boilerplate needs clearly more pages than there are shards, some shard's suffix
+array must show it. Otherwise the shards report all their substrings, even those on one page. What may be boilerplate
+is then counted in all of them, and every page is judged by exact counts over its host, however that was dealt.
 
 Repetition cannot tell that a reader's comment or a rotating advert is not the article, nor that a story which a host
 prints twice still is. Where a page's markup says so, that corrects the verdict.
@@ -38,19 +39,23 @@ _PAGE_BYTES = 256
 _PARSED_AT_ONCE = 8 * 2**20
 # A block of so many characters is long enough to show how often the page's own text is repeated.
 _PROSE_CHARS = 60
+# Any number above one gives the same counts. Close to one, nearly every repeat of a shard is a candidate for all.
+_EVIDENT_PAGES_PER_SHARD = 1.5
 
 _SHARD = ["host", "shard"]
-_PLACE = [*_SHARD, "n_shards", "host_pages"]
+_PLACE = [*_SHARD, "n_shards", "n_counting", "host_pages"]
 _PACKS = pa.schema([*((name, pa.int64()) for name in _PLACE), ("pages", pa.binary())])
-_COUNTS = pa.schema([(name, pa.int64()) for name in ("host", "n_shards", "least", *Repeats._fields)])
+_HOST = ["host", "n_shards", "n_withholding", "least"]
+_COUNTS = pa.schema([(name, pa.int64()) for name in (*_HOST, *Repeats._fields)])
 
 
 @dataclass(frozen=True)
 class Extraction:
     # The shortest repeat that counts, in tags and words.
     repeat_tokens: int = 6
-    # A repeat counts if it is on this share of its host's pages, and on two for every shard_bytes of its html.
+    # A repeat counts if it is on this share of its host's distinct pages, and on two at least.
     boilerplate_share: float = 0.005
+    # The html that is indexed at once. It never changes a text.
     shard_bytes: int = 2 * 2**20
     # Even amid unique text, a block is template if it is on so many pages and this share of them.
     template_pages: int = 4
@@ -78,12 +83,12 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
         return packs.groupBy(*_SHARD).cogroup(sent).applyInArrow(meet, from_arrow_schema(schema))
 
     def summed(counts: DataFrame) -> DataFrame:
-        groups = counts.groupBy("host", "substring", "n_shards", "least")
+        groups = counts.groupBy(*_HOST, "substring")
         return groups.agg(F.sum("n_pages").alias("n_pages"), F.count("*").alias("n_reports"))
 
     shown = summed(map_groups(packs, _SHARD, lambda own: _Shard(own, settings).own_repeats(), _COUNTS))
-    # A shard that does not report a substring has it on one page at most.
-    candidates = shown.where("n_pages + n_shards - n_reports >= least")
+    # A shard that does not report a substring has it on one page at most, and on none if it withholds nothing.
+    candidates = shown.where("n_pages + greatest(n_withholding - n_reports, 0) >= least")
     boilerplate = summed(in_all_shards(candidates, _Shard.count, _COUNTS)).where("n_pages >= least")
     sizes = [(name, pa.int64()) for name in ("n_boilerplate_chars", "n_furniture_chars", "rows")]
     schema = pa.schema([*fields_of(pages, "page_id", "url"), ("text", pa.string()), *sizes])
@@ -96,7 +101,11 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
 
 
 def _placed(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """Each page with its shard, its host's size if that has several, and whether it ``counts`` among equal ones."""
+    """Each page with its shard, its host's size if that has several, and whether it ``counts`` among equal ones.
+
+    The pages that count fill the first ``n_counting`` shards, as many as the distinct html needs. Their copies are
+    spread over all ``n_shards``, so that no task gets a whole group.
+    """
     rows = pages.select(
         "page_id",
         "url",
@@ -105,20 +114,25 @@ def _placed(pages: DataFrame, shard_bytes: int) -> DataFrame:
         F.xxhash64("html").alias("content"),
         F.xxhash64("page_id", "url", "html").alias("row"),
     )
-    size = F.sum(F.zeroifnull(F.octet_length("html")) + _PAGE_BYTES).alias("size")
+    size = F.max(F.zeroifnull(F.octet_length("html")) + _PAGE_BYTES).alias("size")
     contents = checkpoint(
         rows.groupBy("host", "content").agg(size, F.min("row").alias("first"), F.count("*").alias("copies"))
     )
     large_hosts = (
         contents.groupBy("host")
-        .agg(F.ceil(F.sum("size") / shard_bytes).alias("n_shards"), F.count("*").alias("host_pages"))
+        .agg(
+            F.ceil(F.sum(F.col("size") * F.col("copies")) / shard_bytes).alias("n_shards"),
+            F.ceil(F.sum("size") / shard_bytes).alias("n_counting"),
+            F.count("*").alias("host_pages"),
+        )
         .where("n_shards > 1")
     )
     copied = contents.where("copies > 1").select("host", "content", "first")
     return (
         attach(attach(rows, copied, ["host", "content"], "left"), large_hosts, ["host"], "left")
-        .fillna({"n_shards": 1})
-        .withColumns({"shard": F.pmod("row", "n_shards"), "counts": F.coalesce("first", "row") == F.col("row")})
+        .fillna({"n_shards": 1, "n_counting": 1})
+        .withColumn("counts", F.coalesce("first", "row") == F.col("row"))
+        .withColumn("shard", F.pmod("row", F.when(F.col("counts"), F.col("n_counting")).otherwise(F.col("n_shards"))))
         .drop("first", "row")
     )
 
@@ -141,12 +155,13 @@ class _Shard:
 
     def __init__(self, packs: pa.Table, settings: Extraction):
         self._packs, self._settings = packs["pages"], settings
-        self._host, _, self._n_shards, self._host_pages = (packs[name][0].as_py() for name in _PLACE)
+        self._host, _, self._n_shards, self._n_counting, self._host_pages = (packs[name][0].as_py() for name in _PLACE)
 
     def own_repeats(self) -> Columns:
         if self._n_shards == 1:
             return dict.fromkeys(_COUNTS.names, [])
-        return self._report(self._counted_stream(self._pages()).repeats())
+        stream = self._counted_stream(self._pages())
+        return self._report(stream.repeats() if self._repeats_suffice() else stream.substrings())
 
     def count(self, candidates: Repeats) -> Columns:
         if not len(candidates.substring):
@@ -180,11 +195,16 @@ class _Shard:
         return TokenStream(counted, self._settings.repeat_tokens)
 
     def _least_pages(self, host_pages: int) -> int:
-        return max(2 * self._n_shards, math.ceil(self._settings.boilerplate_share * host_pages))
+        return max(2, math.ceil(self._settings.boilerplate_share * host_pages))
+
+    def _repeats_suffice(self) -> bool:
+        """Whether all boilerplate is sure to be on two pages of some shard, so that the rest can be withheld."""
+        return self._least_pages(self._host_pages) >= _EVIDENT_PAGES_PER_SHARD * self._n_counting
 
     def _report(self, repeats: Repeats) -> Columns:
-        host = {"host": self._host, "n_shards": self._n_shards, "least": self._least_pages(self._host_pages)}
-        return {name: np.full(len(repeats.substring), value) for name, value in host.items()} | repeats._asdict()
+        n_withholding = self._n_counting if self._repeats_suffice() else 0
+        host = self._host, self._n_shards, n_withholding, self._least_pages(self._host_pages)
+        return {name: np.full(len(repeats.substring), value) for name, value in zip(_HOST, host)} | repeats._asdict()
 
 
 def _article(blocks: list[Block], spreads: list[int], least_template: int) -> tuple[str, int, int]:

@@ -40,6 +40,10 @@ class TokenStream:
         ranks, n_pages = self._count_pages(index.rank[starts], starts)
         return Repeats(self._substring[index.order[ranks - 1]], n_pages).on_at_least(2)
 
+    def substrings(self) -> Repeats:
+        """All that the pages have, even if only one of them does."""
+        return self.count(distinct(self._substring))
+
     def count(self, substrings: np.ndarray) -> Repeats:
         """Those of the substrings that any of the pages has."""
         found, n_pages = self._count_pages(*self._find(substrings))

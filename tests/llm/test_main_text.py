@@ -62,6 +62,19 @@ def test_repeats_are_counted_exactly_over_all_shards_of_a_host(spark, shard_byte
     assert extracted(spark, pages, settings=Extraction(boilerplate_share=0.1, shard_bytes=shard_bytes)) == expected
 
 
+def test_a_large_group_of_copies_changes_no_text(spark):
+    articles = [*(prose(n, 40) for n in range(80)), *[prose("copied", 350)] * 600]
+    pages = list(map(unmarked_page, articles))
+    assert extracted(spark, pages, settings=Extraction(shard_bytes=2**15)) == articles
+
+
+@pytest.mark.parametrize("shard_bytes", [2**22, 2**13, 2**8])
+def test_a_repeat_counts_though_no_shard_has_it_twice(spark, shard_bytes):
+    articles = [prose(n, 30) for n in range(40)]
+    pages = [f"<div>{article}</div><div>{prose(100 + n // 2, 20)}</div>" for n, article in enumerate(articles)]
+    assert extracted(spark, pages, settings=Extraction(shard_bytes=shard_bytes)) == articles
+
+
 def test_other_hosts_prove_nothing(spark):
     texts = extracted(spark, [unmarked_page(prose(n, 40)) for n in range(5)], [f"host{n}" for n in range(5)])
     assert texts == [f"{MENU} {prose(n, 40)} {SHARE} {NOTICE}" for n in range(5)]
