@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from graftwood.folders import checkpoint
 from graftwood.functions.names import spare_name
-from graftwood.llm.batches import Columns, add_columns, map_batches, text_slices
+from graftwood.limits import HOST_LINES
+from graftwood.llm.batches import Columns, add_columns, map_batches, text_key, text_slices
 from graftwood.llm.text_statistics import COUNTS, TextStatistics
 from graftwood.llm.words import utf8
 from graftwood.operators.lookups import attach
@@ -51,6 +52,8 @@ class QualityLimits:
     # Whatever its lines, a document needs so many words, and at most this percentage in repeated windows.
     words: int = 20
     repeated_percent: int = 30
+    # However large its host, a line goes if it is in more of its documents than this.
+    line_ceiling: int = 100
 
 
 def apply_quality_rules(
@@ -62,16 +65,19 @@ def apply_quality_rules(
     came. Also adds ``n_removed_lines``, ``n_kept_words`` and the counts of :class:`TextStatistics`. A null or empty
     text has no words and is rejected; its ``clean_text`` is empty. A count equal to a limit passes.
     """
-    host_key, lines = spare_name("host", docs), spare_name("lines", docs)
-    # A host has at most 1 / line_share times as many frequent lines as its average document has lines.
-    by_host = (
-        frequent_lines(docs, limits, text, host)
-        .groupBy(F.col("host").alias(host_key))
-        .agg(F.collect_list("line_hash").alias(lines))
-    )
-    informed = attach(docs.withColumn(host_key, F.col(host).cast("string")), by_host, [host_key], "left")
+    frequent = checkpoint(frequent_lines(docs, limits, text, host).select("host", "line_hash"))
+    keys = {"host": F.col(host).cast("string")}
+    # Short lists go to every document of their host. If one is long, each document gets only the lines that it has.
+    if not frequent.groupBy("host").count().where(F.col("count") > HOST_LINES.of(docs.sparkSession)).isEmpty():
+        keys["text_key"] = text_key(text)
+        texts = docs.select(*(key.alias(name) for name, key in keys.items()), F.col(text).alias("text"))
+        frequent = attach(_lines_of(texts), frequent, ["host", "line_hash"], "left_semi")
+    spare, lines = {name: spare_name(name, docs) for name in keys}, spare_name("lines", docs)
+    listed = frequent.groupBy(*keys).agg(F.collect_set("line_hash")).toDF(*spare.values(), lines)
+    keyed = docs.withColumns({spare[name]: key for name, key in keys.items()})
+    informed = attach(keyed, listed, list(spare.values()), "left")
     judged = add_columns(informed, lambda *arrays: _judge(*arrays, limits), _VERDICTS, text, lines)
-    return judged.drop(host_key, lines)
+    return judged.drop(*spare.values(), lines)
 
 
 def frequent_lines(
@@ -83,8 +89,6 @@ def frequent_lines(
     is never frequent. Exact copies count as one document, so they are left to deduplication. Documents without a
     host share one.
     """
-    if limits.line_share <= 0:
-        raise ValueError("line_share must be above 0, since it bounds the number of frequent lines")
     hashed = map_batches(
         docs.select(F.col(host).cast("string").alias("host"), F.col(text).alias("text")), _hash_documents, _LINES
     )
@@ -92,18 +96,28 @@ def frequent_lines(
         hashed.select("host", "document", F.explode("lines").alias("line_hash"))
         .groupBy("host", "line_hash")
         .agg(F.count_distinct("document").alias("n_documents"))
-        .where(F.col("n_documents") > limits.line_documents)
+        .where(F.col("n_documents") > min(limits.line_documents, limits.line_ceiling))
     )
     counts = checkpoint(counts)
     is_total = F.col("line_hash") == _ANY_LINE
     totals = counts.where(is_total).select("host", F.col("n_documents").alias("host_documents"))
     return (
         attach(counts.where(~is_total), totals, ["host"])
-        .where(F.col("n_documents") > limits.line_share * F.col("host_documents"))
+        .where(F.col("n_documents") > F.least(limits.line_share * F.col("host_documents"), F.lit(limits.line_ceiling)))
         .drop("host_documents")
     )
 
 
+def _lines_of(texts: DataFrame) -> DataFrame:
+    """A row for each distinct ``line_hash`` of every ``text``, with the other columns."""
+
+    def hash_lines(column: pa.Array) -> Columns:
+        return {"line_hash": [list(set(_line_hashes(text)) - {None}) for text in utf8(column)]}
+
+    hashed = add_columns(texts, hash_lines, pa.schema({"line_hash": pa.list_(pa.int64())}), "text")
+    return hashed.drop("text").withColumn("line_hash", F.explode("line_hash"))
+
+
 def _line_hashes(text: bytes) -> list[int | None]:
     lines = text.translate(_FOLDED, _IGNORED).split(b"\n")
     return [xxhash.xxh3_64_intdigest(line) >> 1 if line else None for line in lines]

@@ -1,10 +1,13 @@
 """Frequent lines go, depleted documents are rejected, and the counts of a text are exact."""
 
+import pytest
+
+from graftwood.limits import HOST_LINES
 from graftwood.llm.jobs import quality_verdicts
 from graftwood.llm.quality_rules import QualityLimits, apply_quality_rules, frequent_lines
 from tests.llm import brute_force
 from tests.llm.corpora import document, frame, prose, read_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_settings
 
 LIMITS = QualityLimits(line_documents=3, line_share=0.1)
 FOOTER = prose("footer", 25)
@@ -55,3 +58,18 @@ def test_the_limit_grows_with_the_host(spark):
         return [row.n_documents for row in frequent_lines(docs, LIMITS).collect()]
 
     assert (frequent(35), frequent(36)) == ([4], [])
+
+
+def test_a_line_above_the_ceiling_goes_however_large_its_host(spark):
+    lines = [FOOTER] * 101 + [prose("quote", 25)] * 100 + [""] * 25_000
+    result = judged(spark, [document(n, f"{line}\n{prose(n, 4)}") for n, line in enumerate(lines)], QualityLimits())
+    assert [(result[n].n_removed_lines, result[n].kept) for n in range(201)] == [(1, False)] * 101 + [(0, True)] * 100
+
+
+@pytest.mark.parametrize("host_lines", [HOST_LINES.default, 5])
+def test_a_host_may_have_any_number_of_frequent_lines(spark, host_lines):
+    texts = [f"{prose(n, 30)}\n{prose(100 + n // 4, 6)}" for n in range(40)]
+    rows = [document(n, text, None) for n, text in enumerate([*texts, texts[0], None])]
+    with session_settings(spark, {HOST_LINES.setting: host_lines}):
+        result = judged(spark, [*rows, document(42, texts[0])], QualityLimits(line_documents=3, line_share=0))
+    assert [result[n].clean_text for n in range(43)] == [*(prose(n % 40, 30) for n in range(41)), "", texts[0]]
