@@ -8,7 +8,7 @@ confidence flows back and forth: from known instances to patterns, and from trus
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from graftwood.folders import checkpoint
 from graftwood.functions.names import column_named, spare_name
-from graftwood.llm.arrays import merge_tallies, tally
-from graftwood.llm.batches import Columns, add_columns, map_batches, text_key, text_slices
+from graftwood.llm.arrays import distinct, merge_tallies, tally
+from graftwood.llm.batches import Columns, add_columns, map_batches, map_partitions, text_key, text_slices
 from graftwood.llm.identifiers import IDENTIFIER, KINDS, lookalikes, recognized
 from graftwood.llm.words import ALPHANUMERIC, Words, utf8, window_hashes
 from graftwood.operators.lookups import attach
@@ -30,6 +30,8 @@ _CONTEXT_CHARS = 80
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 # A filter of so many 64-bit words, 8 MB, spares counting most phrases that belong to no pattern.
 _FILTER_WORDS = 2**20
+# A task adds up its counts of phrases, and hands them on early only if it holds so many.
+_HELD_COUNTS = 2**19
 
 _MENTIONS = pa.schema(
     {
@@ -42,7 +44,7 @@ _MENTIONS = pa.schema(
     }
 )
 _PHRASES = pa.schema({"phrase": pa.int64()})
-_PHRASE_COUNTS = pa.schema({"phrase": pa.int64(), "n": pa.int64()})
+_PHRASE_COUNTS = pa.schema({"phrase": pa.int64(), "n": pa.int64(), "copies": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,8 @@ def find_personal_data(
 
     ``seeds`` may list further known identifiers in a column ``value``. These and all discovered instances have the
     kind ``identifier`` wherever they occur. Spans are in order of start, then of ``KINDS``, and may overlap if their
-    kinds differ. They depend on the text alone, so copies and repeated rows get the same spans and lend a pattern no
-    more support than one. A null or empty text has none.
+    kinds differ. They depend on the text alone, so copies and repeated rows get the same spans and weigh no more for
+    or against a pattern than one. A null or empty text has none.
     """
     mentions = checkpoint(_mentions(docs, text))
     _, known = _bootstrap(docs, mentions, seeds, settings, text)
@@ -172,7 +174,8 @@ def _bootstrap(
 
 def _selective_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping, text: str) -> DataFrame:
     """The ``pattern``, ``instance`` and the pattern's ``n_instances``, for patterns whose words mark identifiers."""
-    edges = mentions.select(F.explode("patterns").alias("pattern"), "instance").groupBy("pattern", "instance").count()
+    once = mentions.select("text_key", "start", "patterns", "instance").distinct()
+    edges = once.select(F.explode("patterns").alias("pattern"), "instance").groupBy("pattern", "instance").count()
     n_instances = F.col("n_instances")
     patterns = (
         edges.groupBy("pattern")
@@ -199,7 +202,10 @@ def _hash_phrases(patterns: pa.Array) -> Columns:
 
 
 def _count_phrases(docs: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
-    """How often each wanted ``phrase``, and any other that passes the filter, occurs in all the texts."""
+    """How often each wanted ``phrase``, and any other that passes the filter, occurs in the distinct texts.
+
+    Texts are counted where they are read. Those with equally many copies are summed, and divided by that number.
+    """
     set_bits = (
         wanted.groupBy(F.shiftright("phrase", 6).bitwiseAND(_FILTER_WORDS - 1).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(phrase & 63)))").alias("bits"))
@@ -207,20 +213,45 @@ def _count_phrases(docs: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
     )
     places, bits = np.asarray(set_bits["word"]), np.asarray(set_bits["bits"])
 
-    def count(batch: pa.RecordBatch) -> Iterator[Columns]:
-        phrase_filter, tallies = np.zeros(_FILTER_WORDS, np.int64), []
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        phrase_filter, held = np.zeros(_FILTER_WORDS, np.int64), {}
         phrase_filter[places] = bits
-        for part in text_slices(batch[0]):
-            words = Words(utf8(batch[0][part]), ALPHANUMERIC, fold=True)
-            hashes = words.hashes()
-            for width in _PATTERN_WIDTHS:
-                phrases = words.windows(width, hashes)[1].view(np.int64)
-                passes = phrase_filter[(phrases >> 6) & (_FILTER_WORDS - 1)] >> (phrases & 63) & 1
-                tallies.append(tally(phrases[passes == 1]))
-        if tallies:
-            yield dict(zip(_PHRASE_COUNTS.names, merge_tallies(tallies), strict=True))
-
-    return map_batches(docs.select(text), count, _PHRASE_COUNTS).groupBy("phrase").agg(F.sum("n").alias("n"))
+
+        def hand_on() -> Iterator[Columns]:
+            while held:
+                n_copies, (phrases, n) = held.popitem()
+                yield {"phrase": phrases, "n": n, "copies": np.full(len(n), n_copies)}
+
+        for batch in batches:
+            copies = np.asarray(batch["copies"].fill_null(1))
+            for n_copies in distinct(copies):
+                counts = _tally_phrases(batch["text"].filter(copies == n_copies), phrase_filter)
+                held[n_copies] = merge_tallies([held[n_copies], counts]) if n_copies in held else counts
+            if sum(len(phrases) for phrases, _ in held.values()) > _HELD_COUNTS:
+                yield from hand_on()
+        yield from hand_on()
+
+    texts = docs.select(text_key(text).alias("text_key"), F.col(text).alias("text"))
+    copied = texts.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1")
+    return (
+        map_partitions(attach(texts, copied, ["text_key"], "left").drop("text_key"), count, _PHRASE_COUNTS)
+        .groupBy("phrase", "copies")
+        .agg(F.expr("sum(n) div copies").alias("n"))
+        .groupBy("phrase")
+        .agg(F.sum("n").alias("n"))
+    )
+
+
+def _tally_phrases(texts: pa.Array, phrase_filter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    tallies = []
+    for part in text_slices(texts):
+        words = Words(utf8(texts[part]), ALPHANUMERIC, fold=True)
+        hashes = words.hashes()
+        for width in _PATTERN_WIDTHS:
+            phrases = words.windows(width, hashes)[1].view(np.int64)
+            passes = phrase_filter[(phrases >> 6) & (_FILTER_WORDS - 1)] >> (phrases & 63) & 1
+            tallies.append(tally(phrases[passes == 1]))
+    return merge_tallies(tallies)
 
 
 def _redact(texts: pa.Array, spans: pa.Array) -> Columns:

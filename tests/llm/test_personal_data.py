@@ -70,6 +70,11 @@ def test_common_words_and_copies_make_no_pattern(spark):
     assert {kind for kind, _ in found(spark, common + copies)} == {"phone"}
 
 
+def test_a_large_group_of_copies_prunes_no_pattern(spark):
+    spans = found(spark, CHAIN + [CHAIN[-1]] * 500 + [CHAIN[0]] * 70)
+    assert {value for kind, value in spans if kind == "identifier"} == {"555-0200", "555-0201", "555-0202", "QX-77123"}
+
+
 def test_given_seeds_teach_patterns(spark):
     texts = framed(f"patient ZK{n}0417" for n in range(5))
     seeds = small_table(spark, [("zk00417",), ("ZK10417",), ("ZK20417",), (None,)], "value string")
