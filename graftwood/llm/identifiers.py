@@ -10,6 +10,8 @@ from collections.abc import Iterator
 VALIDATED_KINDS = ("email", "ip", "card", "phone")
 SECRET, IDENTIFIER = "secret", "identifier"
 KINDS = (*VALIDATED_KINDS, SECRET, IDENTIFIER)
+# Whatever is recognized or looks like an identifier has such a character.
+IDENTIFYING_CHARACTER = "[0-9@_]"
 
 Span = tuple[int, int, str]
 
@@ -24,9 +26,11 @@ _LEADING_PHONE = re.compile(r"\+(?:[0-9][ ().-]{0,2}){9,14}?[0-9](?= [0-9.]{7})"
 _ASSIGNED = re.compile(r"""[=:][ \t]{0,8}["']?((?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+)""")
 _SECRET_NAME = re.compile(r"""(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["' \t]*\Z""", re.IGNORECASE)
 _LOOKALIKE = re.compile(
-    r"(?<![\w@.+/-])[+(]?(?=[A-Za-z._/+-]{0,64}+[0-9@])[A-Za-z0-9]++"
+    r"(?<![\w@.+/-])(?:\+|\((?=[0-9]))?(?=[A-Za-z./+-]*+[0-9@_])[A-Za-z0-9]++"
     r"(?:[._@/+-][A-Za-z0-9]++|(?<=[0-9])[ ().-]{1,2}[0-9][A-Za-z0-9]*+)*+"
 )
+_IDENTIFYING = re.compile(IDENTIFYING_CHARACTER)
+_QUANTITY = re.compile(r"[0-9 ()./+-]++[A-Za-z]{0,2}")
 _NOT_DIGIT = re.compile("[^0-9]")
 
 
@@ -50,12 +54,12 @@ def recognized(text: str) -> list[Span]:
 
 
 def lookalikes(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
-    """Strings outside the known spans that have six characters or more, and four digits or an ``@``."""
+    """Strings outside the known spans that have a digit, an ``@`` or an underscore, other than everyday quantities."""
     is_known = bytearray(len(text))
     for start, end, _ in known:
         is_known[start:end] = b"\1" * (end - start)
     for match in _LOOKALIKE.finditer(text):
-        if len(match[0]) >= 6 and ("@" in match[0] or len(_digits(match[0])) >= 4):
+        if _IDENTIFYING.search(match[0]) and not _is_quantity(match[0]):
             if is_known.find(1, *match.span()) < 0:
                 yield match.span()
 
@@ -82,6 +86,11 @@ def _digits(number: str) -> str:
     return _NOT_DIGIT.sub("", number)
 
 
+def _is_quantity(token: str) -> bool:
+    """Whether it is a short number such as 42, 2.0, 1999, 3rd or 5pm, which means something else in every text."""
+    return bool(_QUANTITY.fullmatch(token)) and (len(token) < 6 or len(_digits(token)) < 4)
+
+
 def _is_octet(part: str) -> bool:
     return len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255
 

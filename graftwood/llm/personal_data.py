@@ -8,8 +8,10 @@ confidence flows back and forth: from known instances to patterns, and from trus
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,23 @@ from pyspark.sql import functions as F
 from graftwood.folders import checkpoint
 from graftwood.functions.names import column_named, spare_name
 from graftwood.llm.arrays import distinct, merge_tallies, tally
-from graftwood.llm.batches import Columns, add_columns, map_batches, map_partitions, text_key, text_slices
-from graftwood.llm.identifiers import IDENTIFIER, KINDS, lookalikes, recognized
+from graftwood.llm.batches import (
+    Columns,
+    add_columns,
+    bounded_parts,
+    map_batches,
+    map_partitions,
+    text_key,
+    text_slices,
+)
+from graftwood.llm.identifiers import IDENTIFIER, IDENTIFYING_CHARACTER, KINDS, lookalikes, recognized
 from graftwood.llm.words import ALPHANUMERIC, Words, utf8, window_hashes
 from graftwood.operators.lookups import attach
 
 _PATTERN_WIDTHS = (1, 2)
 _CONTEXT_CHARS = 80
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
+_TOKEN = re.compile(r"[^\W_]+|\S")
 # A filter of so many 64-bit words, 8 MB, spares counting most phrases that belong to no pattern.
 _FILTER_WORDS = 2**20
 # A task adds up its counts of phrases, and hands them on early only if it holds so many.
@@ -66,12 +77,16 @@ def find_personal_data(
 ) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and exclusive ``end``, in code points, of all personal data in a text.
 
-    ``seeds`` may list further known identifiers in a column ``value``. These and all discovered instances have the
-    kind ``identifier`` wherever they occur. Spans are in order of start, then of ``KINDS``, and may overlap if their
-    kinds differ. They depend on the text alone, so copies and repeated rows get the same spans and weigh no more for
-    or against a pattern than one. A null or empty text has none.
+    ``seeds`` may list further known identifiers of any form in a column ``value``. They are found in any case
+    wherever they are not part of a longer word. Patterns discover ASCII tokens with a digit, an ``@`` or an
+    underscore, but no plain words or short numbers, since what they discover is marked in all texts. Both have the
+    kind ``identifier``.
+
+    Spans are in order of start, then of ``KINDS``, and may overlap if their kinds differ or one is a given seed. They
+    depend on the text alone, so copies and repeated rows get the same spans and weigh no more for or against a
+    pattern than one. A null or empty text has none.
     """
-    mentions = checkpoint(_mentions(docs, text))
+    mentions = checkpoint(_mentions(docs, seeds, text))
     _, known = _bootstrap(docs, mentions, seeds, settings, text)
     is_recognized = F.col("kind").isNotNull()
     discovered = attach(mentions.where(~is_recognized), known.select("instance"), ["instance"], "left_semi")
@@ -93,7 +108,7 @@ def learn_patterns(
     docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrapping = Bootstrapping(), text: str = "text"
 ) -> DataFrame:
     """Every ``pattern`` that :func:`find_personal_data` comes to trust, with its ``support`` and ``confidence``."""
-    return _bootstrap(docs, checkpoint(_mentions(docs, text)), seeds, settings, text)[0]
+    return _bootstrap(docs, checkpoint(_mentions(docs, seeds, text)), seeds, settings, text)[0]
 
 
 def redact_personal_data(
@@ -115,13 +130,17 @@ def _instance(value: str) -> Column:
     return F.xxhash64(F.lower(value)).alias("instance")
 
 
-def _mentions(docs: DataFrame, text: str) -> DataFrame:
+def _mentions(docs: DataFrame, seeds: DataFrame | None, text: str) -> DataFrame:
     texts = docs.select(text_key(text).alias("text_key"), F.col(text).alias("text"))
-    return map_batches(texts, _find_mentions, _MENTIONS).select("*", _instance("value")).drop("value")
+    mentions = map_batches(texts, _find_mentions, _MENTIONS)
+    if seeds is not None:
+        for part in bounded_parts(seeds.select(F.col("value").cast("string")).dropna().distinct()):
+            mentions = mentions.union(map_partitions(texts, partial(_find_seeds, part), _MENTIONS))
+    return mentions.select("*", _instance("value")).drop("value")
 
 
 def _find_mentions(batch: pa.RecordBatch) -> Iterator[Columns]:
-    batch = batch.filter(pc.match_substring_regex(batch["text"].cast(pa.large_binary()), "[0-9@]"))
+    batch = batch.filter(pc.match_substring_regex(batch["text"].cast(pa.large_binary()), IDENTIFYING_CHARACTER))
     for part in text_slices(batch["text"]):
         rows = []
         for key, raw in zip(batch["text_key"][part].to_pylist(), utf8(batch["text"][part]), strict=True):
@@ -133,6 +152,33 @@ def _find_mentions(batch: pa.RecordBatch) -> Iterator[Columns]:
             yield dict(zip(_MENTIONS.names, zip(*rows), strict=True))
 
 
+def _find_seeds(seeds: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    values, sizes = set(), defaultdict(set)
+    for value in seeds["value"].to_pylist():
+        if tokens := _TOKEN.findall(value):
+            values.add(value.strip().casefold())
+            sizes[tokens[0].casefold()].add(len(tokens))
+
+    def spans(text: str) -> Iterator[tuple[int, int]]:
+        tokens = list(_TOKEN.finditer(text))
+        for number, first in enumerate(tokens):
+            for size in sizes.get(first[0].casefold(), ()):
+                if number + size <= len(tokens):
+                    start, end = first.start(), tokens[number + size - 1].end()
+                    if text[start:end].casefold() in values:
+                        yield start, end
+
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            rows = []
+            for key, raw in zip(batch["text_key"][part].to_pylist(), utf8(batch["text"][part]), strict=True):
+                text, folded = raw.decode(errors="replace"), raw.lower().decode(errors="replace")
+                for start, end in spans(text):
+                    rows.append((key, start, end, IDENTIFIER, text[start:end], _patterns(folded, start, end)))
+            if rows:
+                yield dict(zip(_MENTIONS.names, zip(*rows), strict=True))
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
     before = _WORD.findall(text, max(start - _CONTEXT_CHARS, 0), start)
     after = _WORD.findall(text, end, end + _CONTEXT_CHARS)

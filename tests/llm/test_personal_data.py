@@ -82,6 +82,27 @@ def test_given_seeds_teach_patterns(spark):
     assert found(spark, texts, seeds=seeds) == {("identifier", f"ZK{n}0417") for n in range(5)}
 
 
+def test_trusted_patterns_take_short_identifiers_but_no_quantities(spark):
+    # The numbers and user names are made up for this test.
+    phones, names = [f"+1 (555) 010-010{n}" for n in range(6)], ["QX-771", "jsmith42", "j_roe"]
+    texts = framed(f"contact {value}" for value in [*phones, *names, "(jsmith42)", "2", "5pm", "us"])
+    spans = found(spark, texts, settings=Bootstrapping(iterations=1))
+    assert spans == {("phone", phone) for phone in phones} | {("identifier", name) for name in names}
+
+
+def test_given_seeds_of_any_form_are_found_in_all_texts(spark):
+    # The names are made up for this test.
+    seeds = small_table(spark, [("qx-7",), ("jroe",), ("Zoë Roe",), ("42",), (" ",)], "value string")
+    expected = {
+        "😀 ask ZOË ROE, not Zoë": "😀 ask [IDENTIFIER], not Zoë",
+        "/home/jroe/notes of jroes": "/home/[IDENTIFIER]/notes of jroes",
+        "QX-7, QX-78, 42 or 420": "[IDENTIFIER], QX-78, [IDENTIFIER] or 420",
+        None: None,
+    }
+    redacted = redact_personal_data(documents(spark, expected), seeds).orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == list(expected.values())
+
+
 def test_redaction_covers_overlapping_and_run_on_numbers(spark):
     expected = {
         None: None,
