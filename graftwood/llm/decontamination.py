@@ -20,6 +20,7 @@ from graftwood.functions.names import column_named, spare_name
 from graftwood.llm.arrays import opens_run, ranges, stretches, sums
 from graftwood.llm.batches import Columns, add_columns, bounded_parts, lists_of, text_key, text_slices
 from graftwood.llm.suffix_array import SuffixArray
+from graftwood.llm.suffix_automaton import SuffixAutomaton
 from graftwood.llm.words import ALPHANUMERIC, Words, utf8
 from graftwood.operators.lookups import attach
 
@@ -39,9 +40,9 @@ def find_contamination(
     """Add each document's verbatim ``matches`` with the ``item_id`` and ``text`` rows of ``benchmark``.
 
     Words are runs of digits, letters and non-ASCII characters, whatever the case of A to Z. A match has at least
-    ``window`` words, or is a whole shorter item, and is as long as it can be, though it ends where an item repeats
-    one of its own windows. It has a ``start`` in the document and an ``item_start``, both in words from 0, a
-    ``length`` and an ``item_id``.
+    ``window`` words, or is a whole shorter item, and lies in no longer match with that item. It has a ``start`` in
+    the document and an ``item_start``, the first if the item has it twice, both in words from 0, a ``length`` and
+    an ``item_id``.
 
     Also adds ``n_words``, ``n_hit`` (words in any match), ``longest_match``, the distinct ``items``, and
     ``contaminated``: at least one word and ``percent`` of all words are hit. A null or wordless text, of a document
@@ -154,26 +155,31 @@ class _ItemSuffixes:
 
         Items that open with the same instructions each have all of its occurrences, so few are expanded at a time.
         """
-        suffixes, low, high = self._search(index)
+        suffixes, low, high, is_repetitive = self._search(index)
         item_offsets = np.append(np.flatnonzero(opens_run(self._item[suffixes])), len(suffixes))
         counts, chained = high - low, [np.zeros((3, 0), np.int64)]
         for items in stretches(sums(counts, item_offsets), _OCCURRENCES_AT_ONCE):
             own = slice(item_offsets[items.start], item_offsets[items.stop])
-            positions = index.order[ranges(low[own], counts[own])]
-            chained.append(self._chain(np.repeat(suffixes[own], counts[own]), positions))
+            suffix, position = np.repeat(suffixes[own], counts[own]), index.order[ranges(low[own], counts[own])]
+            ambiguous = is_repetitive[self._item[suffix]]
+            chained.append(self._chain(suffix[~ambiguous], position[~ambiguous]))
+            chained.append(self._trace(self._item[suffix[ambiguous]], position[ambiguous], index.tokens))
         matches = np.concatenate(chained, axis=1)
         return matches.take(np.argsort(matches[1]), axis=1)
 
-    def _search(self, index: SuffixArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The suffixes that match far enough, and the range of slots where each does."""
+    def _search(self, index: SuffixArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The suffixes that match far enough, the range of slots where each does, and which items repeat any."""
         low, high = np.zeros(len(self._start), np.int64), np.full(len(self._start), len(index.order))
         for depth in range(self._window):
             live = np.flatnonzero((low < high) & (self._needed > depth))
             low[live], high[live] = index.narrow(low[live], high[live], depth, self._tokens[self._start[live] + depth])
         found = np.flatnonzero(low < high)
         # Of a window that an item repeats, the first stands for all. Else repetitive texts would match quadratically.
-        found = found[np.unique(self._item[found] * len(index.order) + low[found], return_index=True)[1]]
-        return found, low[found], high[found]
+        windows = self._item[found] * len(index.order) + low[found]
+        _, firsts, times = np.unique(windows, return_index=True, return_counts=True)
+        found, is_repetitive = found[firsts], np.zeros(len(self._item_ids), bool)
+        is_repetitive[self._item[found[times > 1]]] = True
+        return found, low[found], high[found], is_repetitive
 
     def _chain(self, suffix: np.ndarray, position: np.ndarray) -> np.ndarray:
         """Join occurrences that follow each other in both item and shard."""
@@ -183,3 +189,19 @@ class _ItemSuffixes:
         firsts = np.flatnonzero(breaks)
         length = np.diff(firsts, append=len(suffix)) - 1 + self._needed[suffix[firsts]]
         return np.stack([suffix[firsts], position[firsts], length])
+
+    def _trace(self, item: np.ndarray, position: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Follow each run of occurrences word by word, since a repeated window may go on from any of its places."""
+        order = np.lexsort((position, item))
+        item, position, matches = item[order], position[order], []
+        opens_item = opens_run(item)
+        firsts = np.flatnonzero(opens_item | opens_run(position - np.arange(len(position))))
+        for first, n_windows in zip(firsts, np.diff(firsts, append=len(position))):
+            if opens_item[first]:
+                suffix, after = np.searchsorted(self._item, [item[first], item[first] + 1])
+                own = self._tokens[self._start[suffix] : self._start[after - 1] + self._window]
+                automaton = SuffixAutomaton(own.tolist())
+            start = position[first]
+            run = tokens[start : start + n_windows - 1 + self._window].tolist()
+            matches += [(suffix + place, start + at, size) for place, at, size in automaton.matches(run, self._window)]
+        return np.array(matches, np.int64).reshape(-1, 3).T

@@ -62,6 +62,30 @@ def test_matches_are_as_long_as_they_can_be(spark):
     assert (row.longest_match, row.n_hit, row["items"]) == (20, 33, [8])
 
 
+def test_a_copied_item_is_one_match_though_it_repeats_a_window(spark, tmp_path):
+    refrain = prose("refrain", 15)
+    item = " ".join([refrain, prose(1, 2), refrain, prose(2, 30)])
+    folder = write_folder(tmp_path, documents=[document(0, f"{prose(3, 4)} {item}")], benchmark=[(1, item)])
+    (row,) = benchmark_overlap(spark, folder).collect()
+    assert (row.longest_match, row.match_start) == (62, 4)
+
+
+def test_matches_with_repetitive_items_equal_brute_force(spark):
+    draw = random.Random(7)
+    texts, items = (["".join(draw.choices("ab", [3, 1], k=draw.randint(4, 40))) for _ in range(25)] for _ in range(2))
+    benchmark = frame(spark, "benchmark", list(enumerate(map(" ".join, items))))
+    for row in find_contamination(documents(spark, map(" ".join, texts)), benchmark, window=4).collect():
+        text = f"^{texts[row.doc_id]}$"
+        expected = [
+            (start - 1, end - start, item_id, item.index(text[start:end]))
+            for start in range(1, len(text))
+            for end in range(start + 4, len(text))
+            for item_id, item in enumerate(items)
+            if text[start:end] in item and text[start - 1 : end] not in item and text[start : end + 1] not in item
+        ]
+        assert [tuple(match) for match in row.matches] == expected
+
+
 def test_a_match_does_not_run_from_one_document_into_the_next(spark):
     item = ITEM.split()
     docs = documents(spark, [" ".join(item[:10]), " ".join(item[10:20])]).coalesce(1)
