@@ -24,8 +24,16 @@ def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     ``left_semi`` or ``left_anti``.
     """
     facts = checkpoint(facts)
+    return join_stored(rows, facts, on, how, is_broadcastable(facts))
+
+
+def is_broadcastable(facts: DataFrame) -> bool:
+    return measured_bytes(facts) <= BROADCAST_BYTES.of(facts.sparkSession)
+
+
+def join_stored(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str, is_small: bool) -> DataFrame:
+    """The join of :func:`attach`, for facts that are already stored and measured."""
     salt = spare_name("salt", rows, facts)
-    is_small = measured_bytes(facts) <= BROADCAST_BYTES.of(rows.sparkSession)
     if not is_small:
         rows, facts = salt_heavy_keys(rows, facts, on, salt)
         on = [*on, salt]
