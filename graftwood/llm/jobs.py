@@ -1,7 +1,7 @@
 """Jobs that apply each operator to the corpus tables of a data folder and report on every row.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html), ``benchmark``
-(item_id, text) and ``labels`` (doc_id, quality).
+(item_id, text), ``labels`` (doc_id, quality) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -11,24 +11,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graftwood.folders import Output
+from graftwood.folders import Output, checkpoint
 from graftwood.llm.capture_index import index_captures
 from graftwood.llm.decontamination import find_contamination
 from graftwood.llm.identifiers import VALIDATED_KINDS
 from graftwood.llm.jaccard_join import jaccard_join
 from graftwood.llm.language_models import score_documents, train_ppm, train_unigrams
 from graftwood.llm.main_text import extract_main_text
+from graftwood.llm.packing import pack_documents, pieces_of
 from graftwood.llm.personal_data import find_personal_data
 from graftwood.llm.quality_classifier import fit_quality_classifier, score_quality
 from graftwood.llm.quality_rules import apply_quality_rules
 from graftwood.llm.sentence_pieces import encode_pieces, load_vocabulary
+from graftwood.llm.spelling_variants import group_spelling_variants
 from graftwood.llm.text_statistics import COUNTS
+from graftwood.llm.token_ids import TextEncoder
 from graftwood.llm.url_rules import ALLOW, BLOCK, judge_urls, pattern_rules, site_rules
+from graftwood.llm.vector_codes import encode_vectors, train_codebooks
 from graftwood.llm.warc import read_archives, write_archives
+from graftwood.operators.lookups import attach
 from graftwood.operators.small_tables import small_table
 from graftwood.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 # The crawl's policy: sections of sites, then addresses of pages that hold no prose or are unfit to train on.
 SITE_RULES = ((BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/"))
@@ -163,6 +169,40 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and list each piece's place and the checksum of its ids.
+
+    By default the tokenizer is ``PACKING_TOKENIZER`` in the folder $TOKENIZER_DIR.
+    """
+    encoder = TextEncoder(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER))
+    pieces = pieces_of(pack_documents(read_corpus_table(spark, data_dir, "documents"), encoder))
+    checksum = F.crc32("tokens").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "n_padding")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with the commoner spelling that it is a variant of, and the root of that chain."""
+    return group_spelling_variants(read_corpus_table(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of 16 bytes in hex, what that loses, what its whole label loses, and the codebooks' digest.
+
+    Null labels count as one, and a sum beyond 64 bits is null.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = train_codebooks(embeddings)
+    encoded = checkpoint(encode_vectors(embeddings, codebooks).drop("embedding"))
+    label_error = F.sum(F.col("error").cast("decimal(38, 0)")).try_cast("bigint").alias("label_error")
+    return attach(encoded, encoded.groupBy("label").agg(label_error), ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of a document's id, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

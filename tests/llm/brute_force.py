@@ -175,3 +175,62 @@ def best_segmentation(data, scores, fallback_score):
         options = [best[start] + scores[data[start:end]] for start in starts if data[start:end] in scores]
         best.append(max([best[-1] + fallback_score, *options]))
     return best[-1]
+
+
+def first_fit_decreasing(lengths, capacity):
+    """The lengths in each bin, when every bin is tried in turn."""
+    bins = []
+    for length in sorted((min(capacity, n - start) for n in lengths for start in range(0, n, capacity)), reverse=True):
+        if all(sum(own) + length > capacity for own in bins):
+            bins.append([])
+        next(own for own in bins if sum(own) + length <= capacity).append(length)
+    return bins
+
+
+def letter_runs(text):
+    return re.findall("[a-z\u00c0-\u00ff]+", folded(text))
+
+
+def is_one_edit(one, other):
+    if len(one) == len(other):
+        return sum(a != b for a, b in zip(one, other)) == 1
+    shorter, longer = sorted((one, other), key=len)
+    shortened = (longer[:at] + longer[at + 1 :] for at in range(len(longer)))
+    return len(longer) == len(shorter) + 1 and shorter in shortened
+
+
+def spelling_variants(runs, min_length=5, min_count=3):
+    """The word, its form and root, its count, its near words and the form's count."""
+    counts = {word: n for word, n in Counter(runs).items() if len(word) >= min_length and n >= min_count}
+    near = {word: [other for other in counts if is_one_edit(word, other)] for word in counts}
+    forms = {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= 2 * counts[word] else None
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    return [(word, form, root(word), counts[word], len(near[word]), counts.get(form)) for word, form in forms.items()]
+
+
+def nearest_entry(point, codebook):
+    """The squared distance and the index."""
+    return min((sum((a - b) ** 2 for a, b in zip(point, entry)), index) for index, entry in enumerate(codebook))
+
+
+def product_codes(vectors, n_parts, n_entries, iterations):
+    """For vectors in the order of their ids: the code and error of each, and the codebooks."""
+    width, codes, codebooks = len(vectors[0]) // n_parts, [], []
+    for start in range(0, n_parts * width, width):
+        points = [[math.floor(256 * x) for x in vector[start : start + width]] for vector in vectors]
+        codebook = points[:n_entries]
+        for _ in range(iterations):
+            members = defaultdict(list)
+            for point in points:
+                members[nearest_entry(point, codebook)[1]].append(point)
+            for index, own in members.items():
+                codebook[index] = [sum(values) // len(own) for values in zip(*own)]
+        codebooks.append(codebook)
+        codes.append([nearest_entry(point, codebook) for point in points])
+    return [(bytes(index for _, index in own), sum(error for error, _ in own)) for own in zip(*codes)], codebooks
