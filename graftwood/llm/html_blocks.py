@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -28,15 +29,19 @@ _CLOSED_BY_SIBLING = {
 # Elements whose id tells their purpose. The id of a heading only repeats its words.
 _NAMED_BY_ID = _CONTAINERS | {"ol", "p", "table", "td", "ul"}
 
-# Elements, and words in a class, id or role, by which a page marks what is not its article.
+# Elements, and words in a class, id or role, by which a page names a text that is not its article.
 _FURNITURE_ELEMENTS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav noscript object select svg template video".split()
+    "aside audio button canvas dialog footer menu nav noscript object select svg template video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead "
-    "menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "share sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsense advert advertisement advertising adverts alert alertdialog breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr newsletter notice "
+    "pager pagination popup promo related replies reply share social sponsor sponsored subscribe".split()
+)
+# Those that name a part of the layout. It seldom holds the article, but the same names are given to wrappers.
+_LAYOUT_ELEMENTS = frozenset({"form", "header"})
+_LAYOUT_WORDS = frozenset(
+    "banner header masthead menu menubar modal nav navbar navigation sidebar toolbar topbar widget".split()
 )
 
 _MARKUP = re.compile(
@@ -55,33 +60,54 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 OUTSIDE, IN_MAIN, IN_ARTICLE = range(3)
+BODY = 0
+
+
+@dataclass(slots=True)
+class _Mark:
+    """An element that is marked as layout or furniture, or else the whole page."""
+
+    start: int = 0
+    end: float = math.inf
+    depth: int = 0
+    is_furniture: bool = False
 
 
 @dataclass(slots=True)
 class _Element:
     """An open element, with what it inherits from those around it."""
 
-    name: str = "body"
-    # The name of the nearest block element, and the number of the nearest container, which is 0 for the body.
+    name: str
+    mark: _Mark
+    # The name of the nearest block element, and the number of the nearest container.
     block: str = "body"
-    container: int = 0
+    container: int = BODY
     scope: int = OUTSIDE
-    # The number of the nearest element that is marked as furniture, or 0.
-    furniture: int = 0
     in_link: bool = False
     in_code: bool = False
 
 
 class Block(NamedTuple):
-    """A block's text and ``tag``, the number of its container, its scope, and whether it is mostly links."""
+    """A block's text and ``tag``, the number of its container, its scope, and whether it is mostly links.
+
+    Containers with the same name and class share a number.
+    """
 
     text: str
     tag: str
     container: int
     scope: int
     is_links: bool
+    # Where in the page the innermost marked element around it lies, how many there are, and if any names furniture.
+    mark_start: int
+    mark_end: float
+    n_marks: int
     is_furniture: bool
 
+    @property
+    def n_words(self) -> int:
+        return self.text.count(" ") + 1
+
 
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and each run of white space as one space.
@@ -104,7 +130,9 @@ def blocks_of(page: str) -> list[Block]:
 
 class _Reader:
     def __init__(self):
-        self._open, self._n_open = [_Element(name="")], Counter()
+        self._open, self._n_open = [_Element("", _Mark())], Counter()
+        self._containers: dict[tuple[str, str], int] = {}
+        self._last_start = 0
         self._texts: list[tuple[str, _Element, bool]] = []
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -123,18 +151,22 @@ class _Reader:
             self._pieces.append(" ")
         if name in _VOID or name in ("html", "head", "body") or not is_block and name != "a" and attributes[-1:] == "/":
             return
-        outer = self._open[-1]
-        role, is_furniture = _read_marks(name, attributes, outer)
-        if is_furniture:
+        outer, self._last_start = self._open[-1], number
+        role, style, is_layout, is_furniture = _read_marks(name, attributes, outer)
+        mark, container = outer.mark, outer.container
+        if is_layout or is_furniture:
             self._end_block()
+            mark = _Mark(number, depth=mark.depth + 1, is_furniture=mark.is_furniture or is_furniture)
+        if name in _CONTAINERS:
+            container = self._containers.setdefault((name, style), number) if style else number
         self._n_open[name] += 1
         self._open.append(
             _Element(
                 name,
+                mark,
                 name if is_block else outer.block,
-                number if name in _CONTAINERS else outer.container,
+                container,
                 IN_ARTICLE if role == "article" else max(outer.scope, role == "main"),
-                number if is_furniture else outer.furniture,
                 outer.in_link or name == "a",
                 outer.in_code or name in ("pre", "code"),
             )
@@ -143,7 +175,9 @@ class _Reader:
     def close(self, name: str) -> None:
         while self._n_open[name]:
             inner = self._open[-1]
-            if inner.name == inner.block or inner.furniture != self._open[-2].furniture:
+            if is_marked := inner.mark is not self._open[-2].mark:
+                inner.mark.end = self._last_start
+            if is_marked or inner.name == inner.block:
                 self._end_block()
             self._n_open[self._open.pop().name] -= 1
             if inner.name == name:
@@ -152,18 +186,12 @@ class _Reader:
             self._pieces.append(" ")
 
     def finish(self) -> list[Block]:
-        """Mark the furniture, but not where a marked element wraps the page: its title and most of its text."""
         self._end_block()
-        chars, titled = Counter(), set()
-        for text, element, _ in self._texts:
-            chars[element.furniture] += len(text)
-            if element.block == "h1":
-                titled.add(element.furniture)
-        wrappers = {0} | {number for number in titled if chars[number] > max(chars.total() / 2, 4 * chars[0])}
-        return [
-            Block(text, element.block, element.container, element.scope, is_links, element.furniture not in wrappers)
-            for text, element, is_links in self._texts
-        ]
+        blocks = []
+        for text, element, is_links in self._texts:
+            marks = element.mark.start, element.mark.end, element.mark.depth, element.mark.is_furniture
+            blocks.append(Block(text, element.block, element.container, element.scope, is_links, *marks))
+        return blocks
 
     def _close_implied(self, name: str) -> None:
         while (block := self._open[-1].block) == "p" or block in _CLOSED_BY_SIBLING.get(name, ()):
@@ -176,17 +204,22 @@ class _Reader:
             self._pieces, self._link_chars = [], 0
 
 
-def _read_marks(name: str, attributes: str, outer: _Element) -> tuple[str, bool]:
-    """An element's role, by default its name, and whether it is marked as furniture or hidden."""
+def _read_marks(name: str, attributes: str, outer: _Element) -> tuple[str, str, bool, bool]:
+    """An element's role, by default its name; its class; whether it is layout; and whether furniture or hidden."""
     # Within an article, a header holds the article's own title.
     excused = {"header"} if outer.scope else set()
-    is_furniture = name in _FURNITURE_ELEMENTS and name not in excused
+    is_layout, is_furniture = name in _LAYOUT_ELEMENTS and name not in excused, name in _FURNITURE_ELEMENTS
     # Within code, classes only colour its syntax.
     if not attributes or outer.in_code:
-        return name, is_furniture
+        return name, "", is_layout, is_furniture
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     sources = ("class", "role", "id") if name in _NAMED_BY_ID else ("class", "role")
     names = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(key, "") for key in sources))
     words = {word.lower() for word in _NAME_WORD.findall(names)} - excused
     is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    return values.get("role", name), is_furniture or is_hidden or not words.isdisjoint(_FURNITURE_WORDS)
+    return (
+        values.get("role", name),
+        values.get("class", ""),
+        is_layout or not words.isdisjoint(_LAYOUT_WORDS),
+        is_furniture or is_hidden or not words.isdisjoint(_FURNITURE_WORDS),
+    )

@@ -1,14 +1,14 @@
 """Extract the articles of web pages by what the pages of a host do not have in common.
 
 The pages of a host become one stream of tags and words. Its suffix array shows the long substrings that distinct
-pages share, and so how widely each block of text is repeated. Repeated parts are boilerplate and unique runs stay.
+pages share, and so how widely each block of text is repeated. Covered boilerplate goes and unique runs stay.
 
-A large host is dealt into shards. If boilerplate needs clearly more pages than there are shards, some shard's suffix
-array must show it. Otherwise the shards report all their substrings, even those on one page. What may be boilerplate
-is then counted in all of them, and every page is judged by exact counts over its host, however that was dealt.
+A large host is dealt into shards with a suffix array each. Every shard's substrings, with their pages counted, form a
+sorted run, and the runs of a host are merged by key range. So each page is judged by counts over its whole host,
+however large that is and however it was dealt.
 
-Repetition cannot tell that a reader's comment or a rotating advert is not the article, nor that a story which a host
-prints twice still is. Where a page's markup says so, that corrects the verdict.
+Repetition cannot tell that a rotating advert is not the article, nor that a story which a host prints many times still
+is. Where a page's markup says so, that corrects the verdict.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -28,83 +28,80 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from graftwood.folders import checkpoint
+from graftwood.llm import sorted_runs
 from graftwood.llm.batches import Columns, fields_of, map_batches, map_groups, table_of, text_slices
-from graftwood.llm.html_blocks import IN_ARTICLE, IN_MAIN, OUTSIDE, Block, blocks_of
-from graftwood.llm.repeats import Repeats, TokenStream
+from graftwood.llm.html_blocks import Block, blocks_of
+from graftwood.llm.in_place import attach_in_place
+from graftwood.llm.repeats import TokenStream
+from graftwood.llm.unique_runs import Thresholds, article_blocks
 from graftwood.llm.url_rules import host_of
 from graftwood.llm.words import utf8
-from graftwood.operators.lookups import attach
 
 _PAGE_BYTES = 256
 _PARSED_AT_ONCE = 8 * 2**20
-# A block of so many characters is long enough to show how often the page's own text is repeated.
-_PROSE_CHARS = 60
-# Any number above one gives the same counts. Close to one, nearly every repeat of a shard is a candidate for all.
-_EVIDENT_PAGES_PER_SHARD = 1.5
+# Between shards a substring is known by one of so many keys, so that about one in two million is taken for another.
+_KEYS_PER_SHARD, _MOST_KEYS = 2**40, 2**63 - 1
 
-_SHARD = ["host", "shard"]
-_PLACE = [*_SHARD, "n_shards", "n_counting", "host_pages"]
+_PLACE = ["host", "shard", "n_shards", "host_pages"]
 _PACKS = pa.schema([*((name, pa.int64()) for name in _PLACE), ("pages", pa.binary())])
-_HOST = ["host", "n_shards", "n_withholding", "least"]
-_COUNTS = pa.schema([(name, pa.int64()) for name in (*_HOST, *Repeats._fields)])
+_SIZES = ("n_boilerplate_chars", "n_furniture_chars", "rows")
 
 
 @dataclass(frozen=True)
 class Extraction:
-    # The shortest repeat that counts, in tags and words.
+    # The shortest repeat that counts, in tags and words. A shorter block counts if it is repeated whole.
     repeat_tokens: int = 6
-    # A repeat counts if it is on this share of its host's distinct pages, and on two at least.
-    boilerplate_share: float = 0.005
-    # The html that is indexed at once. It never changes a text.
-    shard_bytes: int = 2 * 2**20
-    # Even amid unique text, a block is template if it is on so many pages and this share of them.
+    # Apart from a page's own text, whatever is on more pages goes. Amid it, prose goes that is on so many times more.
+    boilerplate_factor: int = 10
+    # The html that is indexed at once.
+    shard_bytes: int = 4 * 2**20
+    # Even amid a declared article's own text, a block goes if it is on so many pages and this share of its host's.
     template_pages: int = 4
-    template_share: float = 0.8
+    template_share: float = 0.6
+
+    def thresholds(self, host_pages: int) -> Thresholds:
+        template = max(self.template_pages, math.ceil(self.template_share * host_pages))
+        return Thresholds(template, self.boilerplate_factor)
 
 
 def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) -> DataFrame:
     """For every ``page_id``, ``url`` and ``html``: the id, the URL, the article's ``text`` and its ``n_chars``.
 
     Blocks are joined in page order by one space. ``n_boilerplate_chars`` is the repeated text that went, and
-    ``n_furniture_chars`` what went for its markup alone. Null html gives an empty text. Pages without a host share one.
-    Pages with equal html count as one page, so copies keep their text. Null ids and repeated rows come back as they
-    came, and other columns are ignored.
+    ``n_furniture_chars`` what went for its markup or its place. Of two texts with an equal claim to be the article, the
+    earlier wins. A page of any length is read whole, in time and memory in proportion to it.
+
+    Null html gives an empty text. Pages without a host share one. Pages with equal html count as one page, so copies
+    keep their text. Null ids and repeated rows come back as they came, and other columns are ignored.
     """
-    # Pages are parsed where they are read. Only their text is shuffled, once, and all three passes read that shuffle.
-    packs = map_batches(_placed(pages, settings.shard_bytes), _parse, _PACKS)
-
-    def in_all_shards(wanted: DataFrame, compute: Callable[[_Shard, Repeats], Columns], schema: pa.Schema) -> DataFrame:
-        def meet(own: pa.Table, repeats: pa.Table) -> pa.Table:
-            given = Repeats(*(np.asarray(repeats[name], np.int64) for name in Repeats._fields))
-            return table_of(schema, compute(_Shard(own, settings), given)) if len(own) else schema.empty_table()
-
-        shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
-        sent = wanted.select(F.col("host").alias("of_host"), shard, *Repeats._fields).groupBy("of_host", "shard")
-        return packs.groupBy(*_SHARD).cogroup(sent).applyInArrow(meet, from_arrow_schema(schema))
-
-    def summed(counts: DataFrame) -> DataFrame:
-        groups = counts.groupBy(*_HOST, "substring")
-        return groups.agg(F.sum("n_pages").alias("n_pages"), F.count("*").alias("n_reports"))
-
-    shown = summed(map_groups(packs, _SHARD, lambda own: _Shard(own, settings).own_repeats(), _COUNTS))
-    # A shard that does not report a substring has it on one page at most, and on none if it withholds nothing.
-    candidates = shown.where("n_pages + greatest(n_withholding - n_reports, 0) >= least")
-    boilerplate = summed(in_all_shards(candidates, _Shard.count, _COUNTS)).where("n_pages >= least")
-    sizes = [(name, pa.int64()) for name in ("n_boilerplate_chars", "n_furniture_chars", "rows")]
+    placed, most_shards = _placed(pages, settings.shard_bytes)
+    ways = sorted_runs.merge_ways(pages.sparkSession)
+    sizes = [(name, pa.int64()) for name in _SIZES]
     schema = pa.schema([*fields_of(pages, "page_id", "url"), ("text", pa.string()), *sizes])
+
+    def run_of(packs: pa.Table) -> Columns:
+        return _Shard(packs, settings).run(ways) if packs["n_shards"][0].as_py() > 1 else sorted_runs.NO_PIECES
+
+    def articles_of(packs: pa.Table, replies: pa.Table) -> pa.Table:
+        return table_of(schema, _Shard(packs, settings).articles(replies))
+
+    # Pages are parsed where they are read. Only their text is shuffled, once, and both passes read that shuffle.
+    packs = map_batches(placed, _parse, _PACKS)
+    totals = sorted_runs.merge(map_groups(packs, ["host", "shard"], run_of, sorted_runs.PIECES), most_shards, ways)
     return (
-        in_all_shards(boilerplate, _Shard.articles, schema)
+        packs.groupBy("host", "shard")
+        .cogroup(totals.groupBy("space", "run"))
+        .applyInArrow(articles_of, from_arrow_schema(schema))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
         .withColumn("n_chars", F.length("text").cast("bigint"))
         .select("page_id", "url", "text", "n_chars", "n_boilerplate_chars", "n_furniture_chars")
     )
 
 
-def _placed(pages: DataFrame, shard_bytes: int) -> DataFrame:
+def _placed(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     """Each page with its shard, its host's size if that has several, and whether it ``counts`` among equal ones.
 
-    The pages that count fill the first ``n_counting`` shards, as many as the distinct html needs. Their copies are
-    spread over all ``n_shards``, so that no task gets a whole group.
+    Also the most shards that any host has.
     """
     rows = pages.select(
         "page_id",
@@ -114,27 +111,23 @@ def _placed(pages: DataFrame, shard_bytes: int) -> DataFrame:
         F.xxhash64("html").alias("content"),
         F.xxhash64("page_id", "url", "html").alias("row"),
     )
-    size = F.max(F.zeroifnull(F.octet_length("html")) + _PAGE_BYTES).alias("size")
+    size = F.sum(F.zeroifnull(F.octet_length("html")) + _PAGE_BYTES).alias("size")
     contents = checkpoint(
         rows.groupBy("host", "content").agg(size, F.min("row").alias("first"), F.count("*").alias("copies"))
     )
-    large_hosts = (
+    large_hosts = checkpoint(
         contents.groupBy("host")
-        .agg(
-            F.ceil(F.sum(F.col("size") * F.col("copies")) / shard_bytes).alias("n_shards"),
-            F.ceil(F.sum("size") / shard_bytes).alias("n_counting"),
-            F.count("*").alias("host_pages"),
-        )
+        .agg(F.ceil(F.sum("size") / shard_bytes).alias("n_shards"), F.count("*").alias("host_pages"))
         .where("n_shards > 1")
     )
     copied = contents.where("copies > 1").select("host", "content", "first")
-    return (
-        attach(attach(rows, copied, ["host", "content"], "left"), large_hosts, ["host"], "left")
-        .fillna({"n_shards": 1, "n_counting": 1})
-        .withColumn("counts", F.coalesce("first", "row") == F.col("row"))
-        .withColumn("shard", F.pmod("row", F.when(F.col("counts"), F.col("n_counting")).otherwise(F.col("n_shards"))))
+    placed = (
+        attach_in_place(rows, (copied, ["host", "content"]), (large_hosts, ["host"]))
+        .fillna({"n_shards": 1})
+        .withColumns({"counts": F.coalesce("first", "row") == F.col("row"), "shard": F.pmod("row", "n_shards")})
         .drop("first", "row")
     )
+    return placed, large_hosts.agg(F.max("n_shards")).first()[0] or 1
 
 
 def _parse(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -146,110 +139,48 @@ def _parse(batch: pa.RecordBatch) -> Iterator[Columns]:
             if key not in parsed:
                 parsed[key] = [0, list(map(tuple, blocks_of(source.decode(errors="replace"))))]
             parsed[key][0] += 1
-        packed = [zstandard.compress(pickle.dumps(parsed), 1) for parsed in shards.values()]
+        packed = [zstandard.compress(pickle.dumps(parsed)) for parsed in shards.values()]
         yield dict(zip(_PLACE, zip(*shards), strict=True)) | {"pages": packed}
 
 
 class _Shard:
-    """Some pages of one host. Only a host of several shards has anything to report to the others."""
+    """Some pages of one host, and their suffix array."""
 
     def __init__(self, packs: pa.Table, settings: Extraction):
-        self._packs, self._settings = packs["pages"], settings
-        self._host, _, self._n_shards, self._n_counting, self._host_pages = (packs[name][0].as_py() for name in _PLACE)
-
-    def own_repeats(self) -> Columns:
-        if self._n_shards == 1:
-            return dict.fromkeys(_COUNTS.names, [])
-        stream = self._counted_stream(self._pages())
-        return self._report(stream.repeats() if self._repeats_suffice() else stream.substrings())
-
-    def count(self, candidates: Repeats) -> Columns:
-        if not len(candidates.substring):
-            return dict.fromkeys(_COUNTS.names, [])
-        return self._report(self._counted_stream(self._pages()).count(candidates.substring))
-
-    def articles(self, boilerplate: Repeats) -> Columns:
-        pages, settings = self._pages(), self._settings
-        host_pages = self._host_pages or sum(counts for *_, counts in pages)
-        if self._n_shards == 1:
-            boilerplate = self._counted_stream(pages).repeats().on_at_least(self._least_pages(host_pages))
-        stream = TokenStream([blocks for _, blocks in pages.values()], settings.repeat_tokens)
-        spreads = iter(stream.spreads(boilerplate).tolist())
-        least_template = max(settings.template_pages, math.ceil(settings.template_share * host_pages))
+        host, shard, n_shards, host_pages = (packs[name][0].as_py() for name in _PLACE)
+        # By id, URL, hash of the html and whether it counts: how often the row came, and its blocks.
+        self._pages: dict[tuple, list] = {}
+        for pack in packs["pages"]:
+            for key, (times, blocks) in pickle.loads(zstandard.decompress(pack.as_buffer())).items():
+                self._pages.setdefault(key, [0, list(map(Block._make, blocks))])[0] += times
+        self._is_counted = np.array([counts for *_, counts in self._pages])
+        self._thresholds = settings.thresholds(host_pages or int(self._is_counted.sum()))
+        self._stream = TokenStream([blocks for _, blocks in self._pages.values()], settings.repeat_tokens)
+        self._run = sorted_runs.Run(host, 0, min(n_shards * _KEYS_PER_SHARD, _MOST_KEYS), shard, n_shards)
+
+    def run(self, ways: int) -> Columns:
+        fingerprints = self._stream.fingerprints()
+        order = np.argsort(fingerprints)
+        keys = sorted_runs.keys_below(fingerprints[order], self._run.high)
+        return sorted_runs.cut(self._run, keys, self._stream.page_counts(self._is_counted)[order], ways)
+
+    def articles(self, replies: pa.Table) -> Columns:
+        if self._run.n_runs == 1:
+            page_counts = self._stream.page_counts(self._is_counted)
+        else:
+            page_counts = np.empty_like(totals := sorted_runs.totals_in(replies))
+            page_counts[np.argsort(self._stream.fingerprints())] = totals
+        spreads = iter(self._stream.spreads(page_counts).tolist())
         rows = [
-            (page_id, url, *_article(blocks, list(islice(spreads, len(blocks))), least_template), times)
-            for (page_id, url, *_), (times, blocks) in pages.items()
+            (page_id, url, *_article(blocks, list(islice(spreads, len(blocks))), self._thresholds), times)
+            for (page_id, url, *_), (times, blocks) in self._pages.items()
         ]
-        return dict(zip(("page_id", "url", "text", "n_boilerplate_chars", "n_furniture_chars", "rows"), zip(*rows)))
-
-    def _pages(self) -> dict[tuple, list]:
-        """By id, URL, hash of the html and whether it counts: how often the row came, and its blocks."""
-        pages = {}
-        for pack in self._packs:
-            for key, (times, blocks) in pickle.loads(zstandard.decompress(pack.as_buffer())).items():
-                pages.setdefault(key, [0, list(map(Block._make, blocks))])[0] += times
-        return pages
+        return dict(zip(("page_id", "url", "text", *_SIZES), zip(*rows)))
 
-    def _counted_stream(self, pages: dict[tuple, list]) -> TokenStream:
-        counted = [blocks for (*_, counts), (_, blocks) in pages.items() if counts]
-        return TokenStream(counted, self._settings.repeat_tokens)
 
-    def _least_pages(self, host_pages: int) -> int:
-        return max(2, math.ceil(self._settings.boilerplate_share * host_pages))
-
-    def _repeats_suffice(self) -> bool:
-        """Whether all boilerplate is sure to be on two pages of some shard, so that the rest can be withheld."""
-        return self._least_pages(self._host_pages) >= _EVIDENT_PAGES_PER_SHARD * self._n_counting
-
-    def _report(self, repeats: Repeats) -> Columns:
-        n_withholding = self._n_counting if self._repeats_suffice() else 0
-        host = self._host, self._n_shards, n_withholding, self._least_pages(self._host_pages)
-        return {name: np.full(len(repeats.substring), value) for name, value in zip(_HOST, host)} | repeats._asdict()
-
-
-def _article(blocks: list[Block], spreads: list[int], least_template: int) -> tuple[str, int, int]:
+def _article(blocks: list[Block], spreads: list[int], thresholds: Thresholds) -> tuple[str, int, int]:
     """The text that stays, and the characters of the repeated and of the other blocks that go."""
-    stays, dropped = _unique_runs(blocks, spreads, least_template), Counter()
-    for number, block in enumerate(blocks):
-        if number not in stays:
-            dropped[spreads[number] > 1] += len(block.text)
-    return " ".join(blocks[number].text for number in sorted(stays)), dropped[True], dropped[False]
-
-
-def _unique_runs(blocks: list[Block], spreads: list[int], least_template: int) -> set[int]:
-    """The numbers of the blocks that are no more widely repeated than the page's own prose, and their neighbours.
-
-    Blocks of one container stay or go together, so that an article keeps a sentence that a few others have too.
-    If even the page's own prose is on most pages, it is template, unless it is declared as the article or stands alone.
-    """
-    candidates = _not_furniture(blocks, spreads)
-    prose = [number for number in candidates if len(blocks[number].text) >= _PROSE_CHARS] or candidates
-    own_spread = min((spreads[number] for number in prose), default=1)
-    stands_alone = len({blocks[number].container for number in candidates}) == 1
-    parts, stays = defaultdict(list), set()
-    for number in candidates:
-        parts[blocks[number].container or -number].append(number)
-    for members in parts.values():
-        scope = blocks[members[0]].scope
-        rarest = min((spreads[number] for number in members if not blocks[number].is_links), default=math.inf)
-        if scope == IN_ARTICLE or rarest <= own_spread:
-            template = max(least_template, own_spread + 1) if stands_alone or scope != OUTSIDE else least_template
-            stays.update(number for number in members if spreads[number] < template)
-    return stays
-
-
-def _not_furniture(blocks: list[Block], spreads: list[int]) -> list[int]:
-    """The blocks that the markup leaves: unmarked ones, within the declared article if there is one of substance."""
-    unmarked = {number: block for number, block in enumerate(blocks) if not block.is_furniture and not _is_menu(block)}
-    substance = Counter()
-    for number, block in unmarked.items():
-        substance[block.scope] += len(block.text) / spreads[number]
-    declared = {block.scope for block in unmarked.values() if block.tag == "h1"}
-    declared |= {scope for scope, chars in substance.items() if 4 * chars > substance.total()}
-    scope = max(declared, default=OUTSIDE)
-    needed = {"h1": min(scope, IN_MAIN)}
-    return [number for number, block in unmarked.items() if block.scope >= needed.get(block.tag, scope)]
-
-
-def _is_menu(block: Block) -> bool:
-    return block.is_links and block.tag in ("li", "td") and block.scope != IN_ARTICLE
+    stays, dropped = article_blocks(blocks, spreads, thresholds), Counter()
+    for number in set(range(len(blocks))).difference(stays):
+        dropped[spreads[number] > 1] += len(blocks[number].text)
+    return " ".join(blocks[number].text for number in stays), dropped[True], dropped[False]

@@ -1,75 +1,52 @@
-"""The long substrings that pages share, over one shard's stream of tags and words."""
+"""The long substrings that pages share, read off the suffix array of one shard's stream of tags and words."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
-import pandas as pd
 
-from graftwood.llm.arrays import distinct, owners_of, tally
+from graftwood.llm.arrays import distinct, offsets_of, opens_run, owners_of, ranges
 from graftwood.llm.html_blocks import Block
 from graftwood.llm.suffix_array import SuffixArray
 from graftwood.llm.words import Words, window_hashes
 
 
-class Repeats(NamedTuple):
-    """Hashes of substrings of the least length that counts, and the number of pages that have each."""
-
-    substring: np.ndarray
-    n_pages: np.ndarray
-
-    def on_at_least(self, n_pages: int) -> Repeats:
-        return Repeats(*(values[self.n_pages >= n_pages] for values in self))
-
-
 class TokenStream:
-    """Pages end to end, each block as a start tag, its words and an end tag. Substrings have ``width`` tokens."""
-
-    def __init__(self, pages: list[list[Block]], width: int):
-        self._words = Words([f"<{block.tag}> {block.text} </>".encode() for page in pages for block in page])
-        self._width, self._n_pages, self._tokens = width, len(pages), self._words.hashes()
-        self._block = self._words.owners()
-        self._page = owners_of(np.array([len(page) for page in pages], int))[self._block]
-        self._substring = window_hashes(self._tokens, width).view(np.int64)
+    """Pages end to end, each block as a start tag, its words and an end tag.
 
-    def repeats(self) -> Repeats:
-        """What two or more of the pages share. Suffixes that begin alike are neighbours in the suffix array."""
-        index = SuffixArray(self._tokens, self._width)
-        starts = self._within_a_page(index.repeated)
-        ranks, n_pages = self._count_pages(index.rank[starts], starts)
-        return Repeats(self._substring[index.order[ranks - 1]], n_pages).on_at_least(2)
+    A substring is ``width`` consecutive tokens of one block. A shorter block is filled up with end tags, so it is one
+    substring as a whole. Suffixes that begin with the same substring are neighbours in the suffix array, and the
+    distinct substrings are numbered in that order.
+    """
 
-    def substrings(self) -> Repeats:
-        """All that the pages have, even if only one of them does."""
-        return self.count(distinct(self._substring))
-
-    def count(self, substrings: np.ndarray) -> Repeats:
-        """Those of the substrings that any of the pages has."""
-        found, n_pages = self._count_pages(*self._find(substrings))
-        return Repeats(substrings[found], n_pages)
-
-    def spreads(self, repeats: Repeats) -> np.ndarray:
-        """For each block, the most pages that share repeats which cover over half of its words; else 1."""
-        words, (found, starts) = self._words, self._find(repeats.substring)
-        from_here = np.ones(len(words), np.int64)
-        from_here[starts] = repeats.n_pages[found]
+    def __init__(self, pages: list[list[Block]], width: int):
+        blocks = [block for page in pages for block in page]
+        words = Words([f"<{own.tag}> {own.text}{' </>' * max(width - 1 - own.n_words, 1)}".encode() for own in blocks])
+        self._width, self._tokens = width, words.hashes()
+        self._first_words, self._n_words = words.offsets[:-1] + 1, np.array([own.n_words for own in blocks], np.int64)
+        index, block = SuffixArray(self._tokens, width), words.owners()
+        has_room = np.arange(len(words)) + width <= words.offsets[block + 1]
+        self._starts = index.order[has_room[index.order]]
+        self._is_first = opens_run(index.rank[self._starts])
+        self._substring = np.cumsum(self._is_first) - 1
+        self._page = owners_of(np.array(list(map(len, pages)), np.int64))[block[self._starts]]
+
+    def fingerprints(self) -> np.ndarray:
+        """For each substring, a hash that is the same in every shard."""
+        return window_hashes(self._tokens, self._width)[self._starts[self._is_first]]
+
+    def page_counts(self, is_counted: np.ndarray) -> np.ndarray:
+        """For each substring, how many of the counted pages have it."""
+        n_pages, counted = len(is_counted), is_counted[self._page]
+        occurrences = distinct(self._substring[counted] * n_pages + self._page[counted])
+        return np.bincount(occurrences // n_pages, minlength=self._is_first.sum())
+
+    def spreads(self, page_counts: np.ndarray) -> np.ndarray:
+        """For each block, the largest n such that substrings on n pages or more cover over half of its words."""
+        from_here = np.ones(len(self._tokens), np.int64)
+        from_here[self._starts] = page_counts[self._substring]
         spread = from_here.copy()
         for step in range(1, self._width):
             np.maximum(spread[step:], from_here[:-step], out=spread[step:])
-        # The two tags of a block sort first, and the lower median of its words follows at a known place.
-        spread[words.offsets[:-1]] = spread[words.offsets[1:] - 1] = 0
         bound = spread.max(initial=0) + 1
-        return np.sort(self._block * bound + spread)[words.offsets[:-1] + 2 + (words.counts - 3) // 2] % bound
-
-    def _within_a_page(self, starts: np.ndarray) -> np.ndarray:
-        return starts[self._page[starts] == self._page[starts + self._width - 1]]
-
-    def _find(self, substrings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every occurrence, the substring's index and its start."""
-        found = pd.Index(substrings).get_indexer(self._substring)
-        starts = self._within_a_page(np.flatnonzero(found >= 0))
-        return found[starts], starts
-
-    def _count_pages(self, numbers: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return tally(distinct(numbers * self._n_pages + self._page[starts]) // max(self._n_pages, 1))
+        in_order = np.sort(owners_of(self._n_words) * bound + spread[ranges(self._first_words, self._n_words)])
+        return in_order[offsets_of(self._n_words)[:-1] + (self._n_words - 1) // 2] % bound

@@ -234,3 +234,159 @@ def product_codes(vectors, n_parts, n_entries, iterations):
         codebooks.append(codebook)
         codes.append([nearest_entry(point, codebook) for point in points])
     return [(bytes(index for _, index in own), sum(error for error, _ in own)) for own in zip(*codes)], codebooks
+
+
+def without_frequent_lines(docs, limits):
+    """For each host and text: the clean text, the number of lines removed, and whether that depletes it."""
+
+    def normal(line):
+        return re.sub("[0-9]", "0", re.sub(r"[\x09-\x0D\x20-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]", "", folded(line)))
+
+    for host, text in docs:
+        others = [set(map(normal, other.split("\n"))) for other in {other or "" for at, other in docs if at == host}]
+        limit = min(max(limits.line_documents, limits.line_share * len(others)), limits.line_ceiling)
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if not normal(line) or sum(normal(line) in other for other in others) <= limit]
+        before, after = len(words(text)), len(words("\n".join(kept)))
+        is_depleted = after < before and (after < limits.kept_words or after < limits.kept_share * before)
+        yield "\n".join(kept), len(lines) - len(kept), is_depleted
+
+
+def pattern_fits(pattern, url):
+    """Whether a rule as in the lists of advert blockers fits, tried character by character from every place."""
+
+    def fits(rest, at):
+        if rest in ("", "|"):
+            return not rest or at == len(url)
+        if rest[0] == "*":
+            return any(fits(rest[1:], later) for later in range(at, len(url) + 1))
+        if at == len(url):
+            return rest[0] == "^" and fits(rest[1:], at)
+        is_separator = not url[at].isalnum() and url[at] not in "_.%-"
+        return (is_separator if rest[0] == "^" else rest[0].lower() == url[at].lower()) and fits(rest[1:], at + 1)
+
+    starts = [0] if pattern.startswith("|") else range(len(url) + 1)
+    if pattern.startswith("||"):
+        first, end = re.search("://([^/?#]*)", url).span(1)
+        starts = [at for at in range(first, end + 1) if at == first or url[at - 1] == "."]
+    return any(fits(pattern.lstrip("|"), start) for start in starts)
+
+
+def text_features(text):
+    own, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
+    n_words, chars, _, repeated_lines, repeated_words, _ = quality_counts(text)
+    sizes = [len(word.encode()) for word in own]
+    classes = r"A-Z a-z 0-9 \x80-\U0010ffff !-/:-@\[-`{-~ #*$%&|<> . , !? | ()\[\]{}".split()
+    return [
+        math.log1p(n_words),
+        math.log1p(len(lines)),
+        chars / max(n_words, 1),
+        n_words / max(len(lines), 1),
+        *(n / max(n_words, 1) for n in (len(set(own)), sum(n <= 3 for n in sizes), sum(n > 20 for n in sizes))),
+        repeated_words / max(n_words, 1),
+        repeated_lines / max(len(lines), 1),
+        *(len(re.findall(f"[{members}]", text or "")) / max(chars, 1) for members in classes),
+    ]
+
+
+def boosted_scores(rows, labels, settings):
+    """Each row's probability under trees that try every value of every feature as a threshold."""
+    margins = [math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 1))] * len(rows)
+
+    def grow(members, depth, scores):
+        def slope(some):
+            return sum(scores[n] - labels[n] for n in some)
+
+        def step(some):
+            return slope(some) / (sum(scores[n] * (1 - scores[n]) for n in some) + settings.l2)
+
+        best, sides = slope(members) * step(members), []
+        for feature in range(len(rows[0]) * bool(depth)):
+            for threshold in sorted({rows[n][feature] for n in members}):
+                halves = [[n for n in members if (rows[n][feature] > threshold) == right] for right in (False, True)]
+                worth = sum(slope(half) * step(half) for half in halves)
+                if min(map(len, halves)) >= settings.min_leaf_rows and worth > best:
+                    best, sides = worth, halves
+        for half in sides:
+            grow(half, depth - 1, scores)
+        for n in [] if sides else members:
+            margins[n] -= settings.learning_rate * step(members)
+
+    for _ in range(settings.n_trees):
+        grow(range(len(rows)), settings.depth, [1 / (1 + math.exp(-margin)) for margin in margins])
+    return [1 / (1 + math.exp(-margin)) for margin in margins]
+
+
+def bootstrapped(texts, seeds, settings):
+    """The known instances, in texts of plain lower-case words and of instances, which are the words with a digit."""
+    streams, mentions = [text.split() for text in set(texts)], defaultdict(list)
+    phrases = Counter(phrase for own in streams for width in (1, 2) for phrase in windows(own, width))
+    for own in streams:
+        for at, word in enumerate(own):
+            before = [("before", *own[at - width : at]) for width in (1, 2) if width <= at]
+            after = [("after", *own[at + 1 : at + 1 + width]) for width in (1, 2) if at + width < len(own)]
+            mentions[word] += [before + after] * (not word.isalpha())
+    fillers = defaultdict(list)
+    for word, contexts in mentions.items():
+        for pattern in (pattern for patterns in contexts for pattern in patterns):
+            fillers[pattern].append(word)
+    graph = {
+        pattern: set(found)
+        for pattern, found in fillers.items()
+        if len(set(found)) >= settings.min_selectivity * (len(set(found)) + phrases[pattern[1:]] - len(found))
+    }
+    known = dict.fromkeys(seeds, 1.0)
+    while True:
+        trusted, accepted = {}, {}
+        for pattern, found in graph.items():
+            confidence = sum(known.get(word, 0) for word in found) / (len(found) + 1)
+            if len(found & known.keys()) >= settings.min_support and round(confidence, 9) >= settings.min_confidence:
+                trusted[pattern] = confidence
+        for word in {word for pattern in trusted for word in graph[pattern]} - known.keys():
+            doubt = math.prod(1 - confidence for pattern, confidence in trusted.items() if word in graph[pattern])
+            share = sum(bool(trusted.keys() & patterns) for patterns in mentions[word]) / len(mentions[word])
+            if round(settings.decay * (1 - doubt) * share, 9) >= settings.min_score:
+                accepted[word] = settings.decay * (1 - doubt)
+        if not accepted:
+            return set(known)
+        known |= accepted
+
+
+def block_spreads(pages, width):
+    """For pages that are lists of a tag and a text: on how many pages over half of each block's words are repeated."""
+
+    def substrings(tag, text):
+        tokens = [f"<{tag}>", *text.split(), "</>"]
+        return windows(tokens + ["</>"] * (width - len(tokens)), width)
+
+    counts = Counter(found for page in pages for found in {own for block in page for own in substrings(*block)})
+
+    def spread(tag, text):
+        own = [counts[found] for found in substrings(tag, text)]
+        by_word = [max(own[max(at - width + 1, 0) : at + 1]) for at in range(1, len(text.split()) + 1)]
+        return max(n for n in by_word if 2 * sum(other >= n for other in by_word) > len(by_word))
+
+    return [[spread(*block) for block in page] for page in pages]
+
+
+def unmarked_articles(pages, settings):
+    """The articles of one host's distinct pages, each a list of containers that are lists of paragraphs."""
+    template = max(settings.template_pages, math.ceil(settings.template_share * len(pages)))
+    spreads = block_spreads([[("p", text) for own in page for text in own] for page in pages], settings.repeat_tokens)
+    for page, own_spreads in zip(pages, spreads):
+        blocks = [(box, text, own_spreads.pop(0)) for box, texts in enumerate(page) for text in texts]
+        *_, heaviest = max([own for own in blocks if own[2] < template] or blocks, key=lambda own: len(own[1]) / own[2])
+        own = min([heaviest, *(spread for _, text, spread in blocks if len(text) >= 60)])
+        runs, own_boxes = [[]], {box for box, _, spread in blocks if spread <= own}
+        for box, text, spread in blocks:
+            is_rare = len(text) < 60 or spread < settings.boilerplate_factor * own
+            if spread <= own or box in own_boxes and spread < template and is_rare:
+                runs[-1].append((box, text, spread))
+            else:
+                runs.append([])
+        weights = [sum(len(text) / spread for _, text, spread in run) for run in runs]
+        boxes = {box for box, *_ in next(run for run, weight in zip(runs, weights) if 2 * weight >= max(weights))}
+        for run in runs * len(runs):
+            boxes |= {box for box, *_ in run} if any(box in boxes for box, *_ in run) else set()
+        is_template = own >= template and len(page) > 1
+        yield " ".join(text for run in runs for box, text, _ in run if box in boxes and not is_template)

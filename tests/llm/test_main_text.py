@@ -1,18 +1,24 @@
 """Articles come out whole and without what surrounds them. All pages are made up."""
 
 import html
+import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
+from graftwood.llm import repeats
 from graftwood.llm.html_blocks import blocks_of
 from graftwood.llm.jobs import page_texts
 from graftwood.llm.main_text import Extraction, extract_main_text
 from graftwood.llm.repeats import TokenStream
+from graftwood.llm.sorted_runs import MERGE_WAYS
+from graftwood.llm.suffix_array import SuffixArray
 from tests.llm import brute_force
 from tests.llm.corpora import LONG_TEXT, ODD_PAGES, frame, prose, read_rows
-from tests.support import assert_same_rows, rows_of
+from tests.llm.measures import shuffled_by
+from tests.support import assert_same_rows, rows_of, session_settings
 
 MENU, NOTICE, SHARE = prose("menu", 12), prose("notice", 30), prose("share", 8)
 
@@ -53,13 +59,78 @@ def test_repetition_alone_finds_the_boilerplate(spark, large_scale_plans, shard_
     assert extracted(spark, pages, settings=Extraction(shard_bytes=shard_bytes)) == articles
 
 
-@pytest.mark.parametrize("shard_bytes", [2**22, 2**14])
+@pytest.mark.parametrize("shard_bytes", [2**22, 2**12])
 def test_repeats_are_counted_exactly_over_all_shards_of_a_host(spark, shard_bytes):
-    """A tenth of the pages is the limit: ten pages have the notice, and nine the menu."""
+    """Amid a page's own text, ten pages are the limit: ten have the notice, and nine the menu."""
     extras = [NOTICE] * 10 + [MENU] * 9 + [""] * 81
-    pages = [f"<div>{prose(n, 30)}</div><div>{extra}</div>" for n, extra in enumerate(extras)]
+    pages = [f"<div><p>{prose(n, 30)}<p>{extra}</div>" for n, extra in enumerate(extras)]
     expected = [f"{prose(n, 30)} {extra.removesuffix(NOTICE)}".strip() for n, extra in enumerate(extras)]
-    assert extracted(spark, pages, settings=Extraction(boilerplate_share=0.1, shard_bytes=shard_bytes)) == expected
+    with session_settings(spark, {MERGE_WAYS.setting: 5}):
+        assert extracted(spark, pages, settings=Extraction(shard_bytes=shard_bytes)) == expected
+
+
+def test_a_notice_on_twenty_pages_goes_however_large_the_host(spark):
+    numbers = [*range(1_000), *range(5_000)]
+    pages = [f"<div>{prose(n, 12)}</div><div>{NOTICE * (n < 20)}</div>" for n in numbers]
+    texts = extracted(spark, pages, ["small"] * 1_000 + ["large"] * 5_000, Extraction(shard_bytes=2**17))
+    assert texts == [prose(n, 12) for n in numbers]
+
+
+def test_a_host_of_long_pages_uses_suffix_arrays_and_shuffles_no_row_per_word(spark, monkeypatch):
+    indexed = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(repeats, "SuffixArray", lambda *given: indexed.add(len(given[0])) or SuffixArray(*given))
+    articles = [prose(n, 1_300) for n in range(100)]
+    pages, settings = list(map(unmarked_page, articles)), Extraction(shard_bytes=2**18)
+    texts, shuffled = shuffled_by(spark, lambda: extracted(spark, pages, settings=settings))
+    assert texts == articles and indexed.value >= 130_000 and shuffled.n_rows < 1_000
+
+
+def test_hosts_of_many_layouts_give_just_their_articles(spark):
+    """The notice is on 20 of each host's 30 pages, and every comment is unique."""
+    story = "<article><h2>{title}</h2><p>{start}<p>{end}</article>"
+    plain = "<div><h3>{title}</h3><p>{start}<p>{end}</div>"
+    wrappers = [f'div class="{name}"' for name in ("content-sidebar-wrap", "widget Blog", "comments-open")] + ["form"]
+    layouts = [
+        *(
+            f"<{wrapper}>{inner}<div class=sidebar>{{comment}}</div></{wrapper.split()[0]}>"
+            for wrapper in wrappers
+            for inner in (story, plain)
+        ),
+        '<div class="widget Blog"><p>{title}<p>{start}<p>{end}</div>',
+        '<article><h1>{title}</h1><div class="body share-enabled"><p>{start}<p>{end}</div></article>',
+        "<article><h1>{title}</h1><p>{start}<p>{notice}<p>{end}</article>",
+        "<div><h1>{title}</h1><p>{start}<p>{notice}<p>{end}</div>",
+        "<div><h1>{title}</h1></div><div>Print</div><div class=text>{start}</div>Advert<div class=text>{end}</div>",
+        plain + "<div>Privacy policy</div>",
+        plain + "<div>Leave a reply</div><div><p>{comment} {comment}</div>",
+        "<div><p>{title}<p>{start}<p>{end}</div><div>Leave a reply</div><div><p>{comment}</div>",
+        plain + "<section id=comments><h3>Replies to {title}</h3><article><p>{comment}<p>{comment}</article></section>",
+    ]
+    pages, hosts, articles = [], [], []
+    for (host, layout), n in itertools.product(enumerate(layouts), range(30)):
+        parts = {name: prose(f"{name} {n}", size) for name, size in (("title", 4), ("start", 30), ("end", 25))}
+        pages.append(f"<div>{MENU}</div>" + layout.format(**parts, notice=NOTICE * (n < 20), comment=prose(n, 70)))
+        hosts.append(host)
+        articles.append((layout, " ".join(parts.values())))
+    texts = extracted(spark, pages, hosts)
+    assert {layout for (layout, article), text in zip(articles, texts, strict=True) if text != article} == set()
+
+
+def test_random_hosts_match_brute_force(spark):
+    draw, settings = random.Random(11), Extraction(4, boilerplate_factor=3, shard_bytes=2**12)
+    shared = [prose(f"shared {n}", size) for n, size in enumerate([1, 1, 2, 3, 5, 8, 9, 12, 20])]
+
+    def paragraph():
+        own, common = prose(draw.random(), draw.choice([1, 3, 8, 15])), draw.choices(shared, range(9, 0, -1))[0]
+        return draw.choice([own, common, common, f"{own} {common}"])
+
+    def page():
+        return tuple(tuple(paragraph() for _ in range(draw.randint(1, 3))) for _ in range(draw.randint(1, 4)))
+
+    hosts = [list(dict.fromkeys(page() for _ in range(size))) for size in [1, 2, 3, 5, 6, 7, 10, 20, 40] * 3]
+    sources = ["".join(f"<div><p>{'<p>'.join(texts)}</div>" for texts in own) for pages in hosts for own in pages]
+    texts = extracted(spark, sources, [host for host, pages in enumerate(hosts) for _ in pages], settings)
+    assert texts == [article for pages in hosts for article in brute_force.unmarked_articles(pages, settings)]
 
 
 def test_a_large_group_of_copies_changes_no_text(spark):
@@ -123,14 +194,6 @@ def test_spreads_match_brute_force():
     draw = random.Random(5)
     paragraphs = [[" ".join(draw.choices("ab", k=draw.randint(1, 12))) for _ in range(n % 4)] for n in range(25)]
     pages = [blocks_of("".join(f"<p>{text}" for text in own)) for own in paragraphs]
-    streams = [[token for text in own for token in ("<p>", *text.split(), "</>")] for own in paragraphs]
-    substrings = [brute_force.windows(stream, 5) for stream in streams]
-    expected = []
-    for own, windows in zip(paragraphs, substrings):
-        counts, start = [sum(window in other for other in substrings) for window in windows], 1
-        for size in (len(text.split()) for text in own):
-            spreads = sorted(max(counts[max(at - 4, 0) : at + 1], default=1) for at in range(start, start + size))
-            expected.append(spreads[(size - 1) // 2])
-            start += size + 2
+    expected = brute_force.block_spreads([[("p", text) for text in own] for own in paragraphs], 5)
     stream = TokenStream(pages, 5)
-    assert stream.spreads(stream.repeats()).tolist() == expected
+    assert stream.spreads(stream.page_counts(np.ones(25, bool))).tolist() == [n for own in expected for n in own]
