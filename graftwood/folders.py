@@ -108,6 +108,12 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath()
 
 
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """A location with its scheme, host and full path, so that it means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, path = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
