@@ -21,8 +21,8 @@ class DoubleArrayTrie:
         self.base[state], self.check[state], self.value[state] = base, parent, value
 
     def occurrences(self, data: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length, the starts and values of all keys in ``data`` that end by the limit of their start."""
-        starts, states, length = np.arange(len(data)), np.full(len(data), _ROOT), 0
+        """For each length, the starts and values of all keys in ``data`` whose start has a limit that they end by."""
+        starts, states, length = np.arange(len(limits)), np.full(len(limits), _ROOT), 0
         while len(starts):
             targets = self.base[states] + data[starts + length]
             length += 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 from graftwood.llm.arrays import offsets_of, ranges, stretches, sums
 from graftwood.llm.batches import Columns, add_columns, lists_of, text_slices
 from graftwood.llm.double_array import DoubleArrayTrie
+from graftwood.llm.viterbi import WINDOW_BYTES, Viterbi
 from graftwood.llm.words import utf8
 
 SPACE_MARKER = "▁"
 # How much less likely than the rarest piece a fallback byte is, in natural logarithms.
 _FALLBACK_PENALTY = 10.0
 _SPACE = ord(" ")
-# The lattice of possible pieces is about a hundred times as large as its text.
 _ENCODED_AT_ONCE = _DECODED_AT_ONCE = 2**18
 
 _ENCODED = pa.schema({"token_ids": pa.list_(pa.int32()), "n_fallback": pa.int64(), "log_score": pa.float64()})
@@ -37,7 +37,7 @@ class PieceVocabulary:
     never produced and decodes to nothing.
     """
 
-    def __init__(self, pieces: Sequence[str], scores: Sequence[float]):
+    def __init__(self, pieces: Sequence[str], scores: Sequence[float], window_bytes: int = WINDOW_BYTES):
         numbers = {piece: number for number, piece in enumerate(pieces)}
         byte_names = [f"<0x{byte:02X}>" for byte in range(256)]
         if not numbers.keys() >= set(byte_names):
@@ -48,35 +48,53 @@ class PieceVocabulary:
         self.scores = np.array(scores, float)
         self.scores[self.byte_ids] = self.scores[list(entries.values())].min(initial=0) - _FALLBACK_PENALTY
         self._is_byte = np.isin(np.arange(len(pieces)), self.byte_ids)
-        self._trie = DoubleArrayTrie(entries)
         self._spans_words = any(re.search(rb"[^ ] ", spelling) for spelling in entries)
         spellings = {number: spelling for spelling, number in entries.items()}
         spellings |= {number: bytes([byte]) for byte, number in enumerate(self.byte_ids.tolist())}
         self._spellings = pa.array([spellings.get(number, b"") for number in range(len(pieces))], pa.large_binary())
+        self._lengths = np.asarray(pc.binary_length(self._spellings), np.int64)
+        self._viterbi = Viterbi(DoubleArrayTrie(entries), self.scores, self._lengths, self.byte_ids, window_bytes)
 
     def encode(self, texts: list[bytes]) -> Columns:
-        """Segment each text behind one added space. Each distinct word of the batch is segmented only once."""
-        words, word_offsets = self._words([b" " + text if text else b"" for text in texts])
-        distinct = words.dictionary_encode()
-        spellings = distinct.dictionary
-        lengths = np.asarray(pc.binary_length(spellings), np.int64)
-        ids, id_offsets = self._viterbi(np.frombuffer(spellings.buffers()[2] or b"", np.uint8, lengths.sum()), lengths)
-        word, n_ids = np.asarray(distinct.indices, np.int64), np.diff(id_offsets)
-        token_ids = ids.astype(np.int32)[ranges(id_offsets[word], n_ids[word])]
-        return {
-            "token_ids": lists_of(token_ids, sums(n_ids[word], word_offsets)),
-            "n_fallback": sums(sums(self._is_byte[ids], id_offsets)[word], word_offsets),
-            "log_score": sums(sums(self.scores[ids], id_offsets)[word], word_offsets),
-        }
+        """Segment each text behind one added space."""
+        parts = []
+        for is_long, some in groupby(texts, lambda text: len(text) > _ENCODED_AT_ONCE):
+            spaced = [b" " + text if text else b"" for text in some]
+            parts += map(self._encode_long, spaced) if is_long else [self._encode_words(spaced)]
+        ids, n_ids, n_fallback, log_scores = map(np.concatenate, zip(*parts))
+        return {"token_ids": lists_of(ids.astype(np.int32), n_ids), "n_fallback": n_fallback, "log_score": log_scores}
 
     def decode(self, token_ids: pa.Array) -> list[str]:
         """Join the pieces and drop the added space. Unknown ids and broken UTF-8 become U+FFFD."""
-        ids = pc.list_flatten(token_ids)
-        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._spellings)))
-        pieces = self._spellings.take(pc.if_else(is_known, ids, None)).fill_null("�".encode())
-        by_text = lists_of(pieces, np.asarray(pc.list_value_length(token_ids).fill_null(0)))
-        joined = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
-        return [text.removeprefix(b" ").decode(errors="replace") for text in joined.to_pylist()]
+        ids, id_offsets = pc.list_flatten(token_ids), offsets_of(pc.list_value_length(token_ids).fill_null(0))
+        spelled, bounds = bytearray(), np.zeros(len(id_offsets), np.int64)
+        for low in range(0, len(ids), _DECODED_AT_ONCE):
+            some = ids[low : low + _DECODED_AT_ONCE]
+            is_known = pc.and_(pc.greater_equal(some, 0), pc.less(some, len(self._spellings)))
+            pieces = self._spellings.take(pc.if_else(is_known, some, None)).fill_null("\ufffd".encode())
+            offsets = offsets_of(pc.binary_length(pieces))
+            spelled += pieces.buffers()[2][: offsets[-1]]
+            bounds += offsets[np.clip(id_offsets - low, 0, len(some))]
+        return [spelled[start:end].removeprefix(b" ").decode(errors="replace") for start, end in pairwise(bounds)]
+
+    def _encode_words(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """All ids, and for each text their number, fallback bytes and score. A distinct word is segmented only once."""
+        words, word_offsets = self._words(texts)
+        distinct = words.dictionary_encode()
+        offsets = offsets_of(pc.binary_length(distinct.dictionary))
+        data = np.frombuffer(distinct.dictionary.buffers()[2] or b"", np.uint8, offsets[-1])
+        ids = self._viterbi.best_pieces(data, offsets)
+        id_offsets = np.searchsorted(offsets_of(self._lengths[ids]), offsets)
+        word, n_ids = np.asarray(distinct.indices, np.int64), np.diff(id_offsets)
+        by_word = n_ids, sums(self._is_byte[ids], id_offsets), sums(self.scores[ids], id_offsets)
+        return ids[ranges(id_offsets[word], n_ids[word])], *(sums(values[word], word_offsets) for values in by_word)
+
+    def _encode_long(self, text: bytes) -> tuple[np.ndarray | list, ...]:
+        """The same for one text, without any array of wide numbers for all its words or ids."""
+        ids = self._viterbi.best_pieces(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        parts = np.array_split(ids, len(ids) // _DECODED_AT_ONCE + 1)
+        uses = sum(np.bincount(part, minlength=len(self.scores)) for part in parts)
+        return ids, [len(ids)], [uses[self._is_byte].sum()], [(uses * self.scores).sum()]
 
     def _words(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         """Cut the texts before each run of spaces, if no piece reaches across one. Also each text's first word."""
@@ -91,43 +109,6 @@ class PieceVocabulary:
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         return words, np.searchsorted(cuts, text_offsets)
 
-    def _viterbi(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best pieces for words that lie end to end, and where each word's pieces start among them."""
-        offsets = offsets_of(lengths)
-        starts, ends, ids, cuts = self._lattice(data, np.repeat(offsets[1:], lengths))
-        # All segments advance together, a byte per step. No two pieces of a step end at the same place.
-        step = ranges(0, np.diff(cuts))[starts]
-        order = np.argsort(step.astype(np.min_scalar_type(step.max(initial=0))), kind="stable")
-        starts, ends, ids = starts[order], ends[order], ids[order]
-        gains, best, last_piece = self.scores[ids], np.full(len(data) + 1, -np.inf), np.zeros(len(data) + 1, np.int64)
-        for low, high in pairwise(offsets_of(np.bincount(step)).tolist()):
-            totals = gains[low:high] + (best[starts[low:high]] if low else 0)
-            better = np.flatnonzero(totals > best[ends[low:high]])
-            reached = ends[low + better]
-            best[reached], last_piece[reached] = totals[better], low + better
-        is_cut, is_piece_end = np.zeros((2, len(data) + 1), bool)
-        is_cut[cuts] = True
-        places = cuts[1:]
-        while len(places):
-            is_piece_end[places] = True
-            places = starts[last_piece[places]]
-            places = places[~is_cut[places]]
-        piece_ends = np.flatnonzero(is_piece_end)
-        return ids[last_piece[piece_ends]], np.searchsorted(piece_ends, offsets, side="right")
-
-    def _lattice(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The start, end and id of every possible piece, and the cuts: the places that no piece reaches across."""
-        places = np.arange(len(data))
-        single, reach, longer = self.byte_ids[data], places + 1, []
-        for length, starts, ids in self._trie.occurrences(data, limits):
-            if length == 1:
-                single[starts] = ids
-            else:
-                reach[starts] = starts + length
-                longer.append((starts, starts + length, ids))
-        cuts = np.flatnonzero(np.append(True, np.maximum.accumulate(reach) == places + 1))
-        return *map(np.concatenate, zip((places, places + 1, single), *longer)), cuts
-
 
 def load_vocabulary(model_file: str) -> PieceVocabulary:
     """Read the pieces of a SentencePiece model with byte fallback. Only the caller's machine needs the file.
@@ -152,7 +133,8 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, text: str = "tex
 
     Nothing is normalized, so decoding gives back the very text; with ``verify``, the same task decodes the ids and
     reports that as ``round_trip``. A null or empty text has no tokens. Of two segmentations that score the same, the
-    one with the longer last piece wins.
+    one with the longer last piece wins. A text of any length is encoded whole, with or without spaces, in linear time
+    and with memory of a few times the text and its ids.
     """
 
     def encode(texts: pa.Array) -> Columns:

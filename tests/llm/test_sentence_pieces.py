@@ -1,6 +1,8 @@
 """Encoding finds the best segmentation, and decoding gives back the very text."""
 
 import os
+import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from graftwood.llm.double_array import DoubleArrayTrie
 from graftwood.llm.jobs import PIECE_MODEL, piece_encodings
 from graftwood.llm.sentence_pieces import PieceVocabulary, decode_pieces, encode_pieces, load_vocabulary
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, read_rows
+from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, read_rows
 
 BYTES = [f"<0x{byte:02X}>" for byte in range(256)]
 
@@ -74,6 +76,37 @@ def test_the_trie_finds_exactly_its_keys(keys):
     assert found == {(start, entries[key]) for start in range(len(data)) for key in keys if data.startswith(key, start)}
 
 
+@settings(max_examples=100, deadline=None)
+@given(
+    st.dictionaries(st.text("ab▁", min_size=1, max_size=5), st.sampled_from([-1.0, -2.0, -0.1, -0.3]), max_size=15),
+    st.lists(st.text("ab ", max_size=120), min_size=1, max_size=6),
+    st.integers(1, 70),
+)
+def test_windows_give_the_ids_of_a_whole_lattice(pieces, texts, window_bytes):
+    whole, windowed = (
+        PieceVocabulary([*BYTES, *pieces], [0] * 256 + list(pieces.values()), size) for size in (10**6, window_bytes)
+    )
+    data = [text.encode() for text in texts]
+    assert windowed.encode(data)["token_ids"] == whole.encode(data)["token_ids"]
+
+
+def test_a_long_text_gets_the_ids_of_its_words(vocabulary):
+    data = LONG_TEXT[:300_000].encode()
+    whole, by_word = vocabulary.encode([b"a", data, b""]), vocabulary.encode(data.split(b" "))
+    assert whole["token_ids"][1].values == by_word["token_ids"].flatten()
+    assert whole["log_score"][1] == pytest.approx(by_word["log_score"].sum())
+
+
+@pytest.mark.parametrize(("letters", "n_bytes"), [(b"-", 100_000), (b"abcdefghijklmnopqrstuvwxyz", 4_000_000)])
+def test_a_text_without_spaces_needs_a_window_and_a_few_times_its_size(vocabulary, letters, n_bytes):
+    data = bytes(random.Random(1).choices(letters, k=n_bytes))
+    tracemalloc.start()
+    decoded = vocabulary.decode(vocabulary.encode([data])["token_ids"])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert decoded == [data.decode()] and peak < 40 * 2**20 + 10 * n_bytes
+
+
 def test_a_tie_goes_to_the_longer_last_piece():
     own = PieceVocabulary([*BYTES, "▁", "a", "b", "ab"], [0] * 256 + [-1, -1, -1, -2])
     encoded = own.encode([b"ab", b"c"])
