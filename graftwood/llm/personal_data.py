@@ -2,16 +2,20 @@
 
 Seeds are what :mod:`identifiers` recognizes and any entities that the caller knows. The words next to a mention are
 its patterns, such as ``call me _``. Patterns and the distinct strings in their slots form a graph, over which
-confidence flows back and forth: from known instances to patterns, and from trusted patterns to new instances.
+confidence flows back and forth: from known instances to patterns, and from trusted patterns to new instances. An
+instance is accepted only if enough of its mentions are in trusted patterns, for it is then marked everywhere.
 """
 
 from __future__ import annotations
 
 import re
+import warnings
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +36,11 @@ from graftwood.llm.batches import (
     text_slices,
 )
 from graftwood.llm.identifiers import IDENTIFIER, IDENTIFYING_CHARACTER, KINDS, lookalikes, recognized
+from graftwood.llm.in_place import attach_in_place
 from graftwood.llm.words import ALPHANUMERIC, Words, utf8, window_hashes
-from graftwood.operators.lookups import attach
+from graftwood.operators.lookups import attach, is_broadcastable, join_stored
 
 _PATTERN_WIDTHS = (1, 2)
-_CONTEXT_CHARS = 80
-_WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _TOKEN = re.compile(r"[^\W_]+|\S")
 # A filter of so many 64-bit words, 8 MB, spares counting most phrases that belong to no pattern.
 _FILTER_WORDS = 2**20
@@ -60,16 +63,23 @@ _PHRASE_COUNTS = pa.schema({"phrase": pa.int64(), "n": pa.int64(), "copies": pa.
 
 @dataclass(frozen=True)
 class Bootstrapping:
-    """When a pattern is trusted."""
+    """When a pattern is trusted, and when an instance is accepted."""
 
-    iterations: int = 3
-    # It needs so many distinct known instances, whose confidence makes up this share of all its instances plus one.
+    # None goes on until an iteration accepts nothing new. A limit that stops it before then gives a warning.
+    iterations: int | None = None
+    # A pattern needs so many known instances, whose confidence makes up this share of all its instances plus one.
     min_support: int = 3
     min_confidence: float = 0.4
     # Its instances must be this share of themselves and the other uses of its words. That rules out "of the _".
     min_selectivity: float = 0.2
     # What an instance inherits from a pattern, so that confidence fades with the distance from the seeds.
     decay: float = 0.9
+    # An instance's score is its confidence times the share of its mentions that are in trusted patterns.
+    min_score: float = 0.25
+
+    def __post_init__(self):
+        if self.iterations is not None and self.iterations < 1:
+            raise ValueError("Bootstrapping needs at least one iteration")
 
 
 def find_personal_data(
@@ -84,7 +94,8 @@ def find_personal_data(
 
     Spans are in order of start, then of ``KINDS``, and may overlap if their kinds differ or one is a given seed. They
     depend on the text alone, so copies and repeated rows get the same spans and weigh no more for or against a
-    pattern than one. A null or empty text has none.
+    pattern than one. A null or empty text has none. A text of any length is searched whole, in linear time, and the
+    words of a pattern may lie at any distance from their mention.
     """
     mentions = checkpoint(_mentions(docs, seeds, text))
     _, known = _bootstrap(docs, mentions, seeds, settings, text)
@@ -100,7 +111,7 @@ def find_personal_data(
         .agg(F.sort_array(F.collect_set(ranked)).alias(found))
     )
     spans = F.transform(found, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
-    marked = attach(docs.withColumn(key, text_key(text)), by_text, [key], "left")
+    marked = attach_in_place(docs.withColumn(key, text_key(text)), (by_text, [key]))
     return marked.withColumn("spans", F.coalesce(spans, F.array())).drop(key, found)
 
 
@@ -140,16 +151,12 @@ def _mentions(docs: DataFrame, seeds: DataFrame | None, text: str) -> DataFrame:
 
 
 def _find_mentions(batch: pa.RecordBatch) -> Iterator[Columns]:
-    batch = batch.filter(pc.match_substring_regex(batch["text"].cast(pa.large_binary()), IDENTIFYING_CHARACTER))
-    for part in text_slices(batch["text"]):
-        rows = []
-        for key, raw in zip(batch["text_key"][part].to_pylist(), utf8(batch["text"][part]), strict=True):
-            text, folded = raw.decode(errors="replace"), raw.lower().decode(errors="replace")
-            spans = recognized(text)
-            for start, end, kind in [*spans, *((*span, None) for span in lookalikes(text, spans))]:
-                rows.append((key, start, end, kind, text[start:end], _patterns(folded, start, end)))
-        if rows:
-            yield dict(zip(_MENTIONS.names, zip(*rows), strict=True))
+    def spans(text: str) -> list[tuple]:
+        certain = recognized(text)
+        return [*certain, *((*span, None) for span in lookalikes(text, certain))]
+
+    may_have_any = pc.match_substring_regex(batch["text"].cast(pa.large_binary()), IDENTIFYING_CHARACTER)
+    return _in_context(batch.filter(may_have_any), spans)
 
 
 def _find_seeds(seeds: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -159,75 +166,113 @@ def _find_seeds(seeds: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[
             values.add(value.strip().casefold())
             sizes[tokens[0].casefold()].add(len(tokens))
 
-    def spans(text: str) -> Iterator[tuple[int, int]]:
+    def spans(text: str) -> Iterator[tuple]:
         tokens = list(_TOKEN.finditer(text))
         for number, first in enumerate(tokens):
             for size in sizes.get(first[0].casefold(), ()):
                 if number + size <= len(tokens):
                     start, end = first.start(), tokens[number + size - 1].end()
                     if text[start:end].casefold() in values:
-                        yield start, end
+                        yield start, end, IDENTIFIER
 
     for batch in batches:
-        for part in text_slices(batch["text"]):
-            rows = []
-            for key, raw in zip(batch["text_key"][part].to_pylist(), utf8(batch["text"][part]), strict=True):
-                text, folded = raw.decode(errors="replace"), raw.lower().decode(errors="replace")
-                for start, end in spans(text):
-                    rows.append((key, start, end, IDENTIFIER, text[start:end], _patterns(folded, start, end)))
-            if rows:
-                yield dict(zip(_MENTIONS.names, zip(*rows), strict=True))
+        yield from _in_context(batch, spans)
+
+
+def _in_context(batch: pa.RecordBatch, spans_of: Callable[[str], Iterable[tuple]]) -> Iterator[Columns]:
+    """The rows of ``_MENTIONS`` for every start, end and kind that ``spans_of`` finds in a text."""
+    for part in text_slices(batch["text"]):
+        rows = []
+        for key, raw in zip(batch["text_key"][part].to_pylist(), utf8(batch["text"][part]), strict=True):
+            if spans := list(spans_of(text := raw.decode(errors="replace"))):
+                context = _Context(raw.lower().decode(errors="replace"))
+                rows += [(key, *span, kind, text[slice(*span)], context.patterns(*span)) for *span, kind in spans]
+        if rows:
+            yield dict(zip(_MENTIONS.names, zip(*rows), strict=True))
 
 
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    before = _WORD.findall(text, max(start - _CONTEXT_CHARS, 0), start)
-    after = _WORD.findall(text, end, end + _CONTEXT_CHARS)
-    return [" ".join([*before[-width:], "_"]) for width in _PATTERN_WIDTHS if width <= len(before)] + [
-        " ".join(["_", *after[:width]]) for width in _PATTERN_WIDTHS if width <= len(after)
-    ]
+class _Context:
+    """Where the words of one text start and end."""
+
+    def __init__(self, text: str):
+        points = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
+        inside = np.frombuffer(ALPHANUMERIC, bool)[np.minimum(points, 255).astype(np.uint8)]
+        edges = memoryview(np.flatnonzero(inside[1:] != inside[:-1]))
+        self._text, self._starts, self._ends = text, edges[0::2], edges[1::2]
+
+    def patterns(self, start: int, end: int) -> list[str]:
+        """The whole words before a span and after it. It has none on a side where it is part of a longer word."""
+        n_before, first_after = bisect_right(self._ends, start), bisect_left(self._starts, end)
+        reach = max(_PATTERN_WIDTHS)
+        before = self._words(n_before - reach, n_before) if bisect_left(self._starts, start) == n_before else []
+        after = self._words(first_after, first_after + reach) if bisect_right(self._ends, end) == first_after else []
+        return [" ".join([*before[-width:], "_"]) for width in _PATTERN_WIDTHS if width <= len(before)] + [
+            " ".join(["_", *after[:width]]) for width in _PATTERN_WIDTHS if width <= len(after)
+        ]
+
+    def _words(self, first: int, stop: int) -> list[str]:
+        some = slice(max(first, 0), stop)
+        return [self._text[start:end] for start, end in zip(self._starts[some], self._ends[some])]
 
 
 def _bootstrap(
     docs: DataFrame, mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrapping, text: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The trusted patterns and the known instances, once no more are found or the iterations are used up."""
-    if settings.iterations < 1:
-        raise ValueError("Bootstrapping needs at least one iteration")
-    graph = checkpoint(_selective_graph(docs, mentions, settings, text))
+    """The trusted patterns and the known instances.
+
+    An instance keeps the confidence with which it was accepted. So an iteration that accepts none changes nothing.
+    """
+    once = mentions.select("text_key", "start", "patterns", "instance").distinct()
+    contexts = checkpoint(once.groupBy("instance", "patterns").agg(F.count("*").alias("n_mentions")))
+    graph = checkpoint(_selective_graph(docs, contexts, settings, text))
     certain = mentions.where(F.col("kind").isNotNull()).select("instance")
     if seeds is not None:
         certain = certain.union(seeds.where(F.col("value").isNotNull()).select(_instance("value")))
-    known = checkpoint(certain.distinct().withColumn("confidence", F.lit(1.0)))
-    n_known, confidence = known.count(), F.col("confidence")
-    for _ in range(settings.iterations):
-        trusted = (
+    known, confidence = checkpoint(certain.distinct().withColumn("confidence", F.lit(1.0))), F.col("confidence")
+    for iteration in count(1):
+        trusted = checkpoint(
             attach(graph, known, ["instance"])
             .groupBy("pattern")
             .agg(F.count("*").alias("support"), (F.sum(confidence) / (F.max("n_instances") + 1)).alias("confidence"))
             .where((F.col("support") >= settings.min_support) & (F.round(confidence, 9) >= settings.min_confidence))
         )
-        inherited = (
-            attach(graph, trusted, ["pattern"])
-            .groupBy("instance")
-            .agg((settings.decay * (1 - F.product(1 - confidence))).alias("confidence"))
-        )
-        known = checkpoint(known.union(inherited).groupBy("instance").agg(F.max(confidence).alias("confidence")))
-        n_before, n_known = n_known, known.count()
-        if n_known == n_before:
+        scored = _scored_instances(graph, contexts, trusted, settings.decay).join(known, "instance", "left_anti")
+        accepted = checkpoint(scored.where(F.round("score", 9) >= settings.min_score).select("instance", confidence))
+        if accepted.isEmpty():
+            break
+        known = known.union(accepted)
+        if iteration == settings.iterations:
+            warnings.warn(f"Bootstrapping was stopped at iteration {iteration}, which still found identifiers")
             break
     return trusted, known
 
 
-def _selective_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping, text: str) -> DataFrame:
-    """The ``pattern``, ``instance`` and the pattern's ``n_instances``, for patterns whose words mark identifiers."""
-    once = mentions.select("text_key", "start", "patterns", "instance").distinct()
-    edges = once.select(F.explode("patterns").alias("pattern"), "instance").groupBy("pattern", "instance").count()
-    n_instances = F.col("n_instances")
-    patterns = (
-        edges.groupBy("pattern")
-        .agg(F.count("*").alias("n_instances"), F.sum("count").alias("n_mentions"))
-        .where(n_instances >= settings.min_support)
+def _scored_instances(graph: DataFrame, contexts: DataFrame, trusted: DataFrame, decay: float) -> DataFrame:
+    """Every ``instance`` of a trusted pattern, with the ``confidence`` that its patterns lend it and its ``score``."""
+    is_small = is_broadcastable(trusted)
+    lent = (
+        join_stored(graph, trusted, ["pattern"], "inner", is_small)
+        .groupBy("instance")
+        .agg((decay * (1 - F.product(1 - F.col("confidence")))).alias("confidence"))
+    )
+    vouched = (
+        join_stored(contexts.withColumn("pattern", F.explode("patterns")), trusted, ["pattern"], "left_semi", is_small)
+        .drop("pattern")
+        .distinct()
+        .groupBy("instance")
+        .agg(F.sum("n_mentions").alias("n_trusted"))
     )
+    mentioned = contexts.groupBy("instance").agg(F.sum("n_mentions").alias("n_mentions"))
+    score = F.col("confidence") * F.col("n_trusted") / F.col("n_mentions")
+    return lent.join(vouched, "instance").join(mentioned, "instance").withColumn("score", score)
+
+
+def _selective_graph(docs: DataFrame, contexts: DataFrame, settings: Bootstrapping, text: str) -> DataFrame:
+    """The ``pattern``, ``instance`` and the pattern's ``n_instances``, for patterns whose words mark identifiers."""
+    n_instances, n_mentions = F.col("n_instances"), F.sum("n_mentions").alias("n_mentions")
+    edges = contexts.withColumn("pattern", F.explode("patterns")).groupBy("pattern", "instance").agg(n_mentions)
+    patterns = edges.groupBy("pattern").agg(F.count("*").alias("n_instances"), n_mentions)
+    patterns = patterns.where(n_instances >= settings.min_support)
     patterns = checkpoint(add_columns(patterns, _hash_phrases, _PHRASES, "pattern"))
     other_uses = F.greatest(F.col("n") - F.col("n_mentions"), F.lit(0))
     selective = (
@@ -235,7 +280,7 @@ def _selective_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrappi
         .where(n_instances >= settings.min_selectivity * (n_instances + other_uses))
         .select("pattern", n_instances)
     )
-    return attach(edges.drop("count"), selective, ["pattern"])
+    return attach(edges.drop("n_mentions"), selective, ["pattern"])
 
 
 def _hash_phrases(patterns: pa.Array) -> Columns:
@@ -259,7 +304,7 @@ def _count_phrases(docs: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
     )
     places, bits = np.asarray(set_bits["word"]), np.asarray(set_bits["bits"])
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         phrase_filter, held = np.zeros(_FILTER_WORDS, np.int64), {}
         phrase_filter[places] = bits
 
@@ -280,7 +325,7 @@ def _count_phrases(docs: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
     texts = docs.select(text_key(text).alias("text_key"), F.col(text).alias("text"))
     copied = texts.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1")
     return (
-        map_partitions(attach(texts, copied, ["text_key"], "left").drop("text_key"), count, _PHRASE_COUNTS)
+        map_partitions(attach_in_place(texts, (copied, ["text_key"])).drop("text_key"), add_up, _PHRASE_COUNTS)
         .groupBy("phrase", "copies")
         .agg(F.expr("sum(n) div copies").alias("n"))
         .groupBy("phrase")

@@ -1,5 +1,8 @@
 """Validated identifiers are exact, and trusted contexts reveal further ones. All personal data here is made up."""
 
+import random
+from dataclasses import replace
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,15 +58,51 @@ def test_the_linear_time_expressions_equal_the_plain_ones(text):
 def test_each_iteration_reaches_one_step_further(spark, large_scale_plans):
     local_numbers = {("identifier", f"555-020{n}") for n in range(3)}
     phones = {("phone", f"+1 (555) 010-010{n}") for n in range(6)}
-    assert found(spark, CHAIN, settings=Bootstrapping(iterations=1)) == phones | local_numbers
+    with pytest.warns(UserWarning, match="stopped at iteration 1"):
+        assert found(spark, CHAIN, settings=Bootstrapping(iterations=1)) == phones | local_numbers
     assert found(spark, CHAIN) == phones | local_numbers | {("identifier", "QX-77123")}
 
 
 def test_the_trusted_patterns_can_be_listed(spark):
-    patterns = learn_patterns(documents(spark, CHAIN), settings=Bootstrapping(iterations=1))
+    with pytest.warns(UserWarning, match="still found identifiers"):
+        patterns = learn_patterns(documents(spark, CHAIN), settings=Bootstrapping(iterations=1))
     assert sorted(rows_of(patterns)) == [("me _", 6, pytest.approx(0.6)), ("ring me _", 6, pytest.approx(0.6))]
 
 
+def test_one_trusted_mention_does_not_mark_a_common_term(spark):
+    phones = [f"+1 (555) 010-010{n}" for n in range(6)]
+    phrases = [*(f"contact {value}" for value in [*phones, "QX-771"]), "please contact COVID-19 support"]
+    texts = framed([*phrases, *["COVID-19"] * 500, "QX-771"])
+    rows = redact_personal_data(documents(spark, texts)).collect()
+    assert sorted(row.doc_id for row in rows if row.text != texts[row.doc_id]) == [*range(7), len(texts) - 1]
+
+
+def test_patterns_are_whole_words_at_any_distance(spark):
+    cue, gap = "k" * 100, " -" * 200
+    texts = framed([*(f"{cue}{gap} +1 (555) 010-010{n}" for n in range(4)), f"{cue}{gap} QX-771", f"x{cue} QX-772"])
+    assert [row.pattern for row in learn_patterns(documents(spark, texts)).collect()] == [f"{cue} _"]
+    assert {value for kind, value in found(spark, texts) if kind == "identifier"} == {"QX-771"}
+
+
+def test_bootstrapping_matches_brute_force(spark):
+    """Each cue stands mostly before a few neighbouring instances, so trust can spread from one cue to the next."""
+    draw, settings = random.Random(33), Bootstrapping(min_support=2, min_confidence=0.2, min_selectivity=0.5)
+
+    def phrase():
+        cue = draw.randrange(20)
+        instance, filler = f"id{2 * cue + draw.randrange(5)}", "".join(draw.choices("vwxyz", k=3))
+        return draw.choice([f"cue{'a' * cue} {instance}"] * 5 + [f"cue{'a' * cue}", instance]) + f" {filler}"
+
+    texts = [" ".join(phrase() for _ in range(3)) for _ in range(100)]
+    texts, seeds = texts + texts[:3] * 5, [f"id{n}" for n in (0, 1, 2, 14, 15, 16, 28, 29, 30)]
+    expected = brute_force.bootstrapped(texts, seeds, settings)
+    given = small_table(spark, zip(seeds), "value string")
+    assert {value for _, value in found(spark, texts, seeds=given, settings=settings)} == expected
+    changes = {"min_support": 3, "min_confidence": 0.25, "min_selectivity": 0.6, "decay": 0.8, "min_score": 0.2}
+    for name, value in changes.items():
+        assert brute_force.bootstrapped(texts, seeds, replace(settings, **{name: value})) != expected
+
+
 def test_common_words_and_copies_make_no_pattern(spark):
     common = framed([*(f"the +1 (555) 010-010{n}" for n in range(4)), "the 2019-04-01", "the end " * 30])
     copies = ["ring +1 (555) 010-0199"] * 5 + ["ring 2020-05-02"]
@@ -86,7 +125,7 @@ def test_trusted_patterns_take_short_identifiers_but_no_quantities(spark):
     # The numbers and user names are made up for this test.
     phones, names = [f"+1 (555) 010-010{n}" for n in range(6)], ["QX-771", "jsmith42", "j_roe"]
     texts = framed(f"contact {value}" for value in [*phones, *names, "(jsmith42)", "2", "5pm", "us"])
-    spans = found(spark, texts, settings=Bootstrapping(iterations=1))
+    spans = found(spark, texts)
     assert spans == {("phone", phone) for phone in phones} | {("identifier", name) for name in names}
 
 
