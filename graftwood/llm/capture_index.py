@@ -2,6 +2,9 @@
 
 Every task sorts the captures that it read into a run. Sampled splitters cut all runs into the same key ranges, and
 each range's pieces are merged by a loser tree. A splitter may fall within a URL's history, so no URL is too hot.
+
+The client chooses at most ``MERGE_WAYS`` ranges. If those are too large for one task, the merge takes two passes: tasks
+choose finer splitters within each range, and the pieces are first merged into longer runs, which those cut again.
 """
 
 from __future__ import annotations
@@ -9,20 +12,24 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from graftwood.folders import checkpoint
+from graftwood.functions.names import spare_name
 from graftwood.limits import GROUP_ROWS
 from graftwood.llm.arrays import offsets_of, opens_run, tally
-from graftwood.llm.batches import Columns, batch_of, fields_of, lists_of, map_batches, map_groups
+from graftwood.llm.batches import Columns, batch_of, fields_of, lists_of, map_batches, map_groups, table_of
+from graftwood.llm.sorted_runs import merge_ways
 from graftwood.llm.url_rules import host_of
+from graftwood.operators.lookups import attach
 from graftwood.operators.small_tables import small_table
 
 Item = TypeVar("Item")
@@ -49,19 +56,25 @@ def index_captures(captures: DataFrame) -> DataFrame:
         {"url_key": url_key(F.col("url")), "timestamp": F.zeroifnull(F.unix_micros("captured_at"))}
     )
     runs = checkpoint(keyed.sortWithinPartitions(*_ORDER))
-    splitters, capture = _splitters(runs), pa.schema(fields_of(runs, *runs.columns))
-    pieces = map_batches(
-        runs,
-        lambda run: _cut(run, splitters, capture),
-        pa.schema({"range_no": pa.int64(), "captures": pa.list_(pa.struct(capture))}),
-    )
-    schema = pa.schema([*capture, *((name, pa.int64()) for name in _ADDED)])
-    merged = checkpoint(map_groups(pieces, ["range_no"], _merge, schema))
-    continued = F.when(F.col("url_key") == F.col("open_key"), F.col("open_captures")).otherwise(0)
+    spark, n_captures = runs.sparkSession, runs.count()
+    n_ranges = math.ceil(2 * n_captures / GROUP_ROWS.of(spark))
+    n_coarse = min(max(n_ranges, 4 * spark.sparkContext.defaultParallelism), merge_ways(spark))
+    n_fine = max(math.ceil(n_ranges / n_coarse), 1)
+    sample = _sample(runs, n_captures, n_coarse).limit(2 * n_coarse * _SAMPLES_PER_RANGE).toArrow()
+    coarse = _keys(_splitters(sample, n_coarse))
+    pieces = _pieces(runs, coarse)
+    if n_fine > 1:
+        finer_sample = _sample(runs, n_captures, n_coarse * n_fine)
+        pieces = _refined(pieces, _pieces(finer_sample, coarse), n_fine)
+    schema = pa.schema([*fields_of(runs, *runs.columns), *((name, pa.int64()) for name in _ADDED)])
+    merged = checkpoint(map_groups(pieces, ["range_no"], _numbered, schema))
+    before = spare_name("before", merged)
+    continued = F.when(F.col("url_key") == F.col(before)["first_key"], F.col(before)["open_captures"]).otherwise(0)
     return (
-        merged.join(_earlier_ranges(merged), "range_no")
-        .withColumns({"position": F.col("position") + F.col("earlier"), "capture_no": F.col("capture_no") + continued})
-        .drop("range_no", "earlier", "open_key", "open_captures")
+        attach(merged, _before_ranges(merged, n_fine).withColumnRenamed("before", before), ["range_no"])
+        .withColumn("position", F.col("position") + F.col(before)["earlier"])
+        .withColumn("capture_no", F.col("capture_no") + continued)
+        .drop("range_no", before)
     )
 
 
@@ -93,25 +106,64 @@ def _keys(captures: pa.Table | pa.RecordBatch) -> list[tuple]:
     return list(zip(*(captures[name].to_pylist() for name in _ORDER)))
 
 
-def _splitters(runs: DataFrame) -> list[tuple]:
-    """Keys that cut the index into ranges of about half of ``GROUP_ROWS``. They decide the balance, never the order."""
-    spark, n_captures = runs.sparkSession, runs.count()
-    n_ranges = max(math.ceil(2 * n_captures / GROUP_ROWS.of(spark)), 4 * spark.sparkContext.defaultParallelism)
-    stride = max(n_captures // (n_ranges * _SAMPLES_PER_RANGE), 1)
-    sample = sorted(_keys(runs.select(*_ORDER).where(F.pmod(F.xxhash64(*_ORDER), F.lit(stride)) == 0).toArrow()))
-    return sample[:: max(len(sample) // n_ranges, 1)]
+def _sample(runs: DataFrame, n_captures: int, n_ranges: int) -> DataFrame:
+    """Sorted runs of the keys from which splitters are chosen. They decide the balance, never the order."""
+    stride = max(math.ceil(n_captures / (n_ranges * _SAMPLES_PER_RANGE)), 1)
+    return runs.select(*_ORDER).where(F.pmod(F.xxhash64(*_ORDER), F.lit(stride)) == 0)
+
 
+def _splitters(sample: pa.Table, n_ranges: int) -> pa.Table:
+    """The keys, fewer than ``n_ranges``, that cut the sample into equal parts."""
+    step = len(sample) // n_ranges + 1
+    return sample.sort_by([(name, "ascending") for name in _ORDER]).take(np.arange(step, len(sample), step))
 
-def _cut(run: pa.RecordBatch, splitters: list[tuple], capture: pa.Schema) -> Iterator[Columns]:
+
+def _pieces(runs: DataFrame, splitters: list[tuple]) -> DataFrame:
+    """The sorted ``captures`` of each ``range_no`` in each batch of the runs."""
+    capture = pa.schema(fields_of(runs, *runs.columns))
+    schema = pa.schema({"range_no": pa.int64(), "captures": pa.list_(pa.struct(capture))})
+    return map_batches(runs, lambda run: [_cut(run, splitters)], schema)
+
+
+def _cut(run: pa.Table | pa.RecordBatch, splitters: list[tuple], first_range: int = 0) -> Columns:
     range_nos, lengths = tally(np.array([bisect_right(splitters, key) for key in _keys(run)], np.int64))
-    yield {"range_no": range_nos, "captures": lists_of(batch_of(capture, run).to_struct_array(), lengths)}
+    captures = lists_of(batch_of(run.schema, run).to_struct_array(), lengths)
+    return {"range_no": first_range + range_nos, "captures": captures}
+
+
+def _refined(pieces: DataFrame, sampled: DataFrame, n_fine: int) -> DataFrame:
+    """Merge each range's pieces into ``n_fine`` runs, and cut those into as many narrower ranges."""
 
+    def choose(own: pa.Table) -> Columns:
+        return _cut(_splitters(_merged(own), n_fine), [], own["range_no"][0].as_py())
 
-def _merge(pieces: pa.Table) -> Columns:
+    def cut_again(own: pa.Table, chosen: pa.Table) -> pa.Table:
+        if not len(own):
+            return schema.empty_table()
+        splitters = _keys(_merged(chosen)) if len(chosen) else []
+        return table_of(schema, _cut(_merged(own), splitters, own["range_no"][0].as_py() * n_fine))
+
+    schema = pa.schema(fields_of(pieces, *pieces.columns))
+    fine = map_groups(sampled, ["range_no"], choose, pa.schema(fields_of(sampled, *sampled.columns)))
+    for_each_run = fine.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(n_fine - 1).cast("bigint"))))
+    first_key = [F.col("captures")[0][name] for name in _ORDER]
+    return (
+        pieces.withColumn("run", F.pmod(F.xxhash64(F.lit("run"), *first_key), F.lit(n_fine)))
+        .groupBy("range_no", "run")
+        .cogroup(for_each_run.groupBy("range_no", "run"))
+        .applyInArrow(cut_again, from_arrow_schema(schema))
+    )
+
+
+def _merged(pieces: pa.Table) -> pa.Table:
     captures = pa.Table.from_struct_array(pc.list_flatten(pieces["captures"]))
     entries = list(zip(_keys(captures), range(len(captures))))
     bounds = offsets_of(np.asarray(pc.list_value_length(pieces["captures"]))).tolist()
-    merged = captures.take([row for _, row in merge_runs([entries[start:end] for start, end in pairwise(bounds)])])
+    return captures.take([row for _, row in merge_runs([entries[start:end] for start, end in pairwise(bounds)])])
+
+
+def _numbered(pieces: pa.Table) -> Columns:
+    merged = _merged(pieces)
     places = np.arange(len(merged))
     history_starts = np.maximum.accumulate(places * opens_run(merged["url_key"].to_numpy()))
     return dict(zip(merged.column_names, merged.columns)) | {
@@ -121,12 +173,23 @@ def _merge(pieces: pa.Table) -> Columns:
     }
 
 
-def _earlier_ranges(merged: DataFrame) -> DataFrame:
-    """For each range, one per splitter: the captures before it, and the history that is open where it starts."""
-    last = F.max(F.struct("position", "url_key", "capture_no")).alias("last")
-    rows, earlier, open_key, open_captures = [], 0, None, 0
-    for range_no, (size, last_key, last_no) in sorted(merged.groupBy("range_no").agg(last).collect()):
-        rows.append((range_no, earlier, open_key, open_captures))
-        earlier, open_key, open_captures = earlier + size, last_key, last_no + open_captures * (last_key == open_key)
-    schema = "range_no bigint, earlier bigint, open_key string, open_captures bigint"
-    return small_table(merged.sparkSession, rows, schema)
+def _before_ranges(merged: DataFrame, n_fine: int) -> DataFrame:
+    """What lies ``before`` each range: the ``earlier`` captures, and the ``open_captures`` of its ``first_key``."""
+    size, earlier = F.col("last.position"), F.col("earlier")
+    ranges = checkpoint(
+        merged.groupBy("range_no")
+        .agg(F.min("url_key").alias("first_key"), F.max(F.struct("position", "url_key", "capture_no")).alias("last"))
+        .withColumn("coarse", F.expr(f"range_no div {n_fine}"))
+    )
+    totals = dict(sorted(ranges.groupBy("coarse").agg(F.sum(size)).collect()))
+    starts = zip(totals, accumulate(totals.values(), initial=0))
+    in_coarse_range = F.sum(size).over(Window.partitionBy("coarse").orderBy("range_no"))
+    placed = ranges.join(small_table(merged.sparkSession, starts, "coarse bigint, earlier bigint"), "coarse")
+    placed = placed.withColumn("earlier", earlier + in_coarse_range - size)
+    # A history that runs on into a range was the last one of the range in which it began.
+    histories = placed.groupBy(F.col("last.url_key").alias("first_key")).agg(
+        F.min(earlier + size - F.col("last.capture_no")).alias("history_start")
+    )
+    open_captures = F.greatest(earlier - F.col("history_start"), F.lit(0)).alias("open_captures")
+    before = F.struct("earlier", "first_key", open_captures).alias("before")
+    return attach(placed, histories, ["first_key"], "left").select("range_no", before)

@@ -1,6 +1,8 @@
 """Write pages as WARC 1.1 archives with one gzip member per record, and read such archives.
 
-Both go through Spark's own file sources, so they reach any storage that Spark does and survive repeated tasks.
+Spark's writers cannot name files, so each task stores its own archives through Arrow's file systems: shared folders,
+HDFS, S3, GCS and Azure. An archive is named for its partition and its place there, and appears whole or not at all. A
+task that runs again writes the same bytes under the same names, so no record is ever there twice.
 """
 
 from __future__ import annotations
@@ -16,14 +18,17 @@ from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graftwood.folders import change_suffixes
+from graftwood.folders import Output, qualified_uri
 from graftwood.llm.batches import Columns, map_batches, map_partitions, text_slices
-from graftwood.operators.lookups import attach
+from graftwood.llm.in_place import attach_in_place, repeatable
 
 SUFFIX = ".warc.gz"
+MANIFEST = "_manifest"
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 UNKNOWN_URL = "about:invalid"
 # A task holds a whole archive while it writes or reads it.
@@ -36,7 +41,10 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _BLANK_LINE = b"\r\n\r\n"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
-_ARCHIVES = pa.schema({"content": pa.binary()})
+# Stores in which a file appears only once it is complete, and in which renaming it would copy it.
+_OBJECT_STORES = ("s3", "gcs", "abfs")
+
+_ARCHIVES = pa.schema({"file": pa.string(), "n_records": pa.int64(), "n_bytes": pa.int64()})
 _RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -69,8 +77,10 @@ def write_archives(
     written twice alike. Null html is an empty payload, and a null URL or time is written as ``UNKNOWN_URL`` or
     ``UNKNOWN_TIME``. Spaces and control characters in a URL are percent-encoded. Other columns are ignored.
 
-    An archive ends with the record that takes it to ``archive_bytes``, however large or small the pages are.
+    An archive ends with the record that takes it to ``archive_bytes``, however large or small the pages are. A page of
+    any length is one record. When all archives are there, the Parquet table ``MANIFEST`` in the folder lists them.
     """
+    output = Output.claim(pages.sparkSession, folder)
     payload, page_id = F.col("payload"), F.col("page_id")
     captures = pages.select(
         page_id,
@@ -78,6 +88,7 @@ def write_archives(
         F.unix_seconds(F.coalesce(F.lit(captured_at), F.lit(UNKNOWN_TIME))).alias("seconds"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("sha1", F.unhex(F.sha1(payload)))
+    captures = repeatable(captures)
     identity = F.when(page_id.isNotNull(), F.struct(page_id, "url", "seconds"))
     originals = (
         captures.where(F.length(payload) >= min_revisit_bytes)
@@ -86,12 +97,10 @@ def write_archives(
         .where(F.col("n") > 1)
         .drop("n")
     )
-    records = attach(captures, originals, ["sha1"], "left")
-    archives = map_partitions(records, lambda batches: _fill_archives(_members(batches), archive_bytes), _ARCHIVES)
-    # The text sink writes a row's bytes as they are and then a separator, here the zero that ends the last member.
-    writer = archives.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.text(folder, compression="none", lineSep="\0")
-    change_suffixes(pages.sparkSession, folder, ".txt", SUFFIX)
+    records = attach_in_place(captures, (originals, ["sha1"]))
+    uri = qualified_uri(pages.sparkSession, folder)
+    archives = map_partitions(records, lambda batches: _store(_members(batches), uri, archive_bytes), _ARCHIVES)
+    archives.write.parquet(output.path(MANIFEST))
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -119,17 +128,29 @@ def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
             yield from (zlib.compress(_record(capture), _GZIP_LEVEL, _GZIP) for capture in batch[part].to_pylist())
 
 
-def _fill_archives(members: Iterator[bytes], archive_bytes: int) -> Iterator[Columns]:
-    """The content of each archive without its last byte, which is zero."""
-    for first in members:
-        content = bytearray(first)
+def _store(members: Iterator[bytes], uri: str, archive_bytes: int) -> Iterator[Columns]:
+    """Write the task's archives, and describe each."""
+    file_system, folder = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    for number, first in enumerate(members):
+        content, n_records = bytearray(first), 1
         while len(content) < archive_bytes and (member := next(members, None)):
             content += member
-        # A member ends with the highest byte of its size. From 16 MB that is not zero, and an empty member follows.
-        if content[-1]:
-            content += zlib.compress(b"", wbits=_GZIP)
-        del content[-1]
-        yield {"content": [content]}
+            n_records += 1
+        name = f"part-{TaskContext.get().partitionId():06}-{number:04}{SUFFIX}"
+        _publish(file_system, folder, name, content)
+        yield {"file": [name], "n_records": [n_records], "n_bytes": [len(content)]}
+
+
+def _publish(file_system: FileSystem, folder: str, name: str, content: bytearray) -> None:
+    """Make the file appear whole, unless another attempt at the task has done so."""
+    path = f"{folder}/{name}"
+    if file_system.get_file_info(path).size == len(content):
+        return
+    draft = path if file_system.type_name in _OBJECT_STORES else f"{folder}/.{name}.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    if draft != path:
+        file_system.move(draft, path)
 
 
 def _record(capture: dict) -> bytes:

@@ -3,18 +3,22 @@
 import gzip
 from collections import Counter
 from datetime import UTC, datetime
+from itertools import islice
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from graftwood.llm import warc
 from graftwood.llm.capture_index import index_captures, merge_runs
 from graftwood.llm.jobs import archived_captures
+from graftwood.llm.sorted_runs import MERGE_WAYS
 from graftwood.llm.warc import read_archives, write_archives
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_PAGES, frame, prose, read_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_settings
 
 
 def test_entries_match_brute_force(spark, corpus):
@@ -78,11 +82,34 @@ def test_a_damaged_archive_is_an_error(spark, tmp_path, fault):
         read_archives(spark, str(tmp_path / "damaged")).collect()
 
 
-def test_a_history_runs_on_across_ranges(spark, tmp_path, large_scale_plans):
+def test_a_task_that_runs_again_leaves_no_record_twice(spark, tmp_path, monkeypatch):
+    map_partitions, folder = warc.map_partitions, tmp_path / "out"
+
+    def attempted_thrice(rows, compute, schema):
+        """First every task stops after two archives, then one finishes whose result is lost."""
+        folder.mkdir()
+        map_partitions(rows, lambda batches: islice(compute(batches), 2), schema).collect()
+        map_partitions(rows, compute, schema).collect()
+        return map_partitions(rows, compute, schema)
+
+    monkeypatch.setattr(warc, "map_partitions", attempted_thrice)
+    pages = frame(spark, "pages", [(n, "a://b", prose(n % 80, 50)) for n in range(90)]).repartition(3, "page_id")
+    write_archives(pages, str(folder), archive_bytes=2_000)
+    assert sorted(row.page_id for row in read_archives(spark, str(folder)).collect()) == list(range(90))
+    manifest = pq.read_table(folder / warc.MANIFEST).to_pylist()
+    files = {path.name: path.stat().st_size for path in folder.iterdir() if path.is_file()}
+    assert {row["file"]: row["n_bytes"] for row in manifest} == files
+    assert sum(row["n_records"] for row in manifest) == 90
+
+
+@pytest.mark.parametrize("ways", [MERGE_WAYS.default, 4])
+def test_a_history_runs_on_across_ranges(spark, tmp_path, large_scale_plans, ways):
     urls = ["https://www.Hot.example/a#top", "http://hot.example/a", "http://m.hot.example/", "http://a.test?q"]
     pages = frame(spark, "pages", [(n, urls[n % 4], f"version {n}") for n in range(200)]).repartition(5)
     write_archives(pages, str(tmp_path / "out"), F.timestamp_seconds(F.col("page_id") * 37 % 200))
-    index = index_captures(read_archives(spark, str(tmp_path / "out")).drop("payload")).orderBy("position").collect()
+    with session_settings(spark, {MERGE_WAYS.setting: ways}):
+        captures = read_archives(spark, str(tmp_path / "out")).drop("payload")
+        index = index_captures(captures).orderBy("position").collect()
     keys = ["example,hot)/a", "example,hot)/a", "example,hot,m)/", "test,a)/?q"]
     seen, expected = Counter(), []
     for position, n in enumerate(sorted(range(200), key=lambda n: (keys[n % 4], n * 37 % 200)), 1):
