@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from graftwood.folders import scratch_table
-from graftwood.llm import varints
-from graftwood.llm.arrays import numbered, opens_run
-from graftwood.llm.batches import (
-    Columns,
-    batch_of,
-    gathered,
-    map_batches,
-    map_groups,
-    map_partitions,
-    table_of,
-    text_slices,
-)
+from graftwood.llm import sorted_runs, varints
+from graftwood.llm.arrays import opens_run
+from graftwood.llm.batches import Columns, batch_of, gathered, map_batches, map_partitions, table_of, text_slices
 
 BLOCK_BYTES = 16 * 2**20
 _TABLE_KEYS_PER_SHARD = 100_000
 _ASKED_KEYS_PER_TASK = 8_000_000
 
 _BLOCKS = pa.schema({"n_bytes": pa.int64(), "content": pa.binary()})
-_REQUESTS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
+_REQUESTS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "keys": pa.binary()})
 _REPLIES = pa.schema({"block": pa.int64(), "shard": pa.int64(), "values": pa.binary()})
 
 # Takes the sorted distinct keys that a block asked for, and returns their numbers.
@@ -67,13 +59,23 @@ class Blocks:
     def with_totals(
         self,
         tally_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
-        n_shards: int,
+        n_keys: int,
         finish: Finish,
         schema: pa.Schema,
     ) -> DataFrame:
-        """Sum each key's counts over all blocks, and let ``finish`` make rows from a block and its keys' totals."""
-        replies = map_groups(self._requests(tally_of, n_shards), ["shard"], _add_up, _REPLIES)
-        return self._meet(replies, n_shards, finish, schema)
+        """Sum each key's counts over all blocks, and let ``finish`` make rows from a block and its keys' totals.
+
+        The keys are hashes below ``n_keys``. Each block's tally is a sorted run, and the runs are merged by key range.
+        """
+        n_blocks, ways = self._count, sorted_runs.merge_ways(self._rows.sparkSession)
+
+        def runs(batch: pa.RecordBatch) -> Iterator[Columns]:
+            for block, content in zip(batch["block"].to_pylist(), batch["content"], strict=True):
+                yield sorted_runs.cut(sorted_runs.Run(0, 0, n_keys, block, n_blocks), *tally_of(_unpack(content)), ways)
+
+        replies = sorted_runs.merge(map_batches(self._rows, runs, sorted_runs.PIECES), n_blocks, ways)
+        by_block = replies.withColumnRenamed("run", "block")
+        return self._meet(by_block, lambda own, keys: sorted_runs.totals_in(own), finish, schema)
 
     def with_values(
         self, keys_of: Callable[[pa.Table], np.ndarray], table: DataFrame, finish: Finish, schema: pa.Schema
@@ -83,9 +85,7 @@ class Blocks:
         n_shards = self.shards_for(n_keys / _TABLE_KEYS_PER_SHARD)
         # When many blocks ask a small table, its shards are repeated and each copy serves some of the blocks.
         n_copies = 1 + min(self._count * n_keys, self.n_bytes) // (n_shards * _ASKED_KEYS_PER_TASK)
-        requests = self._requests(lambda docs: (keys_of(docs), None), n_shards).withColumn(
-            "copy", F.pmod(F.xxhash64("block"), F.lit(n_copies))
-        )
+        requests = self._requests(keys_of, n_shards).withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(n_copies)))
         shards = table.select(
             (F.col("key") % n_shards).alias("shard"),
             F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1).cast("bigint"))).alias("copy"),
@@ -97,30 +97,26 @@ class Blocks:
             .cogroup(shards.groupBy("shard", "copy"))
             .applyInArrow(lambda asked, known: _look_up(asked, known, n_shards), from_arrow_schema(_REPLIES))
         )
-        return self._meet(replies, n_shards, finish, schema)
+        return self._meet(replies, partial(_values_in, n_shards), finish, schema)
 
-    def _requests(self, tally_of: Callable, n_shards: int) -> DataFrame:
+    def _requests(self, keys_of: Callable[[pa.Table], np.ndarray], n_shards: int) -> DataFrame:
         def ask(batch: pa.RecordBatch) -> Iterator[Columns]:
             for block, content in zip(batch["block"].to_pylist(), batch["content"], strict=True):
-                keys, counts = tally_of(_unpack(content))
+                keys = keys_of(_unpack(content))
                 order, shards, offsets = _deal(keys, n_shards)
                 yield {
                     "block": np.full(len(shards), block),
                     "shard": shards,
                     "keys": varints.pack_ascending(keys[order] // n_shards, offsets),
-                    "counts": pa.nulls(len(shards)) if counts is None else varints.pack(counts[order], offsets),
                 }
 
         return map_batches(self._rows, ask, _REQUESTS)
 
-    def _meet(self, replies: DataFrame, n_shards: int, finish: Finish, schema: pa.Schema) -> DataFrame:
+    def _meet(
+        self, replies: DataFrame, read: Callable[[pa.Table, np.ndarray], np.ndarray], finish: Finish, schema: pa.Schema
+    ) -> DataFrame:
         def meet(block: pa.Table, own_replies: pa.Table) -> pa.Table:
-            def answers(keys: np.ndarray) -> np.ndarray:
-                values = np.empty(len(keys), np.int64)
-                values[_deal(keys, n_shards)[0]] = varints.unpack(own_replies.sort_by("shard")["values"])[0]
-                return values
-
-            return table_of(schema, finish(_unpack(block["content"][0]), answers))
+            return table_of(schema, finish(_unpack(block["content"][0]), partial(read, own_replies)))
 
         blocks = self._rows.select("block", "content").groupBy("block")
         return blocks.cogroup(replies.groupBy("block")).applyInArrow(meet, from_arrow_schema(schema))
@@ -147,11 +143,10 @@ def _deal(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.n
     return order, shard[order[firsts]].astype(np.int64), np.append(firsts, len(keys))
 
 
-def _add_up(requests: pa.Table) -> Columns:
-    keys, offsets = varints.unpack_ascending(requests["keys"])
-    _, number = numbered(keys)
-    totals = np.bincount(number, varints.unpack(requests["counts"])[0]).astype(np.int64)
-    return {"block": requests["block"], "shard": requests["shard"], "values": varints.pack(totals[number], offsets)}
+def _values_in(n_shards: int, replies: pa.Table, keys: np.ndarray) -> np.ndarray:
+    values = np.empty(len(keys), np.int64)
+    values[_deal(keys, n_shards)[0]] = varints.unpack(replies.sort_by("shard")["values"])[0]
+    return values
 
 
 def _look_up(requests: pa.Table, table: pa.Table, n_shards: int) -> pa.Table:

@@ -1,8 +1,12 @@
 """An exact Jaccard self-join of word shingles by signature trees, and near-duplicate removal on top of it.
 
-Equal sets are joined once. Sets with the same anchor form a family, which is dealt into trees of bounded size. Two
-similar sets must share one of their rarest shingles (the prefix filter), so only trees of families that do are
-traversed together. A traversal returns a row per linked set, never the pairs.
+Equal sets are joined once. Sets with the same anchor form a family, which is dealt into trees of bounded size. A dual
+traversal of two trees returns a row per linked set, never the pairs.
+
+Pairs of roots are pruned before any tree moves. With shingles in order of rarity, two sets overlap at most in the
+shingles from their first common one on. So a root lists its sets' rarest shingles, each with the largest partner that
+this overlap allows, and two trees meet only if they share such a shingle and each has a set small enough for the other.
+Documents that have only a template in common therefore bring no trees together.
 """
 
 from __future__ import annotations
@@ -19,16 +23,20 @@ from pyspark.sql import functions as F
 from graftwood.folders import checkpoint, scratch_table
 from graftwood.functions.names import column_named
 from graftwood.limits import Limit
-from graftwood.llm.arrays import distinct, offsets_of, ranges
-from graftwood.llm.batches import Columns, flattened, map_groups
+from graftwood.llm.arrays import offsets_of, opens_run, owners_of, ranges
+from graftwood.llm.batches import Columns, batch_of, flattened, lists_of, map_groups
 from graftwood.llm.components import connected_components
-from graftwood.llm.shingles import least_overlap, shingle_sets
+from graftwood.llm.in_place import attach_in_place
+from graftwood.llm.shingles import largest_partner, least_overlap, shingle_sets
 from graftwood.llm.signature_tree import Leaves, links_between, links_within, lowest_linked
+from graftwood.llm.tiles import tiled_join
 from graftwood.operators.lookups import attach
 
 # Shingles in one signature tree, where each set counts for _SET_WEIGHT more than it has.
 TREE_SHINGLES = Limit("spark.graftwood.llm.treeShingles", 2**19)
 _SET_WEIGHT = 256
+_BUNDLES_PER_TREE = 8
+_KINSHIP = ("close_anchor", "n_close", "leads")
 
 _LINKS = pa.schema({"digest": pa.binary(), "linked_to": pa.binary(), "n_links": pa.int64()})
 _LEAVES = pa.schema(
@@ -41,12 +49,15 @@ _LEAVES = pa.schema(
     }
 )
 _TREE_KEY = ["family", "tree"]
-_TREE_HEADS = [*_TREE_KEY, "smallest", "largest", "settled", "prefix"]
+_TREE_HEADS = [*_TREE_KEY, "settled", "prefix"]
+# Over a tree's sets that have the shingle among their rarest: the smallest size, the largest possible partner, and
+# whether any could have a partner as large as itself, should this be their first common shingle.
+_PREFIX = pa.schema({"shingle": pa.int64(), "smallest": pa.int64(), "reach": pa.int64(), "leads": pa.bool_()})
 _TREES = pa.schema(
     [
-        *((name, pa.int64()) for name in ("family", "tree", "smallest", "largest")),
+        *((name, pa.int64()) for name in _TREE_KEY),
         ("settled", pa.bool_()),
-        ("prefix", pa.list_(pa.int64())),
+        ("prefix", pa.list_(pa.struct(_PREFIX))),
         ("links", pa.list_(pa.struct(_LINKS))),
         *_LEAVES,
     ]
@@ -77,7 +88,8 @@ def jaccard_join(
     Words lie between ASCII white space, with A to Z in lower case. A text of fewer words than a shingle is one
     shingle. A null or wordless text has none and is linked with nothing. ``component_id`` is the smallest id within
     reach, and null if all are null. Rows are linked by their texts alone, so repeated rows are linked and a shared id
-    means nothing. Other columns are ignored.
+    means nothing. A text of any length is compared whole, by a task whose memory is in proportion to it. Other columns
+    are ignored.
 
     Counting links takes time in proportion to the pairs of trees in a group of distinct near copies. Without it, a
     large group is first linked through one of its trees, and trees known to be connected are not compared.
@@ -92,7 +104,8 @@ def drop_near_duplicates(
     """Keep exactly one row, unchanged, of each component of :func:`jaccard_join`.
 
     It is the row with the smallest id, a null id being the largest. Hashes of the text and then of the row break
-    ties, so one of several repeated rows stays. Rows without words are in no group and all stay.
+    ties, so one of several repeated rows stays. Rows without words are in no group and all stay. Only repeated rows
+    are shuffled with their columns; the verdicts go to the others.
     """
     key = ["doc_id", "text_hash"]
     keyed = docs.select(
@@ -110,7 +123,7 @@ def drop_near_duplicates(
         .where(~F.col("stays") | (F.col("count") > 1))
         .select(*key, "stays")
     )
-    judged = attach(keyed.drop("text"), fates, key, "left")
+    judged = attach_in_place(keyed.drop("text"), (fates, key))
     repeated = judged.where("stays").groupBy(*key).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return judged.where(F.col("stays").isNull()).select("row.*").union(repeated.select("row.*"))
 
@@ -118,10 +131,10 @@ def drop_near_duplicates(
 def _group(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """The rows without their text, with ``n_shingles``, ``component``, ``component_id`` and ``n_links``."""
     with shingle_sets(docs, similarity.width, similarity.percent) as sets:
-        rows = checkpoint(sets.drop("shingles", "anchor", "row_no"))
+        rows = checkpoint(sets.drop("shingles", "anchor", *_KINSHIP, "row_no"))
         classes = checkpoint(
             sets.where(F.col("digest").isNotNull())
-            .groupBy("digest", "n_shingles", F.col("anchor").alias("family"))
+            .groupBy("digest", "n_shingles", *_KINSHIP, F.col("anchor").alias("family"))
             .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min("row_no").alias("row_no"))
             .withColumns({"weight": F.col("n_shingles") + _SET_WEIGHT, "settled": F.lit(False)})
         )
@@ -173,10 +186,26 @@ def _connecting_links(sets: DataFrame, classes: DataFrame, percent: int) -> Data
 
 @contextmanager
 def _planted(sets: DataFrame, classes: DataFrame, percent: int) -> Iterator[DataFrame]:
-    """For the time being, a table of the classes' trees, each with the links among its own sets."""
-    n_trees = F.ceil(F.sum("weight") / TREE_SHINGLES.of(sets.sparkSession))
-    split = classes.groupBy("family").agg(n_trees.alias("n_trees")).where(F.col("n_trees") > 1)
-    tree = F.zeroifnull(F.pmod(F.xxhash64("digest"), F.col("n_trees"))).alias("tree")
+    """For the time being, a table of the classes' trees, each with the links among its own sets.
+
+    In a family of several trees, the sets that lead have the first trees to themselves. The others need not meet.
+    Sets with the same close anchor are dealt in bundles, so that they lie in few trees and bring few together.
+    """
+    tree_weight, leads, weight = TREE_SHINGLES.of(sets.sparkSession), F.col("leads"), F.col("weight")
+    split = (
+        classes.groupBy("family")
+        .agg(F.sum(weight).alias("total"), F.zeroifnull(F.sum(F.when(leads, weight))).alias("leading"))
+        .where(F.col("total") > tree_weight)
+        .select(
+            "family",
+            F.ceil(F.col("leading") / tree_weight).alias("n_leading"),
+            F.ceil((F.col("total") - F.col("leading")) / tree_weight).alias("n_other"),
+        )
+    )
+    n_bundles = F.ceil(F.col("n_close") * weight * _BUNDLES_PER_TREE / tree_weight)
+    draw = F.xxhash64("close_anchor", F.pmod(F.xxhash64("digest"), n_bundles))
+    place = F.when(leads, F.pmod(draw, "n_leading")).otherwise(F.col("n_leading") + F.pmod(draw, "n_other"))
+    tree = F.zeroifnull(place).alias("tree")
     places = attach(classes, split, ["family"], "left").select("row_no", "copies", "family", "settled", tree)
     candidates = sets.where(F.col("digest").isNotNull()).select("row_no", "digest", "n_shingles", "shingles")
     members = attach(candidates, places, ["row_no"])
@@ -185,17 +214,13 @@ def _planted(sets: DataFrame, classes: DataFrame, percent: int) -> Iterator[Data
         yield stored
 
 
-def _roots(trees: DataFrame) -> DataFrame:
-    return trees.select("family", F.struct("family", "tree", "smallest", "largest").alias("root"))
-
-
 def _pairs_with_hubs(trees: DataFrame) -> DataFrame:
     """Each tree with its family's first tree, the hub, and the hubs of related families with each other.
 
     Near copies that lack their group's anchor form further families. Unless those are connected now, all their trees
     would have to meet all trees of the main family later.
     """
-    roots = _roots(trees)
+    roots = trees.select("family", F.struct(*_TREE_KEY).alias("root"))
     hubs = roots.groupBy("family").agg(F.min("root").alias("one"))
     spokes = attach(roots, hubs, ["family"]).select("one", F.col("root").alias("other")).where("one < other")
     hub_trees = attach(trees.select(*_TREE_HEADS), hubs.select("one.family", "one.tree"), _TREE_KEY, "left_semi")
@@ -203,30 +228,29 @@ def _pairs_with_hubs(trees: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(trees: DataFrame) -> DataFrame:
-    """The roots ``one`` and ``other`` of all different trees that may hold a link that is still needed."""
-    prefixes = trees.select("family", F.explode("prefix").alias("shingle")).repartition("shingle").distinct()
-    related = (
-        prefixes.join(prefixes.withColumnRenamed("family", "partner"), "shingle")
-        .where(F.col("family") < F.col("partner"))
-        .select("family", "partner")
-        .union(trees.where((F.col("tree") > 0) & ~F.col("settled")).select("family", "family"))
-        .distinct()
-    )
-    roots = _roots(trees)
+    """The roots ``one`` and ``other`` of all different trees whose bounds allow a link that is still needed.
+
+    At each shingle, the trees that lead receive all others in camps. A settled family has a camp of its own, which its
+    trees do not visit, so their pairs are never even listed. All other trees share one camp.
+    """
+    camp = F.struct("settled", F.when(F.col("settled"), F.col("family")).otherwise(0).alias("family"))
+    entries = trees.withColumn("camp", camp).select(F.struct(*_TREE_KEY).alias("root"), "camp", F.inline("prefix"))
+    contested = entries.groupBy("shingle").agg(((F.count("*") > 1) & F.bool_or("leads")).alias("is_contested"))
+    entries = checkpoint(attach(entries, contested.where("is_contested").select("shingle"), ["shingle"], "left_semi"))
+    bounds = F.struct("root", "smallest", "reach")
+    hosts = entries.where("leads").select("shingle", "camp", bounds.alias("host"))
+    guests = tiled_join(entries.select("shingle", bounds.alias("guest")), hosts.drop("host").distinct(), ["shingle"])
     return (
-        related.join(roots.withColumnRenamed("root", "one"), "family")
-        .join(roots.select(F.col("family").alias("partner"), F.col("root").alias("other")), "partner")
-        .where("one < other")
-        .select("one", "other")
+        tiled_join(hosts, guests.where("NOT camp.settled OR camp.family != guest.root.family"), ["shingle", "camp"])
+        .where("host.root != guest.root AND guest.smallest <= host.reach AND host.smallest <= guest.reach")
+        .select(F.least("host.root", "guest.root").alias("one"), F.greatest("host.root", "guest.root").alias("other"))
+        .distinct()
     )
 
 
 def _traverse(trees: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The links within each tree, and those between the trees of each pair whose ranges of sizes allow any."""
-    sizes_fit = (100 * F.col("one.largest") >= percent * F.col("other.smallest")) & (
-        100 * F.col("other.largest") >= percent * F.col("one.smallest")
-    )
-    visits = pairs.where(sizes_fit).select(F.struct("one", "other").alias("pair"), F.inline(F.array("one", "other")))
+    """The links within each tree, and those between the trees of each pair."""
+    visits = pairs.select(F.struct("one", "other").alias("pair"), F.inline(F.array("one", "other")))
     sent = _copy_per_pair(trees.select(*_TREE_KEY, *_LEAVES.names), checkpoint(visits.select(*_TREE_KEY, "pair")))
     between = map_groups(sent, ["pair"], lambda pair: _link_trees(pair, percent), _LINKS)
     return checkpoint(trees.select(F.inline("links")).union(between))
@@ -251,14 +275,12 @@ def _copy_per_pair(trees: DataFrame, visits: DataFrame) -> DataFrame:
 def _plant(members: pa.Table, percent: int) -> Columns:
     shingles, lengths = flattened(members["shingles"])
     sizes = np.asarray(members["n_shingles"])
-    prefix = distinct(shingles[ranges(offsets_of(lengths)[:-1], lengths - least_overlap(sizes, percent) + 1)])
+    prefix = _prefix(shingles, lengths, sizes, percent)
     leaves, order = Leaves.arrange(shingles, lengths, sizes)
     digests, copies = members["digest"].take(order).to_pylist(), np.asarray(members["copies"])[order]
     links = _summarize(*np.nonzero(links_within(leaves, percent)), digests, copies) if len(digests) > 1 else {}
     return {name: members[name][:1] for name in ("family", "tree", "settled")} | {
-        "smallest": [sizes.min()],
-        "largest": [sizes.max()],
-        "prefix": [prefix],
+        "prefix": lists_of(prefix, np.array([len(prefix)])),
         "links": [list(zip(*links.values()))],
         "digests": [digests],
         "copies": [copies],
@@ -268,6 +290,24 @@ def _plant(members: pa.Table, percent: int) -> Columns:
     }
 
 
+def _prefix(shingles: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, percent: int) -> pa.Array:
+    """The entries of ``_PREFIX``, from each set's shared shingles in order of rarity."""
+    n_rarest = lengths - least_overlap(sizes, percent) + 1
+    owner, place = owners_of(n_rarest), ranges(0, n_rarest)
+    rarest = shingles[offsets_of(lengths)[owner] + place]
+    order = np.argsort(rarest)
+    size = sizes[owner[order]]
+    reach = largest_partner(size, (lengths[owner] - place)[order], percent)
+    firsts = np.flatnonzero(opens_run(rarest[order]))
+    entries = {
+        "shingle": rarest[order[firsts]],
+        "smallest": np.minimum.reduceat(size, firsts),
+        "reach": np.maximum.reduceat(reach, firsts),
+        "leads": np.logical_or.reduceat(reach >= size, firsts),
+    }
+    return batch_of(_PREFIX, entries).to_struct_array()
+
+
 def _link_trees(pair: pa.Table, percent: int) -> Columns:
     left, right = pair.to_pylist()
     one, other = np.nonzero(links_between(_leaves_of(left), _leaves_of(right), percent))

@@ -15,16 +15,24 @@ from graftwood.folders import scratch_table
 from graftwood.llm.arrays import numbered, offsets_of, opens_run, sums, tally
 from graftwood.llm.batches import Columns, fields_of, lists_of, text_slices
 from graftwood.llm.blocks import Answers, stored_blocks
+from graftwood.llm.sorted_runs import keys_below
 from graftwood.llm.words import Words, utf8
 
 # Most shingles are unique, so larger blocks would save no traffic and only take more memory.
 _BLOCK_BYTES = 4 * 2**20
-_TEXT_BYTES_PER_SHARD = 4 * 2**20
 # Shingles are counted under shortened hashes. A collision only makes a shingle look commoner, which loses no link.
-_KEYS_PER_SHARD = 2**28
+_KEYS_PER_BYTE, _FEWEST_KEYS = 64, 2**33
 
 _SETS = pa.schema(
-    {"n_shingles": pa.int64(), "digest": pa.binary(), "anchor": pa.int64(), "shingles": pa.list_(pa.int64())}
+    {
+        "n_shingles": pa.int64(),
+        "digest": pa.binary(),
+        "anchor": pa.int64(),
+        "close_anchor": pa.int64(),
+        "n_close": pa.int64(),
+        "leads": pa.bool_(),
+        "shingles": pa.list_(pa.int64()),
+    }
 )
 
 
@@ -34,16 +42,16 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> Iterator[DataFram
 
     A document can only be similar to another if ``percent`` of its shingles occur elsewhere. Those documents also get
     the ``digest`` of their set, an ``anchor`` that near copies mostly share, and those ``shingles`` as 64-bit hashes,
-    rarest first.
+    rarest first. A set ``leads`` if it shares enough to be similar to a set as large as itself. Of two similar sets the
+    smaller always does. Such partners mostly share a ``close_anchor`` too, which at most ``n_close`` documents have.
     """
     schema = pa.schema([*fields_of(docs, *docs.drop("text").columns), *_SETS])
     with ExitStack() as stack:
         with stored_blocks(docs, _BLOCK_BYTES) as blocks:
-            n_shards = blocks.shards_for(blocks.n_bytes / _TEXT_BYTES_PER_SHARD)
-            n_keys = n_shards * _KEYS_PER_SHARD
+            n_keys = max(blocks.n_bytes * _KEYS_PER_BYTE, _FEWEST_KEYS)
             described = blocks.with_totals(
-                lambda block: tally(_keys(_distinct_shingles(block["text"], width)[0], n_keys)),
-                n_shards,
+                lambda block: tally(keys_below(_distinct_shingles(block["text"], width)[0], n_keys)),
+                n_keys,
                 lambda block, frequencies: _describe(block, frequencies, width, percent, n_keys),
                 schema,
             )
@@ -57,8 +65,9 @@ def least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * sizes // 100)
 
 
-def _keys(shingles: np.ndarray, n_keys: int) -> np.ndarray:
-    return (shingles // np.uint64(2**64 // n_keys + 1)).view(np.int64)
+def largest_partner(sizes: np.ndarray, overlaps: np.ndarray, percent: int) -> np.ndarray:
+    """The size of the largest set that is similar to one of each size, if they have no more than this in common."""
+    return (100 + percent) * overlaps // percent - sizes
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,30 +94,38 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
 
 def _describe(block: pa.Table, frequencies_of: Answers, width: int, percent: int, n_keys: int) -> Columns:
     shingles, sizes = _distinct_shingles(block["text"], width)
-    keys, number = numbered(_keys(shingles, n_keys))
+    keys, number = numbered(keys_below(shingles, n_keys))
     frequencies, offsets = frequencies_of(keys)[number], offsets_of(sizes)
     n_shared, needed = sums(frequencies > 1, offsets), least_overlap(sizes, percent)
     n_shared[n_shared < needed] = 0
-    digests, anchors, shared = [None] * len(sizes), [None] * len(sizes), [np.zeros(0, np.int64)]
+    needed_by_equals = np.minimum(-(-2 * percent * sizes // (100 + percent)), n_shared)
+    digests, anchors, close_anchors, n_close = ([None] * len(sizes) for _ in range(4))
+    shared = [np.zeros(0, np.int64)]
     for text in np.flatnonzero(n_shared).tolist():
         own = slice(offsets[text], offsets[text + 1])
         order = np.argsort(frequencies[own], kind="stable")[-n_shared[text] :]
         shared.append(shingles[own][order].view(np.int64))
-        digests[text] = xxhash.xxh3_128_digest(shingles[own])
-        anchors[text] = _anchor(shared[-1], frequencies[own][order], needed[text])
+        digests[text], rising = xxhash.xxh3_128_digest(shingles[own]), frequencies[own][order]
+        anchors[text], _ = _anchor(shared[-1], rising, needed[text])
+        close_anchors[text], n_close[text] = _anchor(shared[-1], rising, needed_by_equals[text])
     return dict(zip(block.column_names, block.columns)) | {
         "n_shingles": sizes,
         "digest": digests,
         "anchor": anchors,
+        "close_anchor": close_anchors,
+        "n_close": n_close,
+        "leads": largest_partner(sizes, n_shared, percent) >= sizes,
         "shingles": lists_of(np.concatenate(shared), n_shared),
     }
 
 
-def _anchor(shingles: np.ndarray, frequencies: np.ndarray, needed: int) -> int:
+def _anchor(shingles: np.ndarray, frequencies: np.ndarray, needed: int) -> tuple[int, int]:
     """The lowest hash among the shingles that are about as common as the last of which a partner must have one.
 
-    That passes over chance matches, and over boilerplate unless there is enough of it to link documents by itself.
+    That passes over chance matches, and over boilerplate unless there is enough of it to link documents by itself. Also
+    returns the shingle's frequency.
     """
     typical = frequencies[-needed]
     low, high = np.searchsorted(frequencies, [(typical + 1) // 2, 2 * typical + 1])
-    return int(shingles[low:high].min())
+    chosen = low + shingles[low:high].argmin()
+    return int(shingles[chosen]), int(frequencies[chosen])

@@ -1,6 +1,5 @@
 """The signature trees find exactly the links that comparing all pairs finds."""
 
-import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -13,10 +12,12 @@ from graftwood.llm.jobs import near_duplicate_groups
 from graftwood.llm.shingles import shingle_sets
 from graftwood.llm.signature_tree import Leaves, links_between, links_within
 from graftwood.llm.sql_definitions import NEAR_DUPLICATE_GROUPS
+from graftwood.llm.tiles import TILE_ROWS
 from graftwood.operators.small_tables import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import document, documents, edited, frame, prose, read_rows
-from tests.support import assert_same_rows, load, rows_of, session_settings
+from tests.llm.measures import sql_rows
+from tests.support import assert_same_rows, rows_of, session_settings
 
 SETS = st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=40)
 
@@ -38,33 +39,47 @@ def test_groups_match_brute_force(spark, corpus):
 
 
 def test_groups_match_their_sql(spark, small):
-    with duckdb.connect() as connection:
-        connection.register("documents", load(small, "documents"))
-        expected = connection.sql(NEAR_DUPLICATE_GROUPS).to_arrow_table()
-    assert_same_rows(near_duplicate_groups(spark, small), expected)
+    assert_same_rows(near_duplicate_groups(spark, small), sql_rows(NEAR_DUPLICATE_GROUPS, small, "documents"))
 
 
 @pytest.mark.parametrize("count_links", [True, False])
 def test_groups_larger_than_a_tree_lose_no_link(spark, large_scale_plans, count_links):
     texts = crowded_corpus()
-    with session_settings(spark, {TREE_SHINGLES.setting: 6000}):
+    with session_settings(spark, {TREE_SHINGLES.setting: 6000, TILE_ROWS.setting: 4}):
         actual = jaccard_join(documents(spark, texts), count_links=count_links)
     assert_same_rows(actual, [row[: 3 + count_links] for row in brute_force.jaccard_groups(list(enumerate(texts)))])
 
 
-def test_a_crowd_of_near_copies_takes_few_traversals_per_tree(spark, monkeypatch):
-    traverse, pairs_per_tree = join_module._traverse, []
+@pytest.fixture
+def traversals(monkeypatch):
+    """The numbers of trees and of their pairs in each set of traversals."""
+    traverse, sizes = join_module._traverse, []
 
     def counting(trees, pairs, percent):
-        pairs_per_tree.append(pairs.count() / trees.count())
+        sizes.append((trees.count(), pairs.count()))
         return traverse(trees, pairs, percent)
 
     monkeypatch.setattr(join_module, "_traverse", counting)
+    return sizes
+
+
+def test_a_shared_template_brings_no_trees_together(spark, traversals):
+    """Four fifths of every text are template. A hundred have a twin, and one is so short that it is like many."""
+    texts = [f"{prose('template', 84)} {prose(n, 17 + n % 12)}" for n in range(600)]
+    texts += [*(f"{text} again" for text in texts[:100]), f"{prose('template', 84)} {prose('short', 5)}"]
+    with session_settings(spark, {TREE_SHINGLES.setting: 6000}):
+        actual = jaccard_join(documents(spark, texts))
+    assert_same_rows(actual, brute_force.jaccard_groups(list(enumerate(texts))))
+    ((n_trees, n_pairs),) = traversals
+    assert n_pairs < n_trees and n_trees > 40
+
+
+def test_a_crowd_of_near_copies_takes_few_traversals_per_tree(spark, traversals):
     words = [f"word{place}" for place in range(60)]
     texts = [" ".join([*words[: n % 60], f"edit{n}", *words[n % 60 + 1 :]]) for n in range(2400)]
     with session_settings(spark, {TREE_SHINGLES.setting: 6000}):
         assert [row.doc_id for row in drop_near_duplicates(documents(spark, texts)).collect()] == [0]
-    assert sum(pairs_per_tree) < 2
+    assert sum(n_pairs / n_trees for n_trees, n_pairs in traversals) < 2
 
 
 def test_a_shared_passage_does_not_make_one_family_of_unrelated_twins(spark):
