@@ -19,10 +19,10 @@ from graftwood.folders import checkpoint
 from graftwood.functions.names import column_named, spare_name
 from graftwood.llm.arrays import opens_run, ranges, stretches, sums
 from graftwood.llm.batches import Columns, add_columns, bounded_parts, lists_of, text_key, text_slices
+from graftwood.llm.in_place import attach_in_place
 from graftwood.llm.suffix_array import SuffixArray
 from graftwood.llm.suffix_automaton import SuffixAutomaton
 from graftwood.llm.words import ALPHANUMERIC, Words, utf8
-from graftwood.operators.lookups import attach
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -47,6 +47,7 @@ def find_contamination(
     Also adds ``n_words``, ``n_hit`` (words in any match), ``longest_match``, the distinct ``items``, and
     ``contaminated``: at least one word and ``percent`` of all words are hit. A null or wordless text, of a document
     or an item, matches nothing. Repeated items count once. An item without an id hits words but is not listed.
+    A text of any length lies whole in one suffix array, which takes memory in proportion to it.
     """
     parts = bounded_parts(benchmark.select("item_id", "text").distinct())
     n_hit = F.col("n_hit")
@@ -93,7 +94,7 @@ def _search_parts(docs: DataFrame, parts: Iterator[pa.Table], window: int, text:
     if not found:
         return search(docs, first, text)
     by_text = reduce(DataFrame.union, found).groupBy(key).agg(F.flatten(F.collect_list("matches")).alias(further))
-    informed = attach(docs.withColumn(key, text_key(text)), by_text, [key], "left")
+    informed = attach_in_place(docs.withColumn(key, text_key(text)), (by_text, [key]))
     matches = F.concat("matches", F.coalesce(further, F.array()))
     return search(informed, first, text).withColumn("matches", matches).drop(key, further)
 

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from graftwood.folders import checkpoint
 from graftwood.functions.names import spare_name
-from graftwood.limits import HOST_LINES
+from graftwood.limits import Limit
 from graftwood.llm.batches import Columns, add_columns, map_batches, text_key, text_slices
+from graftwood.llm.in_place import attach_in_place
 from graftwood.llm.text_statistics import COUNTS, TextStatistics
 from graftwood.llm.words import utf8
-from graftwood.operators.lookups import attach
+from graftwood.operators.lookups import attach, is_broadcastable
+
+# Frequent lines of a host that each of its documents is handed. Beyond it, they are joined to the documents' lines.
+HOST_LINES = Limit("spark.graftwood.llm.hostLines", 1_000)
 
 _FOLDED = bytes.maketrans(string.digits.encode(), b"0" * 10).lower()
 _IGNORED = (string.punctuation + string.whitespace.replace("\n", "")).encode()
@@ -63,19 +67,24 @@ def apply_quality_rules(
 
     A document is kept unless it is ``depleted`` by the removal or ``base_failed``: too short or too repetitive as it
     came. Also adds ``n_removed_lines``, ``n_kept_words`` and the counts of :class:`TextStatistics`. A null or empty
-    text has no words and is rejected; its ``clean_text`` is empty. A count equal to a limit passes.
+    text has no words and is rejected; its ``clean_text`` is empty. A count equal to a limit passes. A text of any
+    length is judged whole, by a task whose memory is in proportion to it.
+
+    Only exact copies count as one document. A story that a host has in more versions than the limits allow, even if
+    they differ only in a byline, is boilerplate by this rule, and all its versions are depleted.
     """
     frequent = checkpoint(frequent_lines(docs, limits, text, host).select("host", "line_hash"))
     keys = {"host": F.col(host).cast("string")}
-    # Short lists go to every document of their host. If one is long, each document gets only the lines that it has.
-    if not frequent.groupBy("host").count().where(F.col("count") > HOST_LINES.of(docs.sparkSession)).isEmpty():
+    long_lists = frequent.groupBy("host").count().where(F.col("count") > HOST_LINES.of(docs.sparkSession))
+    # A few short lists go to every document of their host. Otherwise each document gets only the lines that it has.
+    if not (is_broadcastable(frequent) and long_lists.isEmpty()):
         keys["text_key"] = text_key(text)
         texts = docs.select(*(key.alias(name) for name, key in keys.items()), F.col(text).alias("text"))
         frequent = attach(_lines_of(texts), frequent, ["host", "line_hash"], "left_semi")
     spare, lines = {name: spare_name(name, docs) for name in keys}, spare_name("lines", docs)
     listed = frequent.groupBy(*keys).agg(F.collect_set("line_hash")).toDF(*spare.values(), lines)
     keyed = docs.withColumns({spare[name]: key for name, key in keys.items()})
-    informed = attach(keyed, listed, list(spare.values()), "left")
+    informed = attach_in_place(keyed, (listed, list(spare.values())))
     judged = add_columns(informed, lambda *arrays: _judge(*arrays, limits), _VERDICTS, text, lines)
     return judged.drop(*spare.values(), lines)
 

@@ -10,7 +10,7 @@ from graftwood.llm.personal_data import find_personal_data
 from graftwood.llm.quality_classifier import fit_quality_classifier, score_quality
 from graftwood.llm.quality_rules import apply_quality_rules
 from tests.llm import brute_force
-from tests.llm.corpora import DOCUMENTS, ITEM, TABLES, document, edited, prose, read_rows, write_folder
+from tests.llm.corpora import DOCUMENTS, ITEM, TABLES, document, edited, frame, prose, read_rows, write_folder
 from tests.support import assert_same_rows, rows_of
 
 CLASHING = "row kept Spans matches n_words score host text_hash stays count key token _added _host _salt _found a.b"
@@ -52,6 +52,12 @@ def test_every_stage_takes_effect(spark, planted, tmp_path):
     assert sorted((row.doc_id, row.round_trip) for row in encoded.collect()) == [(n, True) for n in clean]
 
 
+def test_a_story_in_over_ten_versions_of_one_source_is_boilerplate(spark):
+    versions = [(f"By {prose(n, 2)}\n{prose('story', 80)}", f"has {size}") for size in (10, 11) for n in range(size)]
+    docs = frame(spark, "documents", [document(n, *version) for n, version in enumerate(versions)])
+    assert [row.source for row in corpus_pipeline.keep_quality(spark, docs, "").collect()] == ["has 10"] * 10
+
+
 def test_no_documents_give_no_rows(spark, no_corpus):
     assert corpus_pipeline.run(spark, no_corpus).count() == 0
 

@@ -1,10 +1,11 @@
 """Frequent lines go, depleted documents are rejected, and the counts of a text are exact."""
 
+import random
+
 import pytest
 
-from graftwood.limits import HOST_LINES
 from graftwood.llm.jobs import quality_verdicts
-from graftwood.llm.quality_rules import QualityLimits, apply_quality_rules, frequent_lines
+from graftwood.llm.quality_rules import HOST_LINES, QualityLimits, apply_quality_rules, frequent_lines
 from tests.llm import brute_force
 from tests.llm.corpora import document, frame, prose, read_rows
 from tests.support import assert_same_rows, rows_of, session_settings
@@ -34,6 +35,21 @@ def test_a_line_goes_only_where_its_host_repeats_it(spark, large_scale_plans):
     assert all(row.kept for row in result.values())
 
 
+def test_line_removal_matches_brute_force(spark):
+    draw, limits = random.Random(4), QualityLimits(2, 0.1, kept_words=5, kept_share=0.5, line_ceiling=6)
+
+    def line():
+        words = prose(draw.randrange(draw.choice([10, 150])), draw.choice([2, 5]))
+        return draw.choice([words, words, f" {words.replace('k', 'K')}!", f"{words} {draw.randrange(20)}", "--", ""])
+
+    hosts = [host for host, size in ((None, 15), ("a", 40), ("b", 50), ("c", 120)) for _ in range(size)]
+    docs = [(host, "\n".join(line() for _ in range(draw.randint(1, 9)))) for host in hosts]
+    docs += [*docs[::7], ("a", None)]
+    result = judged(spark, [document(n, text, host) for n, (host, text) in enumerate(docs)], limits)
+    actual = [(result[n].clean_text, result[n].n_removed_lines, result[n].depleted) for n in range(len(docs))]
+    assert actual == list(brute_force.without_frequent_lines(docs, limits))
+
+
 def test_depleted_documents_are_rejected(spark):
     texts = [f"{prose(n, size)}\n{FOOTER}" for n, size in enumerate([0, 14, 15, 100])]
     result = judged(spark, [document(*numbered) for numbered in enumerate(texts)])
