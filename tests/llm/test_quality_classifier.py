@@ -2,14 +2,19 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from graftwood.llm.boosting import BoostingSettings, fit_trees
 from graftwood.llm.jobs import quality_scores, read_corpus_table
 from graftwood.llm.quality_classifier import fit_quality_classifier, score_quality
+from graftwood.llm.text_statistics import TextStatistics
 from tests.llm import brute_force
 from tests.llm.corpora import documents, frame, read_rows, write_folder
 from tests.support import assert_same_rows
 
+FRAGMENTS = [*"aZ7é😀.,!|(#~ \n\t", "abc", "x" * 20, "one line\n", "la " * 5]
+
 
 def test_every_row_gets_a_score(spark, corpus):
     rows = quality_scores(spark, corpus).collect()
@@ -45,6 +50,29 @@ def test_without_examples_every_score_is_one_half(spark):
     assert [(row.score, row.predicted) for row in scored.collect()] == [(0.5, 1)] * 2
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=4))
+def test_features_match_brute_force(texts):
+    features = TextStatistics([text.encode() for text in texts]).features()
+    assert features == pytest.approx(np.array(list(map(brute_force.text_features, texts))))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_histograms_choose_the_splits_that_trying_all_would(seed):
+    """With few distinct values, each has a bin of its own."""
+    draw, boosting = np.random.default_rng(seed), BoostingSettings(n_trees=5, depth=3, l2=1.0)
+    features = draw.integers(0, 8, (120, 3)).astype(np.float32)
+    labels = np.clip((features[:, 0] > 2) * (features[:, 1] / 7) + draw.normal(0, 0.3, 120), 0, 1)
+    expected = brute_force.boosted_scores(features.tolist(), labels.tolist(), boosting)
+    assert fit_trees(features, labels, boosting).probabilities(features) == pytest.approx(expected)
+
+
+def test_of_equally_good_features_the_first_splits():
+    features = np.repeat(np.arange(20, dtype=np.float32)[:, None], 2, axis=1)
+    model = fit_trees(features, (features[:, 0] > 9).astype(float), BoostingSettings(n_trees=1, depth=1))
+    assert (model.feature.item(), model.threshold.item()) == (0, 9.5)
+
+
 def test_the_flat_arrays_hold_trees_that_learn_an_interaction():
     features = np.random.default_rng(1).random((3000, 3), np.float32)
     labels = ((features[:, 0] > 0.3) ^ (features[:, 1] > 0.6)).astype(float)

@@ -1,11 +1,14 @@
 """Rules fetched by one token give the verdicts that trying every rule would. All addresses are made up."""
 
+import random
+
 import pytest
 
 from graftwood.llm.jobs import SITE_RULES, url_verdicts
 from graftwood.llm.url_rules import ALLOW, BLOCK, allowed_pages, index_rules, judge_urls, pattern_rules, site_rules
 from graftwood.operators.small_tables import small_table
 from tests.llm import brute_force
+from tests.llm.brute_force import pattern_fits
 from tests.llm.corpora import frame, read_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -44,6 +47,24 @@ def test_patterns_fit_what_they_say(spark, large_scale_plans):
     assert dict(rows_of(judge_urls(pages(spark, expected), compiled).select("url", "rule"))) == expected
 
 
+def test_the_index_gives_the_verdicts_of_running_every_pattern(spark):
+    draw = random.Random(8)
+
+    def joined(separators, n_tokens):
+        return "".join(draw.choice(["a", "ad", "Ads", "bad", "x1"]) + draw.choice(separators) for _ in range(n_tokens))
+
+    urls = [f"http://{joined('.-', 2)}org/{joined('/.?=_', draw.randint(0, 3))}{joined([''], 1)}" for _ in range(300)]
+    starts, between, ends = ["", "/", "^", "||", "|http://"], [*"/.^*=", ""], ["", "", "|"]
+    patterns = {draw.choice(starts) + joined(between, draw.randint(2, 3)) + draw.choice(ends) for _ in range(200)}
+    listed, expected = [(draw.choice([ALLOW, BLOCK]), pattern) for pattern in sorted(patterns)], []
+    for url in urls:
+        fitting = [(len(rule), action == BLOCK, rule, action) for action, rule in listed if pattern_fits(rule, url)]
+        expected.append((url, *max(fitting, default=(None, ALLOW))[-2:]))
+    judged = judge_urls(pages(spark, urls), pattern_rules(rules(spark, *listed)))
+    assert_same_rows(judged.select("url", "rule", "verdict"), expected)
+    assert len({rule for _, rule, _ in expected}) > 20
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     urls = pages(spark, ["http://common.org/often/", "http://common.org/often/rare/", "http://x.net/"])
     compiled = pattern_rules(rules(spark, (BLOCK, "/often/rare/unseen"), (BLOCK, "part"))).union(
