@@ -119,16 +119,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Name the files that one of Spark's writers has just put in a new folder for the format that they hold."""
-    file_system, path = _locate(spark, folder)
-    for status in file_system.listStatus(path):
-        if (name := status.getPath().getName()).endswith(old):
-            _, renamed = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
-            if not file_system.rename(status.getPath(), renamed):
-                raise OSError(f"{name} in {folder} could not be renamed")
-
-
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

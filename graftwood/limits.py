@@ -24,9 +24,6 @@ GROUP_ROWS = Limit("spark.graftwood.groupRows", 250_000)
 # Measured size up to which a lookup table is broadcast. Larger ones are joined with salted keys.
 BROADCAST_BYTES = Limit("spark.graftwood.broadcastBytes", 32 * 2**20)
 
-# Frequent lines of a host that each of its documents is handed. Beyond it, they are joined to the documents' lines.
-HOST_LINES = Limit("spark.graftwood.hostLines", 1_000)
-
 # Tree nodes that one task holds. Larger ensembles are cut into shards that meet the flows by a shuffle.
 MODEL_NODES = Limit("spark.graftwood.modelNodes", 1_000_000)
 
