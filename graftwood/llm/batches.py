@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import wraps
 from itertools import chain
 from typing import Any
 
@@ -93,7 +94,6 @@ def add_columns(
         parts = [batch_of(schema, compute(*(array[part] for array in arrays))) for part in slicer(arrays[0])]
         return pa.concat_arrays([pa.array([], pa.struct(schema)), *(part.to_struct_array() for part in parts)])
 
-    _bound_batches(rows.sparkSession)
     function = F.arrow_udf(compute_batch, from_arrow_schema(schema))
     added = spare_name("added", rows)
     # Marked so that the optimizer does not copy the call into later filters and compute it twice.
@@ -105,7 +105,6 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: pa.Schema
 ) -> DataFrame:
     """The rows that ``compute`` yields for the batches of each task."""
-    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(
         lambda batches: (batch_of(schema, columns) for columns in compute(batches)), from_arrow_schema(schema)
     )
@@ -131,10 +130,16 @@ def bounded_parts(rows: DataFrame) -> Iterator[pa.Table]:
         yield rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(n_parts)) == part).toArrow()
 
 
-def _bound_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, let Spark send Python small batches.
+def with_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job ask its session to send Python small batches, unless the session has a size set already.
 
     A batch is held several times over, outside the JVM's heap and in the worker, and 10,000 documents make a large one.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    @wraps(job)
+    def configured(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        return job(spark, *arguments, **options)
+
+    return configured

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftwood.folders import Output, checkpoint
+from graftwood.llm.batches import with_small_batches
 from graftwood.llm.capture_index import index_captures
 from graftwood.llm.decontamination import find_contamination
 from graftwood.llm.identifiers import VALIDATED_KINDS
@@ -61,6 +62,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(table_path(data_dir, table))
 
 
+@with_small_batches
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it is kept once the lines that its source repeats are removed."""
     judged = apply_quality_rules(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
@@ -78,6 +80,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", site, "verdict", pattern)
 
 
+@with_small_batches
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the validated ones."""
 
@@ -95,6 +98,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@with_small_batches
 def piece_encodings(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
     return encode_and_verify(read_corpus_table(spark, data_dir, "documents"), model_file)
@@ -108,6 +112,7 @@ def encode_and_verify(docs: DataFrame, model_file: str | None = None) -> DataFra
     return encoded.select("doc_id", "token_ids", n_tokens, "n_fallback", "log_score", "round_trip")
 
 
+@with_small_batches
 def archived_captures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive every page under ``archives``, index what the files hold under ``index``, and list each page's entry."""
     output = Output.claim(spark, output_dir)
@@ -118,6 +123,7 @@ def archived_captures(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+@with_small_batches
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under PPM and under word unigrams, with a seventh held out from both."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -135,16 +141,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@with_small_batches
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article as plain text."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
 
 
+@with_small_batches
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates and its number of links, at five words and a similarity of 0.75."""
     return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
 
 
+@with_small_batches
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, from which items and where, and whether that contaminates it."""
     docs, benchmark = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
@@ -161,6 +170,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@with_small_batches
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted quality, learned from the labels of two thirds of the documents."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -169,6 +179,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+@with_small_batches
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list each piece's place and the checksum of its ids.
 
@@ -180,11 +191,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "n_padding")
 
 
+@with_small_batches
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word of the documents with the commoner spelling that it is a variant of, and the root of that chain."""
     return group_spelling_variants(read_corpus_table(spark, data_dir, "documents"))
 
 
+@with_small_batches
 def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's code of 16 bytes in hex, what that loses, what its whole label loses, and the codebooks' digest.
 

@@ -185,7 +185,8 @@ def score_documents(docs: DataFrame, *models: LanguageModel, doc_id: str = "doc_
     PPM gives ``n_symbols`` and ``score``, the log10 probability, whose negative is the code length in decimal digits.
     Unigrams give ``n_tokens``, ``n_known`` and the log10 probability ``base_score``. A null or empty text is just its
     end. Null ids and repeated rows come back as they came, and other columns are ignored. A PPM model of no documents
-    finds all symbols equally likely, and such a unigram model scores 0.
+    finds all symbols equally likely, and such a unigram model scores 0. A text of any length is scored by one task,
+    whose memory is in proportion to it.
     """
     readers = [model.reader for model in models]
     if not readers or len(set(map(type, readers))) < len(readers):

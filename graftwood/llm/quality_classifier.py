@@ -48,7 +48,8 @@ def fit_quality_classifier(
 def score_quality(docs: DataFrame, model: BoostedTrees, text: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from a score of one half.
 
-    Every whole text is scored where it is read. A null text scores as an empty one, whose statistics are all zero.
+    Every text is scored whole where it is read, however long, with memory in proportion to it. A null text scores as an
+    empty one, whose statistics are all zero.
     """
 
     def score(texts: pa.Array) -> Columns:

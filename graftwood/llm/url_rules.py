@@ -81,7 +81,8 @@ def judge_urls(
 
     ``rules`` are compiled ones. A site rule beats a pattern, then the longer rule wins, then the blocking one, then
     the last in the alphabet. Without a fitting rule the verdict is ``default``; so it is for a null URL, whose host
-    and path are empty. Null ids and repeated rows come back as they came, and other columns are ignored.
+    and path are empty. Null ids and repeated rows come back as they came, and other columns are ignored. A URL of any
+    length is matched whole.
     """
     urls = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"))
     address = F.col("url")
