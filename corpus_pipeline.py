@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from graftwood.folders import Output
 from graftwood.functions.names import column_named
+from graftwood.llm.batches import with_small_batches
 from graftwood.llm.decontamination import decontaminate
 from graftwood.llm.jaccard_join import drop_near_duplicates
 from graftwood.llm.jobs import encode_and_verify, read_corpus_table
@@ -21,29 +22,38 @@ from graftwood.llm.personal_data import redact_personal_data
 from graftwood.llm.quality_rules import apply_quality_rules
 
 
+@with_small_batches
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats. A document goes if that depletes it, or if it is short or repetitive."""
+    """Remove the lines that a source repeats. A document goes if that depletes it, or if it is short or repetitive.
+
+    Texts of any length are judged whole. A story that one source has in more than ten different versions can count as
+    repeated lines; then all of its versions go here, and the next stage has none to keep.
+    """
     judged = apply_quality_rules(docs.select(_whole_row(docs), "text", "source"))
     return _with_text(judged.where("kept"), F.col("clean_text"))
 
 
+@with_small_batches
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep one row: that with the smallest id."""
+    """Of each group of exact and near copies, keep the row with the smallest id. Long texts are compared whole."""
     return drop_near_duplicates(docs)
 
 
+@with_small_batches
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is text of the folder's benchmark."""
+    """Drop the documents of which a twentieth or more is text of the folder's benchmark, however long they are."""
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@with_small_batches
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and keep every document."""
+    """Replace personal data by its kind, anywhere in a text of any length, and keep every document."""
     return _with_text(redact_personal_data(docs.select(_whole_row(docs), "text")), F.col("text"))
 
 
+@with_small_batches
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's id and token ids, and whether they decode to its text."""
+    """Each document's id and token ids, and whether they decode to its text. A long text is encoded whole."""
     return encode_and_verify(docs)
 
 
