@@ -58,7 +58,8 @@ def pack_documents(
 
     ``pieces`` tells where the documents lie, as an attention mask needs it. A piece has the ``length`` ids of document
     ``doc_id`` that follow its first ``start``, at ``offset`` in the sequence. ``doc_tokens`` counts the whole document
-    with its end id. Every id is in exactly one piece, however long the text, and pieces leave no gaps.
+    with its end id. Every id is in exactly one piece, and pieces leave no gaps. A text of any length is packed whole,
+    with or without spaces, by a task whose memory is in proportion to its group.
 
     A null or empty text is just the end id. Null ids and repeated rows are documents like any other, other columns are
     ignored, and no documents give no sequences. Pieces of equal length go in the order of the draw. The result does not

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,8 @@ from graftwood.llm.batches import flattened, lists_of
 
 _REMEMBERED_BYTES = 8 * 2**20
 _TOKENIZED_AT_ONCE = 2**12
+# The tokenizer needs over a hundred times the memory of its input, so a very long word goes to it in windows.
+_WINDOW_BYTES = 2**16
 
 _OTHER, _SPACE, _LETTER, _PUNCTUATION, _VISIBLE = range(5)
 # UTF-8 lead bytes that begin no white space character.
@@ -35,8 +38,8 @@ class TextEncoder:
     Only the caller's machine needs the file.
     """
 
-    def __init__(self, tokenizer_file: str):
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    def __init__(self, tokenizer_file: str, window_bytes: int = _WINDOW_BYTES):
+        self._definition, self._window = Path(tokenizer_file).read_text(encoding="utf-8"), window_bytes
         self._goes_by_words = _is_plain_byte_level(json.loads(self._definition))
         self._words, self._word_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
 
@@ -81,10 +84,31 @@ class TextEncoder:
         opens_call = ~_is_word_space(_kinds_of(data))[offsets[:-1]] | (lengths == 1)
         opens_call[[part.start for part in stretches(lengths, _TOKENIZED_AT_ONCE)]] = True
         bounds = [*offsets[:-1][opens_call].tolist(), len(data)]
-        calls = (self._ids_of(data[start:end].decode()) for start, end in zip(bounds, bounds[1:]))
+        calls = (ids for start, end in pairwise(bounds) for ids in self._in_windows(data[start:end]))
         ids = np.concatenate([np.zeros(0, np.uint32), *calls])
         return lists_of(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
 
+    def _in_windows(self, data: bytes) -> list[np.ndarray]:
+        """The ids of the text in parts, exactly as if it were tokenized at once.
+
+        Tokens are the byte-pair encoding of their text if every two neighbours are that of theirs. So two windows can
+        be joined where they agree on a stretch of tokens. If they do not, all are made twice as large.
+        """
+        window, start, parts, expected = self._window, 0, [], []
+        while True:
+            ids = self._ids_of(data[start : start + window].decode(errors="ignore"))
+            agrees = np.array_equal(ids[: len(expected)], expected)
+            if agrees and start + window >= len(data):
+                return [*parts, ids]
+            starts = start + offsets_of(self._token_bytes[ids])[:-1]
+            opens_character = np.frombuffer(data, np.uint8)[starts] & 0xC0 != 0x80
+            overlap = np.flatnonzero(opens_character & ((starts - start) * 8 // window == 6))
+            if agrees and len(overlap) > 1:
+                parts.append(ids[: overlap[0]])
+                start, expected = starts[overlap[0]], ids[overlap[0] : overlap[-1] + 1]
+            else:
+                window, start, parts, expected = 2 * window, 0, [], []
+
 
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether the tokenizer splits the unchanged text by the usual byte-level expression before anything else."""

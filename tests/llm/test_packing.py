@@ -1,6 +1,7 @@
 """Every token lands in exactly one place, and little room is left."""
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -124,6 +125,13 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoder, ids_of, texts):
     assert (ids.tolist(), counts.tolist()) == ([token for own in expected for token in own], list(map(len, expected)))
 
 
+@pytest.mark.parametrize("letters", ["-", " ", "ab", "the", "日本語é", "'s!", "0 \n"])
+def test_windows_give_the_ids_of_a_whole_word(tokenizer_file, ids_of, letters):
+    text = "".join(random.Random(1).choices(letters, k=20_000))
+    ids, _ = TextEncoder(tokenizer_file, window_bytes=256).encode([text.encode()])
+    assert ids.tolist() == ids_of(text)
+
+
 def test_a_tokenizer_that_normalizes_gets_whole_texts():
     texts, ids_of = ["Two  WORDS, then more.", ""], library_of("word_bpe_49k.json")
     ids, counts = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).encode(
