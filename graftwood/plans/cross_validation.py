@@ -20,6 +20,9 @@ from graftwood.sources.inputs import FLOW_KEY, usable_flows
 
 ENSEMBLES = ("forest", "selected", "evolved")
 
+# Each fold caches its training set while it is fitted.
+_FOLDS_AT_ONCE = 2
+
 _PREDICTIONS = [f"{name}_prediction" for name in ENSEMBLES]
 _SCHEMA = ", ".join(["flow_id bigint", *(f"{name} int" for name in ["fold", "label", *_PREDICTIONS])])
 
@@ -58,7 +61,7 @@ def cross_validate_evolution(
             named = dict(zip(_PREDICTIONS, ballots))
             return vote_side_by_side(flows.where(fold == tested), trees, named, ["flow_id", "fold", "label"])
 
-        parts = run_together(spark, *(partial(predict, number) for number in sorted(sizes)), parallelism=folds)
+        parts = run_together(spark, *(partial(predict, number) for number in sorted(sizes)), parallelism=_FOLDS_AT_ONCE)
         predictions = output.write_table("predictions", reduce(DataFrame.union, parts, small_table(spark, [], _SCHEMA)))
     _write_metrics(predictions, output)
     return predictions
