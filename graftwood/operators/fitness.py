@@ -16,7 +16,7 @@ from graftwood.functions.trees import ancestor, depth, is_root, is_split
 from graftwood.functions.vectorized import Walks, count_both
 from graftwood.operators.ensemble import Ensemble
 from graftwood.operators.lookups import salt_heavy_keys
-from graftwood.operators.routing import count_right_by_key
+from graftwood.operators.routing import count_right_by_key, vote_by_key
 from graftwood.operators.small_tables import indexes
 from graftwood.settings import FLOWS
 
@@ -85,12 +85,28 @@ def count_right_by_run(nodes: DataFrame, gates: DataFrame, held_out: DataFrame,
 
     ``held_out`` has ``run_id`` and ``flow_id``, in any number of repeats. Runs without examples give no rows.
     """
+    flows, counts = _examples_by_run(held_out, examples)
+    return count_right_by_key(flows, nodes, gates, "run_id", counts, "flow_id")
+
+
+def grade_ensembles_by_run(nodes: DataFrame, weights: DataFrame, held_out: DataFrame, examples: DataFrame) -> DataFrame:
+    """The ``n_flows`` and ``accuracy`` of each run's vote on its held-out examples, given each tree's ``weight``."""
+    flows, counts = _examples_by_run(held_out, examples)
+    n_right = F.count_if(F.col("prediction") == F.col("label"))
+    return (
+        vote_by_key(flows, nodes, weights, "run_id", counts, "flow_id")
+        .groupBy("run_id")
+        .agg(F.count("*").alias("n_flows"), (n_right / F.count("*")).alias("accuracy"))
+    )
+
+
+def _examples_by_run(held_out: DataFrame, examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each example once for every run that holds it out, and the ``n_flows`` that each run has at most."""
     held_out = checkpoint(held_out.select("run_id", "flow_id").distinct())
     counts = held_out.groupBy("run_id").agg(F.count("*").alias("n_flows"))
     # Every run may hold out the same flow, and both sides may be too large for a hash table.
     pairs, vectors = salt_heavy_keys(held_out, examples.select("flow_id", "features", "label"), ["flow_id"], "salt")
-    flows = pairs.join(vectors.hint("merge"), ["flow_id", "salt"]).drop("salt")
-    return count_right_by_key(flows, nodes, gates, "run_id", counts, "flow_id")
+    return pairs.join(vectors.hint("merge"), ["flow_id", "salt"]).drop("salt"), counts
 
 
 def grade_trees_by_run(nodes: DataFrame, held_out: DataFrame, examples: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from graftwood.folders import checkpoint
 from graftwood.functions.trees import NODE_COLUMNS, depth, is_root
-from graftwood.functions.vectorized import PackedTrees, as_matrix
+from graftwood.functions.vectorized import PackedTrees, as_matrix, tally
 from graftwood.limits import BLOCK_FLOWS, MODEL_NODES
 from graftwood.operators.lookups import attach
 
@@ -62,6 +62,33 @@ def count_right_by_key(
     return counts.groupBy(key, "gate_no").agg(F.sum("n_flows").alias("n_flows"), F.sum("n_right").alias("n_right"))
 
 
+def vote_by_key(
+    examples: DataFrame, nodes: DataFrame, weights: DataFrame, key: str, flow_counts: DataFrame, identity: str
+) -> DataFrame:
+    """Per key and example: its ``label``, and the ``prediction`` that the key's trees vote for with their ``weight``.
+
+    The heaviest voted class wins, and a tie goes to the smallest. The work is dealt as in :func:`walk_by_key`, but each
+    call adds up its own trees' votes, so an example gives a row for each voted class rather than for each tree.
+    """
+    example = [key, identity, "label"]
+    # Weights travel with their tree, as rows without a position.
+    rows = nodes.select(key, "tree_no", *NODE_COLUMNS).unionByName(weights, allowMissingColumns=True)
+    blocks, shards, giants = _deal(examples, rows, key, flow_counts, identity, example[1:])
+    votes = _tally_blocks(blocks, shards, key, example[1:])
+    if giants is not None:
+        is_weight = F.col("weight").isNotNull()
+        stops = _walk_by_joins(examples, giants.where(~is_weight), key, example[1:])
+        weighted = attach(stops, giants.where(is_weight).select(*weights.columns), [key, "tree_no"])
+        votes = votes.union(weighted.select(*votes.columns))
+    return (
+        votes.repartition(*example)
+        .groupBy(*example, "prediction")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(*example)
+        .agg(F.min(F.struct(-F.col("weight"), "prediction"))["prediction"].alias("prediction"))
+    )
+
+
 def _deal(
     flows: DataFrame, nodes: DataFrame, key: str, flow_counts: DataFrame, identity: str, keeps: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
@@ -142,6 +169,22 @@ def _count_blocks(blocks: DataFrame, shards: DataFrame, key: str) -> DataFrame:
     return blocks.groupBy(*cell).cogroup(shards.groupBy(*cell)).applyInArrow(count, schema)
 
 
+def _tally_blocks(blocks: DataFrame, shards: DataFrame, key: str, keeps: Sequence[str]) -> DataFrame:
+    carried = [key, *keeps]
+
+    def add_up(flows: pa.Table, rows: pa.Table) -> pa.Table:
+        weights = rows.filter(rows["weight"].is_valid()).sort_by("tree_no")["weight"].to_numpy()
+        trees = PackedTrees(rows.filter(rows["weight"].is_null()))
+        totals = tally(trees.walk(as_matrix(flows["features"].combine_chunks()), with_positions=False).classes, weights)
+        flow, voted = np.nonzero(totals >= 0)
+        votes = {"prediction": voted.astype(np.int32), "weight": totals[flow, voted]}
+        return pa.table({name: flows[name].take(flow) for name in carried} | votes)
+
+    schema = StructType([*blocks.select(*carried).schema, *StructType.fromDDL("prediction int, weight bigint")])
+    cell = [key, "_shard", "_block"]
+    return blocks.groupBy(*cell).cogroup(shards.groupBy(*cell)).applyInArrow(add_up, schema)
+
+
 def _walk_by_joins(flows: DataFrame, nodes: DataFrame, key: str, keeps: Sequence[str]) -> DataFrame:
     """Look up one level of nodes at a time, so that no task ever holds a whole tree."""
     node = F.struct(*NODE_COLUMNS)

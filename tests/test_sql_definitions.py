@@ -41,6 +41,7 @@ def test_sliced_and_salted_plans_give_the_same_rows(spark, large_scale_plans, jo
         "predict_tree",
         "predict_unlabeled",
         "accept_offspring",
+        "retest_best_ensembles",
         "saved_tree_fitness",
         "stream_attack_alerts",
         "stream_tree_fitness",
