@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 
-from graftwood.llm.arrays import opens_run
+from graftwood.llm.arrays import numbered, opens_run
 from graftwood.llm.words import scramble
 
 # Components up to this size, and their differences, fit 64 bits.
@@ -33,7 +33,7 @@ class CellCache:
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For rows of integers: the index of the nearest entry, the lowest on a tie, and the squared distance to it."""
         point, entry = self.candidates(points)
-        distances = squared_norms(points[point] - self._codebook[entry])
+        distances = squared_norms(points.take(point, axis=0) - self._codebook.take(entry, axis=0))
         least = np.minimum.reduceat(distances, np.flatnonzero(opens_run(point)))
         winners = np.flatnonzero(distances == least[point])
         return entry[winners[opens_run(point[winners])]], least
@@ -45,11 +45,12 @@ class CellCache:
         undominated = self._undominated[slots]
         missed = np.flatnonzero((self._cells[slots] != cells).any(axis=1) | ~undominated.any(axis=1))
         if len(missed):
-            new_cells, number = np.unique(cells[missed], axis=0, return_inverse=True)
-            undominated[missed] = self._survey(new_cells)[number.ravel()]
+            missed = missed[np.lexsort(cells[missed].T)]
+            is_new = np.append(True, np.diff(cells[missed], axis=0).any(axis=1))
+            undominated[missed] = self._survey(cells[missed[is_new]])[np.cumsum(is_new) - 1]
             taken, first = np.unique(slots[missed], return_index=True)
             self._cells[taken], self._undominated[taken] = cells[missed[first]], undominated[missed[first]]
-        return np.nonzero(np.unpackbits(undominated, axis=1).view(bool))
+        return np.divmod(np.flatnonzero(np.unpackbits(undominated).view(bool)), 8 * undominated.shape[1])
 
     def _slots_of(self, cells: np.ndarray) -> np.ndarray:
         hashes = np.zeros(len(cells), np.uint64)
@@ -58,17 +59,21 @@ class CellCache:
         return hashes % np.uint64(len(self._cells))
 
     def _survey(self, cells: np.ndarray) -> np.ndarray:
-        above_low = self._codebook - (cells * self._side)[:, None]
-        below_high = self._side - 1 - above_low
-        least = squared_norms(np.minimum(np.minimum(above_low, below_high), 0))
-        greatest = squared_norms(np.maximum(above_low, below_high))
+        """Distances to a box are sums over the axes, and along one axis the cells have few different coordinates."""
+        least = greatest = 0
+        for coordinates, components in zip(cells.T, self._codebook.T, strict=True):
+            distinct, number = numbered(coordinates)
+            above_low = components - (distinct * self._side)[:, None]
+            margins = widened(np.stack([above_low, self._side - 1 - above_low]), math.isqrt(2**62 // cells.shape[1]))
+            least = least + (np.minimum(margins.min(axis=0), 0) ** 2)[number]
+            greatest = greatest + (margins.max(axis=0) ** 2)[number]
         return np.packbits(least <= greatest.min(axis=1, keepdims=True), axis=1)
 
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
     """The exact sums of squares along the last axis: as Python integers, if 64 bits might not hold many of them."""
     vectors = widened(vectors, math.isqrt(2**52 // vectors.shape[-1]))
-    return (vectors * vectors).sum(axis=-1)
+    return np.einsum("...i,...i->...", vectors, vectors)
 
 
 def widened(values: np.ndarray, safe_size: int) -> np.ndarray:
