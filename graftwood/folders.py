@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_BEYOND_EXABYTES = re.compile(r"sizeInBytes=[0-9.]+E")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,9 +51,18 @@ def scratch_table(rows: DataFrame, purpose: str, partition_by: Sequence[str] = (
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once and keep them in the shared folder, where they outlive any executor.
+
+    A checkpoint inherits Spark's estimate of its size, and a join's estimate is the product of its sides'. In a loop
+    the number of digits would grow exponentially, until planning never ends. So an absurd estimate is dropped.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    plan = stored._jdf.queryExecution().analyzed()
+    if _BEYOND_EXABYTES.match(plan.stats().simpleString()):
+        return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
+    return stored
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graftwood import limits
 from graftwood.cli import jobs
-from graftwood.folders import shared_folder
+from graftwood.folders import checkpoint, shared_folder
 from graftwood.operators.boxes import box_stats
 from graftwood.operators.examples import TEST, percent_draw, side, split_at
 from graftwood.operators.gene_pool import GenePool
@@ -187,3 +187,10 @@ def test_csv_is_stored_once_and_each_pass_reads_only_its_split(spark, tiny, tmp_
         assert len(side(parsed.examples, TEST).collect()) == parsed.counts[TEST] > 0
     left = [path for path in set(shared.rglob("*")) - before if path.is_file()]
     assert sum(path.stat().st_size for path in left) < 5000
+
+
+def test_size_estimates_do_not_compound_in_a_loop_of_joins(spark):
+    rows = spark.range(3, numPartitions=1)
+    for _ in range(9):
+        rows = checkpoint(rows.join(F.broadcast(rows), "id"))
+    assert rows.count() == 3 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**80
