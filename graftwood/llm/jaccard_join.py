@@ -208,7 +208,7 @@ def _planted(sets: DataFrame, classes: DataFrame, percent: int) -> Iterator[Data
     tree = F.zeroifnull(place).alias("tree")
     places = attach(classes, split, ["family"], "left").select("row_no", "copies", "family", "settled", tree)
     candidates = sets.where(F.col("digest").isNotNull()).select("row_no", "digest", "n_shingles", "shingles")
-    members = attach(candidates, places, ["row_no"])
+    members = attach_in_place(candidates, (places, ["row_no"])).where(F.col("tree").isNotNull())
     trees = map_groups(members, ["family", "tree"], lambda group: _plant(group, percent), _TREES)
     with scratch_table(trees, "signature-trees") as stored:
         yield stored
@@ -239,9 +239,12 @@ def _candidate_pairs(trees: DataFrame) -> DataFrame:
     entries = checkpoint(attach(entries, contested.where("is_contested").select("shingle"), ["shingle"], "left_semi"))
     bounds = F.struct("root", "smallest", "reach")
     hosts = entries.where("leads").select("shingle", "camp", bounds.alias("host"))
-    guests = tiled_join(entries.select("shingle", bounds.alias("guest")), hosts.drop("host").distinct(), ["shingle"])
+    guests = entries.select("shingle", "camp", bounds.alias("guest"))
+    if not entries.where("camp.settled").isEmpty():
+        in_every_camp = tiled_join(guests.drop("camp"), hosts.drop("host").distinct(), ["shingle"])
+        guests = in_every_camp.where("NOT camp.settled OR camp.family != guest.root.family")
     return (
-        tiled_join(hosts, guests.where("NOT camp.settled OR camp.family != guest.root.family"), ["shingle", "camp"])
+        tiled_join(hosts, guests, ["shingle", "camp"])
         .where("host.root != guest.root AND guest.smallest <= host.reach AND host.smallest <= guest.reach")
         .select(F.least("host.root", "guest.root").alias("one"), F.greatest("host.root", "guest.root").alias("other"))
         .distinct()
