@@ -38,6 +38,7 @@ from graftwood.llm.url_rules import host_of
 from graftwood.llm.words import utf8
 
 _PAGE_BYTES = 256
+_PACK_LEVEL = 6
 _PARSED_AT_ONCE = 8 * 2**20
 # Between shards a substring is known by one of so many keys, so that about one in two million is taken for another.
 _KEYS_PER_SHARD, _MOST_KEYS = 2**40, 2**63 - 1
@@ -139,7 +140,7 @@ def _parse(batch: pa.RecordBatch) -> Iterator[Columns]:
             if key not in parsed:
                 parsed[key] = [0, list(map(tuple, blocks_of(source.decode(errors="replace"))))]
             parsed[key][0] += 1
-        packed = [zstandard.compress(pickle.dumps(parsed)) for parsed in shards.values()]
+        packed = [zstandard.compress(pickle.dumps(parsed), _PACK_LEVEL) for parsed in shards.values()]
         yield dict(zip(_PLACE, zip(*shards), strict=True)) | {"pages": packed}
 
 

@@ -8,7 +8,7 @@ runs, and as keys are hashes, a task merges about as many keys as one run has.
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from graftwood.limits import Limit
-from graftwood.llm import varints
-from graftwood.llm.arrays import opens_run
+from graftwood.llm import rice, varints
+from graftwood.llm.arrays import offsets_of, opens_run
 from graftwood.llm.batches import Columns, map_groups, table_of
 
 # Ranges into which a sorted run is cut at once.
@@ -66,7 +66,7 @@ def cut(run: Run, keys: np.ndarray, counts: np.ndarray, ways: int) -> Columns:
     return {name: np.full(len(firsts), value) for name, value in same.items()} | {
         "low": lows[firsts],
         "high": lows[firsts] + np.minimum(width, run.high - lows[firsts]),
-        "keys": varints.pack_ascending(keys, offsets),
+        "keys": [rice.pack(keys[start:end]) for start, end in pairwise(offsets)],
         "counts": varints.pack(counts, offsets),
     }
 
@@ -98,7 +98,8 @@ class _Merged:
 
     def __init__(self, pieces: pa.Table):
         self._pieces, self._run = pieces, Run(*(pieces[name][0].as_py() for name in Run._fields))
-        keys, self._offsets = varints.unpack_ascending(pieces["keys"])
+        unpacked = list(map(rice.unpack, pieces["keys"].to_pylist()))
+        keys, self._offsets = np.concatenate(unpacked), offsets_of(np.array(list(map(len, unpacked))))
         # The stable sort finds the sorted pieces and only merges them.
         self._order = np.argsort(keys, kind="stable")
         self._firsts = np.flatnonzero(opens_run(keys[self._order]))

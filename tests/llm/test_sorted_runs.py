@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from graftwood.llm import sorted_runs
+from graftwood.llm import rice, sorted_runs
 from graftwood.llm.batches import table_of
 from graftwood.llm.tiles import TILE_ROWS, tiled_join
 from tests.support import session_settings
@@ -40,6 +42,15 @@ def test_a_run_among_millions_is_cut_into_a_bounded_number_of_rows():
     assert len(pieces["keys"]) == 293
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(0, N_KEYS), min_size=1).map(sorted))
+def test_rice_codes_round_trip(values):
+    assert rice.unpack(rice.pack(np.array(values))).tolist() == values
+
+
+def test_rice_codes_take_under_two_bits_more_than_a_gap_has():
+    assert 8 * len(rice.pack(np.sort(np.random.default_rng(1).integers(2**34, size=2**14)))) < 22 * 2**14
+
+
 def test_no_task_makes_most_pairs_of_a_crowded_key(spark):
     key = F.when(F.col("id") < 200, 0).otherwise(F.col("id")).alias("key")
     left, right = (spark.range(size).select(key, F.col("id").alias(name)) for name, size in (("a", 210), ("b", 205)))
