@@ -51,10 +51,15 @@ class _Page:
         return self._main_run_continued([list(run) for is_covered, run in stretches if not is_covered])
 
     def _not_furniture(self) -> list[int]:
-        """The blocks under no mark but those that wrap the page's main text, without lists of links."""
-        zones = defaultdict(list)
+        """The blocks under no mark but those that wrap the page's main text, without lists of links.
+
+        Template has no claim to be that text, unless it is a story that most pages print with its title.
+        """
+        zones, template = defaultdict(list), self._thresholds.template
+        titles = [n for n, block in enumerate(self._blocks) if block.scope == IN_ARTICLE and self._is_heading(n)]
+        is_reprint = bool(titles) and self._spreads[titles[0]] >= template
         for number, block in enumerate(self._blocks):
-            if self._weights[number] and self._spreads[number] < self._thresholds.template:
+            if self._weights[number] and (self._spreads[number] < template or is_reprint and block.scope == IN_ARTICLE):
                 zones[block.mark_start].append(number)
         claims = [(claim, -start) for start, zone in zones.items() if (claim := self._claim(zone))]
         main = -max(claims)[1] if claims else 0

@@ -167,6 +167,16 @@ def test_a_host_of_nothing_but_copies_keeps_its_story(spark):
     assert extracted(spark, [f"<!-- {n} --><p>{NOTICE}" for n in range(6)]) == [NOTICE] * 6
 
 
+def test_a_story_on_every_page_beats_its_unique_comments(spark):
+    pages = [f"<article><h1>Title</h1><p>{NOTICE}<div class=comments>{prose(n, 50)}</div></article>" for n in range(6)]
+    assert extracted(spark, pages) == [f"Title {NOTICE}"] * 6
+
+
+def test_shards_without_any_text_take_part_in_the_merge(spark):
+    pages = [None] * 30 + ["<p>Text"]
+    assert extracted(spark, pages, settings=Extraction(shard_bytes=2**10)) == [""] * 30 + ["Text"]
+
+
 def test_markup_removes_what_is_never_repeated(spark):
     page = """<html><head><title>Title</title><style>p{}</style></head><body class="sidebar-left">
         <header><h1>Site</h1></header><div id="cookieNotice">We use cookies</div><ul role=navigation><li>Home</ul>
