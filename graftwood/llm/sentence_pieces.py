@@ -61,7 +61,7 @@ class PieceVocabulary:
         for is_long, some in groupby(texts, lambda text: len(text) > _ENCODED_AT_ONCE):
             spaced = [b" " + text if text else b"" for text in some]
             parts += map(self._encode_long, spaced) if is_long else [self._encode_words(spaced)]
-        ids, n_ids, n_fallback, log_scores = map(np.concatenate, zip(*parts))
+        ids, n_ids, n_fallback, log_scores = map(np.concatenate, zip(*parts or [self._encode_words([])]))
         return {"token_ids": lists_of(ids.astype(np.int32), n_ids), "n_fallback": n_fallback, "log_score": log_scores}
 
     def decode(self, token_ids: pa.Array) -> list[str]:
@@ -73,7 +73,7 @@ class PieceVocabulary:
             is_known = pc.and_(pc.greater_equal(some, 0), pc.less(some, len(self._spellings)))
             pieces = self._spellings.take(pc.if_else(is_known, some, None)).fill_null("\ufffd".encode())
             offsets = offsets_of(pc.binary_length(pieces))
-            spelled += pieces.buffers()[2][: offsets[-1]]
+            spelled += (pieces.buffers()[2] or b"")[: offsets[-1]]
             bounds += offsets[np.clip(id_offsets - low, 0, len(some))]
         return [spelled[start:end].removeprefix(b" ").decode(errors="replace") for start, end in pairwise(bounds)]
 

@@ -88,6 +88,10 @@ def test_a_shared_passage_does_not_make_one_family_of_unrelated_twins(spark):
         assert {size for _, size in sets.groupBy("anchor").count().collect()} == {2}
 
 
+def test_a_corpus_without_words_has_no_links(spark):
+    assert sorted(rows_of(jaccard_join(documents(spark, [None, " "])))) == [(0, 0, 0, 0), (1, 0, 1, 0)]
+
+
 def test_the_threshold_itself_links(spark):
     texts = ["a b c", "a b c d", "k l m n o", "k l m n o p q"]
     groups = jaccard_join(documents(spark, texts), Similarity(width=1, percent=75))

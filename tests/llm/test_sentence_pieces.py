@@ -117,6 +117,7 @@ def test_a_tie_goes_to_the_longer_last_piece():
 def test_odd_ids_decode_to_defined_texts(vocabulary):
     lists = pa.array([None, [], [1, 2], [-1, 99_999, None], [vocabulary.byte_ids[0xC3]]], pa.list_(pa.int32()))
     assert vocabulary.decode(lists) == ["", "", "", "\ufffd" * 3, "\ufffd"]
+    assert vocabulary.decode(lists[2:3]) == [""] and vocabulary.decode(vocabulary.encode([])["token_ids"]) == []
 
 
 def test_a_vocabulary_needs_byte_fallback():
