@@ -68,7 +68,8 @@ def vote_by_key(
     """Per key and example: its ``label``, and the ``prediction`` that the key's trees vote for with their ``weight``.
 
     The heaviest voted class wins, and a tie goes to the smallest. The work is dealt as in :func:`walk_by_key`, but each
-    call adds up its own trees' votes, so an example gives a row for each voted class rather than for each tree.
+    call adds up its own trees' votes, so an example gives a row for each voted class rather than for each tree. Every
+    tree of a key that has examples needs a weight.
     """
     example = [key, identity, "label"]
     # Weights travel with their tree, as rows without a position.

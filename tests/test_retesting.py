@@ -4,8 +4,13 @@ import math
 
 import pytest
 
+from graftwood.limits import MODEL_NODES
+from graftwood.operators.fitness import grade_ensembles_by_run
+from graftwood.operators.small_tables import small_table
 from graftwood.plans.retesting import RETEST_STAGE, retest_best_ensembles
-from tests.support import add_file, assert_same_rows, rows_of, text_of
+from graftwood.sources.inputs import usable_flows
+from graftwood.sources.tables import read_table
+from tests.support import add_file, assert_same_rows, rows_of, session_settings, text_of
 from tests.test_by_hand import FLOWS, G1, run, stump
 
 
@@ -35,6 +40,15 @@ def test_each_share_has_its_best_run_graded_on_the_lines(spark, warehouse):
     assert_same_rows(retest_best_ensembles(spark, warehouse), expected)
 
 
+def test_trees_too_large_for_any_task_vote_too(spark, warehouse):
+    """Only run 2's weak tree has a say, and it gets the two benign flows right."""
+    nodes, held_out = (read_table(spark, warehouse, table) for table in ("saved_nodes", "stage_predictions"))
+    weights = small_table(spark, [(2, 0, 5), (2, 1, 0)], "run_id bigint, tree_no bigint, weight bigint")
+    with session_settings(spark, {MODEL_NODES.setting: 2}):
+        graded = grade_ensembles_by_run(nodes.where("run_id = 2"), weights, held_out, usable_flows(spark, warehouse))
+    assert_same_rows(graded, [(2, 3, 2 / 3)])
+
+
 def test_a_folder_of_files_changes_the_grades_but_not_the_choice(spark, warehouse, tmp_path):
     (tmp_path / "captures").mkdir()
     (tmp_path / "captures" / "b.csv").write_text(f"header\n{line(3, 0)}\n1,2\n")
