@@ -38,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
     "comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr newsletter notice "
     "pager pagination popup promo related replies reply share social sponsor sponsored subscribe".split()
 )
+# Those of the words that announce what readers wrote.
+_DISCUSSION_WORDS = frozenset({"comment", "comments", "replies", "reply"})
 # Those that name a part of the layout. It seldom holds the article, but the same names are given to wrappers.
 _LAYOUT_ELEMENTS = frozenset({"form", "header"})
 _LAYOUT_WORDS = frozenset(
@@ -108,6 +110,14 @@ class Block(NamedTuple):
     def n_words(self) -> int:
         return self.text.count(" ") + 1
 
+    @property
+    def names_furniture(self) -> bool:
+        return not _FURNITURE_WORDS.isdisjoint(_words_in(self.text))
+
+    @property
+    def names_discussion(self) -> bool:
+        return not _DISCUSSION_WORDS.isdisjoint(_words_in(self.text))
+
 
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and each run of white space as one space.
@@ -204,6 +214,10 @@ class _Reader:
             self._pieces, self._link_chars = [], 0
 
 
+def _words_in(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 def _read_marks(name: str, attributes: str, outer: _Element) -> tuple[str, str, bool, bool]:
     """An element's role, by default its name; its class; whether it is layout; and whether furniture or hidden."""
     # Within an article, a header holds the article's own title.
@@ -215,7 +229,7 @@ def _read_marks(name: str, attributes: str, outer: _Element) -> tuple[str, str,
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     sources = ("class", "role", "id") if name in _NAMED_BY_ID else ("class", "role")
     names = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(key, "") for key in sources))
-    words = {word.lower() for word in _NAME_WORD.findall(names)} - excused
+    words = _words_in(names) - excused
     is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     return (
         values.get("role", name),

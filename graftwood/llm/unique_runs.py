@@ -4,12 +4,15 @@ A block's weight is its length divided by that spread, so weight is what only th
 which marked elements merely wrap the article, and how widely the page's own words are repeated. Whatever is spread
 wider is covered. Covered boilerplate cuts the page into unique runs, and the article is the main run with those that
 continue it.
+
+Articles of one host often share their outline: the same subheadings, and the same short cells in tables and lists.
+These labels are covered too, but they do not end the text that they divide, and they stay with it.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import count, groupby, takewhile
 from typing import NamedTuple
 
 from graftwood.llm.html_blocks import BODY, IN_ARTICLE, IN_MAIN, OUTSIDE, Block
@@ -18,6 +21,8 @@ from graftwood.llm.html_blocks import BODY, IN_ARTICLE, IN_MAIN, OUTSIDE, Block
 _PROSE_CHARS = 60
 # A title or a declaration multiplies the weight of a text by this, and each mark around it divides it by that.
 _CREDIT, _DOUBT = 4, 8
+_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+_CELLS = frozenset({"caption", "dd", "dt", "li", "td", "th"})
 
 
 class Thresholds(NamedTuple):
@@ -46,9 +51,10 @@ class _Page:
         own_spread = self._own_spread(candidates)
         if own_spread >= self._thresholds.template and not is_declared and not stands_alone:
             return []
-        boilerplate, allowed = self._boilerplate(candidates, own_spread), set(candidates)
-        stretches = groupby(sorted(allowed | boilerplate), boilerplate.__contains__)
-        return self._main_run_continued([list(run) for is_covered, run in stretches if not is_covered])
+        boilerplate = self._boilerplate(candidates, own_spread)
+        labels = set(filter(self._is_label, boilerplate.intersection(candidates)))
+        runs = self._unique_runs(candidates, boilerplate, labels)
+        return self._with_labels(self._main_run_continued(runs, boilerplate, labels), labels)
 
     def _not_furniture(self) -> list[int]:
         """The blocks under no mark but those that wrap the page's main text, without lists of links.
@@ -117,19 +123,43 @@ class _Page:
         covered = {number for number, spread in enumerate(self._spreads) if spread > own_spread}
         return covered - set(filter(is_quotation, covered.intersection(candidates)))
 
-    def _main_run_continued(self, runs: list[list[int]]) -> list[int]:
+    def _unique_runs(self, candidates: list[int], boilerplate: set[int], labels: set[int]) -> list[list[int]]:
+        """Boilerplate ends a run, unless it is all labels and the text goes on in its container or a declared part."""
+
+        def goes_on(before: Block, after: Block) -> bool:
+            return before.container == after.container != BODY or OUTSIDE not in (before.scope, after.scope)
+
+        runs, is_outline = [], False
+        for is_covered, numbers in groupby(sorted(boilerplate.union(candidates)), boilerplate.__contains__):
+            stretch = list(numbers)
+            if is_covered:
+                is_outline = labels.issuperset(stretch)
+            elif runs and is_outline and goes_on(self._blocks[runs[-1][-1]], self._blocks[stretch[0]]):
+                runs[-1] += stretch
+            else:
+                runs.append(stretch)
+        return runs
+
+    def _main_run_continued(self, runs: list[list[int]], boilerplate: set[int], labels: set[int]) -> list[int]:
         """The main run is the first with half the weight of the heaviest, since comments follow their article.
 
-        Beyond boilerplate, the article goes on only in a declared article or in blocks like its own: of the same tag
-        and container. It also takes the run before it, if that has the title which it lacks.
+        Beyond boilerplate, the article goes on only in a declared article or in runs of its own kinds. Behind a
+        repeated heading that announces comments, only its own blocks outside that heading's container continue it.
+        It also takes the run before it, if that has the title which it lacks.
         """
         weights = [self._weight(run) * _CREDIT ** self._is_titled(run) for run in runs]
         least = max(weights) / 2
         main = next(place for place, weight in enumerate(weights) if weight >= least)
-        kinds = [{(self._blocks[number].container, self._blocks[number].tag) for number in run} for run in runs]
+        discussion = min((n for n in boilerplate if n > runs[main][-1] and self._opens_discussion(n)), default=None)
+        kinds = [self._kinds(run, labels) for run in runs]
         kept, own_kinds = {main}, set(kinds[main])
         for place in (*range(main + 1, len(runs)), *range(main - 1, -1, -1)):
-            if kinds[place] & own_kinds or self._blocks[runs[place][-1]].scope == IN_ARTICLE:
+            shared = {container for container, _ in kinds[place] & own_kinds}
+            if discussion is not None and runs[place][0] > discussion:
+                continues = shared - {None, self._blocks[discussion].container}
+            else:
+                continues = shared or self._blocks[runs[place][-1]].scope == IN_ARTICLE
+            if continues:
                 kept.add(place)
                 own_kinds |= kinds[place]
         first = min(kept)
@@ -137,6 +167,36 @@ class _Page:
             kept.add(first - 1)
         return [number for place in sorted(kept) for number in runs[place]]
 
+    def _kinds(self, run: list[int], labels: set[int]) -> set[tuple[int | None, str]]:
+        """The container and tag of each block, and without a container the tag of each repeated heading over them."""
+        above = takewhile(labels.__contains__, count(run[0] - 1, -1))
+        headings = {(None, self._blocks[number].tag) for number in above if self._is_heading(number)}
+        return headings | {(self._blocks[number].container, self._blocks[number].tag) for number in run}
+
+    def _with_labels(self, kept: list[int], labels: set[int]) -> list[int]:
+        """Add the headings over the kept blocks, and the cells next to the kept cells.
+
+        Outside a declared article, a heading before the text is the site's, and a table before the first paragraph
+        is the page's layout.
+        """
+        blocks, stays = self._blocks, set(kept)
+        paragraphs = (n for n in kept if blocks[n].tag not in _CELLS and not self._is_heading(n))
+        first_paragraph = next(paragraphs, len(blocks))
+
+        def goes_with(label: int, neighbour: int) -> bool:
+            if self._is_heading(label):
+                fits, start = neighbour > label, kept[0]
+            else:
+                fits, start = blocks[neighbour].tag in _CELLS, first_paragraph
+            is_amid = label > start and blocks[label].container == blocks[neighbour].container
+            return fits and (is_amid or blocks[label].scope == IN_ARTICLE)
+
+        for step in (-1, 1):
+            for label in sorted(labels, reverse=step > 0):
+                if label + step in stays and goes_with(label, label + step):
+                    stays.add(label)
+        return sorted(stays)
+
     def _weight(self, numbers: list[int]) -> float:
         return sum(self._weights[number] for number in numbers)
 
@@ -144,7 +204,16 @@ class _Page:
         return len(self._blocks[number].text) >= _PROSE_CHARS and not self._blocks[number].is_links
 
     def _is_heading(self, number: int) -> bool:
-        return self._blocks[number].tag in ("h1", "h2", "h3", "h4", "h5", "h6")
+        return self._blocks[number].tag in _HEADINGS
+
+    def _is_label(self, number: int) -> bool:
+        block = self._blocks[number]
+        is_outline = block.tag in _HEADINGS or block.tag in _CELLS
+        return is_outline and len(block.text) < _PROSE_CHARS and not (block.is_links or block.names_furniture)
+
+    def _opens_discussion(self, number: int) -> bool:
+        block = self._blocks[number]
+        return block.tag in _HEADINGS and not block.is_links and block.names_discussion
 
     def _is_titled(self, numbers: list[int]) -> bool:
         return 0 < sum(map(self._is_heading, numbers)) < len(numbers)

@@ -116,6 +116,33 @@ def test_hosts_of_many_layouts_give_just_their_articles(spark):
     assert {layout for (layout, article), text in zip(articles, texts, strict=True) if text != article} == set()
 
 
+def test_articles_keep_the_outline_that_they_share(spark):
+    """All 30 pages of a host have the same subheadings and cells. Every comment is unique."""
+    sections = "<section><h2>Ingredients</h2><p>{start}</section><section><h2>Method</h2><p>{end}</section>"
+    outlines = {
+        sections: "Ingredients {start} Method {end}",
+        sections + "<section><h2>Comments</h2><p>{comment}</section>": "Ingredients {start} Method {end}",
+        "<p>{start}<h2>Past</h2><h3>Youth</h3><ul><li>Birth<li>{end}</ul>": "{start} Past Youth Birth {end}",
+        "<p>{start}<table><tr><th>Name<th>In stock<tr><td>{end}<td>Yes</table>": "{start} Name In stock {end} Yes",
+        "<p>{start}<h4>Advertisement</h4><p>{end}<h3>Tell a friend</h3><ul><li>Mail<li>Print</ul>": "{start} {end}",
+        "<p>{start}<p>{end}<h3>Leave a reply</h3><p>{comment}": "{start} {end}",
+        "<p>{start}<div><h3>Top comments</h3></div><p>{end}": "{start} {end}",
+    }
+    layouts = {
+        f"<{wrapper}><h1>{{title}}</h1>{markup}</{wrapper}>": text
+        for wrapper in ("article", "main", "div")
+        for markup, text in outlines.items()
+    } | {"<h1>The Site</h1><table><tr><td>Home<td><h2>{title}</h2>{start}<td>Privacy policy</table>": "{start}"}
+    sizes, pages, hosts, articles = {"title": 4, "start": 30, "end": 25, "comment": 40}, [], [], []
+    for (host, layout), n in itertools.product(enumerate(layouts), range(30)):
+        parts = {name: prose(f"{name} {n}", size) for name, size in sizes.items()}
+        pages.append(f"<div>{MENU}</div>" + layout.format(**parts))
+        hosts.append(host)
+        articles.append((layout, f"{parts['title']} {layouts[layout].format(**parts)}"))
+    texts = extracted(spark, pages, hosts)
+    assert {layout for (layout, article), text in zip(articles, texts, strict=True) if text != article} == set()
+
+
 def test_random_hosts_match_brute_force(spark):
     draw, settings = random.Random(11), Extraction(4, boilerplate_factor=3, shard_bytes=2**12)
     shared = [prose(f"shared {n}", size) for n, size in enumerate([1, 1, 2, 3, 5, 8, 9, 12, 20])]
