@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +61,8 @@ class QualityLimits:
     repeated_percent: int = 30
     # However large its host, a line goes if it is in more of its documents than this.
     line_ceiling: int = 100
+    # Texts are versions of one document if their longest lines, as many as make up this share of each, are equal.
+    version_share: float = 0.95
 
 
 def apply_quality_rules(
@@ -70,8 +75,9 @@ def apply_quality_rules(
     text has no words and is rejected; its ``clean_text`` is empty. A count equal to a limit passes. A text of any
     length is judged whole, by a task whose memory is in proportion to it.
 
-    Only exact copies count as one document. A story that a host has in more versions than the limits allow, even if
-    they differ only in a byline, is boilerplate by this rule, and all its versions are depleted.
+    Copies count as one document, and so do versions that differ only in a short line, such as a byline or a date.
+    Versions that differ in more count singly. If a host has more of those than the limits allow, what they share is
+    boilerplate by this rule, and all of them may be depleted.
     """
     frequent = checkpoint(frequent_lines(docs, limits, text, host).select("host", "line_hash"))
     keys = {"host": F.col(host).cast("string")}
@@ -95,12 +101,11 @@ def frequent_lines(
     """The ``host``, ``line_hash`` and ``n_documents`` of every line above the limits.
 
     Lines are compared without ASCII case, punctuation, white space and the values of digits; a line of nothing else
-    is never frequent. Exact copies count as one document, so they are left to deduplication. Documents without a
-    host share one.
+    is never frequent. Copies and versions of a document count as one, so they are left to deduplication. Documents
+    without a host share one.
     """
-    hashed = map_batches(
-        docs.select(F.col(host).cast("string").alias("host"), F.col(text).alias("text")), _hash_documents, _LINES
-    )
+    texts = docs.select(F.col(host).cast("string").alias("host"), F.col(text).alias("text"))
+    hashed = map_batches(texts, partial(_hash_documents, limits.version_share), _LINES)
     counts = (
         hashed.select("host", "document", F.explode("lines").alias("line_hash"))
         .groupBy("host", "line_hash")
@@ -132,12 +137,19 @@ def _line_hashes(text: bytes) -> list[int | None]:
     return [xxhash.xxh3_64_intdigest(line) >> 1 if line else None for line in lines]
 
 
-def _hash_documents(batch: pa.RecordBatch) -> Iterator[Columns]:
+def _document_hash(text: bytes, share: float) -> int:
+    """A hash of the longest lines that make up this share of a text. Of equally long ones, the smaller goes first."""
+    lines = sorted(sorted(text.split(b"\n")), key=len, reverse=True)
+    sizes = list(accumulate(map(len, lines)))
+    return xxhash.xxh3_64_intdigest(b"\n".join(lines[: bisect_left(sizes, share * sizes[-1]) + 1])) >> 1
+
+
+def _hash_documents(share: float, batch: pa.RecordBatch) -> Iterator[Columns]:
     for part in text_slices(batch["text"]):
         texts = utf8(batch["text"][part])
         yield {
             "host": batch["host"][part],
-            "document": [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts],
+            "document": [_document_hash(text, share) for text in texts],
             "lines": [[_ANY_LINE, *(set(_line_hashes(text)) - {None})] for text in texts],
         }
 

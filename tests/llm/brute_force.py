@@ -242,8 +242,16 @@ def without_frequent_lines(docs, limits):
     def normal(line):
         return re.sub("[0-9]", "0", re.sub(r"[\x09-\x0D\x20-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]", "", folded(line)))
 
+    def longest_lines(text):
+        lines = sorted(text.encode().split(b"\n"), key=lambda line: (-len(line), line))
+        least = limits.version_share * len(b"".join(lines))
+        return next(tuple(lines[:n]) for n in range(1, len(lines) + 1) if len(b"".join(lines[:n])) >= least)
+
+    versions = {}
+    for host, text in docs:
+        versions.setdefault((host, longest_lines(text or "")), set()).update(map(normal, (text or "").split("\n")))
     for host, text in docs:
-        others = [set(map(normal, other.split("\n"))) for other in {other or "" for at, other in docs if at == host}]
+        others = [lines for (at, _), lines in versions.items() if at == host]
         limit = min(max(limits.line_documents, limits.line_share * len(others)), limits.line_ceiling)
         lines = (text or "").split("\n")
         kept = [line for line in lines if not normal(line) or sum(normal(line) in other for other in others) <= limit]

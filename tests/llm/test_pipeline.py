@@ -52,8 +52,16 @@ def test_every_stage_takes_effect(spark, planted, tmp_path):
     assert sorted((row.doc_id, row.round_trip) for row in encoded.collect()) == [(n, True) for n in clean]
 
 
-def test_a_story_in_over_ten_versions_of_one_source_is_boilerplate(spark):
-    versions = [(f"By {prose(n, 2)}\n{prose('story', 80)}", f"has {size}") for size in (10, 11) for n in range(size)]
+def test_one_stays_of_the_versions_that_differ_only_in_a_byline(spark):
+    stories = {11: prose("story", 80), 300: "\n".join(prose(f"part {n}", 10 + 3 * n) for n in range(12))}
+    texts = [f"By {prose(n, 2)}\n{story}" for size, story in stories.items() for n in range(size)]
+    kept = corpus_pipeline.keep_quality(spark, frame(spark, "documents", map(document, range(311), texts)), "")
+    assert sorted(row.text for row in kept.collect()) == sorted(texts)
+    assert sorted(row.doc_id for row in corpus_pipeline.keep_one_per_group(spark, kept, "").collect()) == [0, 11]
+
+
+def test_a_story_in_over_ten_versions_that_differ_in_more_is_boilerplate(spark):
+    versions = [(f"{prose(n, 10)}\n{prose('story', 80)}", f"has {size}") for size in (10, 11) for n in range(size)]
     docs = frame(spark, "documents", [document(n, *version) for n, version in enumerate(versions)])
     assert [row.source for row in corpus_pipeline.keep_quality(spark, docs, "").collect()] == ["has 10"] * 10
 

@@ -1,6 +1,7 @@
 """Frequent lines go, depleted documents are rejected, and the counts of a text are exact."""
 
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -45,9 +46,13 @@ def test_line_removal_matches_brute_force(spark):
     hosts = [host for host, size in ((None, 15), ("a", 40), ("b", 50), ("c", 120)) for _ in range(size)]
     docs = [(host, "\n".join(line() for _ in range(draw.randint(1, 9)))) for host in hosts]
     docs += [*docs[::7], ("a", None)]
+    docs += [(host, f"{text}\n{'x' * size}") for host, text in docs[:200:9] for size in (1, 3, 6)]
     result = judged(spark, [document(n, text, host) for n, (host, text) in enumerate(docs)], limits)
     actual = [(result[n].clean_text, result[n].n_removed_lines, result[n].depleted) for n in range(len(docs))]
     assert actual == list(brute_force.without_frequent_lines(docs, limits))
+    changes = {"line_documents": 3, "line_share": 0.15, "line_ceiling": 7, "kept_words": 6, "kept_share": 0.6}
+    for name, value in (changes | {"version_share": 1}).items():
+        assert actual != list(brute_force.without_frequent_lines(docs, replace(limits, **{name: value}))), name
 
 
 def test_depleted_documents_are_rejected(spark):
