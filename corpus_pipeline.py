@@ -26,8 +26,9 @@ from graftwood.llm.quality_rules import apply_quality_rules
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats. A document goes if that depletes it, or if it is short or repetitive.
 
-    Texts of any length are judged whole. A story that one source has in more than ten different versions can count as
-    repeated lines; then all of its versions go here, and the next stage has none to keep.
+    Texts of any length are judged whole. Versions of a story that differ only in a short line, such as a byline, stay
+    for the next stage to keep one. If one source has over ten that differ in more, they can count as repeated lines;
+    then all of them go here.
     """
     judged = apply_quality_rules(docs.select(_whole_row(docs), "text", "source"))
     return _with_text(judged.where("kept"), F.col("clean_text"))
