@@ -9,5 +9,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code that they run, so executors need not have this package installed.
+# Tasks carry the code that they run, so executors need not have this package installed. A task that names a module
+# carries all that the module imports, so task code takes single names from modules that import the core.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from graftwood.folders import scratch_table
-from graftwood.llm import sorted_runs, varints
+from graftwood.llm import varints
 from graftwood.llm.arrays import opens_run
 from graftwood.llm.batches import Columns, batch_of, gathered, map_batches, map_partitions, table_of, text_slices
+from graftwood.llm.sorted_runs import PIECES, Run, cut, merge, merge_ways, totals_in
 
 BLOCK_BYTES = 16 * 2**20
 _TABLE_KEYS_PER_SHARD = 100_000
@@ -67,15 +68,15 @@ class Blocks:
 
         The keys are hashes below ``n_keys``. Each block's tally is a sorted run, and the runs are merged by key range.
         """
-        n_blocks, ways = self._count, sorted_runs.merge_ways(self._rows.sparkSession)
+        n_blocks, ways = self._count, merge_ways(self._rows.sparkSession)
 
         def runs(batch: pa.RecordBatch) -> Iterator[Columns]:
             for block, content in zip(batch["block"].to_pylist(), batch["content"], strict=True):
-                yield sorted_runs.cut(sorted_runs.Run(0, 0, n_keys, block, n_blocks), *tally_of(_unpack(content)), ways)
+                yield cut(Run(0, 0, n_keys, block, n_blocks), *tally_of(_unpack(content)), ways)
 
-        replies = sorted_runs.merge(map_batches(self._rows, runs, sorted_runs.PIECES), n_blocks, ways)
+        replies = merge(map_batches(self._rows, runs, PIECES), n_blocks, ways)
         by_block = replies.withColumnRenamed("run", "block")
-        return self._meet(by_block, lambda own, keys: sorted_runs.totals_in(own), finish, schema)
+        return self._meet(by_block, lambda own, keys: totals_in(own), finish, schema)
 
     def with_values(
         self, keys_of: Callable[[pa.Table], np.ndarray], table: DataFrame, finish: Finish, schema: pa.Schema

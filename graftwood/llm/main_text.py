@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from graftwood.folders import checkpoint
-from graftwood.llm import sorted_runs
 from graftwood.llm.batches import Columns, fields_of, map_batches, map_groups, table_of, text_slices
 from graftwood.llm.html_blocks import Block, blocks_of
 from graftwood.llm.in_place import attach_in_place
 from graftwood.llm.repeats import TokenStream
+from graftwood.llm.sorted_runs import NO_PIECES, PIECES, Run, cut, keys_below, merge, merge_ways, totals_in
 from graftwood.llm.unique_runs import Thresholds, article_blocks
 from graftwood.llm.url_rules import host_of
 from graftwood.llm.words import utf8
@@ -76,19 +76,19 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
     keep their text. Null ids and repeated rows come back as they came, and other columns are ignored.
     """
     placed, most_shards = _placed(pages, settings.shard_bytes)
-    ways = sorted_runs.merge_ways(pages.sparkSession)
+    ways = merge_ways(pages.sparkSession)
     sizes = [(name, pa.int64()) for name in _SIZES]
     schema = pa.schema([*fields_of(pages, "page_id", "url"), ("text", pa.string()), *sizes])
 
     def run_of(packs: pa.Table) -> Columns:
-        return _Shard(packs, settings).run(ways) if packs["n_shards"][0].as_py() > 1 else sorted_runs.NO_PIECES
+        return _Shard(packs, settings).run(ways) if packs["n_shards"][0].as_py() > 1 else NO_PIECES
 
     def articles_of(packs: pa.Table, replies: pa.Table) -> pa.Table:
         return table_of(schema, _Shard(packs, settings).articles(replies))
 
     # Pages are parsed where they are read. Only their text is shuffled, once, and both passes read that shuffle.
     packs = map_batches(placed, _parse, _PACKS)
-    totals = sorted_runs.merge(map_groups(packs, ["host", "shard"], run_of, sorted_runs.PIECES), most_shards, ways)
+    totals = merge(map_groups(packs, ["host", "shard"], run_of, PIECES), most_shards, ways)
     return (
         packs.groupBy("host", "shard")
         .cogroup(totals.groupBy("space", "run"))
@@ -157,19 +157,19 @@ class _Shard:
         self._is_counted = np.array([counts for *_, counts in self._pages])
         self._thresholds = settings.thresholds(host_pages or int(self._is_counted.sum()))
         self._stream = TokenStream([blocks for _, blocks in self._pages.values()], settings.repeat_tokens)
-        self._run = sorted_runs.Run(host, 0, min(n_shards * _KEYS_PER_SHARD, _MOST_KEYS), shard, n_shards)
+        self._run = Run(host, 0, min(n_shards * _KEYS_PER_SHARD, _MOST_KEYS), shard, n_shards)
 
     def run(self, ways: int) -> Columns:
         fingerprints = self._stream.fingerprints()
         order = np.argsort(fingerprints)
-        keys = sorted_runs.keys_below(fingerprints[order], self._run.high)
-        return sorted_runs.cut(self._run, keys, self._stream.page_counts(self._is_counted)[order], ways)
+        keys = keys_below(fingerprints[order], self._run.high)
+        return cut(self._run, keys, self._stream.page_counts(self._is_counted)[order], ways)
 
     def articles(self, replies: pa.Table) -> Columns:
         if self._run.n_runs == 1:
             page_counts = self._stream.page_counts(self._is_counted)
         else:
-            page_counts = np.empty_like(totals := sorted_runs.totals_in(replies))
+            page_counts = np.empty_like(totals := totals_in(replies))
             page_counts[np.argsort(self._stream.fingerprints())] = totals
         spreads = iter(self._stream.spreads(page_counts).tolist())
         rows = [
