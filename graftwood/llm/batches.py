@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import wraps
 from itertools import chain
@@ -11,6 +12,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
@@ -29,6 +31,16 @@ _EXPANSION = 4
 Columns = Mapping[str, Any]
 
 
+class WithCode:
+    """Arrives from a broadcast as the value itself, with the code of its class, which a plain broadcast leaves out."""
+
+    def __init__(self, value: Any):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Stretches of whole texts of about ``slice_bytes`` together. A longer text is never cut."""
     return stretches(np.asarray(pc.binary_length(texts).fill_null(0)) + _ROW_BYTES, slice_bytes)

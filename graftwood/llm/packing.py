@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwood.llm.arrays import offsets_of, sums
-from graftwood.llm.batches import Columns, fields_of, lists_of, map_groups
+from graftwood.llm.batches import Columns, WithCode, fields_of, lists_of, map_groups
 from graftwood.llm.first_fit import close_gaps, first_fit_decreasing
 from graftwood.llm.in_place import repeatable
 from graftwood.llm.token_ids import TextEncoder
@@ -70,7 +70,7 @@ def pack_documents(
     sizes = dict.fromkeys(("n_tokens", "n_padding"), pa.int64())
     schema = pa.schema({"sequence_id": pa.int64(), "tokens": pa.binary(), **sizes, "pieces": pa.list_(piece)})
     # A worker keeps a broadcast value from task to task, and with it the words that the encoder remembers.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = docs.sparkSession.sparkContext.broadcast(WithCode(encoder))
     return map_groups(_dealt(rows, settings), ["group"], lambda group: _pack(group, shared.value, settings), schema)
 
 

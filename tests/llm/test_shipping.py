@@ -1,5 +1,9 @@
 """Tasks carry their own code, so that they run on executors where the library is not installed."""
 
+import pickle
+import subprocess
+import sys
+
 import pytest
 from pyspark import cloudpickle
 
@@ -17,3 +21,11 @@ def test_tasks_that_merge_sorted_runs_refer_to_nothing_in_the_core(spark, tiny,
     monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", noting_origin)
     job(spark, tiny)
     assert {origin.split(".")[1] for origin in origins if origin.startswith("graftwood.")} == {"llm"}
+
+
+def test_the_broadcast_encoder_works_without_the_library(spark, tiny, monkeypatch):
+    sent = []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(pickle.dumps(value)))
+    jobs.packed_pieces(spark, tiny)
+    worker = "import pickle, sys; sys.modules['graftwood'] = None; pickle.load(sys.stdin.buffer).encode([b'a word'])"
+    subprocess.run([sys.executable, "-c", worker], input=sent[0], check=True, timeout=120)
