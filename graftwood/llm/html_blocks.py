@@ -6,7 +6,7 @@ import html
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 # Elements by what they do to the flow of text. Any other element is inline.
@@ -45,6 +45,8 @@ _LAYOUT_ELEMENTS = frozenset({"form", "header"})
 _LAYOUT_WORDS = frozenset(
     "banner header masthead menu menubar modal nav navbar navigation sidebar toolbar topbar widget".split()
 )
+# A class name of only these words says that the element holds the text, whatever its other names say.
+_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
@@ -73,6 +75,7 @@ class _Mark:
     end: float = math.inf
     depth: int = 0
     is_furniture: bool = False
+    is_content: bool = False
 
 
 @dataclass(slots=True)
@@ -87,12 +90,14 @@ class _Element:
     scope: int = OUTSIDE
     in_link: bool = False
     in_code: bool = False
+    article: int = 0
 
 
 class Block(NamedTuple):
     """A block's text and ``tag``, the number of its container, its scope, and whether it is mostly links.
 
-    Containers with the same name and class share a number.
+    Containers with the same name and class share a number. Declared articles are numbered from 1, and a block has
+    the number of the innermost, or 0.
     """
 
     text: str
@@ -100,11 +105,14 @@ class Block(NamedTuple):
     container: int
     scope: int
     is_links: bool
+    article: int
     # Where in the page the innermost marked element around it lies, how many there are, and if any names furniture.
     mark_start: int
     mark_end: float
     n_marks: int
     is_furniture: bool
+    # Whether all that name furniture are named as content too, as in class="entry-content comments-open".
+    is_content: bool
 
     @property
     def n_words(self) -> int:
@@ -142,7 +150,7 @@ class _Reader:
     def __init__(self):
         self._open, self._n_open = [_Element("", _Mark())], Counter()
         self._containers: dict[tuple[str, str], int] = {}
-        self._last_start = 0
+        self._last_start = self._n_articles = 0
         self._texts: list[tuple[str, _Element, bool]] = []
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -166,7 +174,11 @@ class _Reader:
         mark, container = outer.mark, outer.container
         if is_layout or is_furniture:
             self._end_block()
-            mark = _Mark(number, depth=mark.depth + 1, is_furniture=mark.is_furniture or is_furniture)
+            mark = replace(mark, start=number, end=math.inf, depth=mark.depth + 1)
+        if is_furniture:
+            mark.is_content = _names_content(style) and (mark.is_content or not mark.is_furniture)
+            mark.is_furniture = True
+        self._n_articles += role == "article"
         if name in _CONTAINERS:
             container = self._containers.setdefault((name, style), number) if style else number
         self._n_open[name] += 1
@@ -179,6 +191,7 @@ class _Reader:
                 IN_ARTICLE if role == "article" else max(outer.scope, role == "main"),
                 outer.in_link or name == "a",
                 outer.in_code or name in ("pre", "code"),
+                self._n_articles if role == "article" else outer.article,
             )
         )
 
@@ -199,8 +212,9 @@ class _Reader:
         self._end_block()
         blocks = []
         for text, element, is_links in self._texts:
-            marks = element.mark.start, element.mark.end, element.mark.depth, element.mark.is_furniture
-            blocks.append(Block(text, element.block, element.container, element.scope, is_links, *marks))
+            mark, place = element.mark, (element.block, element.container, element.scope)
+            marks = mark.start, mark.end, mark.depth, mark.is_furniture, mark.is_content
+            blocks.append(Block(text, *place, is_links, element.article, *marks))
         return blocks
 
     def _close_implied(self, name: str) -> None:
@@ -218,6 +232,10 @@ def _words_in(names: str) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(names)}
 
 
+def _names_content(style: str) -> bool:
+    return any(words and words <= _CONTENT_WORDS for words in map(_words_in, style.split()))
+
+
 def _read_marks(name: str, attributes: str, outer: _Element) -> tuple[str, str, bool, bool]:
     """An element's role, by default its name; its class; whether it is layout; and whether furniture or hidden."""
     # Within an article, a header holds the article's own title.

@@ -7,12 +7,17 @@ continue it.
 
 Articles of one host often share their outline: the same subheadings, and the same short cells in tables and lists.
 These labels are covered too, but they do not end the text that they divide, and they stay with it.
+
+Some of what surrounds an article differs on every page: teasers and links that lead elsewhere, and a heading that
+counts the comments. Those are told by their form and by their place beside the main run.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
-from itertools import count, groupby, takewhile
+from collections.abc import Iterable
+from itertools import chain, count, groupby, takewhile
 from typing import NamedTuple
 
 from graftwood.llm.html_blocks import BODY, IN_ARTICLE, IN_MAIN, OUTSIDE, Block
@@ -23,6 +28,8 @@ _PROSE_CHARS = 60
 _CREDIT, _DOUBT = 4, 8
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _CELLS = frozenset({"caption", "dd", "dt", "li", "td", "th"})
+# "12 comments", "Comments (12)" or "12 replies to <title>".
+_COMMENT_COUNT = re.compile(r"[0-9][0-9,.]* \w+(?: (?:on|to) (?P<title>.+))?:?|[^\W0-9]+\W+[0-9][0-9,.]*\W?")
 
 
 class Thresholds(NamedTuple):
@@ -43,7 +50,7 @@ class _Page:
         self._weights = [0 if own.is_links else len(own.text) / spread for own, spread in zip(blocks, spreads)]
 
     def article(self) -> list[int]:
-        candidates = self._within_declared(self._not_furniture())
+        candidates = self._within_declared(self._without_teasers(self._not_furniture()))
         if not candidates:
             return []
         is_declared = all(self._blocks[number].scope != OUTSIDE for number in candidates)
@@ -51,10 +58,11 @@ class _Page:
         own_spread = self._own_spread(candidates)
         if own_spread >= self._thresholds.template and not is_declared and not stands_alone:
             return []
-        boilerplate = self._boilerplate(candidates, own_spread)
+        boilerplate = self._boilerplate(candidates, own_spread) | self._comment_counts(candidates)
         labels = set(filter(self._is_label, boilerplate.intersection(candidates)))
         runs = self._unique_runs(candidates, boilerplate, labels)
-        return self._with_labels(self._main_run_continued(runs, boilerplate, labels), labels)
+        kept = self._without_links_around(self._main_run_continued(runs, boilerplate, labels))
+        return self._with_title(self._with_labels(kept, labels), own_spread)
 
     def _not_furniture(self) -> list[int]:
         """The blocks under no mark but those that wrap the page's main text, without lists of links.
@@ -79,16 +87,37 @@ class _Page:
     def _claim(self, zone: list[int]) -> tuple[bool, float] | None:
         """How strong a claim the text under one mark has to be the main text, if any.
 
-        Under a mark that names furniture, it needs a title or a declaration, and yields to every other claim.
+        Under a mark that names furniture, it needs a title, a declaration or the name of content, and yields to every
+        other claim.
         """
         first, body = self._blocks[zone[0]], [self._blocks[number] for number in zone if not self._is_heading(number)]
         has_title, scope = len(body) < len(zone), max((block.scope for block in body), default=OUTSIDE)
         has_prose = any(len(block.text) >= _PROSE_CHARS for block in body)
-        if not body or not (has_title or scope == IN_ARTICLE or has_prose and not first.is_furniture):
+        is_plain_text = has_prose and (first.is_content or not first.is_furniture)
+        if not body or not (has_title or scope == IN_ARTICLE or is_plain_text):
             return None
         credit = _CREDIT ** (has_title + (scope != OUTSIDE))
         return not first.is_furniture, self._weight(zone) * credit * _DOUBT**-first.n_marks
 
+    def _without_teasers(self, numbers: list[int]) -> list[int]:
+        """A declared article with a linked title and at most a paragraph goes, if a weightier story outranks it."""
+        parts, teasers = defaultdict(list), {}
+        for number in numbers:
+            parts[self._blocks[number].article].append(number)
+        for article, own in parts.items():
+            heading = next(filter(self._is_heading, own), None)
+            if article and heading is not None and self._blocks[heading].is_links and sum(map(self._is_prose, own)) < 2:
+                teasers[article] = heading
+        if not teasers or (title := self._title(n for n in numbers if self._blocks[n].article not in teasers)) is None:
+            return numbers
+        story = self._weight(parts[self._blocks[title].article])
+        gone = {
+            article
+            for article, heading in teasers.items()
+            if self._weight(parts[article]) < story and self._rank(title) <= self._rank(heading)
+        }
+        return [number for number in numbers if self._blocks[number].article not in gone]
+
     def _within_declared(self, numbers: list[int]) -> list[int]:
         """Those in the declared article or main part, if that has the page's title or over a quarter of the weight."""
         weights = Counter()
@@ -123,6 +152,19 @@ class _Page:
         covered = {number for number, spread in enumerate(self._spreads) if spread > own_spread}
         return covered - set(filter(is_quotation, covered.intersection(candidates)))
 
+    def _comment_counts(self, candidates: list[int]) -> set[int]:
+        """Headings behind the page's own prose that would be repeated, but for a count and the page's title."""
+        title = self._title(candidates)
+        own_title = None if title is None else self._blocks[title].text
+
+        def counts_comments(number: int) -> bool:
+            match = self._opens_discussion(number) and _COMMENT_COUNT.fullmatch(self._blocks[number].text)
+            return bool(match) and (not match["title"] or own_title is not None and own_title in match["title"])
+
+        least = min(self._spreads[number] for number in candidates)
+        first = next((n for n in candidates if self._spreads[n] == least and self._is_prose(n)), len(self._blocks))
+        return set(filter(counts_comments, range(first, len(self._blocks))))
+
     def _unique_runs(self, candidates: list[int], boilerplate: set[int], labels: set[int]) -> list[list[int]]:
         """Boilerplate ends a run, unless it is all labels and the text goes on in its container or a declared part."""
 
@@ -143,11 +185,13 @@ class _Page:
     def _main_run_continued(self, runs: list[list[int]], boilerplate: set[int], labels: set[int]) -> list[int]:
         """The main run is the first with half the weight of the heaviest, since comments follow their article.
 
+        However long they are, comments that a heading announces behind the title and its text are not the main run.
         Beyond boilerplate, the article goes on only in a declared article or in runs of its own kinds. Behind a
         repeated heading that announces comments, only its own blocks outside that heading's container continue it.
         It also takes the run before it, if that has the title which it lacks.
         """
-        weights = [self._weight(run) * _CREDIT ** self._is_titled(run) for run in runs]
+        eligible = self._before_discussion(runs, boilerplate)
+        weights = [self._weight(run) * _CREDIT ** self._is_titled(run) for run in eligible]
         least = max(weights) / 2
         main = next(place for place, weight in enumerate(weights) if weight >= least)
         discussion = min((n for n in boilerplate if n > runs[main][-1] and self._opens_discussion(n)), default=None)
@@ -167,6 +211,36 @@ class _Page:
             kept.add(first - 1)
         return [number for place in sorted(kept) for number in runs[place]]
 
+    def _before_discussion(self, runs: list[list[int]], boilerplate: set[int]) -> list[list[int]]:
+        title = self._title(chain.from_iterable(runs))
+        story = next((run for run in runs if title in run and any(map(self._is_prose, run))), runs[-1])
+        end = min((n for n in boilerplate if n > story[-1] and self._opens_discussion(n)), default=len(self._blocks))
+        return [run for run in runs if run[0] < end]
+
+    def _without_links_around(self, kept: list[int]) -> list[int]:
+        """Links before or behind the text, in containers of their own and in no declared article, are navigation."""
+        blocks = self._blocks
+        containers = {blocks[n].container for n in kept if self._weights[n] or self._is_heading(n)}
+        text = [n for n in kept if blocks[n].container in containers or blocks[n].scope == IN_ARTICLE] or kept
+        return [number for number in kept if text[0] <= number <= text[-1]]
+
+    def _with_title(self, kept: list[int], own_spread: int) -> list[int]:
+        """Add the title from a header just before an undeclared article, if the host's other pages do not have it.
+
+        Where nothing at all is repeated, it could as well be the name of the site.
+        """
+        if self._blocks[kept[0]].scope == IN_ARTICLE or self._is_heading(kept[0]) or max(self._spreads) <= own_spread:
+            return kept
+
+        def may_be_title(number: int) -> bool:
+            block = self._blocks[number]
+            is_own = self._spreads[number] <= own_spread and not (block.is_furniture or block.is_links or block.article)
+            return is_own and block.n_marks > 0 and block.tag in ("h1", "h2")
+
+        before = takewhile(lambda number: not self._is_prose(number), range(kept[0] - 1, -1, -1))
+        title = self._title([*filter(may_be_title, before), *kept])
+        return kept if title is None or title >= kept[0] else [title, *kept]
+
     def _kinds(self, run: list[int], labels: set[int]) -> set[tuple[int | None, str]]:
         """The container and tag of each block, and without a container the tag of each repeated heading over them."""
         above = takewhile(labels.__contains__, count(run[0] - 1, -1))
@@ -197,6 +271,14 @@ class _Page:
                     stays.add(label)
         return sorted(stays)
 
+    def _title(self, numbers: Iterable[int]) -> int | None:
+        """The first of the highest headings that are not template."""
+        headings = (n for n in numbers if self._is_heading(n) and self._spreads[n] < self._thresholds.template)
+        return min(headings, key=self._rank, default=None)
+
+    def _rank(self, heading: int) -> tuple[str, bool]:
+        return self._blocks[heading].tag, self._blocks[heading].scope != IN_ARTICLE
+
     def _weight(self, numbers: list[int]) -> float:
         return sum(self._weights[number] for number in numbers)
 

@@ -15,6 +15,7 @@ from graftwood.llm.main_text import Extraction, extract_main_text
 from graftwood.llm.repeats import TokenStream
 from graftwood.llm.sorted_runs import MERGE_WAYS
 from graftwood.llm.suffix_array import SuffixArray
+from graftwood.llm.unique_runs import article_blocks
 from tests.llm import brute_force
 from tests.llm.corpora import LONG_TEXT, ODD_PAGES, frame, prose, read_rows
 from tests.llm.measures import shuffled_by
@@ -143,6 +144,58 @@ def test_articles_keep_the_outline_that_they_share(spark):
     assert {layout for (layout, article), text in zip(articles, texts, strict=True) if text != article} == set()
 
 
+def test_what_differs_on_every_page_is_not_always_the_article(spark):
+    """Teasers, links, comments and their number are unique to each of a host's 12 pages."""
+    body, whole = "<p>{start}<p>{end}", "{title} {start} {end}"
+    story, plain = (f"<{wrapper}><h1>{{title}}</h1>{body}</{wrapper}>" for wrapper in ("article", "div"))
+    teasers = "<article><h3><a>{link}</a></h3><p>{lead}</article><article><h3><a>{n} {link}</a></h3></article>"
+    layouts = dict.fromkeys(
+        [
+            *(own + teasers for own in (story, plain, f"<article><h3><a>{{title}}</a></h3>{body}</article>")),
+            *(f"<main>{teasers}{own}</main>" for own in (story, plain)),
+            f"<div><a>{{link}}</a></div>{plain}<div><p><a>{{lead}}</a></div>",
+            story + "<h3>{n} comments</h3><article><p>{comment}</article>",
+            plain + "<div><h2>Comments ({n})</h2><p>{comment}</div>",
+            plain + "<h3>{n} replies to “{title}”</h3><div><p>{comment}</div>",
+            plain + "<h3>Comments</h3><div>" + "<p>{comment}" * 20 + "</div>",
+            f"<div><header><h1>{{title}}</h1></header><div>{body}</div></div>",
+            f"<div class=post-header><h2>{{title}}</h2><p>By the editors</div><main>{body}</main>",
+            f"<header><h1>The Site</h1></header><div><p>{{title}}{body}</div>",
+            f'<div class="content ad-supported"><p>{{title}}{body}</div>',
+            f'<h1>{{title}}</h1><div class="entry-content comments-open">{body}</div>',
+            plain + '<div class="comment body"><p>{comment}<p>{comment}</div>',
+        ],
+        whole,
+    ) | {
+        '<div class=comments><div class="comment body"><p>{comment}</div></div><div>Imprint</div>': "",
+        teasers: "{link} {lead} {n} {link}",
+        "<article><h2><a>{title}</a></h2><p>{start}</article><div><h2>{link}</h2><p>{comment}</div>": "{title} {start}",
+        "<div><h1>{n} replies</h1><p>{start}<h2>{n} comments on law</h2><p>{end}</div>": (
+            "{n} replies {start} {n} comments on law {end}"
+        ),
+        "<div><p>{start}<div><a>{link}</a></div><p>{end}<p><a>{lead}</a></div>": "{start} {link} {end} {lead}",
+    }
+    sizes, pages, hosts, articles = dict(title=4, start=30, end=25, comment=60, link=5, lead=20), [], [], []
+    for (host, layout), n in itertools.product(enumerate(layouts), range(12)):
+        parts = {name: prose(f"{name} {n}", size) for name, size in sizes.items()} | {"n": n}
+        pages.append(f"<div>{MENU}</div>" + layout.format(**parts))
+        hosts.append(host)
+        articles.append((layout, layouts[layout].format(**parts)))
+    texts = extracted(spark, pages, hosts)
+    assert {layout for (layout, article), text in zip(articles, texts, strict=True) if text != article} == set()
+
+
+def test_any_soup_of_tags_gives_some_of_its_blocks_in_order():
+    draw = random.Random(3)
+    names = ["article", "main", "div", "header", "form", "h1", "h2", "a", "p", "li", "div class='text ad'", "aside"]
+    pieces = [*(f"<{name}>" for name in names), *(f"</{name.split()[0]}>" for name in names)]
+    pieces += ["<h2>3 comments</h2>", "<h3>Comments</h3>", "<h2><a>Link</a></h2>", "Word", NOTICE, MENU] * 2
+    for _ in range(5_000):
+        blocks = blocks_of("".join(draw.choices(pieces, k=draw.randint(0, 25))))
+        kept = article_blocks(blocks, draw.choices([1, 1, 2, 12, 30], k=len(blocks)), Extraction().thresholds(30))
+        assert kept == sorted(set(kept).intersection(range(len(blocks))))
+
+
 def test_random_hosts_match_brute_force(spark):
     draw, settings = random.Random(11), Extraction(4, boilerplate_factor=3, shard_bytes=2**12)
     shared = [prose(f"shared {n}", size) for n, size in enumerate([1, 1, 2, 3, 5, 8, 9, 12, 20])]
