describe_trees: shuffle the nodes once to find the rules

Symptom: describe_trees shuffled 120 MB to list the rules of 995,130 nodes that take 1.9 MB as Parquet.
Evidence: Each leaf was repeated for every ancestor before the shuffles, so 3.1 million rows (35 MB) went into a join and 1.9 million partial paths (52 MB) into a grouping; sorting the listing took 28 MB more.
Fix: leaf_rules partitions the nodes by tree once, into as many partitions as the data needs, and matches leaves with their ancestors inside the task. A large tree is salted by branch, and each part gets a copy of the splits above those branches.
Effect: at 1 GB of input CPU 533 -> 384 s, shuffle 1.40 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.07 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 252 -> 117 MB; at 6 GB of input CPU 1413 -> 1036 s, shuffle 9.01 -> 1.77 GB, spill 0.45 -> 0.00 GB, read 0.31 -> 0.42 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 549 -> 369 s, shuffle 1.40 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.07 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 252 -> 117 MB.

@@ -49,29 +49,41 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
-def salt_heavy_keys(rows: DataFrame, facts: DataFrame, on: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame]:
+def salt_heavy_keys(
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    salt: str,
+    weight: Column | None = None,
+    together: Column | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """Add the column ``salt``, which deals a heavy key's rows to several tasks and repeats its facts for each.
 
     The salt is a hash of the row and of its input partition. So it splits a key that lies in one partition,
     separates identical rows of different partitions, and is the same when a task runs again.
+
+    If ``together`` is given, only that value is hashed, so the rows of a key that share it meet in one task.
+    ``weight`` tells how many rows a row becomes there, if not one.
     """
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in on])
     slot, n_salts = (spare_name(hint, rows, facts) for hint in ("slot", "salts"))
+    n_rows = F.count("*") if weight is None else F.sum(weight)
     heavy = checkpoint(
         rows.groupBy(key_hash.alias("key_hash"))
-        .agg(F.ceil(F.count("*") / GROUP_ROWS.of(rows.sparkSession)).alias("needed"))
+        .agg(F.ceil(n_rows / GROUP_ROWS.of(rows.sparkSession)).alias("needed"))
         .where(F.col("needed") > 1)
         .groupBy(F.pmod("key_hash", F.lit(_KEY_SLOTS)).alias(slot))
         .agg(F.max("needed").alias(n_salts))
     )
     salts = F.coalesce(n_salts, F.lit(1))
     hashable = [column_named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    row_hash = F.xxhash64(F.spark_partition_id(), *hashable) if together is None else F.xxhash64(together)
 
     def salted(side: DataFrame, value: Column) -> DataFrame:
         marked = side.join(F.broadcast(heavy), F.pmod(key_hash, F.lit(_KEY_SLOTS)) == F.col(slot), "left")
         return marked.withColumn(salt, value).drop(slot, n_salts)
 
     return (
-        salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts)),
+        salted(rows, F.pmod(row_hash, salts)),
         salted(facts, F.explode(F.sequence(F.lit(0), salts - 1))),
     )

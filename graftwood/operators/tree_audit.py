@@ -1,22 +1,27 @@
 """Inspect stored trees without running them: soundness, rules, copies and the features that they test.
 
-No operator here gathers a tree or a run in one place, so a tree may be as large as its positions allow.
+No operator here gathers a large tree or a run in one place, so a tree may be as large as its positions allow.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftwood.functions.trees import LEFT, NODE_COLUMNS, ROOT, ancestor, depth, is_root, is_split, turns
+from graftwood.limits import GROUP_ROWS
 from graftwood.operators.lookups import salt_heavy_keys
 from graftwood.operators.small_tables import indexes
 from graftwood.settings import FLOWS
 
 SAVED_TREE = ("run_id", "tree_no")
 
+# Where a large tree is cut. Of 30 levels, this leaves under 2^15 splits above the cut and 2^16 nodes in a branch.
+_CUT_DEPTH = 15
+
 
 def find_unsound_trees(nodes: DataFrame, tree: Sequence[str] = SAVED_TREE) -> DataFrame:
     """The trees that an interrupted save has damaged, each with the first ``reason`` that applies.
@@ -45,23 +50,20 @@ def find_unsound_trees(nodes: DataFrame, tree: Sequence[str] = SAVED_TREE) -> Da
 def leaf_rules(nodes: DataFrame, tree: Sequence[str] = SAVED_TREE) -> DataFrame:
     """For each leaf that a walk can reach, the tests on the way to it from the root down.
 
-    A position tells all its ancestors, so one join finds them, whatever the depth. Its key is a single node,
-    and the few near the root of a huge tree that very many leaves ask for are salted.
+    A position tells all its ancestors, so a leaf asks each of them for its test, whatever the depth. That happens
+    within the tasks: only the nodes are shuffled, and not a row for every leaf and ancestor.
     """
-    position = F.col("node_pos")
-    splits = nodes.where(is_split()).select(*tree, position.alias("above"), "feature", "threshold")
-    steps = F.when(position > ROOT, F.sequence(F.lit(1), depth(position)))
-    test = F.when(F.col("feature").isNotNull(), F.struct("above", "feature", "threshold"))
-    leaves = (
-        nodes.where(~is_split())
-        .select(*tree, "node_pos", "prediction", F.explode_outer(steps).alias("steps"))
-        .withColumn("above", ancestor(position, F.col("steps")))
-    )
-    leaves, splits = salt_heavy_keys(leaves, splits, [*tree, "above"], "salt")
+    position, is_leaf = F.col("node_pos"), F.col("test").isNull()
+    steps = F.when(~is_leaf, F.lit([0])).when(position > ROOT, F.sequence(F.lit(1), depth(position)))
+    same_node = Window.partitionBy(*tree, "part", ancestor(position, F.col("steps")))
     return (
-        leaves.join(splits.hint("merge"), [*tree, "above", "salt"], "left")
-        .groupBy(*tree, "node_pos", "prediction")
-        .agg(F.sort_array(F.collect_list(test)).alias("path"))
+        _in_parts(nodes, tree)
+        .withColumn("test", F.when(is_split(), F.struct("node_pos", "feature", "threshold")))
+        .withColumn("steps", F.explode_outer(steps))
+        .withColumn("answer", F.collect_list("test").over(same_node))
+        .where(is_leaf)
+        .groupBy(*tree, "part", "node_pos", "prediction")
+        .agg(F.sort_array(F.flatten(F.collect_list("answer"))).alias("path"))
         .where(F.size("path") == depth(position))
         .select(
             *tree,
@@ -75,6 +77,27 @@ def leaf_rules(nodes: DataFrame, tree: Sequence[str] = SAVED_TREE) -> DataFrame:
     )
 
 
+def _in_parts(nodes: DataFrame, tree: Sequence[str]) -> DataFrame:
+    """The nodes, partitioned by a ``part`` of their tree that holds all the ancestors of its leaves.
+
+    A small tree is one part. A large one's branches are dealt to several, which go to consecutive partitions and each
+    get a copy of the splits above the cut. A split with a null in its tree's key is no leaf's ancestor.
+    """
+    spark, position = nodes.sparkSession, F.col("node_pos")
+    has_tree = ~F.array_contains(F.array(*[F.col(key).isNull() for key in tree]), True)
+    nodes = nodes.select(*tree, *NODE_COLUMNS).where(has_tree | ~is_split())
+    is_shared = is_split() & (depth(position) < _CUT_DEPTH)
+    branch = ancestor(position, F.greatest(depth(position) - _CUT_DEPTH, F.lit(0)))
+    weight = F.when(is_split(), 1).otherwise(depth(position))
+    dealt, shared = salt_heavy_keys(nodes.where(~is_shared), nodes.where(is_shared), tree, "salt", weight, branch)
+    # The rows multiply after the shuffle, so its partitions are sized by what they will become.
+    needed = math.ceil((nodes.agg(F.sum(weight)).first()[0] or 0) / GROUP_ROWS.of(spark))
+    n_partitions = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    part = (F.pmod(F.hash(*tree), n_partitions) + F.col("salt")).cast("int")
+    parts = dealt.unionByName(shared).select(*tree, part.alias("part"), *NODE_COLUMNS)
+    return parts.repartitionById(n_partitions, "part")
+
+
 def rule_text() -> Column:
     """A row of :func:`leaf_rules` in words, such as ``if f3 <= 0.5 and f7 > 2.0 then class 4``."""
 
